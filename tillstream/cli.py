@@ -1,0 +1,291 @@
+"""The command line: ``python -m tillstream <command> --help``."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.catalog.uploads import publish_lines
+from tillstream.functions.payloads import order_json, request_json
+from tillstream.monitoring.alerts import AlertRule
+from tillstream.plans import all_queries
+from tillstream.screening.lists import BannedLists, TermFile
+from tillstream.search.documents import TEXT_FIELDS
+from tillstream.search.expert import expert_search
+from tillstream.search.relevance import search
+from tillstream.session import build_session
+from tillstream.shoppers.calls import order_messages, request_messages
+from tillstream.sources.files import read_line_files
+from tillstream.sources.kafka import KafkaCluster
+from tillstream.sources.storage import Location, shared_folder, write_table
+from tillstream.sources.tables import SCHEMAS, no_rows
+from tillstream.sources.topics import (
+    ORDER_STATS,
+    ORDERS,
+    PRODUCTS,
+    PRODUCTS_RAW,
+    RECOMMENDATIONS,
+    TopicFolder,
+    TopicStore,
+    message,
+)
+from tillstream.streaming.alerts import AlertEvents
+from tillstream.streaming.indexing import DocumentIndexes
+from tillstream.streaming.mirror import DEFAULT_WHITELIST, start_store_mirror
+from tillstream.streaming.runner import StreamSettings, run_until_stopped
+from tillstream.streaming.screening import VersionReader, start_reloading_screen, start_screen
+from tillstream.streaming.shop import Shop
+from tillstream.streaming.totals import start_topic_totals
+
+KAFKA_PREFIX = "kafka://"
+_STORE_HELP = f"a folder of stored topics, or {KAFKA_PREFIX}host:port[,host:port...]"
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def _store(spark: SparkSession, address: str, client_config: str | None) -> TopicStore:
+    if not address.startswith(KAFKA_PREFIX):
+        return TopicFolder(Location(spark, address))
+    return KafkaCluster(spark, address.removeprefix(KAFKA_PREFIX), read_properties(client_config))
+
+
+def read_properties(path: str | None) -> dict[str, str]:
+    """The ``key=value`` lines of a file. Secrets come this way, never on the command line."""
+    lines = Path(path).read_text(encoding="utf-8").splitlines() if path else []
+    pairs = (line.partition("=") for line in lines if not line.lstrip().startswith("#"))
+    return {key.strip(): value.strip() for key, equals, value in pairs if equals}
+
+
+def _topics(spark: SparkSession, args: Namespace) -> TopicStore:
+    return _store(spark, args.topics, args.client_config)
+
+
+def _settings(spark: SparkSession, args: Namespace) -> StreamSettings:
+    checkpoints = Location(spark, args.checkpoints) if args.checkpoints else shared_folder(spark)
+    return StreamSettings(checkpoints, None if args.once else args.interval, args.state_partitions)
+
+
+def _list_versions(spark: SparkSession, args: Namespace) -> VersionReader:
+    schema = SCHEMAS["banned_lists"]
+    if args.term_file:
+        archive = _settings(spark, args).checkpoints / "term_file_versions"
+        return TermFile(Location(spark, args.term_file), archive).versions
+    if args.list_table:
+        return lambda: spark.read.schema(schema).parquet(args.list_table)
+    return lambda: no_rows(spark, schema)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_table(rows, Location(rows.sparkSession, args.output))
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Send every line of a product file, or of a folder of them, to a topic."""
+    lines = read_line_files(Location(spark, args.input))
+    publish_lines(lines, _topics(spark, args).topic(args.topic))
+
+
+def order(spark: SparkSession, args: Namespace) -> None:
+    """Place one order."""
+    value = order_json(F.lit(args.product), F.lit(args.quantity), F.current_timestamp())
+    _topics(spark, args).topic(ORDERS).publish(spark.range(0, 1, 1, 1).select(message(value)))
+
+
+def recommend(spark: SparkSession, args: Namespace) -> None:
+    """Ask for recommendations for one user."""
+    request = spark.range(0, 1, 1, 1).select(message(request_json(F.lit(args.user))))
+    _topics(spark, args).topic(RECOMMENDATIONS).publish(request)
+
+
+def submit(spark: SparkSession, args: Namespace) -> None:
+    """Send the orders and recommendation requests of a table of client calls."""
+    calls = spark.read.schema(SCHEMAS["client_calls"]).parquet(args.calls)
+    topics = _topics(spark, args)
+    topics.topic(ORDERS).publish(order_messages(calls))
+    topics.topic(RECOMMENDATIONS).publish(request_messages(calls))
+
+
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Pass raw products on unless a banned term hits them."""
+    topics, settings = _topics(spark, args), _settings(spark, args)
+    raw, products = topics.topic(args.input_topic).stream(), topics.topic(args.output_topic)
+    read_versions = _list_versions(spark, args)
+    if args.no_reload:
+        job = start_screen(raw, products, BannedLists(read_versions()), settings)
+    else:
+        job = start_reloading_screen(raw, products, read_versions, settings, bool(args.list_table))
+    run_until_stopped([job])
+
+
+def totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep the ordered units per product and publish them after every batch."""
+    topics = _topics(spark, args)
+    orders, stats = topics.topic(args.input_topic), topics.topic(args.output_topic)
+    run_until_stopped([start_topic_totals(orders, stats, _settings(spark, args), args.start)])
+
+
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Load topics into one document index each."""
+    streams = [_topics(spark, args).topic(name).stream() for name in args.input_topics.split(",")]
+    indexes = DocumentIndexes(Location(spark, args.indexes))
+    run_until_stopped([indexes.start(streams, _settings(spark, args))])
+
+
+def mirror(spark: SparkSession, args: Namespace) -> None:
+    """Copy the whitelisted topics to a standby store."""
+    source, target = _topics(spark, args), _store(spark, args.standby, args.standby_client_config)
+    run_until_stopped(start_store_mirror(source, target, args.whitelist, _settings(spark, args)))
+
+
+def shop(spark: SparkSession, args: Namespace) -> None:
+    """Load any given files and calls, then run screen, totals, index sink and mirror together."""
+    topics = _topics(spark, args)
+    if args.catalog:
+        publish_lines(read_line_files(Location(spark, args.catalog)), topics.topic(PRODUCTS_RAW))
+    if args.calls:
+        submit(spark, args)
+    standby = _store(spark, args.standby, args.standby_client_config)
+    indexes = DocumentIndexes(Location(spark, args.indexes))
+    Shop(topics, standby, indexes, _list_versions(spark, args), _settings(spark, args)).run()
+
+
+def find(spark: SparkSession, args: Namespace) -> None:
+    """Search the product index for one query, or for a table of them."""
+    documents = DocumentIndexes(Location(spark, args.indexes)).products().drop("headers")
+    queries = spark.read.parquet(args.queries) if args.queries else args.query
+    if args.expert:
+        hits = expert_search(documents, queries, args.hits)
+    else:
+        hits = search(documents, queries, TEXT_FIELDS if args.all_fields else ["name"], args.hits)
+    _deliver(hits.orderBy("query_text", "rank"), args)
+
+
+def alerts(spark: SparkSession, args: Namespace) -> None:
+    """Watch a folder of metric samples and keep a table of alert events."""
+    hold, repeat = timedelta(seconds=args.hold_seconds), timedelta(seconds=args.repeat_seconds)
+    rule = AlertRule(job=args.job, metric=args.metric, hold=hold, repeat=repeat)
+    samples = spark.readStream.schema(SCHEMAS["metric_samples"]).parquet(args.samples)
+    events = AlertEvents(Location(spark, args.events), rule)
+    run_until_stopped([events.start(samples, _settings(spark, args))])
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of raw tables."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--topics", required=True, help=_STORE_HELP)
+    parser.add_argument("--client-config", help="a file of Kafka client properties (TLS, SASL)")
+
+
+def _standby_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--standby", required=True, help=_STORE_HELP)
+    parser.add_argument("--standby-client-config", help="Kafka client properties of the standby")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoints", help="restart state (default: spark.checkpoint.dir)")
+    parser.add_argument("--interval", default="0 seconds", help="time between batches")
+    parser.add_argument("--once", action="store_true", help="work off what is there, then end")
+    parser.add_argument("--state-partitions", type=int, help="fixed at a job's first start")
+
+
+def _list_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--term-file", help="a text file with one banned term per line")
+    source.add_argument("--list-table", help="a table of the saved versions of that file")
+
+
+def _index_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--indexes", required=True, help="the folder of the document indexes")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=20, help="otherwise, print this many rows")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all commands."""
+    parser = ArgumentParser(prog="tillstream")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, run: Command, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=inspect.getdoc(run), description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in options:
+            add_options(command)
+        return command
+
+    command = add("ingest", ingest, _topic_options)
+    command.add_argument("input", help="a file or folder with one product per line")
+    command.add_argument("--topic", default=PRODUCTS_RAW)
+
+    command = add("order", order, _topic_options)
+    command.add_argument("product")
+    command.add_argument("quantity")
+
+    add("recommend", recommend, _topic_options).add_argument("user")
+    add("submit", submit, _topic_options).add_argument("calls", help="a table of client calls")
+
+    command = add("screen", screen, _topic_options, _stream_options, _list_options)
+    command.add_argument("--input-topic", default=PRODUCTS_RAW)
+    command.add_argument("--output-topic", default=PRODUCTS)
+    command.add_argument("--no-reload", action="store_true", help="read the list only at start")
+
+    command = add("totals", totals, _topic_options, _stream_options)
+    command.add_argument("--input-topic", default=ORDERS)
+    command.add_argument("--output-topic", default=ORDER_STATS)
+    command.add_argument("--start", choices=["latest", "earliest"], default="latest")
+
+    command = add("index", index, _topic_options, _stream_options, _index_options)
+    command.add_argument("--input-topics", default=f"{PRODUCTS},{ORDERS}")
+
+    command = add("mirror", mirror, _topic_options, _stream_options, _standby_options)
+    command.add_argument("--whitelist", default=DEFAULT_WHITELIST, help="comma-separated patterns")
+
+    everything = (_topic_options, _stream_options, _list_options, _standby_options, _index_options)
+    command = add("shop", shop, *everything)
+    command.add_argument("--catalog", help="product files to ingest first")
+    command.add_argument("--calls", help="a table of client calls to submit first")
+
+    command = add("search", find, _index_options, _output_options)
+    asked = command.add_mutually_exclusive_group(required=True)
+    asked.add_argument("query", nargs="?")
+    asked.add_argument("--queries", help="a Parquet table with a query_text column")
+    manner = command.add_mutually_exclusive_group()
+    manner.add_argument("--all-fields", action="store_true", help="not only the name")
+    manner.add_argument("--expert", action="store_true", help="obey operators and wildcards")
+    command.add_argument("--hits", type=int, default=10)
+
+    command, rule = add("alerts", alerts, _stream_options), AlertRule()
+    command.add_argument("--samples", required=True, help="a folder that receives Parquet files")
+    command.add_argument("--events", required=True, help="the folder of the event table")
+    command.add_argument("--job", default=rule.job)
+    command.add_argument("--metric", default=rule.metric)
+    command.add_argument("--hold-seconds", type=float, default=rule.hold.total_seconds())
+    command.add_argument("--repeat-seconds", type=float, default=rule.repeat.total_seconds())
+
+    command = add("query", query, _output_options)
+    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    command.add_argument("--data", required=True, help="the folder of the raw tables")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or build_session(f"tillstream {args.command}"), args)

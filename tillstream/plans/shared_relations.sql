@@ -53,6 +53,7 @@ members AS (
     FROM (
         FROM objects
         UNION SELECT source, source FROM (SELECT (hit -> '_source')::VARCHAR AS source FROM response_hits)
+        WHERE source LIKE '{%'
     )
 ),
 parsed AS (

@@ -21,7 +21,7 @@ from tillstream.functions.text import tokens
 from tillstream.operators.ranking import top_k
 from tillstream.search import clauses as clause_syntax
 from tillstream.search.documents import TEXT_FIELDS
-from tillstream.search.queries import QueryBatch
+from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, by_score
 from tillstream.search.words import phrase_starts
 from tillstream.sources.storage import materialize_measured
@@ -34,9 +34,9 @@ _SUBJECT = ["kind", "field", "text", "edits"]
 _ANCHOR_LENGTH = 3
 
 
-def expert_search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -> DataFrame:
     """Each query's ``k`` best documents, in the form that ``relevance.search`` returns."""
-    texts = queries.select("query_text").distinct()
+    texts = query_table(documents.sparkSession, queries).select("query_text").distinct()
     clauses, found = materialize_measured(
         _describe(texts.select("query_text", F.inline(_split(F.col("query_text"))))),
         "clauses",

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import fingerprint, token_set, tokens
 from tillstream.sources.storage import materialize
 
 
+def query_table(spark: SparkSession, queries: str | DataFrame) -> DataFrame:
+    """One query as a table with a ``query_text`` column; such a table as it is."""
+    if isinstance(queries, str):
+        return spark.range(0, 1, 1, 1).select(F.lit(queries).alias("query_text"))
+    return queries
+
+
 class QueryBatch:
     """Queries that differ only in case, punctuation, word order or repeats share a ``query_key``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.overlap import overlaps
 from tillstream.operators.ranking import top_k
 from tillstream.search.documents import postings
-from tillstream.search.queries import QueryBatch
+from tillstream.search.queries import QueryBatch, query_table
 from tillstream.sources.storage import materialize_measured
 
 # BM25's saturation of repeated tokens and its correction for text length.
@@ -121,7 +121,6 @@ def search(
 
     Returns ``query_text``, ``rank``, the columns of the document, and its ``score``.
     """
-    if isinstance(queries, str):
-        queries = documents.sparkSession.range(1).select(F.lit(queries).alias("query_text"))
-    best = FieldIndex(documents, fields).best_matches(QueryBatch(queries), k, fields)
+    batch = QueryBatch(query_table(documents.sparkSession, queries))
+    best = FieldIndex(documents, fields).best_matches(batch, k, fields)
     return best.join(documents, "doc_id").select("query_text", "rank", *documents.columns, "score")

@@ -71,21 +71,22 @@ class Location:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
+    """The session's checkpoint folder. Only a single-machine session may do without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
 
 
 def _application_folder(spark: SparkSession) -> Location:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = Location(spark, _shared_folder(spark)) / f"tillstream-{uuid.uuid4().hex}"
+        folder = shared_folder(spark) / f"tillstream-{uuid.uuid4().hex}"
         folder._files.mkdirs(folder._path)
         folder._files.deleteOnExit(folder._path)
         _application_folders[application] = folder.path
