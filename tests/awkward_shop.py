@@ -15,14 +15,18 @@ import pyarrow.parquet as pq
 from tests.support import arrow_table, at, record
 from tillstream.sources.tables import SCHEMAS
 
-PRODUCTS = ["hot"] * 8 + [f"p{n}" for n in range(12)] + ["P1", " p1", "", 'q"\\\t', "ж\U0001f6d2", "ж！"]
+ODD_IDS = ["P1", " p1", "", 'q"\\\t', "ж\U0001f6d2", "ж！"]
+PRODUCTS = ["hot"] * 8 + [f"p{n}" for n in range(12)] + ODD_IDS
 WORDS = [
     *["чай", "чайник", "чайники", "Чашка", "кофе", "КОФЕ", "mug", "mugs", "muck", "tea_set"],
     *["1.5", "0,75", "x1", "café", "\U00010400ab", "lamp", "lamb", "clamp", "ΟΔΟΣx", "red"],
 ]
 BANNED = ["rifle", "RIFLES", "fle", "a.c*", "50%_off", "яд крысиный", "p11", "\\E(x"]
 LOGINS = ["script"] * 4 + [f"u{n}" for n in range(9)] + ["U1", "", "я\U0001f6d2", "я！", None]
-BROKEN = [None, "", " ", "null", "7", "[]", "{}", "{", "text", b"\xff\xfe{", "﻿{}", "{'a':1}"]
+BROKEN = [None, "", " ", "null", "7", "[]", "{}", "{", "text", b"\xff\xfe{", "\ufeff{}", "{'a':1}"]
+TYPED_QUANTITIES = ["1", "2", " 2", "-1", "2.5", "007", "", None, '1,"productId":"x"']
+NOT_FINITE = [None, float("nan"), float("inf"), float("-inf")]
+SCRAPE_STEPS = [15] * 6 + [7.5, 22.5, 30, 60, 300, 900]
 DAYS = [0, 0, 1, 6, 7, 13, 14, 20, 27, 28, 34, 35, 41, 42, 48, 49, 55]
 
 
@@ -74,11 +78,14 @@ class AwkwardShop:
 
     def order(self, time) -> str:
         second = int(time.timestamp())
-        times = [second] * 9 + [second - 86_400, second + 1_800, 0, -1, 4_102_444_799, 4_102_444_800]
+        limits = [0, -1, 4_102_444_799, 4_102_444_800]
+        times = [second] * 9 + [second - 86_400, second + 1_800, *limits]
         odd = ["0", "-3", "2147483647", "2147483648", "2.0", "1e1", '"2"', "null", "two", "[1]"]
         product = self.pick([json.dumps(self.pick(PRODUCTS))] * 20 + ["7", '{"sku":1}', "null"])
         quantity = self.pick(odd if self.chance(0.2) else "123")
         members = {"productId": product, "quantity": quantity, "timestamp": self.pick(times)}
+        if self.chance(0.5):
+            return "{" + ",".join(f'"{name}":{value}' for name, value in members.items()) + "}"
         return self.json_object(list(members.items()))
 
     def product(self, _=None) -> str:
@@ -87,7 +94,8 @@ class AwkwardShop:
                 value += " " + self.pick(["", "-"]).join(self.pick(BANNED))
             return json.dumps(value, ensure_ascii=self.chance(0.3))
 
-        prices = ["5", "5.00", "5.005", "-0.005", '"7.5"', '"-1"', '"1e2"', '"7,5"', "1e2", "1e8", "true"]
+        numbers = ["5", "5.00", "5.005", "-0.005", "1e2", "1e8"]
+        prices = [*numbers, '"7.5"', '"-1"', '"1e2"', '"7,5"', "true"]
         members = {
             "id": json.dumps(self.pick(PRODUCTS + ["unsold"])),
             "name": text(self.phrase(4)),
@@ -145,20 +153,21 @@ class AwkwardShop:
         def body() -> str:
             lines = [self.pick([self.product()] * 6 + ["", " \t", "\x0c"]) for _ in range(8)]
             end = self.pick(["\n", "\r\n", "\r"])
-            return self.pick(["", "", "﻿"]) + end.join(lines) + self.pick(["", end, end * 2])
+            return self.pick(["", "", "\ufeff"]) + end.join(lines) + self.pick(["", end, end * 2])
 
-        bodies = [body() for _ in range(8)] + [None, "", "\n", '{"id":"new","name":"a b\x85"}']
+        bodies = [body() for _ in range(8)] + [None, "", "\n", '{"id":"new","name":"a\u2028b\x85"}']
         return [(n, "feed.json", at(days=n % 2), text) for n, text in enumerate(bodies)]
 
     def client_calls(self) -> list[tuple]:
         def call(number: int) -> tuple:
             command = self.pick(["order"] * 9 + ["search"] * 5 + ["recommend", "Order", None])
             words, word = self.phrase(3), self.pick(WORDS)
-            queries = [words] * 4 + [f'"{words}"', f"{word[:2]}*", word[1:], f"{word}я", "*", "rifle"]
+            special = [f'"{words}"', f"{word[:2]}*", word[1:], f"{word}я", "*", "rifle"]
+            queries = [words] * 4 + special
             argument = self.pick(queries if command == "search" else PRODUCTS)
             login = self.pick(LOGINS)
             terminal = self.pick([None, 0] if self.chance(0.02) else [LOGINS.index(login) // 2])
-            quantity = self.pick(["1", "2", " 2", "-1", "2.5", "007", "", None, '1,"productId":"x"'])
+            quantity = self.pick(TYPED_QUANTITIES)
             argument = None if self.chance(0.03) else argument
             return (number, self.moment(900, 5), terminal, login, command, argument, quantity)
 
@@ -166,15 +175,18 @@ class AwkwardShop:
 
     def search_responses(self) -> list[tuple]:
         def hit(number: int) -> str:
-            source = json.dumps({"id": self.pick(PRODUCTS), "name": self.phrase(3), "price": "2.555"})
-            source = self.pick([f',"_source":{source}'] * 8 + ["", ',"_source":null', ',"_source":3'])
+            product = {"id": self.pick(PRODUCTS), "name": self.phrase(3), "price": "2.555"}
+            value = self.pick([json.dumps(product)] * 8 + ["null", "3"])
+            source = "" if self.chance(0.1) else f',"_source":{value}'
             score = self.pick(["1.5", "2", "null", '"high"'])
-            return self.pick([f'{{"_id":"d{number}","_score":{score}{source}}}'] * 20 + ["null", "5"])
+            whole = f'{{"_id":"d{number}","_score":{score}{source}}}'
+            return self.pick([whole] * 20 + ["null", "5"])
 
         def body() -> str | None:
             hits = ",".join(map(hit, range(self.random.randint(0, 4))))
             whole = f'{{"took":1,"hits":{{"total":9,"hits":[{hits}]}}}}'
-            return self.pick([whole] * 12 + [None, whole[:-2], "<html>", '{"hits":7}', '{"error":{}}'])
+            broken = [None, whole[:-2], "<html>", '{"hits":7}', '{"error":{}}']
+            return self.pick([whole] * 12 + broken)
 
         return [(number, at(), body()) for number in range(700, 920)]
 
@@ -182,20 +194,21 @@ class AwkwardShop:
         def series(site: str, job: str, instance: str, metric: str, labels: str) -> list[tuple]:
             second, reading, made = 0, 0.0, []
             for _ in range(130):
-                second += self.pick([15] * 6 + [7.5, 22.5, 30, 60, 300, 900]) if metric == "up" else 60
+                second += self.pick(SCRAPE_STEPS) if metric == "up" else 60
                 if metric == "up":
                     reading = self.pick([reading] * 12 + [0.0, 0.0, 1.0, 2.0])
                 elif metric.endswith("_total"):
                     reading = self.pick([reading + self.random.randint(0, 90)] * 15 + [3.0])
                 else:
                     reading = self.pick([10.0, 11.0, 12.0, 13.0] * 5 + [17.0, 18.0, -500.0])
-                shown = self.pick([reading] * 40 + [None, float("nan"), float("inf"), float("-inf")])
+                shown = self.pick([reading] * 40 + NOT_FINITE)
                 made.append((at(second, hours=23), site, job, instance, metric, labels, shown))
             return made
 
         kinds = [("up", ""), ("request_wait_ms", ""), *(("messages_in_total", t) for t in "ab")]
-        names = [(s, "kafka_brokers", b, *kind) for s in "AB" for b in ("b1", "b2") for kind in kinds]
-        names += [("A", "kafka_brokers", "b1", "up", 'zone="2"'), ("A", "zookeeper", "b1", "up", "")]
+        brokers = [(site, "kafka_brokers", name) for site in "AB" for name in ("b1", "b2")]
+        names = [(*broker, *kind) for broker in brokers for kind in kinds]
+        names += [(*brokers[0], "up", 'zone="2"'), ("A", "zookeeper", "b1", "up", "")]
         samples = [row for name in names for row in series(*name)]
         samples += [(at(60 * n), "C", "other", "x", "flat", "", 1.0 + (n == 3)) for n in range(9)]
         samples += [(at(60 * n), "D", "kafka_brokers", "b1", "up", "", 0.0) for n in range(2)]
@@ -203,6 +216,7 @@ class AwkwardShop:
 
     def bean_readings(self) -> list[tuple]:
         tails = ["Value", "[c]Value", "[a[1]]Value", "[]Value", "Count", "ValueMax", "\nValue"]
-        beans = [f"x kafka{dot}server<type=T, name=a, name=N>{tail}" for dot in ".-" for tail in tails]
+        heads = [f"x kafka{dot}server<type=T, name=a, name=N>" for dot in ".-"]
+        beans = [head + tail for head in heads for tail in tails]
         readings = [1.0, None, float("nan")]
         return [(at(), "A", "b1", bean, self.pick(readings)) for bean in [*beans, *beans, None, ""]]

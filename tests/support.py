@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstream.sources.storage import Location
 from tillstream.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -80,3 +83,28 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def crash_after_every_write(run: Callable[[], object], max_crashes: int = 10) -> int:
+    """Restart a job until it gets through, though it dies after each write; count the crashes."""
+    move_to = Location.move_to
+
+    def move_and_crash(source: Location, target: Location) -> None:
+        move_to(source, target)
+        raise OSError("staged crash")
+
+    with patch.object(Location, "move_to", move_and_crash):
+        for crashes in range(max_crashes):
+            try:
+                run()
+                return crashes
+            except StreamingQueryException as error:
+                if "staged crash" not in str(error):
+                    raise
+    raise AssertionError("the job repeats its writes")

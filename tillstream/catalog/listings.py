@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import product_fields
-from tillstream.functions.text import as_text, is_filled
+from tillstream.functions.payloads import parse_payloads, product_fields
+from tillstream.functions.text import is_filled
 from tillstream.operators.ranking import latest
 from tillstream.operators.timeline import Timeline
 from tillstream.sources.storage import materialize
@@ -20,7 +20,7 @@ PRODUCT_SCHEMA = (
 
 def parse_products(records: DataFrame) -> DataFrame:
     """Add ``readable``, ``product_id`` and the ``PRODUCT_ATTRIBUTES``; no row is dropped."""
-    return records.select("*", product_fields(as_text("payload")))
+    return parse_payloads(records, product_fields)
 
 
 def listings(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.catalog.listings import PRODUCT_ATTRIBUTES, PRODUCT_SCHEMA
-from tillstream.functions.payloads import product_fields
+from tillstream.functions.payloads import product_fields, with_fields
 from tillstream.functions.text import is_filled
 from tillstream.operators.ranking import latest
 from tillstream.sources.storage import Location, materialize
@@ -25,7 +25,7 @@ def publish_lines(file_lines: DataFrame, topic: Topic, label: str | None = None)
 def _parsed(file_lines: DataFrame) -> DataFrame:
     # Spreading the lines first keeps a very large file from being parsed by one task.
     spread = file_lines.repartition("file_id", "line_no")
-    return spread.select("*", product_fields(F.col("line_text")))
+    return with_fields(spread, product_fields(F.col("line_text")))
 
 
 def faulty_lines(file_lines: DataFrame) -> DataFrame:

@@ -2,19 +2,17 @@
 
 A text is *readable* if it begins with a well-formed JSON object. All fields of an unreadable text
 are null; in a readable one, a value of the wrong kind nulls only its own field.
-
-The ``*_fields`` functions are generators for ``select`` that yield exactly one row per input row.
-Catalyst cannot push a filter below a generator, so a payload is parsed once however many of its
-fields are tested later.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.text import as_text
+
 # Field names and types of the three kinds of payload, and the action that marks a request.
 ORDER_FIELDS = "productId string, quantity int, timestamp bigint"
 PRODUCT_FIELDS = "id string, name string, category string, price variant, description string"
@@ -27,16 +25,45 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
 }
+_PLAIN_ORDER = (
+    r'\A\{"productId":"[^"\\\x00-\x1f]*+",'
+    r'"quantity":-?(?:0|[1-9]\d{0,8}),'
+    r'"timestamp":(?:0|[1-9]\d{0,17})\}\z'
+)
+
+
+def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add the members of a struct, such as ``order_fields`` returns, as columns.
+
+    They come from a generator of one row, below which Catalyst pushes no filter. A payload is
+    therefore parsed once, however many of its fields are tested later.
+    """
+    return rows.withColumn("_fields", fields).select(*rows.columns, F.inline(F.array("_fields")))
+
+
+def parse_payloads(records: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``fields`` of each record's payload as columns; no row is dropped."""
+    decoded = records.withColumn("_payload", as_text("payload"))
+    return with_fields(decoded, fields(F.col("_payload"))).drop("_payload")
+
+
+def is_plain_order(text: Column) -> Column:
+    """True for an order as the shop client writes it, without escapes or numbers near a limit.
+
+    Nearly all orders are, and reading them needs no JSON parser, which more than halves the cost.
+    """
+    return text.rlike(_PLAIN_ORDER)
 
 
 def is_readable(text: Column) -> Column:
     """True if the text begins with a well-formed JSON object; never null."""
     parsed = F.from_json(text, f"{_FAULT} string", _STRICT_JSON)
-    return parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(_FAULT)))
+    is_faultless = parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(_FAULT)))
+    return text.isNotNull() & (is_plain_order(text) | is_faultless)
 
 
 def json_fields(text: Column, schema: str, pick: Callable[[Column], dict[str, Column]]) -> Column:
-    """Parse a text against ``schema`` and yield ``readable`` and the columns chosen by ``pick``."""
+    """A struct of ``readable`` and what ``pick`` takes from the text parsed with ``schema``."""
 
     def columns(parsed: Column) -> Column:
         # The parser reports type mismatches and broken syntax alike; only reported texts need
@@ -45,12 +72,13 @@ def json_fields(text: Column, schema: str, pick: Callable[[Column], dict[str, Co
         picked = [F.when(readable, value).alias(name) for name, value in pick(parsed).items()]
         return F.struct(readable.alias("readable"), *picked)
 
+    # As the argument of a lambda, the parser's result is shared by all the fields.
     parsed = F.from_json(text, f"{schema}, {_FAULT} string", _STRICT_JSON)
-    return F.inline(F.transform(F.array(parsed), columns))
+    return F.transform(F.array(parsed), columns)[0]
 
 
 def order_fields(text: Column) -> Column:
-    """Yield ``readable``, ``productId``, ``quantity`` and ``timestamp`` (epoch seconds)."""
+    """A struct of ``readable``, ``productId``, ``quantity`` and ``timestamp`` (epoch seconds)."""
 
     def integer(order: Column, name: str, sql_type: str) -> Column:
         # Of a repeated name the last counts, even when only an earlier one has the right type.
@@ -58,14 +86,24 @@ def order_fields(text: Column) -> Column:
         is_integer = F.schema_of_variant(last) == "BIGINT"
         return F.when(order[_FAULT].isNull(), order[name]).when(is_integer, last.try_cast(sql_type))
 
-    return json_fields(
-        text,
-        ORDER_FIELDS,
-        lambda order: {
+    def columns(order: Column) -> dict[str, Column]:
+        return {
             "productId": order["productId"],
             "quantity": integer(order, "quantity", "int"),
             "timestamp": integer(order, "timestamp", "bigint"),
-        },
+        }
+
+    parsed = json_fields(text, ORDER_FIELDS, columns)
+    return F.when(is_plain_order(text), _plain_order_fields(text)).otherwise(parsed)
+
+
+def _plain_order_fields(text: Column) -> Column:
+    cut = F.substring_index
+    return F.struct(
+        F.lit(True).alias("readable"),
+        cut(cut(text, '"', 4), '"', -1).alias("productId"),
+        cut(cut(text, ":", -2), ",", 1).try_cast("int").alias("quantity"),
+        cut(cut(text, ":", -1), "}", 1).try_cast("bigint").alias("timestamp"),
     )
 
 
@@ -86,12 +124,12 @@ def product_columns(product: Column) -> dict[str, Column]:
 
 
 def product_fields(text: Column) -> Column:
-    """Yield ``readable``, ``product_id``, ``name``, ``category``, ``price`` and ``description``."""
+    """A struct of ``readable`` and the ``product_columns``."""
     return json_fields(text, PRODUCT_FIELDS, product_columns)
 
 
 def request_fields(text: Column) -> Column:
-    """Yield ``readable``, ``login`` and ``action`` of a recommendation event."""
+    """A struct of ``readable``, ``login`` and ``action`` of a recommendation event."""
     return json_fields(
         text, REQUEST_FIELDS, lambda event: {"login": event["user"], "action": event["action"]}
     )

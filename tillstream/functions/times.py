@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -19,7 +20,7 @@ def micros(duration: timedelta) -> int:
 
 def midnight(day: date) -> Column:
     """The instant at which a UTC day begins."""
-    return F.timestamp_micros(F.lit(micros(day - date(1970, 1, 1))))
+    return from_micros(micros(day - date(1970, 1, 1)))
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:
@@ -37,6 +38,16 @@ def period_start(time: Column | str, length: timedelta) -> Column:
     return F.timestamp_micros(period_no(time, length) * micros(length))
 
 
+def rounded_up(time: Column | str, length: timedelta) -> Column:
+    """The first start of a clock-aligned period at or after an instant."""
+    return period_start(shifted(time, length - timedelta(microseconds=1)), length)
+
+
+def from_micros(epoch_micros: int | None) -> Column:
+    """A measured instant as a literal, which Parquet scans can use to skip files."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))

@@ -1,4 +1,4 @@
-"""Offsets, traffic and consumer positions of topics, from their records."""
+"""Offsets and traffic of topics, from their records."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from tillstream.functions.times import HOUR, period_start
 from tillstream.operators.timeline import Timeline
 
 PARTITION = ("topic", "partition_no")
-COMMIT_ORDER = ("committed_at", "commit_id")
 _OFFSET_SLICE_BITS = 14
 
 
@@ -37,40 +36,17 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
     hour = period_start("logged_at", HOUR).alias("hour_start")
     sizes = records.select(*PARTITION, "offset_no", hour, F.octet_length("payload").alias("bytes"))
     size = F.coalesce("bytes", F.lit(0)).cast("bigint")
-    partitions = sizes.distinct().groupBy(*PARTITION, "hour_start").agg(
+    once = sizes.distinct()
+    partitions = once.groupBy(*PARTITION, "hour_start").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("bytes").isNull()).alias("null_payloads"),
         F.sum(size).alias("payload_bytes"),
         F.max(size).alias("largest_payload"),
     )
+    busiest = F.min(F.struct(-F.col("records"), "partition_no"))
     return partitions.groupBy("topic", "hour_start").agg(
         *(F.sum(name).alias(name) for name in ("records", "null_payloads", "payload_bytes")),
         F.max("largest_payload").alias("largest_payload"),
-        F.min(F.struct(-F.col("records"), "partition_no"))["partition_no"].alias("busiest_partition"),
+        busiest["partition_no"].alias("busiest_partition"),
         (F.max("records") / F.sum("records")).alias("busiest_share"),
     )
-
-
-def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """For each saved position: where its partition ended then, and whether it went backwards."""
-    position = F.col("next_offset")
-    saved = Timeline.by_time(["group_name", *PARTITION], COMMIT_ORDER).previous(
-        commits.where(position.isNotNull()), position_before=position
-    )
-    # A null commit_id sorts first, so records logged at the instant of a commit count for it.
-    events = saved.withColumnRenamed("committed_at", "logged_at").unionByName(
-        records.groupBy(*PARTITION, "logged_at").agg(F.max("offset_no").alias("offset_no")),
-        allowMissingColumns=True,
-    )
-    ends = Timeline.by_time(PARTITION, ["logged_at", "commit_id"]).running_max(
-        events, end_offset=F.col("offset_no") + 1
-    )
-    behind = F.col("end_offset") - position
-    return ends.where(F.col("commit_id").isNotNull()).select(
-        "commit_id",
-        "group_name",
-        *PARTITION,
-        "end_offset",
-        F.when(behind < 0, 0).otherwise(behind).alias("offsets_behind"),
-        F.coalesce(position < F.col("position_before"), F.lit(False)).alias("rewound"),
-    )

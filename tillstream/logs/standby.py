@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.logs.health import COMMIT_ORDER, PARTITION
+from tillstream.logs.consumers import last_positions
+from tillstream.logs.health import PARTITION
 from tillstream.sources.storage import Location, materialize
 from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import LOG_ORDER, RECORD_ID
@@ -26,10 +27,9 @@ def positions_table(location: Location) -> KeyedTable:
 
 
 def saved_positions(commits: DataFrame, group: str = MIRROR_GROUP) -> DataFrame:
-    """A group's last saved position per partition, which after a rewind is not its highest."""
-    saved = commits.where((F.col("group_name") == group) & F.col("next_offset").isNotNull())
-    last = F.max_by("next_offset", F.struct(*COMMIT_ORDER))
-    return saved.groupBy(*PARTITION).agg(last.alias("next_offset"))
+    """A group's last saved positions, as rows for the ``positions_table``."""
+    own = commits.where(F.col("group_name") == group)
+    return last_positions(own).select(*PARTITION, "next_offset")
 
 
 def split_at(records: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,9 +55,9 @@ def catch_up(source: DataFrame, standby: StoredTopic, positions: KeyedTable) ->
 
 def verify(source: DataFrame, standby: DataFrame) -> None:
     """Compare the count and a content checksum of every partition; the source may hold replays."""
-    content = F.xxhash64(
-        *LOG_ORDER, *(F.col(name) for name in ("msg_key", "payload", "headers"))
-    ).alias("content")
+    # Hashing skips nulls, so the flag tells a key without a payload from a payload without a key.
+    parts = (*LOG_ORDER, "msg_key", F.isnull("msg_key"), "payload", "headers")
+    content = F.xxhash64(*parts).alias("content")
 
     def checksums(records: DataFrame, sign: int) -> DataFrame:
         return records.select("partition_no", "content", F.lit(sign).alias("sign"))

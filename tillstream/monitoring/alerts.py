@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE, micros, micros_between
+from tillstream.functions.times import MINUTE, micros, micros_between, seconds_between
 from tillstream.monitoring.samples import BROKER_JOB, UP, finite_readings
 from tillstream.operators.spacing import spaced_instants
 from tillstream.operators.timeline import Timeline
@@ -39,7 +40,7 @@ class AlertRule:
 
 
 def _down_runs(checks: DataFrame) -> DataFrame:
-    """The samples of every unbroken run of failures and the one that ends it, with ``active_at``."""
+    """The samples of every run of failures and the one that ends it, with ``active_at``."""
     timeline = Timeline.by_time(TARGET, ["scraped_at"])
     down, was_down = F.col("down"), F.coalesce("was_down", F.lit(False))
     compared = timeline.previous(checks.distinct(), was_down=down)
@@ -75,6 +76,37 @@ def raise_alerts(rows: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     )
 
 
+def backtest_holds(
+    rows: DataFrame, holds: Sequence[timedelta], rule: AlertRule = AlertRule()
+) -> DataFrame:
+    """Per site and candidate hold time: how many ``outages`` would have raised one of ``alerts``.
+
+    ``brief_alerts`` were over within a minute of firing, and ``longest_missed_seconds`` is the
+    longest outage that nobody would have heard of. A good hold time keeps both low.
+    """
+    at, down = F.col("scraped_at"), F.col("down")
+    hold = F.explode(F.lit([hold.total_seconds() for hold in holds]))
+    age = seconds_between("active_at", at)
+    outages = (
+        _down_runs(rule.checks(rows))
+        .withColumn("hold_seconds", hold)
+        .groupBy(*TARGET, "active_at", "hold_seconds")
+        .agg(
+            F.min(F.when(down & (age >= F.col("hold_seconds")), at)).alias("fired_at"),
+            F.max(F.when(down, age)).alias("down_seconds"),
+            F.max(F.when(~down, at)).alias("resolved_at"),
+        )
+    )
+    is_brief = micros_between("fired_at", "resolved_at") <= micros(MINUTE)
+    missed = F.when(F.col("fired_at").isNull(), F.col("down_seconds"))
+    return outages.groupBy("site", "hold_seconds").agg(
+        F.count("*").alias("outages"),
+        F.count("fired_at").alias("alerts"),
+        F.count_if(is_brief).alias("brief_alerts"),
+        F.max(missed).alias("longest_missed_seconds"),
+    )
+
+
 def alert_events(checks: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """The 'firing', 'repeat' and 'resolved' events of every target, each at one of its samples."""
     runs = _down_runs(checks)

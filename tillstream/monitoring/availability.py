@@ -46,7 +46,9 @@ def unobserved_periods(rows: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -
     return gaps.where(F.col("missed") >= 1)
 
 
-def total_outages(rows: DataFrame, job: str = BROKER_JOB, at_least: timedelta = MINUTE) -> DataFrame:
+def total_outages(
+    rows: DataFrame, job: str = BROKER_JOB, at_least: timedelta = MINUTE
+) -> DataFrame:
     """The periods in which the latest samples of all of a site's brokers were down."""
     checks = _up_samples(rows.where(F.col("job") == job))
     sites = (
@@ -57,7 +59,8 @@ def total_outages(rows: DataFrame, job: str = BROKER_JOB, at_least: timedelta =
     )
 
     # Only changes of state matter: +1 when a broker goes down, -1 when it returns.
-    is_down, was_down = (F.col(n).eqNullSafe(0).cast("int") for n in ("reading", "previous_reading"))
+    is_down = F.col("reading").eqNullSafe(0).cast("int")
+    was_down = F.col("previous_reading").eqNullSafe(0).cast("int")
     changes = (
         with_previous_sample(checks)
         .where(is_down != was_down)

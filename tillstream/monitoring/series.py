@@ -7,7 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, MINUTE, micros, period_start, seconds_between, shifted
+from tillstream.functions.times import (
+    HOUR,
+    MINUTE,
+    micros,
+    period_start,
+    rounded_up,
+    seconds_between,
+)
 from tillstream.monitoring.samples import (
     BROKER_JOB,
     SERIES,
@@ -57,10 +64,9 @@ def hourly_summaries(rows: DataFrame) -> DataFrame:
 
 def dashboard_grid(rows: DataFrame, step: timedelta = MINUTE, fresh_steps: int = 5) -> DataFrame:
     """Combine each site's series of a metric at every ``step``, from their latest fresh samples."""
-    next_step = period_start(shifted("scraped_at", step - timedelta(microseconds=1)), step)
     newest = (
         finite_readings(rows)
-        .groupBy(*SERIES, next_step.alias("first_at"))
+        .groupBy(*SERIES, rounded_up("scraped_at", step).alias("first_at"))
         .agg(F.max_by("reading", "scraped_at").alias("reading"))
     )
     grid_at = F.timestamp_micros(F.unix_micros("first_at") + F.col("age") * micros(step))

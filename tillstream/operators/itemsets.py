@@ -1,10 +1,11 @@
 """Counting the items that occur together in baskets, exactly and for baskets of any size."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import top_k
@@ -19,8 +20,8 @@ class Baskets:
 
     A small basket is held as one array, and the few combinations of its items are counted before
     the shuffle. The combinations of large baskets are never written out as rows: their share of the
-    item-by-item count matrix is computed in tiles of bounded size, which return only the counts that
-    were asked for.
+    item-by-item count matrix is computed in tiles of bounded size, which return only the counts
+    that were asked for.
     """
 
     def __init__(
@@ -29,9 +30,11 @@ class Baskets:
         self.members = materialize(members, "baskets")
         sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         is_large = F.col("size") > small_basket
-        in_large = F.sum(F.when(is_large, F.col("size")))
-        self.count, large_members = sizes.agg(F.count("*"), in_large).first()
-        self._blocks = math.ceil((large_members or 0) / tile_members)
+        size = F.when(is_large, F.col("size")).otherwise(0.0)
+        totals = sizes.agg(F.count("*"), F.sum(size), F.sum(size**2)).first()
+        self.count, in_large, pairs = (total or 0 for total in totals)
+        # A tile gets two blocks of a giant basket, but of a lesser one only its share of the pairs.
+        self._blocks = math.ceil(min(in_large / tile_members, math.sqrt(pairs / tile_members)))
 
         large = sizes.where(is_large)
         self._large = self.members.join(large, "basket", "left_semi")
@@ -90,7 +93,7 @@ class Baskets:
         return combined.groupBy("item", "partner").agg(F.max("together").alias("together"))
 
     def _tile_counts(self, in_small: DataFrame, min_together: int, k: int | None) -> DataFrame:
-        def block(item: str):
+        def block(item: str) -> Column:
             return F.pmod(F.xxhash64(item), F.lit(self._blocks))
 
         common = self.item_counts().where(F.col("baskets") >= min_together)
@@ -152,7 +155,7 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _tile_counter(min_together: int, k: int | None):
+def _tile_counter(min_together: int, k: int | None) -> Callable[..., pd.DataFrame]:
     def count_tile(members: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         rows, columns = members[members["is_row"]], members[~members["is_row"]]
         codes, partners = pd.factorize(columns["item"], sort=True)

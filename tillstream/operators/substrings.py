@@ -13,6 +13,7 @@ MAX_SHIPPED_CHARS = 2_000_000
 # A term is anchored by its first 1, 2, 4, 8 or 16 characters: the most that it has.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 _HEAD_LENGTH = 2 * ANCHOR_WIDTHS[-1] - 1
+_SIEVE_WORDS = 1 << 21
 
 
 class TermSet:
@@ -78,26 +79,49 @@ class TermSet:
     def _head_matches(self, texts: DataFrame) -> DataFrame:
         """Pair each text with the terms whose head (first 31 characters) it contains.
 
-        Every position of a text looks up its anchor to learn which term lengths begin so, and only
-        pieces of those lengths are compared with the terms. An anchor has a single row, so a
-        million terms with a common beginning multiply nothing.
+        At every position of a text the anchors are tried against a sieve, then the heads that can
+        follow from a passing anchor. Little more than the real matches is left to be shuffled.
         """
-        head = F.substring("term", 1, _HEAD_LENGTH)
         width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda w: w <= F.length("term")))
-        terms = self.terms.select("term", head.alias("head"), width.alias("width"))
-        widths = [row[0] for row in terms.select("width").distinct().collect()]
-        anchors = terms.groupBy(F.left("head", "width").alias("anchor")).agg(
-            F.collect_set(F.length("head")).alias("lengths")
+        widths = [row[0] for row in self.terms.select(width).distinct().collect()]
+        heads = self.terms.withColumn("head", F.substring("term", 1, _HEAD_LENGTH))
+        sieve = _Sieve(heads.select(F.explode(F.array(F.left("term", width), "head"))))
+
+        at_every_position = F.lit(f"(?s)(?=(.{{1,{2 * max(widths) - 1}}})).")
+        pieces = F.explode(F.regexp_extract_all("_text", at_every_position, 1))
+        anchored = (
+            texts.select("_text_id", pieces.alias("piece"))
+            .withColumn("width", F.explode(F.lit(widths)))
+            .transform(sieve.keep, F.left("piece", "width"))
         )
-
-        at_every_position = F.lit(f"(?s)(?=(.{{1,{2 * max(widths, default=1) - 1}}})).")
-        pieces = F.regexp_extract_all("_text", at_every_position, 1)
-        beginnings = F.array_distinct(F.array(*(F.substring("piece", 1, w) for w in widths)))
         return (
-            texts.select("_text_id", F.explode(pieces).alias("piece"))
-            .select("_text_id", "piece", F.explode(beginnings).alias("anchor"))
-            .join(anchors.hint("shuffle_hash"), "anchor")
-            .select("_text_id", "piece", F.explode("lengths").alias("length"))
+            anchored.withColumn("length", F.explode(F.sequence("width", 2 * F.col("width") - 1)))
             .select("_text_id", F.left("piece", "length").alias("head"))
-            .join(terms.hint("shuffle_hash"), "head")
+            .transform(sieve.keep, F.col("head"))
+            .distinct()
+            .join(heads, "head")
         )
+
+
+class _Sieve:
+    """A Bloom filter of the strings in a one-column DataFrame, held as a table of 64-bit words.
+
+    It never has more than ``_SIEVE_WORDS`` rows, so it is safe to broadcast. More strings only
+    make it let more through.
+    """
+
+    def __init__(self, members: DataFrame):
+        word, bit = self._slot(members[0])
+        self._words = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+    def keep(self, rows: DataFrame, text: Column) -> DataFrame:
+        """All rows whose text is a member, and a few others."""
+        word, bit = self._slot(text)
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(self._words), is_set, "left_semi")
+
+    @staticmethod
+    def _slot(text: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(text)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), bit

@@ -1,9 +1,9 @@
 """Window functions and as-of joins that never gather a key's whole history in one task.
 
-A key's rows are cut into consecutive *slices*, such as hours. Each slice is reduced to one summary
-row; a window over these summaries finds what every slice inherits from the earlier ones; and that
-seed is put in front of the slice's own rows. The result equals a plain window over the key, but the
-largest group is one slice of it.
+A key's rows are cut into consecutive *slices*, such as quarters of an hour. Each slice is reduced
+to one summary row; a window over these summaries finds what every slice inherits from the earlier
+ones; and that seed is put in front of the slice's own rows. The result equals a plain window over
+the key, but the largest group is one slice of it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, period_no
+from tillstream.functions.times import MINUTE, period_no
+
+SLICE_LENGTH = 15 * MINUTE
 
 _SLICE = "_slice"
 _SEED = "_seed"
@@ -34,7 +36,7 @@ class Timeline:
 
     @classmethod
     def by_time(
-        cls, keys: Sequence[str], order: Sequence[str], slice_length: timedelta = HOUR
+        cls, keys: Sequence[str], order: Sequence[str], slice_length: timedelta = SLICE_LENGTH
     ) -> Timeline:
         """A timeline whose order begins with a timestamp column, sliced by the clock."""
         return cls(keys, order, period_no(order[0], slice_length))

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import utc_date
-from tillstream.orders.records import complete_orders
+from tillstream.functions.times import from_micros, utc_date
+from tillstream.orders.records import ORDER_SCHEMA, complete_orders
 from tillstream.sources.storage import Location
 from tillstream.sources.tables import RECORD_ID, no_rows
 
-_SCHEMA = (
-    "partition_no bigint, offset_no bigint, product_id string, quantity int, "
-    "ordered_at timestamp, logged_at timestamp, order_date date"
-)
+_SCHEMA = f"{ORDER_SCHEMA}, order_date date"
 
 
 class OrderArchive:
@@ -43,6 +40,5 @@ class OrderArchive:
     def _logged_during(self, records: DataFrame) -> DataFrame:
         """The stored orders that a load can repeat: a replay keeps its logging time."""
         logged = F.unix_micros("logged_at")
-        span = records.agg(F.min(logged), F.max(logged)).first()
-        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+        first, last = map(from_micros, records.agg(F.min(logged), F.max(logged)).first())
         return self.read().where(F.col("logged_at").between(first, last))

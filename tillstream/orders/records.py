@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import order_fields
-from tillstream.functions.text import as_text, is_filled
+from tillstream.functions.payloads import order_fields, parse_payloads
+from tillstream.functions.text import is_filled
 from tillstream.sources.storage import Location, cached, write_table
 from tillstream.sources.tables import RECORD_ID
 
 # The last second of the year 2099. A buyer's clock beyond it, or before 1970, is not believed.
 LAST_PLAUSIBLE_SECOND = 4_102_444_799
 ORDER_COLUMNS = ("product_id", "quantity", "ordered_at", "logged_at")
+ORDER_SCHEMA = (
+    "partition_no bigint, offset_no bigint, product_id string, quantity int, "
+    "ordered_at timestamp, logged_at timestamp"
+)
 
 
 def parse_orders(records: DataFrame) -> DataFrame:
     """Add ``readable`` and the payload's productId, quantity and timestamp; no row is dropped."""
-    return records.select("*", order_fields(as_text("payload")))
+    return parse_payloads(records, order_fields)
 
 
 def check_orders(records: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import is_filled
-from tillstream.functions.times import week_start
-from tillstream.operators.ranking import top_k
+from tillstream.functions.times import DAY, SECOND, rounded_up, week_start
+from tillstream.operators.ranking import latest, top_k
 from tillstream.operators.timeline import Timeline
-from tillstream.sources.tables import RECORD_ID
+from tillstream.sources.tables import LOG_ORDER
+
+MEASURES_SCHEMA = "product_id string, order_count bigint, units bigint"
+_MOMENT = ["product_id", "ordered_at"]
 
 
 def order_measures() -> list[Column]:
@@ -17,40 +20,56 @@ def order_measures() -> list[Column]:
     return [F.count("*").alias("order_count"), F.sum("quantity").alias("units")]
 
 
+def summed_measures() -> list[Column]:
+    """The aggregates that combine rows of ``order_measures``."""
+    return [F.sum(name).alias(name) for name in ("order_count", "units")]
+
+
 def units_sold(orders: DataFrame) -> DataFrame:
     """The ``units`` ordered of each product."""
     return orders.groupBy("product_id").agg(F.sum("quantity").alias("units"))
 
 
-def with_listing_at_order(orders: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the listing that was valid when each order was placed; null without one."""
-    timeline = Timeline.by_time(["product_id"], ["ordered_at"])
-    versions = listings.withColumnRenamed("logged_at", "ordered_at")
-    return timeline.asof_join(orders, versions, columns, tiebreak=RECORD_ID)
+def sales_per_second(orders: DataFrame) -> DataFrame:
+    """``order_count`` and ``units`` per product and ``ordered_at``, which is a whole second."""
+    return orders.groupBy(*_MOMENT).agg(*order_measures())
+
+
+def with_listing_at_sale(sales: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of the listing that was valid to ``sales_per_second``; null without one.
+
+    Only the last listing of each second can ever apply. Both sides thus have at most one row per
+    product and second, so a week of a product fits into a task however much of it is sold.
+    """
+    effective = listings.withColumn("ordered_at", rounded_up("logged_at", SECOND))
+    timeline = Timeline.by_time(["product_id"], ["ordered_at"], 7 * DAY)
+    return timeline.asof_join(sales, latest(effective, _MOMENT, LOG_ORDER), columns)
 
 
 def priced_orders(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the ``price`` at the time of the order and the exact ``amount``."""
-    priced = with_listing_at_order(orders, listings, "price")
-    return priced.withColumn("amount", (F.col("quantity") * F.col("price")).cast("decimal(21,2)"))
+    prices = with_listing_at_sale(sales_per_second(orders), listings, "price")
+    priced = orders.join(prices.select(*_MOMENT, "price"), _MOMENT, "left")
+    amount = (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
+    return priced.select(*orders.columns, "price", amount.alias("amount"))
 
 
 def revenue_rollup(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Orders, units, products and revenue by category and week, by category, and in all."""
+    unpriced = F.when(F.col("price").isNull(), F.col("order_count")).otherwise(0)
     per_product = (
-        with_listing_at_order(orders, listings, "category", "price")
+        with_listing_at_sale(sales_per_second(orders), listings, "category", "price")
         .groupBy("category", week_start("ordered_at").alias("week_start"), "product_id")
         .agg(
-            *order_measures(),
-            F.count_if(F.col("price").isNull()).alias("unpriced"),
-            F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
+            *summed_measures(),
+            F.sum(unpriced).alias("unpriced"),
+            F.sum(F.col("units") * F.col("price")).alias("revenue"),
         )
     )
     grain = F.when(F.grouping_id() == 0, "week").when(F.grouping_id() == 1, "category")
     rolled_up = per_product.rollup("category", "week_start").agg(
         grain.otherwise("total").alias("grain"),
-        F.sum("order_count").alias("order_count"),
-        F.sum("units").alias("units"),
+        *summed_measures(),
         F.count_distinct("product_id").alias("products"),
         F.sum("unpriced").alias("unpriced"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),

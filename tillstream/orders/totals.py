@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text
-from tillstream.orders.records import parse_orders
-from tillstream.sources.storage import Location
+from tillstream.functions.times import week_start
+from tillstream.orders.records import check_orders, parse_orders
+from tillstream.sources.storage import Location, split_by_date
 from tillstream.sources.stored import KeyedTable
+from tillstream.sources.tables import RECORD_ID
 from tillstream.sources.topics import message
 
 TOTAL_SCHEMA = "productId string, totalQuantity bigint"
@@ -26,6 +28,24 @@ def product_totals(records: DataFrame, *also_by: Column) -> DataFrame:
     return groups.agg(F.sum("quantity").alias("totalQuantity"))
 
 
+def total_breakdown(records: DataFrame) -> DataFrame:
+    """For each product whose total is distorted: the units from replays and incomplete orders.
+
+    What remains of ``published_units`` after these two is ``ordered_units``.
+    """
+    is_complete = F.col("reason").isNull().alias("is_complete")
+    counted = check_orders(records).where(F.col("quantity").isNotNull())
+    deliveries = counted.groupBy(*RECORD_ID, "product_id", "quantity", is_complete).count()
+    quantity, count = F.col("quantity"), F.col("count")
+    totals = deliveries.groupBy("product_id").agg(
+        F.sum(quantity * count).alias("published_units"),
+        F.sum(quantity * (count - 1)).alias("replayed_units"),
+        F.sum(F.when(F.col("is_complete"), 0).otherwise(quantity)).alias("incomplete_units"),
+        F.sum(F.when(F.col("is_complete"), quantity).otherwise(0)).alias("ordered_units"),
+    )
+    return totals.where(F.col("published_units") != F.col("ordered_units"))
+
+
 def total_messages(totals: DataFrame) -> DataFrame:
     """Messages keyed by product whose value is the row as JSON, without its null fields."""
     return totals.select(message(F.to_json(F.struct(*totals.columns)), key=F.col("productId")))
@@ -51,6 +71,12 @@ class TotalsIndex:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def load(self, records: DataFrame) -> None:
+        """Apply whole weeks of order records, oldest first; weeks applied before are skipped."""
+        weekly = product_totals(records, week_start("logged_at").alias("week"))
+        for week, folder in split_by_date(weekly, F.col("week")).items():
+            self.apply(week, records.sparkSession.read.schema(TOTAL_SCHEMA).parquet(folder.path))
+
     def apply(self, week: date, totals: DataFrame) -> None:
         """Add one week's ``product_totals`` to the products it names; a repeat changes nothing."""
         label = f"week-{week}"
@@ -58,7 +84,8 @@ class TotalsIndex:
             return
         load = totals.withColumns({"revision": F.lit(1).cast("bigint"), "last_week": F.lit(week)})
         stored = self._table.lookup(totals.select("productId"))
-        merged = load.unionByName(stored).groupBy("productId").agg(
+        both = load.unionByName(stored)
+        merged = both.groupBy("productId").agg(
             F.sum("totalQuantity").alias("totalQuantity"),
             F.sum("revision").alias("revision"),
             F.max("last_week").alias("last_week"),

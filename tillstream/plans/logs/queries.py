@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.catalog.uploads import publish_lines
-from tillstream.logs import health, standby
+from tillstream.logs import consumers, health, standby
 from tillstream.plans.workspace import Workspace
-from tillstream.shoppers.calls import order_messages, request_messages
+from tillstream.shoppers.calls import submit_calls
 from tillstream.sources.files import numbered_lines
 from tillstream.sources.tables import RECORD_ID, read_table
 from tillstream.sources.topics import (
@@ -23,7 +23,7 @@ from tillstream.sources.topics import (
 )
 from tillstream.streaming.indexing import DocumentIndexes
 from tillstream.streaming.mirror import DEFAULT_WHITELIST, start_mirror
-from tillstream.streaming.runner import drain
+from tillstream.streaming.runner import run_jobs
 from tillstream.streaming.shop import Shop
 
 _CONTENT = (*RECORD_ID, "logged_at", "msg_key", "payload")
@@ -47,7 +47,13 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer was behind whenever it saved its position."""
     commits = read_table(spark, data_dir, "consumer_commits")
-    return health.consumer_lag(commits, _all_logs(spark, data_dir))
+    return consumers.consumer_lag(commits, _all_logs(spark, data_dir))
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and bytes that each consumer has yet to read, and since when they wait."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    return consumers.backlog(commits, _all_logs(spark, data_dir))
 
 
 def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,7 @@ def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
         PRODUCTS: work.screened_product_stream(),
     }
     target = TopicFolder(work.folder / "standby")
-    drain(*start_mirror(offered, target, DEFAULT_WHITELIST, work.settings))
+    run_jobs(start_mirror(offered, target, DEFAULT_WHITELIST, work.settings))
     copies = reduce(DataFrame.union, (target.topic(name).read() for name in offered))
     return copies.select("topic", *_CONTENT, "headers")
 
@@ -80,12 +86,12 @@ def mirror_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in every output after uploads and client calls went through all jobs."""
     work = Workspace(spark, data_dir)
-    topics, calls = work.topics, work.table("client_calls")
+    topics = work.topics
     publish_lines(numbered_lines(work.table("catalog_files")), topics.topic(PRODUCTS_RAW))
-    topics.topic(ORDERS).publish(order_messages(calls))
-    topics.topic(RECOMMENDATIONS).publish(request_messages(calls))
+    submit_calls(work.table("client_calls"), topics)
     mirror, indexes = TopicFolder(work.folder / "standby"), DocumentIndexes(work.folder / "search")
-    Shop(topics, mirror, indexes, lambda: work.table("banned_lists"), work.settings).run()
+    shop = Shop(topics, mirror, indexes, lambda: work.table("banned_lists"), work.settings)
+    run_jobs(shop.start())
 
     outputs = {ORDER_STATS: topics.topic(ORDER_STATS).last_write()}
     for name in (PRODUCTS_RAW, PRODUCTS, ORDERS, RECOMMENDATIONS):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.times import utc_date
+from tillstream.functions.times import MINUTE, utc_date
 from tillstream.monitoring import alerts, availability, series
 from tillstream.monitoring.samples import export_beans
 from tillstream.plans.workspace import Workspace
@@ -35,6 +35,12 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(alerts.notifications(work.table("metric_samples")), work.folder / "outbox")
 
 
+def alert_hold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that hold times from none to five minutes would have raised, and missed."""
+    holds = [minutes * MINUTE for minutes in (0, 0.5, 1, 2, 5)]
+    return alerts.backtest_holds(_readings(spark, data_dir), holds)
+
+
 def broker_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firing, reminder and resolved events per broker, from the stream of samples."""
     work = Workspace(spark, data_dir)

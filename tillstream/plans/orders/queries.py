@@ -20,24 +20,26 @@ from tillstream.orders.totals import (
     TotalsIndex,
     product_totals,
     read_total_messages,
+    total_breakdown,
     totals_table,
 )
 from tillstream.plans.workspace import Workspace
 from tillstream.screening.screen import screened_catalog
 from tillstream.shoppers.calls import order_messages
-from tillstream.sources.storage import write_table
-from tillstream.sources.tables import RECORD_ID, no_rows, read_table
-from tillstream.sources.topics import ORDER_STATS, ORDERS, key_and_value
+from tillstream.sources.storage import split_by_date
+from tillstream.sources.tables import RECORD_ID, RECORD_SCHEMA, no_rows, read_table
+from tillstream.sources.topics import ORDER_STATS, ORDERS, ORDERS_ENRICHED, key_and_value
 from tillstream.streaming.catalog import read_enriched_orders, start_enrichment
+from tillstream.streaming.closed_hours import ClosedHours
 from tillstream.streaming.heavy_hitters import HeavyHitters
-from tillstream.streaming.runner import drain, stopping
+from tillstream.streaming.runner import drain, run_jobs, stopping
 from tillstream.streaming.totals import (
     EXACT_TOTAL_SCHEMA,
     start_exact_totals,
     start_topic_totals,
     start_totals,
 )
-from tillstream.streaming.windows import ClosedHours, HourlyOrders, TrendingProducts
+from tillstream.streaming.windows import HourlyOrders, TrendingProducts
 
 _SALE = ("product_id", "quantity", "ordered_at")
 _WITHOUT_PAUSE = "0 seconds"
@@ -51,14 +53,6 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings(read_table(spark, data_dir, "product_log"))
 
 
-def _weekly_parts(work: Workspace, rows: DataFrame) -> list[tuple[date, DataFrame]]:
-    """Split rows by their ``week`` in one pass; oldest week first."""
-    folder = work.folder / "weeks"
-    stored = write_table(rows, folder, partition_by=["week"])
-    weeks = [date.fromisoformat(name.removeprefix("week=")) for name in folder.names("week=*")]
-    return [(week, stored.where(F.col("week") == week).drop("week")) for week in weeks]
-
-
 def order_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every order payload; a malformed one gives nulls."""
     orders = parse_orders(read_table(spark, data_dir, "order_log"))
@@ -89,13 +83,16 @@ def order_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def order_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each published total comes from replays and incomplete orders."""
+    return total_breakdown(read_table(spark, data_dir, "order_log"))
+
+
 def order_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals index after one load per week, each touching only its own products."""
     work = Workspace(spark, data_dir)
     index = TotalsIndex(work.folder / "totals")
-    weekly = product_totals(work.table("order_log"), week_start("logged_at").alias("week"))
-    for week, totals in _weekly_parts(work, weekly):
-        index.apply(week, totals)
+    index.load(work.table("order_log"))
     return index.read()
 
 
@@ -110,16 +107,17 @@ def order_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot that the running totals publish when the log arrives week by week."""
     work = Workspace(spark, data_dir)
-    orders, stats = work.topics.topic(ORDERS), work.topics.topic(ORDER_STATS)
-    parts = _weekly_parts(work, work.table("order_log").withColumn("week", week_start("logged_at")))
-    job = start_totals(orders.stream(), stats, replace(work.settings, interval=_WITHOUT_PAUSE))
+    weeks = split_by_date(work.table("order_log"), week_start("logged_at"))
+    inbox, stats = work.folder / "inbox", work.topics.topic(ORDER_STATS)
+    arriving = spark.readStream.schema(RECORD_SCHEMA).parquet((inbox / "*").path)
+    job = start_totals(arriving, stats, replace(work.settings, interval=_WITHOUT_PAUSE))
     with stopping(job):
-        for _, records in parts:
-            orders.append(records)
+        for week, folder in weeks.items():
+            folder.move_to(inbox / str(week))
             job.processAllAvailable()
     snapshots = (
         read_total_messages(published).select(F.lit(week).alias("week_start"), "*")
-        for (week, _), published in zip(parts, stats.writes(), strict=True)
+        for week, published in zip(weeks, stats.writes(), strict=True)
     )
     return reduce(DataFrame.union, snapshots, no_rows(spark, f"week_start date, {TOTAL_SCHEMA}"))
 
@@ -179,14 +177,14 @@ def order_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Final product totals of each hour, published two hours after it ended."""
     work = Workspace(spark, data_dir)
     hours = ClosedHours(work.folder / "hours")
-    drain(hours.start(work.stream("order_log"), work.settings))
-    return hours.totals.read()
+    run_jobs(hours.start(work.stream("order_log"), work.settings))
+    return hours.read()
 
 
 def order_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed order with its product's current entry and screening status."""
     work = Workspace(spark, data_dir)
-    enriched = work.topics.topic("orders_enriched")
+    enriched = work.topics.topic(ORDERS_ENRICHED)
     catalog = screened_catalog(work.table("product_log"), work.banned.newest)
     drain(start_enrichment(work.stream("order_log"), catalog, enriched, work.settings))
     return read_enriched_orders(enriched.read())

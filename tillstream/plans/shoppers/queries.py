@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.plans.workspace import TRAINING_END, Workspace
 from tillstream.screening.screen import products_on_sale
 from tillstream.shoppers import baskets
-from tillstream.shoppers.calls import order_messages, purchases, request_messages, searches
+from tillstream.shoppers.calls import order_messages, request_messages
 from tillstream.shoppers.identity import identity_groups
 from tillstream.shoppers.recommendations import read_responses, recommend, response_messages
 from tillstream.shoppers.requests import active_users, request_rows
 from tillstream.shoppers.tastes import recommend_by_taste
 from tillstream.sources.tables import read_table
-from tillstream.sources.topics import ORDERS, RECOMMENDATIONS, key_and_value, number_header
+from tillstream.sources.topics import (
+    ORDERS,
+    RECOMMENDATION_RESPONSES,
+    RECOMMENDATIONS,
+    key_and_value,
+    number_header,
+)
 from tillstream.streaming.runner import drain
 from tillstream.streaming.shoppers import RequestThrottle, SearchAttribution, ShoppingSessions
 
@@ -52,8 +58,7 @@ def search_order_attribution_stream(spark: SparkSession, data_dir: str) -> DataF
     """Each purchase with its terminal's last search of the half hour before."""
     work = Workspace(spark, data_dir)
     credited = SearchAttribution(work.folder / "attribution")
-    searched, bought = searches(work.stream("client_calls")), purchases(work.stream("client_calls"))
-    drain(credited.start(searched, bought, work.settings))
+    drain(credited.start(work.stream("client_calls"), work.settings))
     return credited.read().select("call_id", "product_id", "search_call_id", "query_text")
 
 
@@ -96,7 +101,7 @@ def recommend_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     users = request_rows(work.table("recommend_log")).select("login").distinct()
     bought = _purchases(spark, data_dir)
     on_sale = products_on_sale(work.table("product_log"), work.banned.newest)
-    responses = work.topics.topic("recommendation_responses")
+    responses = work.topics.topic(RECOMMENDATION_RESPONSES)
     answers = recommend(users, bought, baskets.daily_baskets(bought), on_sale)
     responses.publish(response_messages(answers))
     return read_responses(responses.read())

@@ -10,7 +10,12 @@ from tillstream.functions.text import squeezed
 from tillstream.functions.times import DAY
 from tillstream.operators.substrings import TermSet
 from tillstream.operators.timeline import Timeline
-from tillstream.orders.sales import order_measures, units_sold, with_listing_at_order
+from tillstream.orders.sales import (
+    sales_per_second,
+    summed_measures,
+    units_sold,
+    with_listing_at_sale,
+)
 from tillstream.screening.lists import VERSION_ORDER, BannedLists
 from tillstream.screening.screen import with_hits
 from tillstream.sources.storage import materialize
@@ -85,7 +90,7 @@ def field_findings(records: DataFrame, terms: TermSet) -> DataFrame:
     """Records on which the raw screen and a reading of name and description disagree.
 
     'other_field': blocked for something outside these two fields. 'escaped': a term slipped through
-    behind JSON escapes. 'spelt_apart': it slipped through with other characters between its letters.
+    behind JSON escapes. 'spelt_apart': it did so with other characters between its letters.
     """
     spellings = terms.terms.select(squeezed("term").alias("match"), F.col("term").alias("spelling"))
     spellings = spellings.where(F.length("match") >= MIN_SQUEEZED_LENGTH)
@@ -111,7 +116,7 @@ def field_findings(records: DataFrame, terms: TermSet) -> DataFrame:
     term = F.when(F.col("finding") == "spelt_apart", F.col("spelling")).otherwise(F.col("match"))
     return (
         products.select(*RECORD_ID, "product_id", found.alias("found"))
-        .select(*RECORD_ID, "product_id", "found.finding", F.explode("found.matches").alias("match"))
+        .select("*", "found.finding", F.explode("found.matches").alias("match"))
         .join(spellings, "match", "left")
         .groupBy(*RECORD_ID, "product_id", "finding")
         .agg(F.min(term).alias("term"))
@@ -123,14 +128,15 @@ def banned_sales(orders: DataFrame, product_records: DataFrame, lists: BannedLis
     versions = listings(with_hits(product_records, lists.ever_banned))
     versions = materialize(versions.select("product_id", "hits", *LOG_ORDER), "listing-hits")
     suspects = versions.where(_any("hits")).select("product_id").distinct()
-    orders, versions = (rows.join(suspects, "product_id", "left_semi") for rows in (orders, versions))
-    listed = with_listing_at_order(orders, versions, "hits").where(_any("hits"))
+    sales = sales_per_second(orders.join(suspects, "product_id", "left_semi"))
+    versions = versions.join(suspects, "product_id", "left_semi")
+    listed = with_listing_at_sale(sales, versions, "hits").where(_any("hits"))
     return (
         lists.in_force(listed, "ordered_at")
         .where(_any("hits"))
         .groupBy("product_id")
         .agg(
-            *order_measures(),
+            *summed_measures(),
             F.min("ordered_at").alias("first_at"),
             F.max("ordered_at").alias("last_at"),
         )

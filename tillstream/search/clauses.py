@@ -4,6 +4,8 @@ import re
 
 # Parentheses nested deeper than this are read as if they were not there.
 MAX_DEPTH = 8
+# A fuzzy word allows one edit per three characters, up to this many.
+MAX_EDITS = 2
 
 CLAUSE_FIELDS = (
     "node int, parent int, depth int, role string, kind string, field string, text string, "
@@ -74,6 +76,5 @@ def _subject(match: re.Match) -> dict:
         return {"kind": "wildcard", "text": word, "edits": 0}
     if match["edits"] is None:
         return {"kind": "word", "text": word, "edits": 0}
-    by_length = min(len(word) // 3, 2)
-    edits = min(int(match["edits"][:2]), 2) if match["edits"] else by_length
-    return {"kind": "fuzzy", "text": word, "edits": edits}
+    edits = int(match["edits"][:2]) if match["edits"] else len(word) // 3
+    return {"kind": "fuzzy", "text": word, "edits": min(edits, MAX_EDITS)}

@@ -40,7 +40,7 @@ def postings(texts: DataFrame, text: str) -> DataFrame:
     is shuffled and a long text costs n log n.
     """
     others = [name for name in texts.columns if name != text]
-    placed = F.transform(tokens(text), lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+    placed = F.transform(tokens(text), lambda one, at: F.struct(one.alias("word"), at.alias("at")))
     word = F.col("words")
     starts = F.filter(
         F.transform(word, lambda _, i: i), lambda i: ~word[i].eqNullSafe(F.get(word, i - 1))

@@ -8,8 +8,6 @@ Clauses become rows. Each distinct one is joined with the postings once, for all
 it, and groups are then settled by aggregation, the innermost first.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -21,17 +19,17 @@ from tillstream.functions.text import tokens
 from tillstream.operators.ranking import top_k
 from tillstream.search import clauses as clause_syntax
 from tillstream.search.documents import TEXT_FIELDS
+from tillstream.search.patterns import fitting_tokens
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, by_score
 from tillstream.search.words import phrase_starts
-from tillstream.sources.storage import materialize_measured
+from tillstream.sources.storage import materialize, materialize_measured
 
 # Executors then need no copy of this package to split queries.
 cloudpickle.register_pickle_by_value(clause_syntax)
 
 DEFAULT_FIELD = "name"
 _SUBJECT = ["kind", "field", "text", "edits"]
-_ANCHOR_LENGTH = 3
 
 
 def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -> DataFrame:
@@ -76,8 +74,8 @@ def _describe(clauses: DataFrame) -> DataFrame:
         & (F.col("boost") == 1)
     )
     required = F.count_if(F.col("role") == "required")
-    meaningful = clauses.where(F.col("kind").isin("group", "wildcard") | (F.size(tokens("text")) > 0))
-    return meaningful.withColumns(
+    is_meaningful = F.col("kind").isin("group", "wildcard") | (F.size(tokens("text")) > 0)
+    return clauses.where(is_meaningful).withColumns(
         {
             "text": F.lower("text"),
             "is_plain": F.bool_and(is_plain_word).over(query),
@@ -89,91 +87,79 @@ def _describe(clauses: DataFrame) -> DataFrame:
 
 def _evaluate(clauses: DataFrame, index: FieldIndex, deepest: int, k: int) -> DataFrame:
     """(query_text, doc_id, score) of the matches, or of enough of them to hold the best ``k``."""
-    is_group = F.col("kind") == "group"
-    subjects = clauses.where(~is_group).select(*_SUBJECT).distinct()
-    matches = _subject_matches(subjects, index)
-    satisfied = clauses.where(~is_group & ~F.col("is_alone")).join(matches, _SUBJECT).unionByName(
-        clauses.where("is_alone").join(top_k(matches, _SUBJECT, by_score(), k).drop("rank"), _SUBJECT)
+    satisfied = _satisfied(clauses.where(F.col("kind") != "group"), index, k)
+    if deepest:
+        satisfied = materialize(satisfied, "satisfied-clauses")
+    groups = _settle_groups(satisfied.where(F.col("depth") == deepest))
+    for depth in reversed(range(deepest)):
+        subgroups = clauses.join(groups, ["query_text", "node"])
+        groups = _settle_groups(satisfied.where(F.col("depth") == depth).unionByName(subgroups))
+    return groups.drop("node")
+
+
+def _settle_groups(members: DataFrame) -> DataFrame:
+    """The documents that satisfy all required members of a group and no excluded one."""
+    role = F.col("role")
+    holds = (F.count_if(role == "required") == F.max("required")) & F.bool_and(role != "excluded")
+    return (
+        members.groupBy("query_text", F.col("parent").alias("node"), "doc_id")
+        .agg(holds.alias("holds"), F.sum(F.col("score") * F.col("boost")).alias("score"))
+        .where("holds")
+        .drop("holds")
     )
 
-    settled = None
-    for depth in range(deepest, -1, -1):
-        members = satisfied.where(F.col("depth") == depth) if deepest else satisfied
-        if settled is not None:
-            members = members.unionByName(clauses.join(settled, ["query_text", "node"]))
-        role = F.col("role")
-        holds = (F.count_if(role == "required") == F.max("required")) & F.bool_and(role != "excluded")
-        settled = (
-            members.groupBy("query_text", F.col("parent").alias("node"), "doc_id")
-            .agg(holds.alias("holds"), F.sum(F.col("score") * F.col("boost")).alias("score"))
-            .where("holds")
-            .drop("holds")
-        )
-    return settled.drop("node")
+
+def _satisfied(leaves: DataFrame, index: FieldIndex, k: int) -> DataFrame:
+    """Pair clauses with the documents that match them, as far as their query can return these.
+
+    Only *leading* clauses bring in documents: the rarest one that the whole query requires, or else
+    all but the exclusions. The other clauses are looked up for those documents alone.
+    """
+    matches = materialize(_subject_matches(leaves.select(*_SUBJECT).distinct(), index), "matches")
+    best = top_k(matches, _SUBJECT, by_score(), k).drop("rank")
+    alone = leaves.where("is_alone").join(best, _SUBJECT)
+
+    is_essential = (F.col("depth") == 0) & (F.col("role") == "required")
+    rarest = F.min(F.when(is_essential, F.struct("count", "node")))
+    rarest_node = rarest.over(Window.partitionBy("query_text"))["node"]
+    leads = F.coalesce(F.col("node") == rarest_node, F.col("role") != "excluded")
+    sized = leaves.where("not is_alone").join(matches.groupBy(*_SUBJECT).count(), _SUBJECT, "left")
+    marked = materialize(sized.withColumn("leads", leads).drop("count"), "leading-clauses")
+
+    leading = marked.where("leads").join(matches, _SUBJECT)
+    candidates = leading.select("query_text", "doc_id").distinct()
+    asked = marked.where("not leads").join(candidates, "query_text")
+    following = asked.join(matches, [*_SUBJECT, "doc_id"])
+    return leading.unionByName(following).drop("leads").unionByName(alone)
 
 
 def _subject_matches(subjects: DataFrame, index: FieldIndex) -> DataFrame:
     """The documents that each distinct word, phrase or pattern matches, with their score."""
     kind = F.col("kind")
-    exact = subjects.where(kind == "word").select(
-        *_SUBJECT, F.explode(F.array_distinct(tokens("text"))).alias("token"), F.lit(1.0).alias("fit")
-    )
-    words = exact.unionByName(_expansions(subjects.where(kind.isin("wildcard", "fuzzy")), index))
+    own_tokens = F.explode(F.array_distinct(tokens("text"))).alias("token")
+    exact = subjects.where(kind == "word").select(*_SUBJECT, own_tokens, F.lit(1.0).alias("fit"))
+    inexact = fitting_tokens(subjects.where(kind.isin("wildcard", "fuzzy")), index.term_stats())
     worth = F.when(kind == "wildcard", 1.0).otherwise(F.col("score") * F.col("fit"))
     by_word = (
-        words.join(index.scored(), ["field", "token"])
+        exact.unionByName(inexact)
+        .join(index.scored(), ["field", "token"])
         .groupBy(*_SUBJECT, "doc_id")
         .agg(F.when(kind == "word", F.sum(worth)).otherwise(F.max(worth)).alias("score"))
     )
     return by_word.unionByName(_phrase_matches(subjects.where(kind == "phrase"), index))
 
 
-def _expansions(patterns: DataFrame, index: FieldIndex) -> DataFrame:
-    """The indexed tokens that fit each wildcard or fuzzy word.
-
-    A fitting token must contain a wildcard's longest plain stretch, or one of the n + 1 pieces of a
-    word within n edits; the beginning of that stretch or piece is the key of an equi-join.
-    """
-    text, edits, is_wildcard = F.col("text"), F.col("edits"), F.col("kind") == "wildcard"
-    stretches = F.transform(F.split(text, r"[*?]"), lambda s: F.struct(F.length(s), s.alias("text")))
-
-    def piece(number: Column) -> Column:
-        start, end = (F.floor(n * F.length(text) / (edits + 1)) for n in (number, number + 1))
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-
-    needles = F.when(is_wildcard, F.array(F.array_max(stretches)["text"])).otherwise(
-        F.transform(F.sequence(F.lit(0), edits), piece)
-    )
-    anchors = F.array_distinct(F.transform(needles, lambda s: F.substring(s, 1, _ANCHOR_LENGTH)))
-    grams = [F.regexp_extract_all("token", F.lit(f"(?=(.{{{n}}}))."), 1) for n in range(_ANCHOR_LENGTH + 1)]
-    vocabulary = index.term_stats().select(
-        "field", "token", F.explode(reduce(F.array_union, grams)).alias("anchor")
-    )
-
-    like = F.translate(F.regexp_replace(text, r"[\\%_]", r"\\$0"), "*?", "%_")
-    distance = F.levenshtein(text, "token", 2)
-    fit = F.when(is_wildcard, F.when(F.like("token", like), 1.0)).when(
-        distance.between(0, edits), 1 - distance / F.greatest(F.length(text), F.length("token"))
-    )
-    return (
-        patterns.withColumn("anchor", F.explode(anchors))
-        .join(vocabulary.hint("merge"), ["field", "anchor"])
-        .select(*_SUBJECT, "token", fit.alias("fit"))
-        .where(F.col("fit") > 0)
-        .distinct()
-    )
-
-
 def _phrase_matches(phrases: DataFrame, index: FieldIndex) -> DataFrame:
     """A phrase scores like one token that is as rare as all of its words together."""
-    phrases = phrases.withColumn("phrase", tokens("text"))
     weights = (
-        phrases.withColumn("token", F.explode("phrase"))
+        phrases.withColumn("phrase", tokens("text"))
+        .withColumn("token", F.explode("phrase"))
         .join(index.term_stats(), ["field", "token"])
         .groupBy(*_SUBJECT, "phrase", "mean_length")
         .agg(F.sum("idf").alias("idf"))
     )
-    texts = index.texts.select("doc_id", F.col("field").alias("in_field"), tokens("text").alias("words"))
+    words = tokens("text").alias("words")
+    texts = index.texts.select("doc_id", F.col("field").alias("in_field"), words)
     starts = phrase_starts(texts.withColumn("length", F.size("words")), weights)
     return (
         starts.where(F.col("in_field") == F.col("field"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import is_readable
+from tillstream.functions.payloads import is_plain_order, is_readable
 from tillstream.functions.text import as_text
 from tillstream.sources.tables import LOG_ORDER
 
@@ -14,6 +14,7 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # Matches a name with its colon, a string value, or a run of digits. Putting back only the groups
 # keeps the names and reduces each value to a token of its type.
 _VALUES = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|(\d)\d*'
+_ORDER_SHAPE = '{"productId":"","quantity":1,"timestamp":1}'
 
 
 def field_mapping(records: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def field_mapping(records: DataFrame) -> DataFrame:
     to be walked in Python.
     """
     text = as_text("payload")
-    shape = F.regexp_replace(text, _VALUES, "$1$2$3$4").alias("shape")
+    without_values = F.regexp_replace(text, _VALUES, "$1$2$3$4")
+    shape = F.when(is_plain_order(text), _ORDER_SHAPE).otherwise(without_values).alias("shape")
     shapes = (
         records.where(is_readable(text))
         .select(F.col("topic").alias("index_name"), *LOG_ORDER, shape)

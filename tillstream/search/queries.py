@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import fingerprint, token_set, tokens
 from tillstream.sources.storage import materialize
+from tillstream.sources.tables import one_row
 
 
 def query_table(spark: SparkSession, queries: str | DataFrame) -> DataFrame:
     """One query as a table with a ``query_text`` column; such a table as it is."""
     if isinstance(queries, str):
-        return spark.range(0, 1, 1, 1).select(F.lit(queries).alias("query_text"))
+        return one_row(spark, F.lit(queries).alias("query_text"))
     return queries
 
 

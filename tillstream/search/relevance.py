@@ -82,7 +82,7 @@ class FieldIndex:
         return weighted.select("field", "token", "doc_id", self.score().alias("score"))
 
     def best_matches(self, queries: QueryBatch, k: int, fields: Sequence[str]) -> DataFrame:
-        """Each ``query_text``'s ``k`` best documents with any of its tokens, by their best field."""
+        """Each query's ``k`` best documents with any of its tokens, by their best field."""
         scored = self.scored(queries.words).where(F.col("field").isin(*fields))
         leaders = top_k(scored, ["field", "token"], by_score(), k)
         single = queries.words.join(leaders, "token")

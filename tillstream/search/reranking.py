@@ -58,24 +58,27 @@ def _with_features(shown: DataFrame, bought: DataFrame) -> DataFrame:
     counted = Timeline.by_time(["product_id"], [*CALL_ORDER, "sale"]).running_sum(
         shown.drop("description").unionByName(sales, allowMissingColumns=True), sales=F.col("sale")
     )
-    first_purchases = bought.groupBy("login", "product_id").agg(F.min("called_at").alias("owned_at"))
-    hits = counted.where(F.col("sale").isNull()).join(first_purchases, ["login", "product_id"], "left")
+    owner = ["login", "product_id"]
+    first_purchases = bought.groupBy(*owner).agg(F.min("called_at").alias("owned_at"))
+    hits = counted.where(F.col("sale").isNull()).join(first_purchases, owner, "left")
 
     def damped(name: str) -> Column:
         return F.log1p(F.least(F.greatest(F.col(name).cast("double"), F.lit(0.0)), F.lit(1e9)))
 
     asked = F.array_distinct(tokens("arg1"))
-    coverage = F.size(F.array_intersect(asked, tokens("name"))) / F.greatest(F.size(asked), F.lit(1))
+    in_name = F.array_intersect(asked, tokens("name"))
+    coverage = F.size(in_name) / F.greatest(F.size(asked), F.lit(1))
     bought_before = F.when(F.col("owned_at") < F.col("called_at"), 1.0).otherwise(0.0)
-    features = F.array(damped("score"), damped("price"), damped("sales"), coverage, bought_before)
-    return hits.select(*CALL_ORDER, "position", "product_id", "converted", features.alias("signals"))
+    signals = F.array(damped("score"), damped("price"), damped("sales"), coverage, bought_before)
+    return hits.select(*CALL_ORDER, "position", "product_id", "converted", signals.alias("signals"))
 
 
 def _fit(examples: DataFrame) -> Column:
     """The learned log-odds of a hit in first position, as an expression over its signals."""
     with_position = F.array_append("signals", F.log("position"))
     training = examples.select(
-        array_to_vector(with_position).alias("features"), F.col("converted").cast("double").alias("label")
+        array_to_vector(with_position).alias("features"),
+        F.col("converted").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
     weights = model.coefficients.toArray()[:-1]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import PRODUCT_FIELDS, json_fields, product_columns
+from tillstream.functions.payloads import PRODUCT_FIELDS, json_fields, product_columns, with_fields
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import micros, micros_between
 from tillstream.operators.timeline import Timeline
@@ -25,23 +25,18 @@ def flatten_hits(responses: DataFrame) -> DataFrame:
         lambda response: {"hits": response["hits"]["hits"]},
     )
 
-    def hit_columns(hit):
+    def hit_columns(hit: Column) -> dict[str, Column]:
         # As JSON text a quoted score keeps its quotes, and so is no number.
         score = F.to_json(hit["_score"]).try_cast("double")
         return {"doc_id": hit["_id"], "score": score, **product_columns(hit["_source"])}
 
-    source = ", ".join(field.replace(" ", ": ") for field in PRODUCT_FIELDS.split(", "))
-    schema = f"_id string, _score variant, _source struct<{source}>"
-    return (
-        responses.select("call_id", envelope)
+    hits = (
+        with_fields(responses, envelope)
         .select("call_id", F.posexplode("hits").alias("index", "hit"))
-        .select(
-            "call_id",
-            (F.col("index") + 1).alias("position"),
-            json_fields(F.col("hit"), schema, hit_columns),
-        )
-        .drop("readable")
+        .select("call_id", (F.col("index") + 1).alias("position"), "hit")
     )
+    schema = f"_id string, _score variant, _source struct<{PRODUCT_FIELDS}>"
+    return with_fields(hits, json_fields(F.col("hit"), schema, hit_columns)).drop("hit", "readable")
 
 
 def shown_hits(

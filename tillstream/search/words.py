@@ -20,12 +20,11 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 
 def phrase_starts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Join texts (``words``) with the phrases (``phrase``) in them, once per start ``position``."""
-    lengths = F.sequence(F.lit(1), F.least(F.lit(_PHRASE_HEAD), F.size("words") - F.col("position")))
+    words_left = F.size("words") - F.col("position")
+    lengths = F.sequence(F.lit(1), F.least(F.lit(_PHRASE_HEAD), words_left))
     heads = F.transform(lengths, lambda n: F.slice("words", F.col("position") + 1, n))
-    places = (
-        texts.select("*", F.explode(F.transform("words", lambda _, i: i)).alias("position"))
-        .withColumn("head", F.explode(heads))
-    )
+    positions = F.transform("words", lambda _, i: i)
+    places = texts.withColumn("position", F.explode(positions)).withColumn("head", F.explode(heads))
     wanted = phrases.withColumn("head", F.slice("phrase", 1, _PHRASE_HEAD)).hint("shuffle_hash")
     is_whole = F.slice("words", F.col("position") + 1, F.size("phrase")) == F.col("phrase")
     return places.join(wanted, "head").where(is_whole).drop("head", "words")
@@ -73,7 +72,9 @@ def prefix_matches(documents: DataFrame, queries: DataFrame, k: int = 5) -> Data
     )
 
 
-def spelling_suggestions(documents: DataFrame, queries: DataFrame, min_length: int = 4) -> DataFrame:
+def spelling_suggestions(
+    documents: DataFrame, queries: DataFrame, min_length: int = 4
+) -> DataFrame:
     """For each searched word that no name has, the commonest catalog word one edit away.
 
     A catalog word is filed under itself and under each pattern that has a wildcard for one of its

@@ -56,7 +56,8 @@ def bundles(baskets: Baskets, min_baskets: int = 3, max_size: int = 4) -> DataFr
 def walk_rank(bought: DataFrame) -> DataFrame:
     """PageRank of products over the steps from one purchase of a login's day to the next."""
     dated = bought.select("login", utc_date("called_at").alias("day"), *CALL_ORDER, "product_id")
-    steps = Timeline.by_time(["login", "day"], CALL_ORDER).previous(dated, source=F.col("product_id"))
+    timeline = Timeline.by_time(["login", "day"], CALL_ORDER)
+    steps = timeline.previous(dated, source=F.col("product_id"))
     edges = (
         steps.where(F.col("source") != F.col("product_id"))
         .groupBy("source", F.col("product_id").alias("target"))

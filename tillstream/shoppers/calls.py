@@ -11,7 +11,7 @@ from tillstream.functions.payloads import order_json, request_json
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import micros, micros_between
 from tillstream.operators.timeline import Timeline
-from tillstream.sources.topics import message
+from tillstream.sources.topics import ORDERS, RECOMMENDATIONS, TopicStore, message
 
 # The client's commands.
 SEARCH = "search"
@@ -48,6 +48,12 @@ def request_messages(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("command") == RECOMMEND).select(sent)
 
 
+def submit_calls(calls: DataFrame, topics: TopicStore) -> None:
+    """Send every order and recommend call to its topic."""
+    topics.topic(ORDERS).publish(order_messages(calls))
+    topics.topic(RECOMMENDATIONS).publish(request_messages(calls))
+
+
 def credit_searches(
     bought: DataFrame, searched: DataFrame, within: timedelta = SEARCH_INFLUENCE
 ) -> DataFrame:
@@ -57,7 +63,8 @@ def credit_searches(
     """
     search = F.struct(*CALL_ORDER, "query_text").alias("search")
     at_terminals = searched.where(F.col("terminal_id").isNotNull()).withColumn("search", search)
-    paired = Timeline.by_time(["terminal_id"], CALL_ORDER).asof_join(bought, at_terminals, ["search"])
+    timeline = Timeline.by_time(["terminal_id"], CALL_ORDER)
+    paired = timeline.asof_join(bought, at_terminals, ["search"])
     is_recent = micros_between("search.called_at", "called_at") <= micros(within)
     credit = {
         "search_call_id": F.when(is_recent, F.col("search.call_id")),

@@ -12,7 +12,7 @@ from tillstream.shoppers.baskets import MIN_SHARED_BASKETS, PARTNERS_PER_PRODUCT
 from tillstream.sources.storage import materialize
 from tillstream.sources.topics import message
 
-_RESPONSE_SCHEMA = "user string, products array<struct<rank: int, productId: string, score: bigint>>"
+_RESPONSE_SCHEMA = "user string, products array<struct<rank int, productId string, score bigint>>"
 _RANKS_PER_PAGE = 4_096
 
 

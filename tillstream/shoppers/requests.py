@@ -7,18 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import RECOMMENDATION_ACTION, request_fields
-from tillstream.functions.text import as_text, is_filled
+from tillstream.functions.payloads import RECOMMENDATION_ACTION, parse_payloads, request_fields
+from tillstream.functions.text import is_filled
 from tillstream.functions.times import MINUTE, utc_date
 from tillstream.operators.spacing import spaced_instants
 from tillstream.operators.timeline import Timeline
 from tillstream.orders.estimates import HLL_BITS
 from tillstream.sources.tables import LOG_ORDER
 
+THROTTLE_PAUSE = MINUTE
+
 
 def request_rows(records: DataFrame) -> DataFrame:
     """The position and ``login`` of each row that asks for recommendations, replays included."""
-    events = records.select(*LOG_ORDER, request_fields(as_text("payload")))
+    events = parse_payloads(records, request_fields)
     asking = events.where(is_filled("login") & (F.col("action") == RECOMMENDATION_ACTION))
     return asking.select(*LOG_ORDER, "login")
 
@@ -41,8 +43,8 @@ def active_users(requests: DataFrame) -> DataFrame:
     )
 
 
-def throttle(requests: DataFrame, pause: timedelta = MINUTE) -> DataFrame:
-    """The requests to forward, at most one per ``pause`` and user, with those they ``suppressed``."""
+def throttle(requests: DataFrame, pause: timedelta = THROTTLE_PAUSE) -> DataFrame:
+    """The requests to forward, one per ``pause`` and user, and how many each ``suppressed``."""
     opened = spaced_instants(requests, ["login"], "logged_at", pause)
     opened = opened.withColumn("opened_at", F.col("logged_at"))
     waiting = Timeline.by_time(["login"], ["logged_at"]).asof_join(requests, opened, ["opened_at"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text, lines
 from tillstream.sources.storage import Location, materialize
+from tillstream.sources.tables import one_row
 
 WHOLE_FILE_BYTES = 64 << 20
 
@@ -83,6 +84,4 @@ def read_term_file(source: Location, version_no: int = 1) -> DataFrame:
             version, F.col("modificationTime").alias("saved_at"), F.col("content").alias("body")
         )
     body = F.lit(b"" if exists else None).cast("binary")
-    return spark.range(1).select(
-        version, F.current_timestamp().alias("saved_at"), body.alias("body")
-    )
+    return one_row(spark, version, F.current_timestamp().alias("saved_at"), body.alias("body"))

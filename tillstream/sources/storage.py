@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import Any
 
@@ -67,6 +68,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this location to one that does not exist yet."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
@@ -76,7 +78,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
         folder = context.getCheckpointDir()
@@ -138,6 +140,14 @@ def materialize_measured(
     return materialize(observed, purpose), observation.get
 
 
+def split_by_date(rows: DataFrame, day: Column) -> dict[date, Location]:
+    """Write rows, in one pass, to a scratch folder per (non-null) date; the oldest comes first."""
+    folder = scratch(rows.sparkSession, "dates")
+    rows.withColumn("date", day).write.partitionBy("date").parquet(folder.path)
+    names = folder.names("date=*")
+    return {date.fromisoformat(name.removeprefix("date=")): folder / name for name in names}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache while the block uses them more than once."""

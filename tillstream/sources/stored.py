@@ -118,9 +118,10 @@ class KeyedTable:
         return self.read_part(lambda versions: versions)
 
     def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows among those that ``narrow`` keeps, which must judge by key alone.
+        """The current rows among those that ``narrow`` keeps.
 
-        Narrowing comes first, so only the wanted keys are shuffled.
+        Narrowing comes first, so that filters reach the files and only wanted keys are shuffled.
+        With any version of a key it must therefore keep all newer ones, as a test of the key does.
         """
         live = self._live_segments()
         versions = narrow(self._changes.read(live))
@@ -130,12 +131,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` on its columns, null with null."""
-
-        def narrow(versions: DataFrame) -> DataFrame:
-            same = [versions[name].eqNullSafe(wanted[name]) for name in wanted.columns]
-            return versions.join(wanted, same, "left_semi")
-
-        return self.read_part(narrow)
+        return self.read_part(lambda versions: _matching(versions, wanted, "left_semi"))
 
     def changed_by(self, label: str) -> DataFrame:
         """The rows that the upsert with this label set."""
@@ -145,13 +141,11 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None
     ) -> None:
-        """Set rows, at most one per key, and delete the keys of ``replacing`` not among them."""
+        """Set rows, at most one per key, and delete the rows of ``replacing`` with other keys."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
-            gone = replacing.select(*self.keys).subtract(rows.select(*self.keys))
-            changes = changes.unionByName(
-                gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True
-            )
+            gone = _matching(replacing, rows.select(*self.keys), "left_anti")
+            changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)))
         self._write(changes, label)
         if self._changes_outweigh_copy():
             self.replace(self.read())
@@ -177,3 +171,8 @@ class KeyedTable:
             return False
         copy, *changes = ((self._changes.location / name).size() for name in live)
         return sum(changes) >= copy
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 HEADERS_TYPE = "array<struct<header_key: string, header_value: binary>>"
 RECORD_SCHEMA = (
@@ -54,3 +54,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A DataFrame with a single row of the given expressions."""
+    return spark.range(1, numPartitions=1).select(*columns)

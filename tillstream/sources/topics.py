@@ -18,7 +18,9 @@ PRODUCTS_RAW = "products_raw"
 PRODUCTS = "products"
 ORDERS = "orders"
 ORDER_STATS = "order_stats"
+ORDERS_ENRICHED = "orders_enriched"
 RECOMMENDATIONS = "recommendations"
+RECOMMENDATION_RESPONSES = "recommendation_responses"
 
 StartPosition = Literal["earliest", "latest"]
 

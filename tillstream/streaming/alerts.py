@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import DAY, micros
+from tillstream.functions.times import DAY, shifted
 from tillstream.monitoring.alerts import TARGET, AlertRule, alert_events
 from tillstream.sources.storage import Location, materialize_measured
 from tillstream.streaming.revisions import RevisedResult
@@ -38,10 +38,9 @@ class AlertEvents(RevisedResult):
     def compute(self, events: DataFrame) -> DataFrame:
         return alert_events(events, self._rule)
 
-    def restart_points(self, touched: DataFrame) -> DataFrame:
+    def restart_points(self, touched: DataFrame, earliest: Column) -> DataFrame:
         # Nearly always the last day holds a healthy sample, and older files need not be opened.
-        day_before = (touched.agg(F.min(F.unix_micros("since"))).first()[0] or 0) - micros(DAY)
-        is_recent = F.col("scraped_at") >= F.timestamp_micros(F.lit(day_before))
+        is_recent = F.col("scraped_at") >= shifted(earliest, -DAY)
         points, measured = materialize_measured(
             self._after_last_healthy(touched, is_recent), "healthy", all=F.bool_and("found")
         )

@@ -17,8 +17,8 @@ class HeavyHitters:
     """A mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", 2012).
 
     Each batch's counts are added to at most ``counters`` kept ones, and the count just beyond that
-    many is subtracted from all. A kept count is then short of the true one by at most ``shortfall``,
-    which never exceeds 1/``counters`` of all rows.
+    many is subtracted from all. A kept count is then short of the true one by at most
+    ``shortfall``, which never exceeds 1/``counters`` of all rows.
     """
 
     def __init__(self, location: Location, counters: int = 2_000):

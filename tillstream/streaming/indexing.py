@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.payloads import is_readable, product_fields
+from tillstream.functions.payloads import is_readable, product_fields, with_fields
 from tillstream.functions.text import as_text
 from tillstream.search.documents import doc_id, postings, product_documents
 from tillstream.sources.storage import Location, cached
@@ -33,20 +33,21 @@ class DocumentIndexes:
         return (self._location / "indexes").names()
 
     def read(self, name: str) -> DataFrame:
-        """An index's documents: ``index_name``, ``doc_id``, ``source`` text and record ``headers``."""
+        """An index's documents: ``index_name``, ``doc_id``, ``source`` text and ``headers``."""
         stored = self._index(name).read()
         return stored.select("index_name", "doc_id", as_text("payload").alias("source"), "headers")
 
     def products(self, name: str = PRODUCTS) -> DataFrame:
         """The documents of a product index with their typed fields, ready to be searched."""
-        documents = self.read(name).select("doc_id", "headers", product_fields(F.col("source")))
-        return documents.drop("readable")
+        documents = with_fields(self.read(name), product_fields(F.col("source")))
+        return documents.drop("index_name", "source", "readable")
 
     def load(self, records: DataFrame, label: str | None = None) -> None:
         """Index readable records, set unreadable ones aside, and skip those without a payload."""
         documents = (
             records.where(F.col("payload").isNotNull())
-            .select(F.col("topic").alias("index_name"), doc_id(F.col("topic")), "payload", "headers")
+            .withColumnRenamed("topic", "index_name")
+            .select("index_name", doc_id(F.col("index_name")), "payload", "headers")
             .distinct()
             .withColumn("target", F.when(is_readable(as_text("payload")), F.col("index_name")))
         )

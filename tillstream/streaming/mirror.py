@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,21 +25,20 @@ def is_whitelisted(name: str, whitelist: str) -> bool:
 
 def start_mirror(
     sources: Mapping[str, DataFrame], target: TopicStore, whitelist: str, settings: StreamSettings
-) -> list[StreamingQuery]:
+) -> Iterator[StreamingQuery]:
     """Copy each whitelisted stream, record for record, to the target's topic of the same name.
 
-    Every topic has its own query and checkpoint, so the whitelist can change between runs.
+    Every topic has its own query and checkpoint, so the whitelist can change between runs. The
+    queries start as the iterator is consumed.
     """
-    return [
-        settings.start(f"mirror/{name}", records, target.topic(name).append)
-        for name, records in sources.items()
-        if is_whitelisted(name, whitelist)
-    ]
+    for name, records in sources.items():
+        if is_whitelisted(name, whitelist):
+            yield settings.start(f"mirror/{name}", records, target.topic(name).append)
 
 
 def start_store_mirror(
     source: TopicStore, target: TopicStore, whitelist: str, settings: StreamSettings
-) -> list[StreamingQuery]:
+) -> Iterator[StreamingQuery]:
     """Mirror a store's matching topics, and those named outright even if they don't exist yet."""
     named = {entry for entry in _patterns(whitelist) if re.fullmatch(r"[\w.-]+", entry)}
     existing = source.names()

@@ -49,8 +49,11 @@ class RevisedResult(ABC):
     def compute(self, events: DataFrame) -> DataFrame:
         """The results of some events, which may contain repeats."""
 
-    def restart_points(self, touched: DataFrame) -> DataFrame:
-        """Move each group's ``since``, its earliest new event, back to where computing can begin."""
+    def restart_points(self, touched: DataFrame, earliest: Column) -> DataFrame:
+        """Move each group's ``since``, its first new event, back to where computing can begin.
+
+        ``earliest`` is the first new event of all, as a literal.
+        """
         return touched
 
     def load(self, events: DataFrame, label: str) -> None:
@@ -61,23 +64,25 @@ class RevisedResult(ABC):
         arrived = self._events.read_label(label)
         if self._results.is_new():
             self._results.upsert(self.compute(arrived), label)
-            return
+        else:
+            self._revise(arrived, label)
+
+    def _revise(self, arrived: DataFrame, label: str) -> None:
         touched = arrived.groupBy(*self.group).agg(F.min(self.event_time).alias("since"))
+        [first_new] = arrived.agg(F.min(F.unix_micros(self.event_time))).first()
+        restarts = self.restart_points(touched, from_micros(first_new))
         restarts, measured = materialize_measured(
-            self.restart_points(touched), "restarts", earliest=F.min(F.unix_micros("since"))
+            restarts, "restarts", earliest=F.min(F.unix_micros("since"))
         )
-        earliest = F.timestamp_micros(F.lit(measured["earliest"]).cast("bigint"))
 
-        def from_restart(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
+        def from_restart(rows: DataFrame, time: str, reach: timedelta = timedelta(0)) -> DataFrame:
             # The plain comparison lets the scan skip old files; the join then goes group by group.
-            recent = rows.where(F.col(time) >= shifted(earliest, -reach))
+            recent = rows.where(F.col(time) >= shifted(from_micros(measured["earliest"]), -reach))
             same_group = [recent[name].eqNullSafe(restarts[name]) for name in self.group]
             in_reach = recent[time] >= shifted(restarts["since"], -reach)
             return recent.join(restarts, [*same_group, in_reach], "left_semi")
 
         fresh = self.compute(from_restart(self._events.read(), self.event_time, self.context))
-        fresh = materialize(from_restart(fresh, self.result_time, timedelta(0)), "revised")
-        stale = self._results.read_part(
-            lambda rows: from_restart(rows, self.result_time, timedelta(0))
-        )
+        fresh = materialize(from_restart(fresh, self.result_time), "revised")
+        stale = self._results.read_part(lambda rows: from_restart(rows, self.result_time))
         self._results.upsert(fresh, label, replacing=stale)

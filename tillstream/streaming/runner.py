@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import signal
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from tillstream.sources.storage import Location, scratch_scope
 # Takes a micro-batch and its label, which is the same whenever that batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
 
+_POLL_SECONDS = 0.5
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _OFF_HEAP_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -56,6 +57,11 @@ class StreamSettings:
         with session_settings(spark, self._session_settings()):
             return writer.start(checkpointLocation=(self.checkpoints / job).path)
 
+    def let_finish(self, query: StreamingQuery) -> None:
+        """Without an interval, wait for a job, so that the next one finds its whole output."""
+        if not self.interval:
+            query.awaitTermination()
+
     def _session_settings(self) -> dict[str, str]:
         spark = self.checkpoints.spark
         partitions = "spark.sql.shuffle.partitions"
@@ -78,26 +84,34 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 def drain(*queries: StreamingQuery) -> None:
     """Wait for jobs that were started without an interval; if one fails, stop the others."""
-    with stopping(*queries):
-        for query in queries:
-            query.awaitTermination()
+    run_jobs(queries)
+
 
+def run_jobs(jobs: Iterable[StreamingQuery], stop: threading.Event | None = None) -> None:
+    """Block until all jobs have ended, one has failed, or ``stop`` is set; leave none running.
 
-def run_until_stopped(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
-    """Block until all jobs end, one fails, or the process gets SIGINT or SIGTERM."""
-    asked_to_stop = threading.Event()
+    ``jobs`` may start them one by one. If a start fails, the earlier ones are stopped as well.
+    """
+    stop = stop or threading.Event()
+    with ExitStack() as started:
+        running = []
+        for query in jobs:
+            started.callback(query.stop)
+            running.append(query)
+        while running and not stop.is_set():
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+
+@contextmanager
+def stop_requests() -> Iterator[threading.Event]:
+    """An event that is set when the process gets SIGINT or SIGTERM inside the block."""
+    stop = threading.Event()
     handlers = {
-        number: signal.signal(number, lambda *_: asked_to_stop.set())
+        number: signal.signal(number, lambda *_: stop.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        with stopping(*queries):
-            while not asked_to_stop.wait(poll_seconds):
-                ended = [query for query in queries if not query.isActive]
-                for query in ended:
-                    query.awaitTermination()
-                if len(ended) == len(queries):
-                    return
+        yield stop
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

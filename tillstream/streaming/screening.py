@@ -49,7 +49,8 @@ def start_reloading_screen(
         lists = BannedLists(read_versions())
         lists.report_unloadable()
         if by_logging_time:
-            stamped = F.concat(F.coalesce("headers", F.array()), headers(version_no=F.col("version_no")))
+            stamp = headers(version_no=F.col("version_no"))
+            stamped = F.concat(F.coalesce("headers", F.array()), stamp)
             passed = passing_when_logged(batch, lists).withColumn("headers", stamped)
         else:
             passed = passing(batch, lists.newest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.sources.topics import ORDER_STATS, ORDERS, PRODUCTS, PRODUCTS_RAW, TopicStore
 from tillstream.streaming.indexing import DocumentIndexes
 from tillstream.streaming.mirror import DEFAULT_WHITELIST, start_store_mirror
-from tillstream.streaming.runner import StreamSettings, drain, run_until_stopped
+from tillstream.streaming.runner import StreamSettings
 from tillstream.streaming.screening import VersionReader, start_reloading_screen
 from tillstream.streaming.totals import start_topic_totals
 
@@ -25,25 +25,14 @@ class Shop:
     read_list_versions: VersionReader
     settings: StreamSettings
 
-    def run(self) -> None:
-        """Run all jobs: until stopped if the settings have an interval, else until drained."""
-        with ExitStack() as running:
-
-            def started(*queries: StreamingQuery) -> list[StreamingQuery]:
-                for query in queries:
-                    running.callback(query.stop)
-                return list(queries)
-
-            queries = started(self._start_totals())
-            screen = started(self._start_screen())
-            if not self.settings.interval:
-                # The next jobs would otherwise end before the screen has filled their topic.
-                drain(*screen)
-            queries += screen + started(self._start_index_sink()) + started(*self._start_mirror())
-            if self.settings.interval:
-                run_until_stopped(queries)
-            else:
-                drain(*queries)
+    def start(self) -> Iterator[StreamingQuery]:
+        """Start the jobs one by one as the iterator is consumed, for instance by ``run_jobs``."""
+        yield self._start_totals()
+        screen = self._start_screen()
+        yield screen
+        self.settings.let_finish(screen)
+        yield self._start_index_sink()
+        yield from start_store_mirror(self.topics, self.standby, DEFAULT_WHITELIST, self.settings)
 
     def _start_screen(self) -> StreamingQuery:
         raw, products = self.topics.topic(PRODUCTS_RAW), self.topics.topic(PRODUCTS)
@@ -58,6 +47,3 @@ class Shop:
     def _start_index_sink(self) -> StreamingQuery:
         streams = [self.topics.topic(name).stream() for name in (PRODUCTS, ORDERS)]
         return self.indexes.start(streams, self.settings)
-
-    def _start_mirror(self) -> list[StreamingQuery]:
-        return start_store_mirror(self.topics, self.standby, DEFAULT_WHITELIST, self.settings)

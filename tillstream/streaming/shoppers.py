@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import shifted
-from tillstream.shoppers.calls import SEARCH_INFLUENCE, credit_searches
-from tillstream.shoppers.requests import request_rows, throttle
+from tillstream.functions.times import from_micros, shifted
+from tillstream.shoppers.calls import SEARCH_INFLUENCE, credit_searches, purchases, searches
+from tillstream.shoppers.requests import THROTTLE_PAUSE, request_rows, throttle
 from tillstream.shoppers.sessions import (
     SESSION_GAP,
     SESSION_SCHEMA,
     merge_sessions,
     single_call_sessions,
 )
-from tillstream.sources.storage import Location, materialize
+from tillstream.sources.storage import Location, materialize, materialize_measured
 from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import RECORD_ID
 from tillstream.streaming.revisions import RevisedResult
@@ -40,16 +40,26 @@ class ShoppingSessions:
         if self._table.is_new():
             self._table.upsert(merge_sessions(calls), label)
             return
-        arrived = materialize(merge_sessions(calls), "sessions")
-        reach = arrived.groupBy("terminal_id").agg(
-            shifted(F.min("started_at"), -SESSION_GAP).alias("reach")
+        arrived, seen = materialize_measured(
+            merge_sessions(calls), "sessions", reach=F.min(F.unix_micros(_reach()))
         )
-        stored = self._table.lookup(reach.select("terminal_id")).join(reach, "terminal_id")
-        near = stored.where(F.col("ended_at") >= F.col("reach")).drop("reach")
-        near = materialize(near, "near-sessions")
+        reaches = arrived.groupBy("terminal_id").agg(F.min(_reach()).alias("reach"))
+
+        def within_reach(versions: DataFrame) -> DataFrame:
+            # A session's end only moves forward, so its newer versions pass as well.
+            recent = versions.where(F.col("ended_at") >= from_micros(seen["reach"]))
+            joined = recent.join(reaches, "terminal_id")
+            return joined.where(F.col("ended_at") >= F.col("reach")).drop("reach")
+
+        near = materialize(self._table.read_part(within_reach), "near-sessions")
         self._table.upsert(merge_sessions(arrived.unionByName(near)), label, replacing=near)
 
 
+def _reach() -> Column:
+    """The earliest end of a stored session that a new one can continue."""
+    return shifted("started_at", -SESSION_GAP)
+
+
 class SearchAttribution(RevisedResult):
     """Each purchase with the search that led to it. A late search corrects the credit."""
 
@@ -61,11 +71,10 @@ class SearchAttribution(RevisedResult):
     result_id = ("call_id",)
     context = SEARCH_INFLUENCE
 
-    def start(
-        self, searched: DataFrame, bought: DataFrame, settings: StreamSettings
-    ) -> StreamingQuery:
-        both = bought.unionByName(searched, allowMissingColumns=True).drop("login")
-        return settings.start("search_attribution", both, self.load)
+    def start(self, calls: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Bring together the stream of purchases and the stream of searches in the calls."""
+        both = purchases(calls).unionByName(searches(calls), allowMissingColumns=True)
+        return settings.start("search_attribution", both.drop("login"), self.load)
 
     def compute(self, events: DataFrame) -> DataFrame:
         is_purchase = F.col("product_id").isNotNull()
@@ -88,9 +97,10 @@ class RequestThrottle(RevisedResult):
     def compute(self, events: DataFrame) -> DataFrame:
         return throttle(events.distinct())
 
-    def restart_points(self, touched: DataFrame) -> DataFrame:
-        """Begin at the last request that was forwarded before the new ones."""
-        forwarded = self._results.lookup(touched.select("login")).select("login", "logged_at")
+    def restart_points(self, touched: DataFrame, earliest: Column) -> DataFrame:
+        """Begin at the forwarded request whose pause the first new one may fall into."""
+        is_recent = F.col("logged_at") > shifted(earliest, -THROTTLE_PAUSE)
+        forwarded = self._results.read_part(lambda versions: versions.where(is_recent))
         before = F.max(F.when(F.col("logged_at") < F.col("since"), F.col("logged_at")))
         users = touched.join(forwarded, "login", "left").groupBy("login")
         return users.agg(F.coalesce(before, F.min("since")).alias("since"))

@@ -8,21 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import DAY, HOUR, period_start, shifted
+from tillstream.functions.times import DAY, HOUR, from_micros, period_start, shifted
 from tillstream.operators.ranking import top_k
 from tillstream.orders.records import complete_order_rows
-from tillstream.orders.sales import order_measures
+from tillstream.orders.sales import MEASURES_SCHEMA, order_measures, summed_measures
 from tillstream.sources.storage import Location, materialize_measured
-from tillstream.sources.stored import AppendTable, KeyedTable
+from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import RECORD_ID
 from tillstream.streaming.runner import StreamSettings
 
-_MEASURES = "product_id string, order_count bigint, units bigint"
-_ORDER = (
-    "partition_no bigint, offset_no bigint, product_id string, quantity int, "
-    "ordered_at timestamp, logged_at timestamp"
-)
-
 
 def _period_totals(records: DataFrame, length: timedelta, name: str) -> DataFrame:
     """Without a watermark: an order corrects its own period however late it is."""
@@ -38,7 +32,7 @@ class HourlyOrders:
     """A table of orders and units per product and hour that late orders keep correcting."""
 
     def __init__(self, location: Location):
-        schema = f"hour_start timestamp, {_MEASURES}"
+        schema = f"hour_start timestamp, {MEASURES_SCHEMA}"
         self._hours = KeyedTable(location, schema, ["hour_start", "product_id"])
 
     def read(self) -> DataFrame:
@@ -62,11 +56,11 @@ class TrendingProducts:
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
         self._slides = KeyedTable(
-            location / "slides", f"slide timestamp, {_MEASURES}", ["slide", "product_id"]
+            location / "slides", f"slide timestamp, {MEASURES_SCHEMA}", ["slide", "product_id"]
         )
         self._ranks = KeyedTable(
             location / "ranks",
-            f"window_start timestamp, rank int, {_MEASURES}",
+            f"window_start timestamp, rank int, {MEASURES_SCHEMA}",
             ["window_start", "rank"],
         )
         self._slide, self._slides_per_window, self._k = slide, length // slide, k
@@ -84,63 +78,25 @@ class TrendingProducts:
 
     def _update(self, changed: DataFrame, label: str) -> None:
         self._slides.upsert(changed, label)
-        windows_of_slide = self._steps("slide", -1).alias("window_start")
         if self._ranks.is_new():
-            counts = self._slides.read().select("*", windows_of_slide)
+            counts = self._in_windows(self._slides.read())
         else:
-            windows = self._slides.changed_by(label).select(windows_of_slide).distinct()
-            slides = self._slides.lookup(windows.select(self._steps("window_start", 1).alias("slide")))
-            counts = slides.select("*", windows_of_slide).join(windows, "window_start", "left_semi")
-        totals = counts.groupBy("window_start", "product_id").agg(
-            F.sum("order_count").alias("order_count"), F.sum("units").alias("units")
-        )
+            counts = self._in_changed_windows(self._slides.changed_by(label))
+        totals = counts.groupBy("window_start", "product_id").agg(*summed_measures())
         order = [F.desc("order_count"), "product_id"]
         self._ranks.upsert(top_k(totals, ["window_start"], order, self._k), label)
 
+    def _in_windows(self, slides: DataFrame) -> DataFrame:
+        return slides.withColumn("window_start", self._steps("slide", -1))
 
-class ClosedHours:
-    """Product totals of each hour, published once and never changed.
-
-    The job's clock is the latest logging time it has seen, not the buyers' clocks, one of which
-    could run years ahead and close everything. An hour closes ``grace`` after its end; until then
-    its orders wait in the state, where replays merge. Orders that miss their hour are set aside:
-    'late' if logged after it closed, 'after_close' if only delivered after that, and 'ahead' if
-    they claim a time more than ``grace`` in the future.
-    """
-
-    def __init__(self, location: Location, grace: timedelta = 2 * HOUR):
-        self.totals = AppendTable(location / "totals", f"hour_start timestamp, {_MEASURES}")
-        self.set_aside = AppendTable(location / "set_aside", f"{_ORDER}, reason string")
-        self._state = AppendTable(location / "state", f"{_ORDER}, clock bigint")
-        self._grace = grace
-
-    def waiting(self) -> DataFrame:
-        """The orders of the hours that are still open."""
-        return self._state.read_last().where(F.col("clock").isNull()).drop("clock")
-
-    def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return settings.start("closed_hours", complete_order_rows(records), self._advance)
-
-    def _advance(self, batch: DataFrame, label: str) -> None:
-        if self._state.holds(label):
-            return
-        clock_before = F.lit(self._state.read_last().agg(F.max("clock")).first()[0]).cast("bigint")
-        orders, seen = materialize_measured(batch, "orders", last=F.max(F.unix_micros("logged_at")))
-        clock = F.greatest(clock_before, F.lit(seen["last"]).cast("bigint"))
-
-        hour = period_start("ordered_at", HOUR)
-        closes_at = F.unix_micros(shifted(hour, HOUR + self._grace))
-        reason = (
-            F.when(closes_at <= F.unix_micros("logged_at"), "late")
-            .when(F.col("ordered_at") > shifted("logged_at", self._grace), "ahead")
-            .when(closes_at <= clock_before, "after_close")
+    def _in_changed_windows(self, changed: DataFrame) -> DataFrame:
+        windows = self._in_windows(changed).select("window_start").distinct()
+        windows, seen = materialize_measured(
+            windows, "windows", first=F.min(F.unix_micros("window_start"))
+        )
+        wanted = windows.select(self._steps("window_start", 1).alias("slide"))
+        is_recent = F.col("slide") >= from_micros(seen["first"])
+        slides = self._slides.read_part(
+            lambda versions: versions.where(is_recent).join(wanted, "slide", "left_semi")
         )
-        counted = orders.where(reason.isNull()).unionByName(self.waiting()).distinct()
-        closed = counted.where(closes_at <= clock).groupBy(hour.alias("hour_start"), "product_id")
-        clock_row = batch.sparkSession.range(1, numPartitions=1).select(clock.alias("clock"))
-        state = counted.where(closes_at > clock).unionByName(clock_row, allowMissingColumns=True)
-
-        missed = orders.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        self.set_aside.append(missed.distinct(), label)
-        self.totals.append(closed.agg(*order_measures()), label)
-        self._state.append(state, label)
+        return self._in_windows(slides).join(windows, "window_start", "left_semi")
