@@ -42,7 +42,8 @@ def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     AwkwardShop(seed=1).write(awkward)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), empty / f"{name}.parquet")
-    sizes = {name: Path(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    given = Path(os.environ["TEST_DATA_DIR"])
+    sizes = {name: given / name for name in ("sf0.001", "sf0.01", "sf0.1")}
     return {name: str(path) for name, path in {**sizes, "awkward": awkward, "empty": empty}.items()}
 
 

@@ -112,7 +112,10 @@ def test_validating_and_merging_files(output):
 
 
 def test_commands_over_client_calls(spark, run, output, topics, tmp_path):
-    calls = [(1, at(), 7, "ann", "order", "a1", "2"), (2, at(9), 7, "ann", "recommend", "ann", None)]
+    calls = [
+        (1, at(), 7, "ann", "order", "a1", "2"),
+        (2, at(9), 7, "ann", "recommend", "ann", None),
+    ]
     write_raw(spark, tmp_path, "client_calls", calls)
     run("submit {0}/client_calls", TOPICS)
     run("follow-calls sessions --calls {0}/client_calls --table {0}/sessions", ONCE)

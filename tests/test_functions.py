@@ -65,7 +65,9 @@ def test_weeks_and_days_are_utc(spark):
         at(-1e-6): (date(2025, 3, 2), date(2025, 2, 24)),
         datetime(1969, 12, 31, 23, 59, 59, 5, UTC): (date(1969, 12, 31), date(1969, 12, 29)),
     }
-    assert_maps(spark, lambda t: F.struct(times.utc_date(t), times.week_start(t)), cases, "timestamp")
+    assert_maps(
+        spark, lambda t: F.struct(times.utc_date(t), times.week_start(t)), cases, "timestamp"
+    )
 
 
 def test_rounding_up_leaves_a_boundary_where_it_is(spark):
@@ -123,7 +125,8 @@ def test_a_field_may_have_any_name(spark):
 
 
 def test_prices_are_numbers_or_plain_digit_strings(spark):
-    rounded = {"5": "5.00", "5.005": "5.01", "-0.005": "-0.01", "1e2": "100.00", '"-12.5"': "-12.50"}
+    numbers = {"5": "5.00", "5.005": "5.01", "-0.005": "-0.01", "1e2": "100.00"}
+    rounded = {**numbers, '"-12.5"': "-12.50"}
     refused = ['"1e2"', '"7,5"', '" 7"', '"7."', '".5"', '"7\\n"', "1e8", "true", "[1]", "null"]
     prices = {**{raw: Decimal(cents) for raw, cents in rounded.items()}, **dict.fromkeys(refused)}
     cases = {f'{{"price":{raw}}}': price for raw, price in prices.items()}

@@ -80,9 +80,11 @@ def test_predicted_categories_beat_the_commonest_one(query, catalog):
 def test_blocked_listings_get_the_higher_risks(query, catalog):
     later = catalog[catalog.logged_at >= TRAINING_END]
     found = query("screen_review_learned")
-    assert sorted(zip(found.product_id, found.blocked)) == sorted(zip(later.product_id, later.blocked))
+    verdicts = sorted(zip(later.product_id, later.blocked))
+    assert sorted(zip(found.product_id, found.blocked)) == verdicts
     assert found.risk.between(0, 1).all()
-    differences = np.subtract.outer(*(found.risk[b].to_numpy() for b in (found.blocked, ~found.blocked)))
+    risks = found.risk.to_numpy()
+    differences = np.subtract.outer(risks[found.blocked], risks[~found.blocked])
     assert (np.sign(differences).mean() + 1) / 2 >= 0.7
 
 

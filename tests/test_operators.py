@@ -1,4 +1,4 @@
-"""The distributed operators against plain Python, on rows in which one key holds a third or more."""
+"""The distributed operators against plain Python, on rows where one key holds a third or more."""
 
 from __future__ import annotations
 
@@ -176,7 +176,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, dice):
     chain = dice.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1_000, n) for n in range(1_001, 1_200)), (-1, -2), (-2, -1)]
     members = defaultdict(set)
-    for node, component in rows(connected_components(frame(spark, "source int, target int", edges))):
+    labels = connected_components(frame(spark, "source int, target int", edges))
+    for node, component in rows(labels):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [{-1, -2}, set(chain), set(range(1_000, 1_200))]
 

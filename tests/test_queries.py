@@ -11,10 +11,21 @@ from tillstream.plans import all_queries
 from tillstream.plans.definitions import defined_queries, definition
 
 QUERIES = all_queries()
-
-
-def check_query(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark.newSession(), data_dir)
+# Without broadcasts, joins take the salted way that they would take on large tables.
+CASES = {
+    "ordinary": ("sf0.01", {}),
+    "awkward": ("awkward", {}),
+    "salted": ("awkward", {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    "empty": ("empty", {}),
+}
+
+
+def check_query(spark, data_dirs: dict[str, str], name: str, case: str) -> None:
+    tables, settings = CASES[case]
+    data_dir, session = data_dirs[tables], spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, data_dir)
     found = result.toArrow()
     plan = physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
@@ -29,22 +40,19 @@ def check_query(spark, name: str, data_dir: str) -> None:
 def checks(request, spark, data_dirs):
     """The selected cases, run side by side because one small query leaves most cores idle."""
     cases = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
+        (item.callspec.params["name"], item.callspec.params["case"])
         for item in request.session.items
         if "checks" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (name, tables): pool.submit(check_query, spark, name, data_dirs[tables])
-        for name, tables in cases
-    }
+    yield {selected: pool.submit(check_query, spark, data_dirs, *selected) for selected in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query(checks, name, tables):
-    checks[name, tables].result()
+def test_query(checks, name, case):
+    checks[name, case].result()
 
 
 def test_every_definition_belongs_to_a_query():

@@ -1,4 +1,4 @@
-"""Streaming jobs end with the same result however their input is ordered, batched or interrupted."""
+"""Streaming jobs give the same result however their input is ordered, batched or interrupted."""
 
 from __future__ import annotations
 

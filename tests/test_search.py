@@ -58,7 +58,8 @@ class Corpus:
         return [(name, *map(" ".join, doc.values())) for name, doc in self.docs.items()]
 
     def best(self, clauses: list[Clause], k: int) -> list[tuple]:
-        scores = {name: self.score(Clause("group", clauses), doc) for name, doc in self.docs.items()}
+        whole = Clause("group", clauses)
+        scores = {name: self.score(whole, doc) for name, doc in self.docs.items()}
         ranked = sorted((-round(score, 6), name) for name, score in scores.items() if score)
         return [(rank, name, scores[name]) for rank, (_, name) in enumerate(ranked[:k], 1)]
 

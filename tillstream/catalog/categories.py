@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import is_filled, tokens
 from tillstream.functions.times import midnight
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import top_k
 from tillstream.sources.storage import materialize, materialize_measured
 
@@ -45,7 +46,8 @@ def predict_categories(catalog: DataFrame, training_end: date) -> DataFrame:
 
     ballots = others.select("product_id", F.explode("features").alias("feature"))
     tallies = (
-        ballots.join(_votes(examples), "feature")
+        Lookup.store(_votes(examples), "votes")
+        .join_to(ballots, ["feature"])
         .groupBy("product_id", "voted")
         .agg(F.round(F.sum("weight"), 9).alias("weight"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.catalog.listings import PRODUCT_ATTRIBUTES, PRODUCT_SCHEMA
 from tillstream.functions.payloads import product_fields, with_fields
 from tillstream.functions.text import is_filled
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import latest
 from tillstream.sources.storage import Location, materialize
 from tillstream.sources.stored import KeyedTable
@@ -31,6 +32,7 @@ def _parsed(file_lines: DataFrame) -> DataFrame:
 def faulty_lines(file_lines: DataFrame) -> DataFrame:
     """The non-blank lines that break the product schema, each with all of its ``faults``."""
     products = _parsed(file_lines.where(F.col("line_text").rlike(r"[^ \t]")))
+    products = materialize(products.drop("description"), "uploaded-products")
     repeated_ids = (
         products.where(is_filled("product_id"))
         .groupBy("file_id", "product_id")
@@ -47,7 +49,8 @@ def faulty_lines(file_lines: DataFrame) -> DataFrame:
     found = F.array_compact(F.array(*(F.when(failed, fault) for fault, failed in checks.items())))
     faults = F.when(F.col("readable"), found).otherwise(F.lit(["unreadable"]))
     return (
-        products.join(repeated_ids, ["file_id", "product_id"], "left")
+        Lookup.store(repeated_ids, "repeated-ids")
+        .join_to(products, ["file_id", "product_id"], "left")
         .select("file_id", "line_no", "product_id", faults.alias("faults"), "line_text")
         .where(F.size("faults") > 0)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.logs.health import PARTITION
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import latest
 from tillstream.operators.timeline import Timeline
 
@@ -51,14 +52,15 @@ def backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
     """
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes")
     sizes = records.select(*PARTITION, "offset_no", "logged_at", size).distinct()
-    consumers = (
+    positions = (
         commits.select("group_name", "topic")
         .distinct()
         .join(records.select(*PARTITION).distinct(), "topic")
         .join(last_positions(commits), list(CONSUMER), "left")
     )
+    consumers = Lookup.store(positions, "consumers")
     unread = (
-        sizes.join(consumers, list(PARTITION))
+        consumers.join_to(sizes, PARTITION)
         .where(F.coalesce(F.col("offset_no") >= F.col("next_offset"), F.lit(True)))
         .groupBy(*CONSUMER)
         .agg(
@@ -67,5 +69,5 @@ def backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
             F.min("logged_at").alias("oldest_unread_at"),
         )
     )
-    joined = consumers.join(unread, list(CONSUMER), "left")
+    joined = consumers.table.join(unread, list(CONSUMER), "left")
     return joined.fillna(0, ["unread_records", "unread_bytes"])

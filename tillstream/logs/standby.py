@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.logs.consumers import last_positions
 from tillstream.logs.health import PARTITION
+from tillstream.operators.joins import Lookup
 from tillstream.sources.storage import Location, materialize
 from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import LOG_ORDER, RECORD_ID
@@ -32,19 +33,24 @@ def saved_positions(commits: DataFrame, group: str = MIRROR_GROUP) -> DataFrame:
     return last_positions(own).select(*PARTITION, "next_offset")
 
 
-def split_at(records: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records below their partition's position, and the rest; each record once."""
+def records_before(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records below their partition's position, each once."""
+    marked = _mark_read(records, Lookup.store(positions, "positions"))
+    return marked.where("is_read").drop("is_read").distinct()
+
+
+def _mark_read(records: DataFrame, positions: Lookup) -> DataFrame:
     is_read = F.coalesce(F.col("offset_no") < F.col("next_offset"), F.lit(False))
-    placed = records.join(positions, list(PARTITION), "left")
-    below, rest = (placed.where(side).select(*records.columns) for side in (is_read, ~is_read))
-    return below.distinct(), rest.distinct()
+    placed = positions.join_to(records, PARTITION, "left")
+    return placed.select(*records.columns, is_read.alias("is_read"))
 
 
 def catch_up(source: DataFrame, standby: StoredTopic, positions: KeyedTable) -> DataFrame:
     """Copy what the standby lacks, verify it, save the new positions, and return the copies."""
-    _, unread = split_at(source, positions.read())
+    saved = Lookup.store(positions.read(), "positions")
+    unread = _mark_read(source, saved).where("not is_read").drop("is_read").distinct()
     # A run that stopped between copying and saving has left records beyond the positions.
-    _, ahead = split_at(standby.read().select(*PARTITION, "offset_no"), positions.read())
+    ahead = _mark_read(standby.read(), saved).where("not is_read").select(*RECORD_ID)
     missing = materialize(unread.join(ahead, list(RECORD_ID), "left_anti"), "missing")
     if not missing.isEmpty():
         standby.append(missing)

@@ -23,6 +23,7 @@ from tillstream.monitoring.samples import (
     samples,
     with_previous_sample,
 )
+from tillstream.operators.joins import Lookup
 from tillstream.operators.quantiles import lower_median
 from tillstream.sources.storage import materialize
 
@@ -86,16 +87,16 @@ def gauge_anomalies(rows: DataFrame, limit: float = 6.0) -> DataFrame:
     """Gauge samples more than ``limit`` median absolute deviations from their series' median."""
     is_gauge = (F.col("metric") != UP) & ~F.col("metric").endswith(COUNTER_SUFFIX)
     gauges = materialize(samples(rows.where(is_gauge)), "gauges")
-    series = list(SERIES)
-    usual = materialize(lower_median(gauges, series, F.col("reading"), "usual"), "medians")
+    usual = lower_median(gauges, SERIES, F.col("reading"), "usual")
+    centred = Lookup.store(usual, "medians").join_to(gauges, SERIES)
     difference = F.col("reading") - F.col("usual")
-    centred = gauges.join(usual, series)
-    spreads = lower_median(centred, series, F.abs(difference), "spread")
+    spreads = lower_median(centred, SERIES, F.abs(difference), "spread")
     deviation = F.try_divide(difference, "spread")
     return (
-        centred.join(spreads, series)
+        Lookup.store(spreads, "spreads")
+        .join_to(centred, SERIES)
         .where((F.abs(deviation) > limit) & (F.round(F.abs(deviation), 6) > limit))
-        .select(*series, "scraped_at", "reading", "usual", deviation.alias("deviation"))
+        .select(*SERIES, "scraped_at", "reading", "usual", deviation.alias("deviation"))
     )
 
 

@@ -8,8 +8,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import Lookup, SaltedRows
 from tillstream.sources.storage import materialize, materialize_measured
 
+_ENDS = ("source", "target")
 _STEPS_PER_CUT = 5
 
 
@@ -20,41 +22,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood with the lowest hash. That shrinks the graph by a constant factor per step, for
     long chains and for hubs alike, and needs only joins and combinable aggregates.
     """
-    moves = []
+    moves: list[Lookup] = []
     for step in count():
-        ends = ("source", "target")
         simple = edges.where(F.col("source") != F.col("target")).select(
-            F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
+            F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target")
         )
         edges, measured = materialize_measured(simple.distinct(), "edges", edges=F.count("*"))
         if moves and not measured["edges"]:
             break
-        move = _lowest_neighbours(edges, step)
-        moves.append(move)
-        edges = (
-            edges.join(move.toDF("source", "new_source"), "source")
-            .join(move.toDF("target", "new_target"), "target")
-            .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
-        )
-    return reduce(_follow, reversed(moves))
+        moves.append(Lookup.store(_lowest_neighbours(edges, step), "moves"))
+        for end in _ENDS:
+            moved = moves[-1].renamed(end, "moved").join_to(edges, [end])
+            edges = moved.withColumn(end, F.col("moved")).drop("moved")
+    return reduce(_follow, reversed(moves)).table
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def hashed(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
 
-    lower_end = F.least(hashed("source"), hashed("target"))
+    lower_end = F.least(*map(hashed, _ENDS))
     return (
-        edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("end"))
+        edges.select(F.explode(F.array(*_ENDS)).alias("node"), lower_end.alias("end"))
         .groupBy("node")
         .agg(F.min("end")["id"].alias("component"))
     )
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _follow(later: Lookup, earlier: Lookup) -> Lookup:
     """Chain two moves. A node that no later step moved has reached its final label."""
-    joined = earlier.join(later.toDF("component", "final"), "component", "left")
-    return joined.select("node", F.coalesce("final", "component").alias("component"))
+    joined = later.renamed("component", "final").join_to(earlier.table, ["component"], "left")
+    final = F.coalesce("final", "component").alias("component")
+    return Lookup.store(joined.select("node", final), "components")
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -68,32 +67,41 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     edges = materialize(edges, "edges")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", share)
-    links = materialize(links, "links")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-    walks, totals = _walk(nodes.withColumn("mass", F.lit(1.0)), links, steps)
-    weight = F.lit(_walk_weights(totals))[F.col("length")]
-    return walks.groupBy("node").agg(F.sum(F.col("mass") * weight).alias("score"))
-
-
-def _walk(mass: DataFrame, links: DataFrame, steps: int) -> tuple[DataFrame, list[float]]:
-    """The mass per node and walk ``length``, and the total mass of every length."""
-    pending = {0: mass}
-    stored, totals = [], []
-    for length in range(steps + 1):
-        if length:
-            arrivals = mass.join(links, "node").groupBy(F.col("target").alias("node"))
-            mass = arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            pending[length] = mass
-        if length == steps or (length and length % _STEPS_PER_CUT == 0):
-            parts = [part.withColumn("length", F.lit(n)) for n, part in pending.items()]
-            sums = {f"of_{n}": F.sum(F.when(F.col("length") == n, F.col("mass"))) for n in pending}
-            block, measured = materialize_measured(reduce(DataFrame.union, parts), "walks", **sums)
-            stored.append(block)
-            totals += [measured[name] or 0.0 for name in sums]
-            mass, pending = block.where(F.col("length") == length).drop("length"), {}
-    return reduce(DataFrame.union, stored), totals
+    onward = Lookup.store(outgoing, "outgoing").join_to(edges, ["source"]).select(*_ENDS, share)
+    nodes = edges.select(F.explode(F.array(*_ENDS)).alias("node")).distinct()
+    # A link from each node to itself, without a share, carries its earlier masses through a step.
+    is_loop = F.col("share").isNull()
+    links = onward.union(nodes.select("node", "node", F.lit(None))).toDF("node", "target", "share")
+    links, measured = materialize_measured(links, "links", nodes=F.count_if(is_loop))
+
+    blocks = [links.where(is_loop).select("node", F.lit(1.0).alias("mass_0"))]
+    totals = {"mass_0": measured["nodes"]}
+    spread_links = SaltedRows(links, ["node"])
+    for first in range(0, steps, _STEPS_PER_CUT):
+        lengths = range(first, min(first + _STEPS_PER_CUT, steps))
+        walked = _walk(blocks[-1], spread_links, lengths)
+        sums = {name: F.sum(name) for name in walked.columns[1:]}
+        block, measured = materialize_measured(walked, "walks", **sums)
+        blocks.append(block)
+        totals |= {name: measured[name] or 0.0 for name in sums}
+
+    weights = dict(zip(totals, _walk_weights(list(totals.values()))))
+    parts = (
+        block.select("node", sum(F.col(m) * weights[m] for m in block.columns[1:]).alias("score"))
+        for block in blocks
+    )
+    return reduce(DataFrame.union, parts).groupBy("node").agg(F.sum("score").alias("score"))
+
+
+def _walk(masses: DataFrame, links: SaltedRows, lengths: range) -> DataFrame:
+    """Per node, a column ``mass_<n + 1>`` for each n of ``lengths``, from that of the first n."""
+    carried: list[Column] = []
+    for length in lengths:
+        name = f"mass_{length + 1}"
+        arriving = F.sum(F.col(f"mass_{length}") * F.coalesce("share", F.lit(0.0))).alias(name)
+        masses = links.join(masses).groupBy(F.col("target").alias("node")).agg(*carried, arriving)
+        carried.append(F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name))
+    return masses
 
 
 def _walk_weights(totals: list[float]) -> list[float]:

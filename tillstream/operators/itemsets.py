@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import top_k
 from tillstream.sources.storage import materialize, materialize_measured
 
@@ -36,15 +38,26 @@ class Baskets:
         # A tile gets two blocks of a giant basket, but of a lesser one only its share of the pairs.
         self._blocks = math.ceil(min(in_large / tile_members, math.sqrt(pairs / tile_members)))
 
-        large = sizes.where(is_large)
-        self._large = self.members.join(large, "basket", "left_semi")
-        small = self.members.join(large, "basket", "left_anti") if self._blocks else self.members
+        small = self.members
+        if self._blocks:
+            large = Lookup.store(sizes.where(is_large), "basket-sizes")
+            small = large.join_to(self.members, ["basket"], "left_anti")
+            self._large = large.join_to(self.members, ["basket"], "left_semi")
         items = F.sort_array(F.collect_list("item")).alias("items")
         self._small = small.groupBy("basket").agg(items)
 
-    def item_counts(self) -> DataFrame:
+    @cached_property
+    def item_counts(self) -> Lookup:
         """Each ``item`` with the number of ``baskets`` that hold it."""
-        return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
+        counts = self.members.groupBy("item").agg(F.count("*").alias("baskets"))
+        return Lookup.store(counts, "item-counts")
+
+    def with_basket_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs how many baskets hold each side: ``item_baskets``, ``partner_baskets``."""
+        pairs = materialize(pairs, "pairs")
+        for side in ("item", "partner"):
+            pairs = self.item_counts.renamed(side, f"{side}_baskets").join_to(pairs, [side])
+        return pairs
 
     def partners(self, min_together: int, k: int) -> DataFrame:
         """Each ``item``'s ``k`` most frequent ``partner``-s, with ``together`` and ``rank``."""
@@ -62,7 +75,7 @@ class Baskets:
         frequent = pairs.select(F.array("item", "partner").alias("items"), F.col("together"))
         found = frequent.withColumnRenamed("together", "baskets")
         occurrences = self._pair_occurrences(pairs)
-        for size in range(3, max_size + 1):
+        for _ in range(3, max_size + 1):
             candidates, measured = materialize_measured(
                 _extend(occurrences), "item-sets", rows=F.count("*")
             )
@@ -96,12 +109,13 @@ class Baskets:
         def block(item: str) -> Column:
             return F.pmod(F.xxhash64(item), F.lit(self._blocks))
 
-        common = self.item_counts().where(F.col("baskets") >= min_together)
-        members = materialize(self._large.join(common, "item", "left_semi"), "large-baskets")
+        counted = self.item_counts.join_to(self._large, ["item"])
+        members = materialize(counted.where(F.col("baskets") >= min_together), "large-baskets")
         reach = members.groupBy("basket").agg(F.collect_set(block("item")).alias("blocks"))
         is_row, own, other = F.col("is_row"), block("item"), F.col("other")
         tiles = (
-            members.join(reach, "basket")
+            Lookup.store(reach, "basket-blocks")
+            .join_to(members, ["basket"])
             .select("basket", "item", F.explode("blocks").alias("other"))
             .withColumn("is_row", F.explode(F.lit([True, False])))
             .withColumn("row_block", F.when(is_row, own).otherwise(other))
@@ -121,12 +135,9 @@ class Baskets:
 
     def _rare_to_common(self, pairs: DataFrame) -> DataFrame:
         """Keep each pair in one direction; ``last`` sorts its partner from rare to common."""
-        counts = self.item_counts()
-        counted = pairs.join(counts.toDF("item", "item_baskets"), "item").join(
-            counts.toDF("partner", "baskets"), "partner"
-        )
+        counted = self.with_basket_counts(pairs)
         first = F.struct(F.col("item_baskets").alias("baskets"), F.col("item").alias("partner"))
-        last = F.struct("baskets", "partner")
+        last = F.struct(F.col("partner_baskets").alias("baskets"), "partner")
         return counted.where(first < last).select("item", "partner", "together", last.alias("last"))
 
     def _pair_occurrences(self, pairs: DataFrame) -> DataFrame:

@@ -4,27 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import Lookup
+from tillstream.operators.timeline import Timeline
+
 _ACCURACY = 2_000
 _MARGIN = 4 / _ACCURACY
+_SLICES_PER_BRACKET = 4_096
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """One row per group with its exact median; of an even count, the lower middle value.
 
     A sketch first brackets the median. Values outside the bracket are moved to its ends, which
-    leaves the median as it is and lets all but a sliver of a group collapse into two counts before
-    anything is sorted.
+    leaves the median as it is and lets all but a sliver of a group collapse into two counts. The
+    sliver is then counted off in slices. Keys and values must not be null.
     """
     values = rows.select(*keys, value.alias(name))
-    bracket = F.percentile_approx(name, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
-    brackets = values.groupBy(*keys).agg(bracket.alias("bracket"))
-    clamped = F.least(F.greatest(name, F.col("bracket")[0]), F.col("bracket")[1])
-    counts = values.join(brackets, list(keys)).groupBy(*keys, clamped.alias(name)).count()
-
-    group = Window.partitionBy(*keys)
-    reaches_half = 2 * F.sum("count").over(group.orderBy(name)) >= F.sum("count").over(group)
-    upper_half = counts.withColumn("reaches_half", reaches_half).where("reaches_half")
+    ends = F.percentile_approx(name, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
+    brackets = values.groupBy(*keys).agg(
+        ends[0].alias("low"), ends[1].alias("high"), F.count("*").alias("total")
+    )
+    low, high = F.col("low"), F.col("high")
+    counts = (
+        Lookup.store(brackets, "brackets")
+        .join_to(values, keys)
+        .groupBy(*brackets.columns, F.least(F.greatest(name, low), high).alias(name))
+        .count()
+    )
+
+    slice_no = F.floor(F.try_divide(F.col(name) - low, high - low) * _SLICES_PER_BRACKET)
+    counted = Timeline(keys, [name], slice_no).running_sum(counts, up_to_here=F.col("count"))
+    upper_half = counted.where(2 * F.col("up_to_here") >= F.col("total"))
     return upper_half.groupBy(*keys).agg(F.min(name).alias(name))

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import Lookup
+
 # Up to this many characters of terms go to every task, where they take about 150 MB.
 MAX_SHIPPED_CHARS = 2_000_000
 
@@ -71,7 +73,8 @@ class TermSet:
         # This check settles terms longer than their head, and texts that share a hash.
         confirmed = F.filter("_terms", lambda term: F.contains("_text", term))
         return (
-            rows.join(candidates.hint("merge"), "_text_id", "left")
+            Lookup.store(candidates, "candidate-terms")
+            .join_to(rows, ["_text_id"], "left")
             .withColumn(name, F.coalesce(F.sort_array(confirmed), F.array()))
             .drop("_text", "_text_id", "_terms")
         )

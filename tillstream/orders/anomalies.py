@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import micros, micros_between, utc_date
+from tillstream.operators.joins import Lookup
 from tillstream.operators.timeline import Timeline
 from tillstream.orders.records import parse_orders
 from tillstream.sources.storage import materialize_measured
@@ -19,8 +20,9 @@ def resend_suspects(records: DataFrame, within: timedelta = timedelta(seconds=10
     # Few payloads occur twice; finding them by hash keeps all the others out of the sort.
     hashed = records.select(*LOG_ORDER, "payload", F.xxhash64("payload").alias("hash"))
     partitions_differ, offsets_differ = (F.min(name) != F.max(name) for name in RECORD_ID)
-    repeated = hashed.groupBy("hash").agg((partitions_differ | offsets_differ).alias("repeated"))
-    twins = hashed.join(repeated.where("repeated"), "hash", "left_semi").drop("hash").distinct()
+    payloads = hashed.groupBy("hash").agg((partitions_differ | offsets_differ).alias("repeated"))
+    repeated = Lookup.store(payloads.where("repeated"), "repeated-payloads")
+    twins = repeated.join_to(hashed, ["hash"], "left_semi").drop("hash").distinct()
 
     paired = Timeline.by_time(["payload"], LOG_ORDER).previous(twins, earlier=F.struct(*LOG_ORDER))
     close = paired.where(micros_between("earlier.logged_at", "logged_at") <= micros(within))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import DAY, SECOND, rounded_up, week_start
+from tillstream.operators.joins import SaltedRows
 from tillstream.operators.ranking import latest, top_k
 from tillstream.operators.timeline import Timeline
+from tillstream.sources.storage import materialize
 from tillstream.sources.tables import LOG_ORDER
 
 MEASURES_SCHEMA = "product_id string, order_count bigint, units bigint"
@@ -32,7 +34,7 @@ def units_sold(orders: DataFrame) -> DataFrame:
 
 def sales_per_second(orders: DataFrame) -> DataFrame:
     """``order_count`` and ``units`` per product and ``ordered_at``, which is a whole second."""
-    return orders.groupBy(*_MOMENT).agg(*order_measures())
+    return materialize(orders.groupBy(*_MOMENT).agg(*order_measures()), "sales")
 
 
 def with_listing_at_sale(sales: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
@@ -42,14 +44,16 @@ def with_listing_at_sale(sales: DataFrame, listings: DataFrame, *columns: str) -
     product and second, so a week of a product fits into a task however much of it is sold.
     """
     effective = listings.withColumn("ordered_at", rounded_up("logged_at", SECOND))
+    versions = latest(effective, _MOMENT, LOG_ORDER).select(*_MOMENT, *columns)
     timeline = Timeline.by_time(["product_id"], ["ordered_at"], 7 * DAY)
-    return timeline.asof_join(sales, latest(effective, _MOMENT, LOG_ORDER), columns)
+    return timeline.asof_join(sales, materialize(versions, "versions"), columns)
 
 
 def priced_orders(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the ``price`` at the time of the order and the exact ``amount``."""
-    prices = with_listing_at_sale(sales_per_second(orders), listings, "price")
-    priced = orders.join(prices.select(*_MOMENT, "price"), _MOMENT, "left")
+    orders = materialize(orders, "orders")
+    prices = with_listing_at_sale(orders.select(*_MOMENT).distinct(), listings, "price")
+    priced = SaltedRows(orders, _MOMENT).join(prices, "left")
     amount = (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
     return priced.select(*orders.columns, "price", amount.alias("amount"))
 

@@ -78,8 +78,7 @@ def mirror_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = standby.positions_table(work.folder / "positions")
     positions.replace(standby.saved_positions(work.table("consumer_commits")))
     copy = TopicFolder(work.folder / "standby").topic(ORDERS)
-    already_copied, _ = standby.split_at(source, positions.read())
-    copy.append(already_copied)
+    copy.append(standby.records_before(source, positions.read()))
     return standby.catch_up(source, copy, positions).select(*_CONTENT)
 
 

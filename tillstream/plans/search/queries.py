@@ -127,7 +127,8 @@ def search_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog word for each searched word that no product name contains."""
     work = Workspace(spark, data_dir)
-    return words.spelling_suggestions(_documents(work, "name"), _queries(work))
+    documents = product_documents(_passing_records(work), "name")
+    return words.spelling_suggestions(documents, _queries(work))
 
 
 def search_hits_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

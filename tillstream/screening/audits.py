@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.catalog.listings import listings, parse_products
 from tillstream.functions.text import squeezed
 from tillstream.functions.times import DAY
+from tillstream.operators.joins import Lookup
 from tillstream.operators.substrings import TermSet
 from tillstream.operators.timeline import Timeline
 from tillstream.orders.sales import (
@@ -127,9 +128,10 @@ def banned_sales(orders: DataFrame, product_records: DataFrame, lists: BannedLis
     """Per product, the orders placed while its listing was hit by the list then in force."""
     versions = listings(with_hits(product_records, lists.ever_banned))
     versions = materialize(versions.select("product_id", "hits", *LOG_ORDER), "listing-hits")
-    suspects = versions.where(_any("hits")).select("product_id").distinct()
-    sales = sales_per_second(orders.join(suspects, "product_id", "left_semi"))
-    versions = versions.join(suspects, "product_id", "left_semi")
+    ever_hit = versions.where(_any("hits")).select("product_id").distinct()
+    suspects = Lookup.store(ever_hit, "suspects")
+    sales = sales_per_second(suspects.join_to(orders, ["product_id"], "left_semi"))
+    versions = suspects.join_to(versions, ["product_id"], "left_semi")
     listed = with_listing_at_sale(sales, versions, "hits").where(_any("hits"))
     return (
         lists.in_force(listed, "ordered_at")

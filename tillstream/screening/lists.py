@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text, is_filled, lines, stripped
 from tillstream.functions.times import DAY
+from tillstream.operators.joins import Lookup
 from tillstream.operators.substrings import MAX_SHIPPED_CHARS, TermSet
 from tillstream.operators.timeline import Timeline
 from tillstream.sources.files import read_term_file
@@ -49,6 +51,8 @@ class BannedLists:
         self._versions = versions.select(
             *VERSION_ORDER,
             loadable.alias("loadable"),
+            F.coalesce(F.octet_length("body"), F.lit(0)).alias("size"),
+            F.xxhash64("body").alias("checksum"),
             F.array_distinct(words).alias("words"),
             F.array_distinct(F.transform(words, F.lower)).alias("terms"),
         )
@@ -75,6 +79,11 @@ class BannedLists:
             log.warning("banned list versions %s cannot be loaded; earlier ones stay", numbers)
         return numbers
 
+    def is_same_as(self, other: BannedLists) -> bool:
+        """Whether both are known to read the same versions from the same files."""
+        same_files = set(self._versions.inputFiles()) == set(other._versions.inputFiles())
+        return same_files and self._is_short and self._recent == other._recent
+
     def held_words(self) -> DataFrame:
         """The words, in their own case, that the screen holds after each version."""
         loaded = F.when(F.col("loadable"), F.col("version_no"))
@@ -88,7 +97,7 @@ class BannedLists:
 
     def with_version(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the ``version_no`` in force at each row's time; null before the first."""
-        if len(self._recent) <= self._max_inline_versions:
+        if self._is_short:
             versions = [version for version in self._recent if version.loadable]
             lookup = F.expr(_bisect(versions, f"unix_micros(`{time}`)", "NULL"))
             return rows.withColumn("version_no", lookup.cast("bigint"))
@@ -111,17 +120,23 @@ class BannedLists:
 
     def _narrow_hits(self, rows: DataFrame, version: str, name: str) -> DataFrame:
         # Only rows that were hit at all fetch their version's terms.
-        lists = self.loadable.select(F.col("version_no").alias("_list"), "terms")
-        wanted = F.when(F.size("hits") > 0, F.col(version))
+        size = sum(version.size for version in self._recent) if self._is_short else math.inf
+        lists = Lookup(self.loadable.select(F.col("version_no").alias("_list"), "terms"), size)
+        asking = rows.withColumn("_list", F.when(F.size("hits") > 0, F.col(version)))
         listed = F.filter("hits", lambda term: F.array_contains("terms", term))
-        joined = rows.join(lists, wanted == F.col("_list"), "left")
+        joined = lists.join_to(asking, ["_list"], "left")
         return joined.withColumn(name, listed).drop("_list", "terms")
 
+    @property
+    def _is_short(self) -> bool:
+        """Whether ``_recent`` is the whole history."""
+        return len(self._recent) <= self._max_inline_versions
+
     @cached_property
     def _recent(self) -> list[Row]:
         """The last versions, oldest first: one more than can be inlined, if there are as many."""
         saved_at = F.unix_micros("saved_at").alias("saved_at")
-        versions = self._versions.select(saved_at, "version_no", "loadable")
+        versions = self._versions.select(saved_at, "version_no", "loadable", "size", "checksum")
         newest_first = versions.orderBy(*map(F.desc, VERSION_ORDER))
         return newest_first.take(self._max_inline_versions + 1)[::-1]
 

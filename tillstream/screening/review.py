@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.catalog.categories import text_features
 from tillstream.functions.text import regex_literal
 from tillstream.functions.times import midnight
+from tillstream.operators.joins import Lookup
 from tillstream.operators.substrings import TermSet
 from tillstream.sources.storage import materialize_measured
 
@@ -59,8 +60,8 @@ def review_risks(catalog: DataFrame, terms: TermSet, training_end: date) -> Data
     )
     odds = base_odds + F.coalesce(F.sum("shift"), F.lit(0.0)) / F.sqrt(F.count("*"))
     return (
-        occurrences.where(~is_example)
-        .join(shifts, "feature", "left")
+        Lookup.store(shifts, "feature-shifts")
+        .join_to(occurrences.where(~is_example), ["feature"], "left")
         .groupBy("product_id", "blocked")
         .agg((1 / (1 + F.exp(-odds))).alias("risk"))
     )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import Lookup
 from tillstream.operators.overlap import overlaps
 from tillstream.operators.ranking import top_k
 from tillstream.search.documents import postings
@@ -75,10 +76,10 @@ class FieldIndex:
 
     def scored(self, words: DataFrame | None = None) -> DataFrame:
         """(field, token, doc_id, score) of all postings, or of those of the given tokens."""
-        weights = self.term_stats()
+        weights = self.term_stats().select("field", "token", "idf", "mean_length")
         if words is not None:
             weights = weights.join(words.select("token").distinct(), "token", "left_semi")
-        weighted = self.postings.join(weights, ["field", "token"])
+        weighted = Lookup.store(weights, "weights").join_to(self.postings, ["field", "token"])
         return weighted.select("field", "token", "doc_id", self.score().alias("score"))
 
     def best_matches(self, queries: QueryBatch, k: int, fields: Sequence[str]) -> DataFrame:

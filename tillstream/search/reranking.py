@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import tokens
 from tillstream.functions.times import midnight
+from tillstream.operators.joins import Lookup
 from tillstream.operators.timeline import Timeline
 from tillstream.shoppers.calls import CALL_ORDER
 from tillstream.sources.storage import materialize_measured
@@ -60,7 +61,8 @@ def _with_features(shown: DataFrame, bought: DataFrame) -> DataFrame:
     )
     owner = ["login", "product_id"]
     first_purchases = bought.groupBy(*owner).agg(F.min("called_at").alias("owned_at"))
-    hits = counted.where(F.col("sale").isNull()).join(first_purchases, owner, "left")
+    owned = Lookup.store(first_purchases, "first-purchases")
+    hits = owned.join_to(counted.where(F.col("sale").isNull()), owner, "left")
 
     def damped(name: str) -> Column:
         return F.log1p(F.least(F.greatest(F.col(name).cast("double"), F.lit(0.0)), F.lit(1e9)))

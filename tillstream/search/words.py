@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import tokens
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import top_k
+from tillstream.sources.storage import materialize_measured
 
-# A phrase is looked up by up to this many leading tokens; the rest is checked on the name.
-_PHRASE_HEAD = 3
+# A phrase is looked up in pieces of up to this many tokens.
+_PIECE_TOKENS = 3
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
@@ -19,15 +23,37 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 
 
 def phrase_starts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Join texts (``words``) with the phrases (``phrase``) in them, once per start ``position``."""
-    words_left = F.size("words") - F.col("position")
-    lengths = F.sequence(F.lit(1), F.least(F.lit(_PHRASE_HEAD), words_left))
-    heads = F.transform(lengths, lambda n: F.slice("words", F.col("position") + 1, n))
-    positions = F.transform("words", lambda _, i: i)
-    places = texts.withColumn("position", F.explode(positions)).withColumn("head", F.explode(heads))
-    wanted = phrases.withColumn("head", F.slice("phrase", 1, _PHRASE_HEAD)).hint("shuffle_hash")
-    is_whole = F.slice("words", F.col("position") + 1, F.size("phrase")) == F.col("phrase")
-    return places.join(wanted, "head").where(is_whole).drop("head", "words")
+    """Join texts (``words``) with the phrases (``phrase``) in them, once per start ``position``.
+
+    The other columns of each side must identify its rows. A phrase is covered by pieces, which are
+    far rarer than its single words, and it starts where all of them agree that it does.
+    """
+    text_ids, phrase_ids = texts.drop("words").columns, phrases.drop("phrase").columns
+    size = F.size("phrase")
+
+    def piece(start: Column) -> Column:
+        # The last piece overlaps the one before it rather than being shorter.
+        offset = F.greatest(F.least(start, size - _PIECE_TOKENS), F.lit(0))
+        text = F.array_join(F.slice("phrase", offset + 1, _PIECE_TOKENS), " ")
+        return F.struct(offset.alias("offset"), text.alias("piece"))
+
+    starts = F.sequence(F.lit(0), size - 1, F.lit(_PIECE_TOKENS))
+    wanted = phrases.where(size > 0).select(
+        *phrase_ids, F.size(starts).alias("pieces"), F.inline(F.transform(starts, piece))
+    )
+    found = Lookup.store(wanted, "phrases").join_to(_all_pieces(texts), ["piece"])
+    position = (F.col("place") - F.col("offset")).alias("position")
+    votes = found.groupBy(*text_ids, *phrase_ids, "pieces", position).count()
+    return votes.where(F.col("count") == F.col("pieces")).drop("count", "pieces")
+
+
+def _all_pieces(texts: DataFrame) -> DataFrame:
+    """Replace ``words`` by every ``piece`` of consecutive ones, with the ``place`` of its first."""
+    tails = (F.slice("words", n + 1, F.size("words")).alias(f"w{n}") for n in range(_PIECE_TOKENS))
+    runs = texts.select("*", F.posexplode(F.arrays_zip(*tails)).alias("place", "run"))
+    words = (F.col("run")[f"w{n}"] for n in range(_PIECE_TOKENS))
+    pieces = accumulate(words, lambda before, word: F.concat(before, F.lit(" "), word))
+    return runs.withColumn("piece", F.explode(F.array(*pieces))).drop("words", "run")
 
 
 def phrase_matches(documents: DataFrame, queries: DataFrame) -> DataFrame:
@@ -50,28 +76,37 @@ def prefix_matches(documents: DataFrame, queries: DataFrame, k: int = 5) -> Data
         .where(F.lower(text) == F.concat("prefix", F.lit("*")))
         .distinct()
     )
-    longest = prefixes.agg(F.max(F.length("prefix"))).first()[0] or 1
-
-    def beginnings(token: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.length(token), F.lit(longest)))
-        return F.transform(lengths, lambda length: F.substring(token, 1, length))
+    prefixes, longest = _with_longest(prefixes, "prefix")
+    lengths = F.sequence(F.lit(1), F.least(F.length("token"), F.lit(longest)))
+    beginnings = (
+        vocabulary(documents)
+        .withColumn("length", F.explode(lengths))
+        .select(F.left("token", "length").alias("prefix"), "token", "docs")
+    )
+    fitting = Lookup.store(beginnings.join(prefixes, "prefix", "left_semi"), "completions")
 
-    of_name = F.array_distinct(F.flatten(F.transform(tokens("name"), beginnings)))
-    hits = documents.select(F.explode(of_name).alias("prefix")).groupBy("prefix").count()
-    words = vocabulary(documents).withColumn("prefix", F.explode(beginnings(F.col("token"))))
+    words = documents.select("doc_id", F.explode(tokens("name")).alias("token"))
+    hits = fitting.join_to(words, ["token"]).groupBy("prefix").agg(
+        F.count_distinct("doc_id").alias("hits")
+    )
     completions = (
-        top_k(words, ["prefix"], [F.desc("docs"), "token"], k)
+        top_k(fitting.table, ["prefix"], [F.desc("docs"), "token"], k)
         .groupBy("prefix")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "token")))["token"].alias("completions"))
     )
-    answers = hits.join(completions.hint("merge"), "prefix")
-    return prefixes.join(answers.hint("merge"), "prefix", "left").select(
+    return prefixes.join(hits.join(completions, "prefix"), "prefix", "left").select(
         "query_text",
-        F.coalesce("count", F.lit(0)).alias("hits"),
+        F.coalesce("hits", F.lit(0)).alias("hits"),
         F.coalesce("completions", F.array()).alias("completions"),
     )
 
 
+def _with_longest(rows: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """Store rows, and measure their longest text; nothing longer needs to be compared with them."""
+    stored, measured = materialize_measured(rows, "words", longest=F.max(F.length(text)))
+    return stored, measured["longest"] or 1
+
+
 def spelling_suggestions(
     documents: DataFrame, queries: DataFrame, min_length: int = 4
 ) -> DataFrame:
@@ -81,7 +116,7 @@ def spelling_suggestions(
     characters, and only the best word per pattern is kept. A searched word then looks up the few
     patterns that one edit can lead to, so words are never compared in pairs.
     """
-    known = vocabulary(documents)
+    known, longest_known = _with_longest(vocabulary(documents), "token")
     searched = queries.select(F.explode(F.array_distinct(tokens("query_text"))).alias("token"))
     unknown = (
         searched.where(F.length("token") >= min_length)
@@ -89,13 +124,15 @@ def spelling_suggestions(
         .agg(F.count("*").alias("searches"))
         .join(known, "token", "left_anti")
     )
+    unknown, longest_unknown = _with_longest(unknown, "token")
 
     def edited(removed: int, inserted: str) -> Column:
         """The token with characters replaced at ``place``; no token holds the wildcard."""
         return F.overlay("token", F.lit(inserted), F.col("place"), removed)
 
     def at_each_place(words: DataFrame, *patterns: Column) -> DataFrame:
-        places = words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("token") + 1)))
+        near = words.where(F.length("token") <= min(longest_known, longest_unknown) + 1)
+        places = near.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("token") + 1)))
         return places.withColumn("pattern", F.explode(F.array(*map(F.md5, patterns))))
 
     itself_or_wildcard = F.when(F.col("place") > F.length("token"), F.col("token"))
@@ -105,15 +142,15 @@ def spelling_suggestions(
         .groupBy("pattern")
         .agg(best.alias("best"))
     )
-    return (
+    suggestions = (
         at_each_place(unknown, edited(1, "?"), edited(0, "?"), edited(1, ""))
-        .join(filed.hint("merge"), "pattern", "left")
-        .groupBy("token", "searches")
+        .join(filed.hint("merge"), "pattern")
+        .groupBy("token")
         .agg(F.min("best").alias("best"))
-        .select(
-            "token",
-            "searches",
-            F.col("best.token").alias("suggestion"),
-            (-F.col("best.rarity")).alias("suggestion_docs"),
-        )
+    )
+    return unknown.join(suggestions, "token", "left").select(
+        "token",
+        "searches",
+        F.col("best.token").alias("suggestion"),
+        (-F.col("best.rarity")).alias("suggestion_docs"),
     )

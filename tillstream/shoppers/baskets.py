@@ -28,19 +28,14 @@ def daily_baskets(bought: DataFrame) -> Baskets:
 
 def ordered_together(baskets: Baskets) -> DataFrame:
     """Each product's most frequent partners, with the ``lift`` over independent buying."""
-    counts = baskets.item_counts()
+    partners = baskets.partners(MIN_SHARED_BASKETS, PARTNERS_PER_PRODUCT)
     expected = F.col("item_baskets").cast("double") * F.col("partner_baskets")
-    return (
-        baskets.partners(MIN_SHARED_BASKETS, PARTNERS_PER_PRODUCT)
-        .join(counts.toDF("item", "item_baskets"), "item")
-        .join(counts.toDF("partner", "partner_baskets"), "partner")
-        .select(
-            F.col("item").alias("product_id"),
-            "rank",
-            F.col("partner").alias("partner_id"),
-            "together",
-            (F.col("together") * float(baskets.count) / expected).alias("lift"),
-        )
+    return baskets.with_basket_counts(partners).select(
+        F.col("item").alias("product_id"),
+        "rank",
+        F.col("partner").alias("partner_id"),
+        "together",
+        (F.col("together") * float(baskets.count) / expected).alias("lift"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.graph import connected_components
+from tillstream.operators.joins import Lookup
 from tillstream.sources.storage import materialize
 
 
@@ -14,8 +15,9 @@ def identity_groups(calls: DataFrame) -> DataFrame:
     seen = calls.where(F.col("login").isNotNull()).select("login", "terminal_id").distinct()
     seen = materialize(seen, "logins")
     # A star around one login connects a terminal's logins as well as all their pairs would.
-    hubs = seen.groupBy("terminal_id").agg(F.min("login").alias("target"))
-    edges = seen.join(hubs, "terminal_id").select(F.col("login").alias("source"), "target")
+    uses = seen.where(F.col("terminal_id").isNotNull()).withColumnRenamed("login", "source")
+    hubs = uses.groupBy("terminal_id").agg(F.min("source").alias("target"))
+    edges = Lookup.store(hubs, "hubs").join_to(uses, ["terminal_id"])
     linked = connected_components(edges).withColumnRenamed("node", "login")
 
     logins = seen.select("login").distinct().join(linked, "login", "left")
@@ -24,4 +26,4 @@ def identity_groups(calls: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("login").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("login", "group_id", "group_size")
+    return Lookup.store(groups, "group-sizes").join_to(members, ["component"]).drop("component")

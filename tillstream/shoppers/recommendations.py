@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text
 from tillstream.operators.itemsets import Baskets
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import global_rank, top_k
 from tillstream.shoppers.baskets import MIN_SHARED_BASKETS, PARTNERS_PER_PRODUCT
 from tillstream.sources.storage import materialize
@@ -47,16 +48,18 @@ def recommend(
     A product scores the baskets it shares with those of the login's products whose close partner
     it is. Bestsellers break ties and fill the list up.
     """
-    offered = baskets.item_counts().withColumnRenamed("item", "product_id")
+    offered = baskets.item_counts.table.withColumnRenamed("item", "product_id")
     offered = materialize(offered.join(on_sale, "product_id", "left_semi"), "offered")
     chart = global_rank(offered, [F.desc("baskets"), "product_id"], "place")
-    history = bought.select("login", "product_id").distinct().join(users, "login", "left_semi")
+    askers = Lookup.store(users, "users")
+    history = askers.join_to(bought.select("login", "product_id"), ["login"], "left_semi")
+    history = materialize(history.distinct(), "histories")
 
     partners = baskets.partners(MIN_SHARED_BASKETS, PARTNERS_PER_PRODUCT)
     partners = partners.withColumnRenamed("partner", "product_id").join(chart, "product_id")
-    related = history.withColumnRenamed("product_id", "item").join(partners, "item")
+    related = Lookup.store(partners, "partners").join_to(history.toDF("login", "item"), ["item"])
     related = related.join(history, ["login", "product_id"], "left_anti")
-    fillers = first_unowned(users, history, chart, k).withColumn("together", F.lit(0))
+    fillers = first_unowned(askers.table, history, chart, k).withColumn("together", F.lit(0))
 
     columns = ["login", "product_id", "place"]
     scored = (

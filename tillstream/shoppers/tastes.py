@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import midnight
 from tillstream.operators.itemsets import Baskets
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import global_rank, top_k
 from tillstream.shoppers.recommendations import first_unowned
 from tillstream.sources.storage import materialize
@@ -34,16 +35,20 @@ def recommend_by_taste(bought: DataFrame, training_end: date, k: int = 10) -> Da
     past, later = (bought.where(side).select("login", "product_id") for side in (is_past, ~is_past))
     histories = Baskets(past.distinct().toDF("basket", "item"))
     history = histories.members.toDF("login", "product_id")
-    buyers = histories.item_counts().toDF("product_id", "buyers")
+    buyers = histories.item_counts.table.toDF("product_id", "buyers")
     chart = global_rank(buyers, [F.desc("buyers"), "product_id"], "place")
     bestsellers = first_unowned(history.select("login").distinct(), history, chart, k)
     bestsellers = materialize(bestsellers.select("login", "product_id"), "bestsellers")
 
     share = F.col("together") / (F.col("buyers") + _PRIOR_BUYERS)
     neighbours = histories.partners(1, _NEIGHBOURS).withColumnRenamed("item", "product_id")
-    related = history.join(neighbours.join(chart, "product_id"), "product_id").select(
-        "login", F.col("partner").alias("product_id"), share.alias("affinity")
+    affinities = neighbours.join(chart, "product_id").select(
+        F.col("product_id").alias("item"),
+        F.col("partner").alias("product_id"),
+        share.alias("affinity"),
     )
+    owned = history.toDF("login", "item")
+    related = Lookup.store(affinities, "affinities").join_to(owned, ["item"]).drop("item")
     popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(histories.count, 1)
     scored = (
         related.unionByName(bestsellers.withColumn("affinity", F.lit(0.0)))

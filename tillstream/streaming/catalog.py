@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.catalog.listings import PRODUCT_ATTRIBUTES, PRODUCT_SCHEMA, current_listings
 from tillstream.functions.text import as_text, is_filled
+from tillstream.operators.joins import Lookup
 from tillstream.orders.records import parse_orders
-from tillstream.sources.storage import Location, materialize
+from tillstream.sources.storage import Location
 from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import LOG_ORDER, RECORD_ID
 from tillstream.sources.topics import Topic, message
@@ -49,16 +50,16 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Pass on each order with its product's entry and status in a screened catalog.
 
-    The join runs as a batch job per micro-batch, where Spark measures both sides: it broadcasts a
-    small catalog, and otherwise splits the orders of a bestseller over several tasks.
+    The catalog is stored and measured once. A small one is broadcast; with a large one, each batch
+    spreads the orders of its bestsellers over several tasks.
     """
     status = F.when(F.col("blocked"), "banned").otherwise("on_sale").alias("status")
     entries = catalog.select("product_id", "name", "category", "price", status)
-    entries = materialize(entries, "catalog")
+    entries = Lookup.store(entries, "catalog")
     fields = ["product_id", "quantity", "name", "category", "price", "status"]
 
     def enrich(batch: DataFrame, label: str) -> None:
-        joined = batch.join(entries, "product_id", "left").fillna({"status": "unknown"})
+        joined = entries.join_to(batch, ["product_id"], "left").fillna({"status": "unknown"})
         sent = message(F.to_json(F.struct(*fields)), F.col("product_id"), F.col("logged_at"))
         enriched.append(joined.select(*RECORD_ID, *sent), label)
 

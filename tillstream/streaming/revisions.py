@@ -69,11 +69,10 @@ class RevisedResult(ABC):
 
     def _revise(self, arrived: DataFrame, label: str) -> None:
         touched = arrived.groupBy(*self.group).agg(F.min(self.event_time).alias("since"))
-        [first_new] = arrived.agg(F.min(F.unix_micros(self.event_time))).first()
-        restarts = self.restart_points(touched, from_micros(first_new))
-        restarts, measured = materialize_measured(
-            restarts, "restarts", earliest=F.min(F.unix_micros("since"))
-        )
+        earliest = F.min(F.unix_micros("since"))
+        touched, measured = materialize_measured(touched, "touched", earliest=earliest)
+        restarts = self.restart_points(touched, from_micros(measured["earliest"]))
+        restarts, measured = materialize_measured(restarts, "restarts", earliest=earliest)
 
         def from_restart(rows: DataFrame, time: str, reach: timedelta = timedelta(0)) -> DataFrame:
             # The plain comparison lets the scan skip old files; the join then goes group by group.

@@ -44,10 +44,15 @@ def start_reloading_screen(
     backlog or a restart changes no verdict, and a ``version_no`` header names that list. Otherwise
     it is judged by the newest list at the moment it is processed.
     """
+    lists: BannedLists | None = None
 
     def screen(batch: DataFrame, label: str) -> None:
-        lists = BannedLists(read_versions())
-        lists.report_unloadable()
+        nonlocal lists
+        # Terms are loaded and sent to the executors again only after an edit.
+        present = BannedLists(read_versions())
+        if lists is None or not present.is_same_as(lists):
+            lists = present
+            lists.report_unloadable()
         if by_logging_time:
             stamp = headers(version_no=F.col("version_no"))
             stamped = F.concat(F.coalesce("headers", F.array()), stamp)
