@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_rows, at, frame, record
 from tillstream.cli import main
 from tillstream.cli.options import read_properties
+from tillstream.orders.totals import read_total_messages
 from tillstream.sources.tables import RECORD_SCHEMA, SCHEMAS
 from tillstream.sources.topics import key_and_value
 from tillstream.streaming.catalog import read_enriched_orders
@@ -79,10 +80,13 @@ def test_the_jobs_one_by_one(run, output, topics, tmp_path):
     run("totals --exact", TOPICS, ONCE)
     run("enrich", TOPICS, ONCE, TERMS)
     run("follow-topic catalog --table {0}/catalog", TOPICS, ONCE)
+    run("follow-topic postings --table {0}/postings", TOPICS, ONCE)
     run("close-hours --table {0}/hours", TOPICS, ONCE)
 
     found = output("search 'category:kitchen -чайник' --expert --indexes {0}/search")
     assert_rows(found.select("product_id"), [("a3",)])
+    found = output("search чайник --indexes {0}/search --postings {0}/postings")
+    assert_rows(found.select("product_id"), [("a1",)])
     assert sorted(os.listdir(tmp_path / "standby")) == ["products", "products_raw"]
     assert topics.topic("order_stats").read().count() == 1
     enriched = read_enriched_orders(topics.topic("orders_enriched").read())
@@ -91,6 +95,23 @@ def test_the_jobs_one_by_one(run, output, topics, tmp_path):
     assert output("show closed-hours --table {0}/hours").isEmpty()
 
 
+def test_a_watched_folder_sends_each_file_once(run, topics, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, body in {"first.json": "a\nb\n", "empty.json": "", "copy [2] 5%.json": "c"}.items():
+        (tmp_path / "inbox" / name).write_text(body, encoding="utf-8")
+        run("watch {0}/inbox", TOPICS, ONCE)
+    sent = topics.topic("products_raw").read().select(key_and_value())
+    assert_rows(sent, [(None, "a"), (None, "b"), (None, "c")])
+
+
+def test_a_backlog_is_worked_off_in_limited_batches(run, topics):
+    for _ in range(3):
+        run("order a1 2", TOPICS)
+    run("totals --start earliest --max-batch 1", TOPICS, ONCE)
+    snapshots = read_total_messages(topics.topic("order_stats").read())
+    assert_rows(snapshots, [("a1", 2), ("a1", 4), ("a1", 6)])
+
+
 def test_order_loads(spark, run, output, topics, tmp_path):
     order = record(0, '{"productId":"a1","quantity":2,"timestamp":0}')
     topics.topic("orders").append(frame(spark, RECORD_SCHEMA, [order]))

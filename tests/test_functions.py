@@ -88,6 +88,9 @@ def test_a_wrong_value_nulls_only_its_own_order_field(spark):
         order(product='{"b":1}'): (True, '{"b":1}', 2, 9),
         order(quantity='1,"quantity":5'): (True, "a", 5, 9),
         order(quantity='1,"quantity":"x"'): (True, "a", None, 9),
+        order(quantity='"x","quantity":4'): (True, "a", 4, 9),
+        order(quantity='1,"quantity":null'): (True, "a", None, 9),
+        order(quantity='{"x":{"k":1,"k":2},"timestamp":5}'): (True, "a", None, 9),
         f" {order()} and more": (True, "a", 2, 9),
         '{"PRODUCTID":"a","quantity":1}': (True, None, 1, None),
         "{}": (True, None, None, None),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -13,13 +14,13 @@ from tillstream.functions.times import HOUR
 from tillstream.logs import standby
 from tillstream.orders.archive import OrderArchive
 from tillstream.orders.records import quarantine
-from tillstream.orders.totals import TotalsIndex
+from tillstream.orders.totals import TotalsIndex, read_total_messages
 from tillstream.sources.tables import RECORD_SCHEMA
 from tillstream.sources.topics import key_and_value
 from tillstream.streaming.closed_hours import ClosedHours
 from tillstream.streaming.heavy_hitters import HeavyHitters
 from tillstream.streaming.runner import drain, run_jobs
-from tillstream.streaming.totals import start_topic_totals
+from tillstream.streaming.totals import EXACT_TOTAL_SCHEMA, start_exact_totals, start_topic_totals
 
 
 def order(
@@ -55,6 +56,17 @@ def test_totals_skip_old_orders_only_at_their_first_start(log, topics, settings)
     assert [key for key, _ in rows(stats.read().select(key_and_value()))] == ["while-stopped"]
 
 
+@pytest.mark.parametrize(("horizon", "counted"), [(None, 2), (HOUR, 2), (timedelta(0), 3)])
+def test_replays_are_recognised_within_the_horizon(log, topics, settings, horizon, counted):
+    orders, stats = topics.topic("orders"), topics.topic("order_stats")
+    settings = replace(settings, replay_horizon=horizon)
+    for batch in ([order(0, "a")] * 50, [order(1, "a", placed=at(days=-400))], [order(0, "a")]):
+        orders.append(log(*batch))
+        drain(start_exact_totals(orders.stream(), stats, settings))
+    totals = read_total_messages(stats.last_per_key(), EXACT_TOTAL_SCHEMA)
+    assert_rows(totals, [("a", counted, counted)])
+
+
 def test_every_record_is_either_accepted_or_quarantined(spark, log, folder):
     good, bad = order(0, "a", -1), order(1, "")
     rejected = quarantine(log(good, good, bad, bad), folder / "accepted", folder / "rejected")

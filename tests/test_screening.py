@@ -61,7 +61,8 @@ def test_a_saved_version_judges_only_what_is_logged_after_it(spark, folder, topi
 
 
 @pytest.mark.parametrize(
-    "name", ["catalog_upsert_stream", "product_screen_reload", "screen_recheck", "screen_field_audit"]
+    "name",
+    ["catalog_upsert_stream", "product_screen_reload", "screen_recheck", "screen_field_audit"],
 )
 def test_results_do_not_depend_on_the_size_limits(spark, data_dirs, monkeypatch, name):
     data_dir = data_dirs["awkward"]

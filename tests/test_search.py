@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from dataclasses import dataclass
@@ -10,11 +11,14 @@ from functools import cache
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, record, rows
 from tillstream.search.clauses import split_clauses
-from tillstream.search.documents import TEXT_FIELDS
+from tillstream.search.documents import TEXT_FIELDS, product_documents
 from tillstream.search.expert import expert_search
 from tillstream.search.relevance import search
+from tillstream.search.words import phrase_matches
+from tillstream.sources.tables import RECORD_SCHEMA
+from tillstream.streaming.indexing import NamePostings
 
 WORDS = ["lamp", "lamb", "clamp", "lamps", "red", "reed", "tea", "чай", "чайник", "x1"]
 WILDCARDS = ["lam*", "*amp", "l?mb", "*", "r*d", "чай*", "???", "no*thing"]
@@ -126,6 +130,33 @@ def test_a_single_query_ignores_case_operators_and_repeats(spark):
     assert_rows(found.select("rank", "doc_id", "score"), expected)
 
 
+def test_stored_postings_rank_like_the_documents_they_were_loaded_from(spark, folder):
+    names = enumerate(name for _, name, *_ in Corpus(random.Random(7)).rows())
+    records = [record(offset, json.dumps({"name": name})) for offset, name in names]
+    index = NamePostings(folder / "postings")
+    for overlapping_load in (records[:-5], records[5:]):
+        index.load(frame(spark, RECORD_SCHEMA, overlapping_load))
+    queries = frame(spark, "query_text string", zip(["lamp", "Red чай tea", "nothing", ""]))
+    documents = product_documents(frame(spark, RECORD_SCHEMA, records), "name")
+    assert_rows(index.search(queries), rows(search(documents, queries).drop("name")))
+
+
+def test_phrases_of_any_length_are_found_at_every_start(spark):
+    dice = random.Random(8)
+    names = [dice.choices("ab", k=length) for length in (0, 1, 2, 5, 9, 3_000)]
+    phrases = {tuple(dice.choices("ab", k=length)) for length in [*range(1, 12)] * 3}
+    quoted = {'"' + " ".join(phrase) + '"': list(phrase) for phrase in phrases}
+    expected = []
+    for text, phrase in quoted.items():
+        for number, name in enumerate(names):
+            starts = [i for i in range(len(name)) if name[i : i + len(phrase)] == phrase]
+            if starts:
+                expected.append((text, str(number), None, len(starts), starts[0]))
+    named = [(str(number), None, ", ".join(name)) for number, name in enumerate(names)]
+    documents = frame(spark, "doc_id string, product_id string, name string", named)
+    assert_rows(phrase_matches(documents, frame(spark, "query_text string", zip(quoted))), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "same_as"),
     [

@@ -7,6 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.catalog.listings import PRODUCT_ATTRIBUTES
 from tillstream.catalog.uploads import publish_lines
 from tillstream.cli.options import (
     Commands,
@@ -25,7 +26,7 @@ from tillstream.sources.files import read_line_files
 from tillstream.sources.storage import Location, materialize
 from tillstream.sources.tables import SCHEMAS, one_row
 from tillstream.sources.topics import ORDERS, PRODUCTS_RAW, RECOMMENDATIONS, message
-from tillstream.streaming.indexing import DocumentIndexes
+from tillstream.streaming.indexing import DocumentIndexes, NamePostings
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -54,14 +55,20 @@ def submit(spark: SparkSession, args: Namespace) -> None:
 
 def find(spark: SparkSession, args: Namespace) -> None:
     """Search the product index for one query, or for a table of them."""
-    products = DocumentIndexes(Location(spark, args.indexes)).products()
-    documents = materialize(products.drop("headers"), "documents")
+    indexes = DocumentIndexes(Location(spark, args.indexes))
     queries = spark.read.parquet(args.queries) if args.queries else args.query
-    if args.expert:
-        hits = expert_search(documents, queries, args.hits)
+    if args.postings:
+        ranked = NamePostings(Location(spark, args.postings)).search(queries, args.hits)
+        hits = indexes.products(ranked)
     else:
-        hits = search(documents, queries, TEXT_FIELDS if args.all_fields else ["name"], args.hits)
-    deliver(hits.orderBy("query_text", "rank"), args)
+        documents = materialize(indexes.products(), "documents")
+        if args.expert:
+            hits = expert_search(documents, queries, args.hits)
+        else:
+            fields = TEXT_FIELDS if args.all_fields else ["name"]
+            hits = search(documents, queries, fields, args.hits)
+    shown = ["query_text", "rank", "doc_id", "product_id", *PRODUCT_ATTRIBUTES, "score"]
+    deliver(hits.select(*shown).orderBy("query_text", "rank"), args)
 
 
 def add_commands(commands: Commands) -> None:
@@ -86,4 +93,5 @@ def add_commands(commands: Commands) -> None:
     manner = parser.add_mutually_exclusive_group()
     manner.add_argument("--all-fields", action="store_true", help="not only the name")
     manner.add_argument("--expert", action="store_true", help="obey operators and wildcards")
+    manner.add_argument("--postings", help="rank from this table of follow-topic postings")
     parser.add_argument("--hits", type=int, default=10)

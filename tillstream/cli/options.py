@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,19 +47,25 @@ def read_properties(path: str | None) -> dict[str, str]:
     return {key.strip(): value.strip() for key, equals, value in pairs if equals}
 
 
-def _store(spark: SparkSession, address: str, client_config: str | None) -> TopicStore:
+def _store(
+    spark: SparkSession, address: str, client_config: str | None, max_batch: int | None = None
+) -> TopicStore:
     if not address.startswith(KAFKA_PREFIX):
-        return TopicFolder(Location(spark, address))
-    return KafkaCluster(spark, address.removeprefix(KAFKA_PREFIX), read_properties(client_config))
+        return TopicFolder(Location(spark, address), max_batch)
+    servers = address.removeprefix(KAFKA_PREFIX)
+    return KafkaCluster(spark, servers, read_properties(client_config), max_batch)
 
 
 def topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topics", required=True, help=_STORE_HELP)
     parser.add_argument("--client-config", help="a file of Kafka client properties (TLS, SASL)")
+    parser.add_argument(
+        "--max-batch", type=int, help="the most a stream reads at once: bytes, or records on Kafka"
+    )
 
 
 def topic_store(spark: SparkSession, args: Namespace) -> TopicStore:
-    return _store(spark, args.topics, args.client_config)
+    return _store(spark, args.topics, args.client_config, args.max_batch)
 
 
 def standby_options(parser: ArgumentParser) -> None:
@@ -75,11 +82,16 @@ def stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", default="0 seconds", help="time between batches")
     parser.add_argument("--once", action="store_true", help="work off what is there, then end")
     parser.add_argument("--state-partitions", type=int, help="fixed at a job's first start")
+    parser.add_argument(
+        "--replay-days", type=float, help="how long a replay is recognised (default: for good)"
+    )
 
 
 def stream_settings(spark: SparkSession, args: Namespace) -> StreamSettings:
     checkpoints = Location(spark, args.checkpoints) if args.checkpoints else shared_folder(spark)
-    return StreamSettings(checkpoints, None if args.once else args.interval, args.state_partitions)
+    interval = None if args.once else args.interval
+    horizon = timedelta(days=args.replay_days) if args.replay_days else None
+    return StreamSettings(checkpoints, interval, args.state_partitions, horizon)
 
 
 def list_options(parser: ArgumentParser) -> None:

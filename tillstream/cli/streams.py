@@ -49,6 +49,7 @@ from tillstream.streaming.screening import start_reloading_screen, start_screen
 from tillstream.streaming.shop import Shop
 from tillstream.streaming.shoppers import RequestThrottle, SearchAttribution, ShoppingSessions
 from tillstream.streaming.totals import start_exact_totals, start_topic_totals
+from tillstream.streaming.uploads import start_ingest
 from tillstream.streaming.windows import HourlyOrders, TrendingProducts
 
 # The tables that can be kept up from a topic, with that topic, and from the client calls.
@@ -68,6 +69,12 @@ def _run(jobs: Iterable[StreamingQuery]) -> None:
         run_jobs(jobs, stop)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Send the lines of every product file that is moved into a folder to a topic."""
+    raw = topic_store(spark, args).topic(args.output_topic)
+    _run([start_ingest(Location(spark, args.inbox), raw, stream_settings(spark, args))])
+
+
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Pass raw products on unless a banned term hits them."""
     topics, settings = topic_store(spark, args), stream_settings(spark, args)
@@ -160,6 +167,10 @@ def add_commands(commands: Commands) -> None:
     over_topics = (topic_options, stream_options)
     inbox_help = "a folder that receives Parquet files"
 
+    parser = commands.add("watch", watch, *over_topics)
+    parser.add_argument("inbox", help="a folder that receives product files")
+    parser.add_argument("--output-topic", default=PRODUCTS_RAW)
+
     parser = commands.add("screen", screen, *over_topics, list_options)
     parser.add_argument("--input-topic", default=PRODUCTS_RAW)
     parser.add_argument("--output-topic", default=PRODUCTS)

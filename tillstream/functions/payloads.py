@@ -19,6 +19,8 @@ PRODUCT_FIELDS = "id string, name string, category string, price variant, descri
 REQUEST_FIELDS = "user string, action string"
 RECOMMENDATION_ACTION = "recommendation_request"
 
+# Numbers are first read as variants, because the parser is very slow to report a wrong type.
+_LOOSE_ORDER_FIELDS = "productId string, quantity variant, timestamp variant"
 _FAULT = "_fault"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -80,20 +82,23 @@ def json_fields(text: Column, schema: str, pick: Callable[[Column], dict[str, Co
 def order_fields(text: Column) -> Column:
     """A struct of ``readable``, ``productId``, ``quantity`` and ``timestamp`` (epoch seconds)."""
 
-    def integer(order: Column, name: str, sql_type: str) -> Column:
-        # Of a repeated name the last counts, even when only an earlier one has the right type.
-        last = F.from_json(order[_FAULT], f"{name} variant", _STRICT_JSON)[name]
-        is_integer = F.schema_of_variant(last) == "BIGINT"
-        return F.when(order[_FAULT].isNull(), order[name]).when(is_integer, last.try_cast(sql_type))
+    def integer(value: Column, sql_type: str) -> Column:
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
 
     def columns(order: Column) -> dict[str, Column]:
-        return {
+        values = {
             "productId": order["productId"],
-            "quantity": integer(order, "quantity", "int"),
-            "timestamp": integer(order, "timestamp", "bigint"),
+            "quantity": integer(order["quantity"], "int"),
+            "timestamp": integer(order["timestamp"], "bigint"),
+        }
+        # Only a value that no variant can hold, such as an object with a repeated name, is left.
+        typed = F.from_json(order[_FAULT], ORDER_FIELDS, _STRICT_JSON)
+        return {
+            name: F.when(order[_FAULT].isNull(), value).otherwise(typed[name])
+            for name, value in values.items()
         }
 
-    parsed = json_fields(text, ORDER_FIELDS, columns)
+    parsed = json_fields(text, _LOOSE_ORDER_FIELDS, columns)
     return F.when(is_plain_order(text), _plain_order_fields(text)).otherwise(parsed)
 
 

@@ -18,6 +18,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval(duration: timedelta) -> str:
+    """A duration as the text that watermarks take."""
+    return f"{micros(duration)} microseconds"
+
+
 def midnight(day: date) -> Column:
     """The instant at which a UTC day begins."""
     return from_micros(micros(day - date(1970, 1, 1)))

@@ -15,6 +15,7 @@ from tillstream.sources.storage import materialize, materialize_measured
 
 SMALL_BASKET = 32
 TILE_MEMBERS = 20_000
+TILE_KNOWN_PAIRS = 250_000
 
 
 class Baskets:
@@ -32,11 +33,11 @@ class Baskets:
         self.members = materialize(members, "baskets")
         sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         is_large = F.col("size") > small_basket
-        size = F.when(is_large, F.col("size")).otherwise(0.0)
-        totals = sizes.agg(F.count("*"), F.sum(size), F.sum(size**2)).first()
-        self.count, in_large, pairs = (total or 0 for total in totals)
-        # A tile gets two blocks of a giant basket, but of a lesser one only its share of the pairs.
-        self._blocks = math.ceil(min(in_large / tile_members, math.sqrt(pairs / tile_members)))
+        size = F.col("size").cast("double")
+        large_size = F.when(is_large, size)
+        totals = sizes.agg(F.count("*"), F.sum(large_size), F.sum(large_size**2), F.sum(size**2))
+        self.count, in_large, large_pairs, pairs = (total or 0 for total in totals.first())
+        self._blocks = _block_count(in_large, large_pairs, pairs - large_pairs, tile_members)
 
         small = self.members
         if self._blocks:
@@ -150,6 +151,15 @@ class Baskets:
         return found.select("basket", F.array("item").alias("prefix"), "last")
 
 
+def _block_count(in_large: float, large_pairs: float, small_pairs: float, tile_members: int) -> int:
+    """Into how many blocks to cut the items, so that what two blocks bring to a tile is bounded."""
+    # A tile gets two blocks of a giant basket, but of a lesser one only its share of the pairs.
+    for_members = min(in_large / tile_members, math.sqrt(large_pairs / tile_members))
+    # It also gets what the small baskets have counted for its items.
+    known_pairs = min(max(small_pairs, 0), in_large**2)
+    return math.ceil(max(for_members, math.sqrt(known_pairs / TILE_KNOWN_PAIRS)))
+
+
 def _both_directions(pairs: DataFrame) -> DataFrame:
     turned = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     others = [name for name in pairs.columns if name not in ("item", "partner")]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import DAY, SECOND, rounded_up, week_start
-from tillstream.operators.joins import SaltedRows
 from tillstream.operators.ranking import latest, top_k
 from tillstream.operators.timeline import Timeline
 from tillstream.sources.storage import materialize
@@ -38,7 +37,7 @@ def sales_per_second(orders: DataFrame) -> DataFrame:
 
 
 def with_listing_at_sale(sales: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the listing that was valid to ``sales_per_second``; null without one.
+    """Add to distinct (product_id, ordered_at) the columns of the listing then valid, if any.
 
     Only the last listing of each second can ever apply. Both sides thus have at most one row per
     product and second, so a week of a product fits into a task however much of it is sold.
@@ -53,7 +52,7 @@ def priced_orders(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the ``price`` at the time of the order and the exact ``amount``."""
     orders = materialize(orders, "orders")
     prices = with_listing_at_sale(orders.select(*_MOMENT).distinct(), listings, "price")
-    priced = SaltedRows(orders, _MOMENT).join(prices, "left")
+    priced = orders.join(prices, _MOMENT, "left")
     amount = (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
     return priced.select(*orders.columns, "price", amount.alias("amount"))
 

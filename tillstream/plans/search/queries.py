@@ -64,7 +64,7 @@ def name_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of name tokens that ranking needs."""
     names = product_documents(_passing_records(Workspace(spark, data_dir)), "name")
-    return FieldIndex(names, ["name"]).term_stats().drop("field")
+    return FieldIndex.build(names, ["name"]).term_stats().drop("field")
 
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:

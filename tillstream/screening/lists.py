@@ -164,7 +164,7 @@ class TermFile:
 
     def versions(self) -> DataFrame:
         """Archive the file if it has changed, and return all of its archived states."""
-        last = self._archive.read(self._archive.segments()[-1:])
+        last = self._archive.read_last()
         with scratch_scope():
             present = read_term_file(self._file, self._archive.next_number() + 1)
             present = materialize(present, "term-file")

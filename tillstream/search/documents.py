@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,16 @@ def index_products(records: DataFrame, terms: TermSet, *columns: str) -> DataFra
     return materialize(product_documents(passing(records, terms), *columns), "documents")
 
 
+def field_texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per document and ``field``, with its ``text``."""
+    return documents.unpivot("doc_id", list(fields), "field", "text")
+
+
+def opens_text() -> Column:
+    """True for exactly one of a text's ``postings``: that of its first token."""
+    return F.col("positions")[0] == 0
+
+
 def postings(texts: DataFrame, text: str) -> DataFrame:
     """Replace the text column by one row per distinct ``token`` of it.
 

@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions.text import tokens
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import top_k
 from tillstream.search import clauses as clause_syntax
-from tillstream.search.documents import TEXT_FIELDS
+from tillstream.search.documents import TEXT_FIELDS, field_texts
 from tillstream.search.patterns import fitting_tokens
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, by_score
@@ -42,10 +43,17 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
         **{name: F.bool_or(F.col("field") == name) for name in TEXT_FIELDS},
     )
     fields = [name for name in TEXT_FIELDS if found[name] or name == DEFAULT_FIELD]
-    index = FieldIndex(documents, fields)
+    index = FieldIndex.build(documents, fields)
 
     plain = QueryBatch(clauses.where("is_plain").select("query_text"))
-    scores = _evaluate(clauses.where("not is_plain"), index, found["deepest"] or 0, k)
+    special = clauses.where("not is_plain")
+    leaves = special.where(F.col("kind") != "group")
+    subjects = leaves.groupBy(*_SUBJECT).agg(F.bool_and("is_alone").alias("is_alone"))
+    matches = _word_matches(subjects, index, k).unionByName(
+        _phrase_matches(subjects, index, field_texts(documents, fields))
+    )
+    satisfied = _satisfied(leaves, materialize(matches, "matches"), k)
+    scores = _evaluate(special, satisfied, found["deepest"] or 0)
     best = top_k(scores, ["query_text"], by_score(), k).unionByName(
         index.best_matches(plain, k, [DEFAULT_FIELD])
     )
@@ -85,9 +93,8 @@ def _describe(clauses: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate(clauses: DataFrame, index: FieldIndex, deepest: int, k: int) -> DataFrame:
-    """(query_text, doc_id, score) of the matches, or of enough of them to hold the best ``k``."""
-    satisfied = _satisfied(clauses.where(F.col("kind") != "group"), index, k)
+def _evaluate(clauses: DataFrame, satisfied: DataFrame, deepest: int) -> DataFrame:
+    """(query_text, doc_id, score) of the documents whose satisfied clauses make a match."""
     if deepest:
         satisfied = materialize(satisfied, "satisfied-clauses")
     groups = _settle_groups(satisfied.where(F.col("depth") == deepest))
@@ -109,13 +116,12 @@ def _settle_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _satisfied(leaves: DataFrame, index: FieldIndex, k: int) -> DataFrame:
+def _satisfied(leaves: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     """Pair clauses with the documents that match them, as far as their query can return these.
 
     Only *leading* clauses bring in documents: the rarest one that the whole query requires, or else
     all but the exclusions. The other clauses are looked up for those documents alone.
     """
-    matches = materialize(_subject_matches(leaves.select(*_SUBJECT).distinct(), index), "matches")
     best = top_k(matches, _SUBJECT, by_score(), k).drop("rank")
     alone = leaves.where("is_alone").join(best, _SUBJECT)
 
@@ -133,33 +139,46 @@ def _satisfied(leaves: DataFrame, index: FieldIndex, k: int) -> DataFrame:
     return leading.unionByName(following).drop("leads").unionByName(alone)
 
 
-def _subject_matches(subjects: DataFrame, index: FieldIndex) -> DataFrame:
-    """The documents that each distinct word, phrase or pattern matches, with their score."""
+def _word_matches(subjects: DataFrame, index: FieldIndex, k: int) -> DataFrame:
+    """The documents that each word or pattern matches, with their score.
+
+    A pattern that only ever stands alone needs no more than the ``k`` best documents of each token.
+    """
     kind = F.col("kind")
     own_tokens = F.explode(F.array_distinct(tokens("text"))).alias("token")
-    exact = subjects.where(kind == "word").select(*_SUBJECT, own_tokens, F.lit(1.0).alias("fit"))
+    exact = subjects.where(kind == "word").select("*", own_tokens, F.lit(1.0).alias("fit"))
     inexact = fitting_tokens(subjects.where(kind.isin("wildcard", "fuzzy")), index.term_stats())
-    worth = F.when(kind == "wildcard", 1.0).otherwise(F.col("score") * F.col("fit"))
-    by_word = (
-        exact.unionByName(inexact)
-        .join(index.scored(), ["field", "token"])
+    only_best = F.col("is_alone") & (kind != "word")
+    wanted = materialize(exact.unionByName(inexact).withColumn("only_best", only_best), "tokens")
+
+    # A wildcard scores all its documents alike, so their ids alone decide.
+    request = ["field", "token", "kind", "only_best"]
+    offered = (
+        Lookup.store(wanted.select(*request).distinct(), "requests")
+        .join_to(index.scored(wanted), ["field", "token"])
+        .withColumn("score", F.when(kind == "wildcard", 1.0).otherwise(F.col("score")))
+    )
+    best = top_k(offered.where("only_best"), request, by_score(), k).drop("rank")
+    worth = F.col("score") * F.col("fit")
+    return (
+        wanted.join(offered.where("not only_best").unionByName(best), request)
         .groupBy(*_SUBJECT, "doc_id")
         .agg(F.when(kind == "word", F.sum(worth)).otherwise(F.max(worth)).alias("score"))
     )
-    return by_word.unionByName(_phrase_matches(subjects.where(kind == "phrase"), index))
 
 
-def _phrase_matches(phrases: DataFrame, index: FieldIndex) -> DataFrame:
+def _phrase_matches(subjects: DataFrame, index: FieldIndex, texts: DataFrame) -> DataFrame:
     """A phrase scores like one token that is as rare as all of its words together."""
     weights = (
-        phrases.withColumn("phrase", tokens("text"))
+        subjects.where(F.col("kind") == "phrase")
+        .withColumn("phrase", tokens("text"))
         .withColumn("token", F.explode("phrase"))
         .join(index.term_stats(), ["field", "token"])
         .groupBy(*_SUBJECT, "phrase", "mean_length")
         .agg(F.sum("idf").alias("idf"))
     )
     words = tokens("text").alias("words")
-    texts = index.texts.select("doc_id", F.col("field").alias("in_field"), words)
+    texts = texts.select("doc_id", F.col("field").alias("in_field"), words)
     starts = phrase_starts(texts.withColumn("length", F.size("words")), weights)
     return (
         starts.where(F.col("in_field") == F.col("field"))

@@ -7,7 +7,8 @@ these lists are computed once per token. Documents with two or more come from an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.joins import Lookup
 from tillstream.operators.overlap import overlaps
 from tillstream.operators.ranking import top_k
-from tillstream.search.documents import postings
+from tillstream.search.documents import field_texts, opens_text, postings
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.sources.storage import materialize_measured
 
@@ -36,28 +37,43 @@ def by_score() -> list[Column]:
     return [F.round("score", SCORE_DECIMALS).desc(), F.col("doc_id").asc()]
 
 
+@dataclass(frozen=True)
+class FieldSize:
+    """How many documents have a token in a field, and how many tokens they have there in all."""
+
+    docs: int
+    tokens: int
+
+
 class FieldIndex:
-    """The stored postings of some text fields of the documents, and the fields' statistics."""
+    """Postings with the ``field`` that they come from, and the sizes of those fields.
+
+    Tokens that nobody searches for may be left out, but a token's postings must be complete.
+    """
 
-    def __init__(self, documents: DataFrame, fields: Sequence[str]):
-        self.texts = documents.unpivot("doc_id", list(fields), "field", "text")
-        # Exactly one posting of a text holds its first position.
-        opens_text = F.col("positions")[0] == 0
+    def __init__(self, field_postings: DataFrame, sizes: Mapping[str, FieldSize]):
+        def per_field(values: list[int]) -> Column:
+            by_name = F.map_from_arrays(F.lit(list(sizes)), F.lit(values))
+            return by_name[F.col("field")].cast("bigint")
+
+        self.postings = field_postings
+        self._total_docs = per_field([size.docs for size in sizes.values()])
+        total_tokens = per_field([size.tokens for size in sizes.values()])
+        self._mean_length = F.try_divide(total_tokens, self._total_docs)
+
+    @classmethod
+    def build(cls, documents: DataFrame, fields: Sequence[str]) -> FieldIndex:
+        """Index some text fields of the documents into scratch space, in one pass."""
         measures = {}
         for name in fields:
-            in_field = F.col("field") == name
-            measures[f"{name}_docs"] = F.count_if(in_field & opens_text)
-            measures[f"{name}_tokens"] = F.sum(F.when(in_field, F.col("frequency")))
-        self.postings, totals = materialize_measured(
-            postings(self.texts, "text"), "postings", **measures
+            is_counted = (F.col("field") == name) & opens_text()
+            measures[f"{name}_docs"] = F.count_if(is_counted)
+            measures[f"{name}_tokens"] = F.sum(F.when(is_counted, F.col("length")))
+        stored, totals = materialize_measured(
+            postings(field_texts(documents, fields), "text"), "postings", **measures
         )
-
-        def per_field(measure: str) -> Column:
-            values = F.lit([totals[f"{name}_{measure}"] or 0 for name in fields])
-            return F.map_from_arrays(F.lit(list(fields)), values)[F.col("field")].cast("bigint")
-
-        self._total_docs = per_field("docs")
-        self._mean_length = F.try_divide(per_field("tokens"), self._total_docs)
+        sizes = {f: FieldSize(totals[f"{f}_docs"], totals[f"{f}_tokens"] or 0) for f in fields}
+        return cls(stored, sizes)
 
     def term_stats(self) -> DataFrame:
         """Per field and token: its documents and occurrences, the field's totals, and its idf."""
@@ -123,5 +139,5 @@ def search(
     Returns ``query_text``, ``rank``, the columns of the document, and its ``score``.
     """
     batch = QueryBatch(query_table(documents.sparkSession, queries))
-    best = FieldIndex(documents, fields).best_matches(batch, k, fields)
+    best = FieldIndex.build(documents, fields).best_matches(batch, k, fields)
     return best.join(documents, "doc_id").select("query_text", "rank", *documents.columns, "score")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import codecs
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text, lines
@@ -13,6 +15,7 @@ from tillstream.sources.storage import Location, materialize
 from tillstream.sources.tables import one_row
 
 WHOLE_FILE_BYTES = 64 << 20
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -30,7 +33,27 @@ def read_line_files(source: Location, whole_file_bytes: int = WHOLE_FILE_BYTES)
     A file's id is a hash of its path. Files above ``whole_file_bytes`` are read by many tasks.
     """
     reader = source.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(source.path)
+    return _lines_of(reader.load(source.path), whole_file_bytes)
+
+
+def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``read_line_files``, for exactly these files."""
+    files = spark.read.format("binaryFile").load([_without_globbing(path) for path in paths])
+    return _lines_of(files, WHOLE_FILE_BYTES)
+
+
+def arriving_files(folder: Location, per_batch: int) -> DataFrame:
+    """A stream with the ``path`` of every file that appears below a folder."""
+    reader = folder.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(folder.path, recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
+    return files.select("path")
+
+
+def _without_globbing(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _lines_of(files: DataFrame, whole_file_bytes: int) -> DataFrame:
     is_small = F.col("length") <= whole_file_bytes
     small = files.where(is_small).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
@@ -40,13 +63,12 @@ def read_line_files(source: Location, whole_file_bytes: int = WHOLE_FILE_BYTES)
     large = [row[0] for row in files.where(~is_small).select("_metadata.file_path").collect()]
     if not large:
         return numbered_lines(small)
-    return numbered_lines(small).unionByName(_read_in_blocks(source, large))
+    return numbered_lines(small).unionByName(_read_in_blocks(files.sparkSession, large))
 
 
-def _read_in_blocks(source: Location, uris: list[str]) -> DataFrame:
-    spark = source.spark
+def _read_in_blocks(spark: SparkSession, uris: list[str]) -> DataFrame:
     block = ["uri", "block_start"]
-    block_lines = spark.read.text([unquote(uri) for uri in uris]).select(
+    block_lines = spark.read.text([_without_globbing(unquote(uri)) for uri in uris]).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),

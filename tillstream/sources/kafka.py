@@ -20,6 +20,7 @@ class KafkaCluster:
     spark: SparkSession = field(repr=False)
     servers: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_batch_records: int | None = None
 
     def names(self) -> None:
         """Spark's connector offers no way to list topics."""
@@ -53,6 +54,8 @@ class KafkaTopic:
         self, start: StartPosition = "earliest", checkpoint: Location | None = None
     ) -> DataFrame:
         reader = self.cluster.spark.readStream.format("kafka")
+        if self.cluster.max_batch_records:
+            reader = reader.option("maxOffsetsPerTrigger", self.cluster.max_batch_records)
         return from_connector(reader.options(**self.read_options(start)).load())
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:

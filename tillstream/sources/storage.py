@@ -43,8 +43,12 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
+        return sorted(self.names_from_last(pattern))
+
+    def names_from_last(self, pattern: str) -> Iterator[str]:
+        """``names`` backwards. Each costs calls to the JVM, so they are fetched only as needed."""
         matches = self._files.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return (match.getPath().getName() for match in reversed(matches))
 
     def entry_count(self) -> int:
         """The number of entries in this folder."""

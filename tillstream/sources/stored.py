@@ -8,7 +8,8 @@ restarted job repeat its last batch safely. Nothing is ever overwritten or delet
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillstream.sources.storage import Location
 from tillstream.sources.tables import no_rows
 
 _SEGMENTS = "[0-9]*"
+_NUMBER_DIGITS = 10
 
 
 class AppendTable:
@@ -31,9 +33,13 @@ class AppendTable:
         """The names of the finished segments, oldest first."""
         return self.location.names(_SEGMENTS)
 
+    def newest_first(self) -> Iterator[str]:
+        """The names of the finished segments, for callers that need only the last few."""
+        return self.location.names_from_last(_SEGMENTS)
+
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self.location.names(f"{'[0-9]' * 10}-{label}"))
+        return bool(self._labelled(label))
 
     def next_number(self) -> int:
         """The lowest number that a segment begun from now on can have."""
@@ -52,7 +58,7 @@ class AppendTable:
         number = self.next_number()
         while not (self.location / "_numbers" / str(number)).create_marker():
             number += 1
-        name = f"{number:010d}-{label or uuid.uuid4().hex}"
+        name = f"{number:0{_NUMBER_DIGITS}d}-{label or uuid.uuid4().hex}"
         pending = self.location / f"_{name}"
         build(number).write.parquet(pending.path)
         pending.move_to(self.location / name)
@@ -67,11 +73,11 @@ class AppendTable:
 
     def read_last(self) -> DataFrame:
         """The rows of the newest write."""
-        return self.read(self.segments()[-1:])
+        return self.read(list(islice(self.newest_first(), 1)))
 
     def read_label(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self.read([name for name in self.segments() if name.partition("-")[2] == label])
+        return self.read(self._labelled(label))
 
     def stream(self, first_number: int = 0, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows as a stream, beginning with the segment numbered ``first_number``."""
@@ -84,18 +90,22 @@ class AppendTable:
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1)
         return rows.where(number.cast("bigint") >= first_number)
 
+    def _labelled(self, label: str) -> list[str]:
+        return self.location.names(f"{'[0-9]' * _NUMBER_DIGITS}-{label}")
+
 
 class KeyedTable:
     """A table with one row per key, maintained by upserts.
 
     An upsert costs only the rows it changes: they are appended, and reading keeps each key's
-    newest version. Once the changes outweigh the last full copy, they are folded into a new one.
-    Segments before the newest full copy are no longer read.
+    newest version. Once the changes outweigh the last full copy, or are very many, they are folded
+    into a new one. Segments before the newest full copy are no longer read.
 
     ``newest_by`` names columns that decide between versions ahead of the order of writing.
     """
 
     FOLD_AFTER_SEGMENTS = 16
+    MAX_LIVE_SEGMENTS = 512
     _FULL_COPY = "full"
 
     def __init__(
@@ -111,7 +121,7 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._changes.segments()
+        return not any(self._changes.newest_first())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -147,7 +157,7 @@ class KeyedTable:
             gone = _matching(replacing, rows.select(*self.keys), "left_anti")
             changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)))
         self._write(changes, label)
-        if self._changes_outweigh_copy():
+        if self._is_due_for_folding():
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
@@ -161,16 +171,19 @@ class KeyedTable:
         )
 
     def _live_segments(self) -> list[str]:
-        segments = self._changes.segments()
-        copies = [i for i, name in enumerate(segments) if name.endswith(f"-{self._FULL_COPY}")]
-        return segments[max(copies, default=0) :]
-
-    def _changes_outweigh_copy(self) -> bool:
+        live = []
+        for name in self._changes.newest_first():
+            live.append(name)
+            if name.endswith(f"-{self._FULL_COPY}"):
+                break
+        return live[::-1]
+
+    def _is_due_for_folding(self) -> bool:
         live = self._live_segments()
         if len(live) <= self.FOLD_AFTER_SEGMENTS:
             return False
         copy, *changes = ((self._changes.location / name).size() for name in live)
-        return sum(changes) >= copy
+        return sum(changes) >= copy or len(live) > self.MAX_LIVE_SEGMENTS
 
 
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

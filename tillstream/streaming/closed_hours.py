@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import HOUR, MINUTE, from_micros, micros, period_start, shifted
+from tillstream.functions.times import HOUR, MINUTE, from_micros, interval, period_start, shifted
 from tillstream.orders.records import ORDER_SCHEMA, complete_order_rows
 from tillstream.orders.sales import MEASURES_SCHEMA, order_measures
 from tillstream.sources.storage import Location
 from tillstream.sources.stored import AppendTable
 from tillstream.sources.tables import RECORD_ID
+from tillstream.streaming.replays import without_nearby_copies
 from tillstream.streaming.runner import StreamSettings
 
 DEFAULT_GRACE = 2 * HOUR
@@ -50,7 +51,8 @@ class ClosedHours:
 
     def start(self, records: DataFrame, settings: StreamSettings) -> Iterator[StreamingQuery]:
         """Start the gate and then the aggregation, as the iterator is consumed."""
-        gate = settings.start("hour_gate", complete_order_rows(records), self._admit)
+        orders = without_nearby_copies(complete_order_rows(records))
+        gate = settings.start("hour_gate", orders, self._admit)
         yield gate
         settings.let_finish(gate)
         yield settings.start("closed_hours", self._hour_totals(), self._totals.append)
@@ -72,7 +74,7 @@ class ClosedHours:
 
     def _hour_totals(self) -> DataFrame:
         # With the tolerance added, the watermark closes no hour that the gate still holds open.
-        delay = f"{micros(self._grace + CLOCK_TOLERANCE)} microseconds"
+        delay = interval(self._grace + CLOCK_TOLERANCE)
         return (
             self._orders.stream()
             .where(F.col("reason").isNull())

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payloads import is_readable, product_fields, with_fields
 from tillstream.functions.text import as_text
-from tillstream.search.documents import doc_id, postings, product_documents
-from tillstream.sources.storage import Location, cached
+from tillstream.operators.joins import Lookup
+from tillstream.search.documents import doc_id, opens_text, postings, product_documents
+from tillstream.search.queries import QueryBatch, query_table
+from tillstream.search.relevance import FieldIndex, FieldSize
+from tillstream.sources.storage import Location, cached, materialize
 from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import HEADERS_TYPE, RECORD_ID
 from tillstream.sources.topics import PRODUCTS
@@ -37,10 +40,13 @@ class DocumentIndexes:
         stored = self._index(name).read()
         return stored.select("index_name", "doc_id", as_text("payload").alias("source"), "headers")
 
-    def products(self, name: str = PRODUCTS) -> DataFrame:
-        """The documents of a product index with their typed fields, ready to be searched."""
-        documents = with_fields(self.read(name), product_fields(F.col("source")))
-        return documents.drop("index_name", "source", "readable")
+    def products(self, hits: DataFrame | None = None) -> DataFrame:
+        """The product documents with their typed fields: all, or joined to hits by ``doc_id``."""
+        documents = self.read(PRODUCTS)
+        if hits is not None:
+            documents = hits.join(documents, "doc_id")
+        typed = with_fields(documents, product_fields(F.col("source")))
+        return typed.drop("index_name", "source", "readable")
 
     def load(self, records: DataFrame, label: str | None = None) -> None:
         """Index readable records, set unreadable ones aside, and skip those without a payload."""
@@ -71,12 +77,25 @@ class NamePostings:
     def __init__(self, location: Location):
         schema = "token string, doc_id string, frequency int, positions array<int>, name_length int"
         self._table = KeyedTable(location, schema, ["token", "doc_id"])
+        self._spark = location.spark
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def search(self, queries: str | DataFrame, k: int = 10) -> DataFrame:
+        """Rank as ``relevance.search`` does by name, but without reading any document again."""
+        batch = QueryBatch(query_table(self._spark, queries))
+        searched = Lookup.store(batch.words.select("token").distinct(), "searched")
+        found = self._table.read_part(lambda rows: searched.join_to(rows, ["token"], "left_semi"))
+        found = found.withColumns({"field": F.lit("name"), "length": F.col("name_length")})
+        names = self._table.read_part(lambda rows: rows.where(opens_text()))
+        docs, tokens = names.agg(F.count("*"), F.sum("name_length")).first()
+        index = FieldIndex(materialize(found, "postings"), {"name": FieldSize(docs, tokens or 0)})
+        best = index.best_matches(batch, k, ["name"])
+        return best.select("query_text", "rank", "doc_id", "score")
+
     def load(self, products: DataFrame, label: str | None = None) -> None:
-        """Add screened product records. Files are sorted by token, so lookups skip most pages."""
+        """Add screened product records. Sorted by token, their postings compress well."""
         rows = postings(product_documents(products, "name"), "name")
         rows = rows.withColumnRenamed("length", "name_length").sortWithinPartitions("token")
         self._table.upsert(rows, label)

@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +36,13 @@ class StreamSettings:
     With an ``interval`` such as "10 seconds" a job runs until it is stopped; without one it works
     off what is there and ends. ``state_partitions`` is fixed for the life of a checkpoint; it
     defaults to the session's shuffle partitions if those are set, else to the cluster's cores.
+    Jobs that count each record once remember it for ``replay_horizon``, by default for good.
     """
 
     checkpoints: Location
     interval: str | None = None
     state_partitions: int | None = None
+    replay_horizon: timedelta | None = None
 
     def start(
         self, job: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"

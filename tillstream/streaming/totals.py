@@ -10,6 +10,7 @@ from tillstream.orders.records import parse_orders
 from tillstream.orders.totals import TOTAL_SCHEMA, product_totals, total_messages
 from tillstream.sources.tables import RECORD_ID
 from tillstream.sources.topics import StartPosition, Topic
+from tillstream.streaming.replays import without_replays
 from tillstream.streaming.runner import StreamSettings
 
 TOTALS_JOB = "order_stats"
@@ -31,14 +32,10 @@ def start_topic_totals(
 
 
 def start_exact_totals(orders: DataFrame, stats: Topic, settings: StreamSettings) -> StreamingQuery:
-    """Count each record once and publish only the products that a batch changed.
-
-    A replay may come at any time, so record ids stay in the on-disk state store for good.
-    """
+    """Count each record once and publish only the products that a batch changed."""
+    quantities = parse_orders(orders).select(*RECORD_ID, "productId", "quantity")
     totals = (
-        parse_orders(orders)
-        .select(*RECORD_ID, "productId", "quantity")
-        .dropDuplicates(list(RECORD_ID))
+        without_replays(quantities, settings.replay_horizon)
         .groupBy("productId")
         .agg(F.sum("quantity").alias("totalQuantity"), F.count("*").alias("records"))
     )

@@ -14,15 +14,17 @@ from tillstream.orders.records import complete_order_rows
 from tillstream.orders.sales import MEASURES_SCHEMA, order_measures, summed_measures
 from tillstream.sources.storage import Location, materialize_measured
 from tillstream.sources.stored import KeyedTable
-from tillstream.sources.tables import RECORD_ID
+from tillstream.streaming.replays import without_replays
 from tillstream.streaming.runner import StreamSettings
 
 
-def _period_totals(records: DataFrame, length: timedelta, name: str) -> DataFrame:
+def _period_totals(
+    records: DataFrame, length: timedelta, name: str, settings: StreamSettings
+) -> DataFrame:
     """Without a watermark: an order corrects its own period however late it is."""
+    orders = complete_order_rows(records, "product_id", "quantity", "ordered_at")
     return (
-        complete_order_rows(records, "product_id", "quantity", "ordered_at")
-        .dropDuplicates(list(RECORD_ID))
+        without_replays(orders, settings.replay_horizon)
         .groupBy(period_start("ordered_at", length).alias(name), "product_id")
         .agg(*order_measures())
     )
@@ -39,7 +41,7 @@ class HourlyOrders:
         return self._hours.read()
 
     def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        totals = _period_totals(records, HOUR, "hour_start")
+        totals = _period_totals(records, HOUR, "hour_start", settings)
         return settings.start("hourly_orders", totals, self._hours.upsert, "update")
 
 
@@ -69,7 +71,7 @@ class TrendingProducts:
         return self._ranks.read()
 
     def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        totals = _period_totals(records, self._slide, "slide")
+        totals = _period_totals(records, self._slide, "slide", settings)
         return settings.start("trending_products", totals, self._update, "update")
 
     def _steps(self, time: str, direction: int) -> Column:
