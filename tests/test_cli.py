@@ -53,7 +53,7 @@ def write_raw(spark, tmp_path, table: str, data: list[tuple]) -> None:
     frame(spark, SCHEMAS[table], data).write.parquet(str(tmp_path / table))
 
 
-def test_the_whole_shop_can_be_run_again_without_doubling(run, output, topics, tmp_path):
+def test_the_whole_shop_can_be_run_again_without_doubling(run, output, tmp_path):
     run("order a1 2", TOPICS)
     run("recommend ann", TOPICS)
     shop = ("shop --standby {0}/standby --indexes {0}/search", TOPICS, ONCE, TERMS)
@@ -61,7 +61,7 @@ def test_the_whole_shop_can_be_run_again_without_doubling(run, output, topics, t
     run(*shop)
 
     def published(name: str):
-        return topics.topic(name).read().select(key_and_value())
+        return output("topic", name, TOPICS).select("key", "value")
 
     assert [published(name).count() for name in ("products_raw", "products")] == [4, 3]
     assert_rows(published("order_stats"), [("a1", '{"productId":"a1","totalQuantity":2}')])

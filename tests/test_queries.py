@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -60,4 +61,6 @@ def test_every_definition_belongs_to_a_query():
 
 
 def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in QUERIES.values())
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing

@@ -1,18 +1,28 @@
-"""Commands that only read: ready-made queries, and the tables that other commands keep."""
+"""Commands that only read: ready-made queries, topics, and the tables that other commands keep."""
 
 from __future__ import annotations
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.catalog.uploads import catalog_table
-from tillstream.cli.options import Commands, deliver, output_options, table_options
+from tillstream.cli.options import (
+    Commands,
+    deliver,
+    output_options,
+    table_options,
+    topic_options,
+    topic_store,
+)
 from tillstream.cli.streams import CALL_TABLES, TOPIC_TABLES
 from tillstream.orders.archive import OrderArchive
 from tillstream.orders.totals import TotalsIndex, totals_table
 from tillstream.plans import all_queries
 from tillstream.sources.storage import Location
+from tillstream.sources.tables import LOG_ORDER
+from tillstream.sources.topics import key_and_value
 from tillstream.streaming.alerts import AlertEvents
 from tillstream.streaming.closed_hours import ClosedHours
 
@@ -38,6 +48,12 @@ def show(spark: SparkSession, args: Namespace) -> None:
     deliver(STORED_TABLES[args.kind](Location(spark, args.table)).read(), args)
 
 
+def show_topic(spark: SparkSession, args: Namespace) -> None:
+    """Print or export the records of a topic as text, the newest first."""
+    records = topic_store(spark, args).topic(args.name).read()
+    deliver(records.select(*LOG_ORDER, *key_and_value()).orderBy(*map(F.desc, LOG_ORDER)), args)
+
+
 def add_commands(commands: Commands) -> None:
     parser = commands.add("query", query, output_options)
     parser.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -45,3 +61,6 @@ def add_commands(commands: Commands) -> None:
 
     parser = commands.add("show", show, table_options, output_options)
     parser.add_argument("kind", choices=STORED_TABLES)
+
+    parser = commands.add("topic", show_topic, topic_options, output_options)
+    parser.add_argument("name")
