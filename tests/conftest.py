@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests.awkward_shop import AwkwardShop
@@ -23,7 +25,7 @@ from tillstream.streaming.runner import StreamSettings
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC, with a clock change inside the data: no result may depend on that.
@@ -47,6 +49,34 @@ def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     return {name: str(path) for name, path in {**sizes, "awkward": awkward, "empty": empty}.items()}
 
 
+@pytest.fixture(scope="session")
+def crash_after_every_write() -> Iterator[Callable[[str, Callable[[], object]], int]]:
+    """Restart a job that dies after each write below a path until it is through; count crashes."""
+    doomed: set[str] = set()
+    move_to = Location.move_to
+
+    def move_and_crash(source: Location, target: Location) -> None:
+        move_to(source, target)
+        if target.path.startswith(tuple(doomed)):
+            raise OSError("staged crash")
+
+    def restart(path: str, run: Callable[[], object]) -> int:
+        doomed.add(f"{path}/")
+        for crashes in range(10):
+            try:
+                run()
+            except StreamingQueryException as error:
+                if "staged crash" not in str(error):
+                    raise
+            else:
+                doomed.remove(f"{path}/")
+                return crashes
+        raise AssertionError("the job repeats its writes")
+
+    with patch.object(Location, "move_to", move_and_crash):
+        yield restart
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

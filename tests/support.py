@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstream.sources.storage import Location
 from tillstream.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -91,20 +89,17 @@ def physical_plan(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def crash_after_every_write(run: Callable[[], object], max_crashes: int = 10) -> int:
-    """Restart a job until it gets through, though it dies after each write; count the crashes."""
-    move_to = Location.move_to
-
-    def move_and_crash(source: Location, target: Location) -> None:
-        move_to(source, target)
-        raise OSError("staged crash")
-
-    with patch.object(Location, "move_to", move_and_crash):
-        for crashes in range(max_crashes):
-            try:
-                run()
-                return crashes
-            except StreamingQueryException as error:
-                if "staged crash" not in str(error):
-                    raise
-    raise AssertionError("the job repeats its writes")
+def side_by_side(request, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """The body of a fixture that starts ``check`` for the parameters of all tests that use it.
+
+    One small job leaves most cores idle. The fixture's value waits for a case and raises its error.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)

@@ -122,6 +122,23 @@ def test_order_loads(spark, run, output, topics, tmp_path):
         assert output("show", kind, table).count() == 1
     run("catch-up --standby {0}/standby --positions {0}/positions", TOPICS)
     assert os.listdir(tmp_path / "standby") == ["orders"]
+    run("quarantine --accepted {0}/accepted --rejected {0}/rejected", TOPICS)
+    assert spark.read.parquet(str(tmp_path / "accepted")).count() == 1
+
+
+def test_a_term_file_can_be_checked_before_use(output, caplog):
+    assert_rows(output("terms", TERMS).select("word"), [("rifle",)])
+    assert output("terms --term-file {0}/missing.txt").isEmpty()
+    assert "cannot be loaded" in caplog.text
+
+
+def test_notifications_follow_the_given_rule(spark, output, tmp_path):
+    samples = [(at(10 * n), "A", "web", "w1", "up", "", float(n == 4)) for n in range(5)]
+    write_raw(spark, tmp_path, "metric_samples", samples)
+    rule = "--alert-name WebDown --job web --hold-seconds 10 --repeat-seconds 20"
+    sent = output("notify {0}/metric_samples", rule).select("alertname", "status", "sent_at")
+    statuses = [("firing", at(10)), ("firing", at(30)), ("resolved", at(40))]
+    assert_rows(sent, [("WebDown", *status) for status in statuses])
 
 
 def test_validating_and_merging_files(output):

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, physical_plan, record
-from tillstream.functions import payloads, text, times
+from tillstream.functions import payloads, sketches, text, times
 from tillstream.orders.records import complete_order_rows, parse_orders
 from tillstream.sources.tables import RECORD_SCHEMA, read_table
 
@@ -75,6 +75,14 @@ def test_rounding_up_leaves_a_boundary_where_it_is(spark):
     assert_maps(spark, lambda time: times.rounded_up(time, times.MINUTE), cases, "timestamp")
 
 
+def test_distinct_estimates_ignore_order_and_repeats(spark):
+    values = spark.range(5_000).select(F.col("id").cast("string").alias("value"))
+    arrangements = [values.coalesce(1), values.repartition(7), values.union(values).sort("value")]
+    estimate = sketches.distinct_estimate(sketches.distinct_sketch("value"))
+    [only] = {arranged.agg(estimate).first()[0] for arranged in arrangements}
+    assert abs(only - 5_000) < 150
+
+
 def test_a_wrong_value_nulls_only_its_own_order_field(spark):
     cases = {
         order(): (True, "a", 2, 9),

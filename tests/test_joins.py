@@ -6,22 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan, rows
-from tillstream.operators import joins
 from tillstream.operators.joins import Lookup, SaltedRows
 from tillstream.session import session_settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize(("limit", "strategy"), [(10_000, "Broadcast"), (10, "SortMergeJoin")])
-def test_a_lookup_joins_alike_whatever_its_size(spark, monkeypatch, how, limit, strategy):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+@pytest.mark.parametrize(("limit", "strategy"), [("1KB", "Broadcast"), ("10b", "SortMergeJoin")])
+def test_a_lookup_joins_alike_whatever_its_size(spark, how, limit, strategy):
     keys = [("hot", 1)] * 200 + [(None, 1)] * 100 + [("unknown", 1)] * 100
     keys += [(f"k{n}", n % 2) for n in range(100)]
     left = frame(spark, "name string, kind int", keys).repartition(6)
     entries = [("hot", 1, "a"), ("hot", 1, "b"), (None, 1, "c"), ("k1", 1, "d"), ("k2", 1, "e")]
     table = frame(spark, "name string, kind bigint, value string", entries)
 
-    joined = Lookup.store(table, "entries").join_to(left, ["name", "kind"], how)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = Lookup.store(table, "entries").join_to(left, ["name", "kind"], how)
     assert strategy in physical_plan(joined)
     assert_rows(joined, rows(left.join(table, ["name", "kind"], how)))
 

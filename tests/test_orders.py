@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import assert_rows, at, crash_after_every_write, frame, record, rows
+from tests.support import assert_rows, at, frame, record, rows
 from tillstream.functions.times import HOUR
 from tillstream.logs import standby
 from tillstream.orders.archive import OrderArchive
@@ -37,8 +37,10 @@ def log(spark):
 
 def test_totals_publish_every_product_again_but_only_after_new_orders(log, topics, settings):
     orders, stats = topics.topic("orders"), topics.topic("order_stats")
-    for batch in ([order(0, "a", 2), order(1, "b")], [], [order(2, "a", 5), record(3, "broken")]):
-        if batch:
+    # Between these two batches the job runs after no write at all, and after an empty one.
+    earlier, later = [order(0, "a", 2), order(1, "b")], [order(2, "a", 5), record(3, "broken")]
+    for batch in (earlier, None, [], later):
+        if batch is not None:
             orders.append(log(*batch))
         drain(start_topic_totals(orders, stats, settings, "earliest"))
     first, second = (published.select(key_and_value()) for published in stats.writes())
@@ -95,7 +97,9 @@ def test_loading_a_week_again_changes_no_total(log, folder):
     assert_rows(index.read(), [("a", 7, 2, date(2025, 3, 10)), ("b", 3, 1, date(2025, 3, 3))])
 
 
-def test_closed_hours_are_final_and_account_for_every_order(log, folder, topics, settings):
+def test_closed_hours_are_final_and_account_for_every_order(
+    log, folder, topics, settings, crash_after_every_write
+):
     orders, hours = topics.topic("orders"), ClosedHours(folder / "hours", grace=HOUR)
     counted = order(0, "a", 1)
 
@@ -105,25 +109,28 @@ def test_closed_hours_are_final_and_account_for_every_order(log, folder, topics,
         drain(*jobs)
         return jobs
 
-    deliver(counted, order(1, "a", 10, at(days=900), logged=at()))
+    logged_in_the_future = order(7, "a", 40, at(days=27_000))
+    deliver(counted, order(1, "a", 10, at(days=900), logged=at()), logged_in_the_future)
     assert hours.read().isEmpty()
 
     in_grace = order(2, "a", 2, at(60), logged=at(hours=2, seconds=-1))
     too_late = order(3, "a", 20, at(60), logged=at(hours=2))
     orders.append(log(counted, in_grace, too_late, order(4, "b", 4, at(hours=3))))
-    crash_after_every_write(lambda: run_jobs(hours.start(orders.stream(), settings)))
+    crash_after_every_write(folder.path, lambda: run_jobs(hours.start(orders.stream(), settings)))
     assert_rows(hours.read(), [(at(), "a", 2, 3)])
 
     _, totals = deliver(counted, order(5, "a", 30), order(6, "c", 5, at(hours=9)))
     assert_rows(hours.read(), [(at(), "a", 2, 3), (at(hours=3), "b", 1, 4)])
-    reasons = [(1, "ahead"), (3, "late"), (5, "after_close")]
+    reasons = [(1, "ahead"), (3, "late"), (5, "after_close"), (7, "ahead")]
     assert_rows(hours.set_aside().select("offset_no", "reason"), reasons)
     state = [operator for batch in totals.recentProgress for operator in batch.stateOperators]
     assert sum(operator.numRowsRemoved for operator in state) > 0
     assert sum(operator.numRowsDroppedByWatermark for operator in state) == 0
 
 
-def test_heavy_hitters_keep_their_bounds_with_few_counters(log, folder, topics, settings):
+def test_heavy_hitters_keep_their_bounds_with_few_counters(
+    log, folder, topics, settings, crash_after_every_write
+):
     dice, counters = random.Random(3), 20
     orders, hitters = topics.topic("orders"), HeavyHitters(folder / "summary", counters)
     true_counts = Counter()
@@ -131,7 +138,9 @@ def test_heavy_hitters_keep_their_bounds_with_few_counters(log, folder, topics,
         products = [dice.choice([favourite, "steady", str(dice.random())]) for _ in range(300)]
         true_counts.update(products)
         orders.append(log(*(order(n, product) for n, product in enumerate(products))))
-        crash_after_every_write(lambda: drain(hitters.start(orders.stream(), settings)))
+        crash_after_every_write(
+            folder.path, lambda: drain(hitters.start(orders.stream(), settings))
+        )
         assert hitters.summaries.read_last().count() <= counters + 1
     listed = rows(hitters.read(share=0.08))
     assert [product for product, _, _ in listed] == ["early", "late", "steady"]

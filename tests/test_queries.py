@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, physical_plan, rows, run_sql
+from tests.support import assert_rows, physical_plan, rows, run_sql, side_by_side
 from tillstream.plans import all_queries
 from tillstream.plans.definitions import defined_queries, definition
 
@@ -38,22 +38,14 @@ def check_query(spark, data_dirs: dict[str, str], name: str, case: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_dirs):
-    """The selected cases, run side by side because one small query leaves most cores idle."""
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["case"])
-        for item in request.session.items
-        if "checks" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {selected: pool.submit(check_query, spark, data_dirs, *selected) for selected in cases}
-    pool.shutdown(cancel_futures=True)
+def await_check(request, spark, data_dirs):
+    yield from side_by_side(request, partial(check_query, spark, data_dirs))
 
 
 @pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query(checks, name, case):
-    checks[name, case].result()
+def test_query(await_check, name, case):
+    await_check(name=name, case=case)
 
 
 def test_every_definition_belongs_to_a_query():

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, crash_after_every_write, rows, run_sql
-from tillstream.plans import all_queries, workspace
+from tests.support import assert_rows, rows, run_sql, side_by_side
+from tillstream.plans import all_queries
 from tillstream.plans.definitions import definition
+from tillstream.plans.workspace import Workspace
+from tillstream.sources.storage import Location
 from tillstream.sources.tables import SCHEMAS
 
 # Each streaming query, and the raw tables that it reads as streams.
@@ -39,36 +44,46 @@ EVENT_TIMES = {
 DELIVERIES = 3
 
 
-@pytest.mark.parametrize(
-    ("name", "sorted_by"), [*((name, None) for name in STREAMED), *EVENT_TIMES.items()]
-)
-def test_deliveries_and_crashes_change_nothing(
-    spark, data_dirs, folder, settings, tmp_path, monkeypatch, name, sorted_by
-):
-    # With its folders pinned, a query resumes its job instead of starting afresh.
-    monkeypatch.setattr(workspace.Workspace, "folder", folder / "work")
-    monkeypatch.setattr(workspace.Workspace, "settings", settings)
-    source, arrived = data_dirs["awkward"], tmp_path / "arrived"
+def deliver(table: Path, inbox: Path, number: int, parts: int, sorted_by: str | None) -> None:
+    data = pq.read_table(table)
+    if sorted_by:
+        data = data.sort_by(sorted_by)
+    size = -(-len(data) // parts)
+    (inbox / table.name).mkdir(exist_ok=True)
+    pq.write_table(data.slice(number * size, size), inbox / table.name / f"{number}.parquet")
+
+
+@pytest.fixture(scope="module")
+def await_check(request, spark, data_dirs, tmp_path_factory, crash_after_every_write):
+    source, inboxes = Path(data_dirs["awkward"]), tmp_path_factory.mktemp("inboxes")
 
-    def deliver(table: str, number: int, parts: int) -> None:
-        data = pq.read_table(f"{source}/{table}.parquet")
-        if parts > 1 and sorted_by:
-            data = data.sort_by(sorted_by)
-        size = -(-len(data) // parts)
-        target = arrived / f"{table}.parquet"
-        target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(data.slice(number * size, size), target / f"{number}.parquet")
+    def check(name: str, sorted_by: str | None) -> None:
+        inbox, session = inboxes / f"{name}-{sorted_by}", spark.newSession()
+        inbox.mkdir()
+        session.conf.set("spark.sql.shuffle.partitions", 2)
 
-    def run():
-        return all_queries()[name](spark, str(arrived))
+        def run():
+            return all_queries()[name](session, str(inbox))
 
-    for table in SCHEMAS.keys() - set(STREAMED[name]):
-        deliver(table, 0, 1)
-    for number in range(DELIVERIES):
-        for table in STREAMED[name]:
-            deliver(table, number, DELIVERIES)
-        if number == 1 and not sorted_by:
-            assert crash_after_every_write(run) > 0
-        else:
-            result = run()
-    assert_rows(result, rows(run_sql(source, definition(name))))
+        for table in SCHEMAS.keys() - set(STREAMED[name]):
+            deliver(source / f"{table}.parquet", inbox, 0, 1, None)
+        for number in range(DELIVERIES):
+            for table in STREAMED[name]:
+                deliver(source / f"{table}.parquet", inbox, number, DELIVERIES, sorted_by)
+            if number == 1 and not sorted_by:
+                assert crash_after_every_write(str(inbox), run) > 0
+            else:
+                result = run()
+        assert_rows(result, rows(run_sql(source, definition(name))))
+
+    # With its folder tied to its input, a query resumes its job instead of starting afresh.
+    beside_input = property(lambda work: Location(work.spark, work.data_dir) / "work")
+    with patch.object(Workspace, "folder", beside_input):
+        yield from side_by_side(request, check)
+
+
+@pytest.mark.parametrize(
+    ("name", "sorted_by"), [*((name, None) for name in STREAMED), *EVENT_TIMES.items()]
+)
+def test_deliveries_and_crashes_change_nothing(await_check, name, sorted_by):
+    await_check(name=name, sorted_by=sorted_by)

@@ -21,7 +21,7 @@ from tillstream.sources.tables import RECORD_SCHEMA
 from tillstream.streaming.indexing import NamePostings
 
 WORDS = ["lamp", "lamb", "clamp", "lamps", "red", "reed", "tea", "чай", "чайник", "x1"]
-WILDCARDS = ["lam*", "*amp", "l?mb", "*", "r*d", "чай*", "???", "no*thing"]
+WILDCARDS = ["lam*", "*amp", "l?mb", "*", "r*d", "чай*", "???", "no*thing", "lamp*", "чайн?к"]
 SCHEMA = "doc_id string, name string, category string, description string"
 
 

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from tillstream.catalog.uploads import catalog_table, faulty_lines, merge_uploads
 from tillstream.cli.options import (
     Commands,
+    alert_rule,
     deliver,
     output_options,
+    rule_options,
     table_options,
     topic_options,
     topic_store,
 )
 from tillstream.functions.times import midnight, week_start
 from tillstream.logs import standby
+from tillstream.monitoring.alerts import notifications
 from tillstream.monitoring.samples import BROKER_EXPORT, ExportRule, export_beans
 from tillstream.orders.archive import OrderArchive
+from tillstream.orders.records import quarantine
 from tillstream.orders.totals import TotalsIndex, product_totals, totals_table
 from tillstream.sources.files import read_line_files
 from tillstream.sources.storage import Location
@@ -40,6 +44,11 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     OrderArchive(Location(spark, args.table)).load(records)
 
 
+def sort_out(spark: SparkSession, args: Namespace) -> None:
+    """Write the usable orders to one new table and the others, with a reason, to another."""
+    quarantine(_orders(spark, args), Location(spark, args.accepted), Location(spark, args.rejected))
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace the totals table with the totals of the whole order history."""
     totals_table(Location(spark, args.table)).replace(product_totals(_orders(spark, args)))
@@ -80,12 +89,22 @@ def export_metrics(spark: SparkSession, args: Namespace) -> None:
     deliver(export_beans(beans, ExportRule(args.pattern, args.name, labels)), args)
 
 
+def notify(spark: SparkSession, args: Namespace) -> None:
+    """List the notifications that a table of metric samples calls for. Nothing is sent."""
+    samples = spark.read.schema(SCHEMAS["metric_samples"]).parquet(args.samples)
+    deliver(notifications(samples, alert_rule(args)), args)
+
+
 def add_commands(commands: Commands) -> None:
     files_help = "a file or folder with one product per line"
 
     parser = commands.add("archive", archive, topic_options, table_options)
     parser.add_argument("--since", type=date.fromisoformat, help="skip what was logged earlier")
 
+    parser = commands.add("quarantine", sort_out, topic_options)
+    parser.add_argument("--accepted", required=True, help="the folder for the typed orders")
+    parser.add_argument("--rejected", required=True, help="the folder for the faulty records")
+
     commands.add("backfill", backfill, topic_options, table_options)
     commands.add("load-weeks", load_weeks, topic_options, table_options)
 
@@ -106,3 +125,6 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--pattern", default=BROKER_EXPORT.pattern)
     parser.add_argument("--name", default=BROKER_EXPORT.name, help="$n is the pattern's n-th group")
     parser.add_argument("--label", action="append", metavar="NAME=TEMPLATE")
+
+    parser = commands.add("notify", notify, rule_options, output_options)
+    parser.add_argument("samples", help="a table of metric samples")

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.monitoring.alerts import AlertRule
 from tillstream.screening.lists import TermFile
 from tillstream.sources.kafka import KafkaCluster
 from tillstream.sources.storage import Location, shared_folder, write_table
@@ -110,6 +111,20 @@ def list_versions(spark: SparkSession, args: Namespace) -> VersionReader:
     return lambda: no_rows(spark, schema)
 
 
+def rule_options(parser: ArgumentParser) -> None:
+    rule = AlertRule()
+    parser.add_argument("--alert-name", default=rule.name)
+    parser.add_argument("--job", default=rule.job)
+    parser.add_argument("--metric", default=rule.metric)
+    parser.add_argument("--hold-seconds", type=float, default=rule.hold.total_seconds())
+    parser.add_argument("--repeat-seconds", type=float, default=rule.repeat.total_seconds())
+
+
+def alert_rule(args: Namespace) -> AlertRule:
+    hold, repeat = timedelta(seconds=args.hold_seconds), timedelta(seconds=args.repeat_seconds)
+    return AlertRule(args.alert_name, job=args.job, metric=args.metric, hold=hold, repeat=repeat)
+
+
 def index_options(parser: ArgumentParser) -> None:
     parser.add_argument("--indexes", required=True, help="the folder of the document indexes")
 

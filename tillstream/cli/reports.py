@@ -11,6 +11,8 @@ from tillstream.catalog.uploads import catalog_table
 from tillstream.cli.options import (
     Commands,
     deliver,
+    list_options,
+    list_versions,
     output_options,
     table_options,
     topic_options,
@@ -20,6 +22,8 @@ from tillstream.cli.streams import CALL_TABLES, TOPIC_TABLES
 from tillstream.orders.archive import OrderArchive
 from tillstream.orders.totals import TotalsIndex, totals_table
 from tillstream.plans import all_queries
+from tillstream.screening.lists import BannedLists
+from tillstream.sources.files import read_term_file
 from tillstream.sources.storage import Location
 from tillstream.sources.tables import LOG_ORDER
 from tillstream.sources.topics import key_and_value
@@ -54,6 +58,16 @@ def show_topic(spark: SparkSession, args: Namespace) -> None:
     deliver(records.select(*LOG_ORDER, *key_and_value()).orderBy(*map(F.desc, LOG_ORDER)), args)
 
 
+def show_terms(spark: SparkSession, args: Namespace) -> None:
+    """List the terms that the screen would hold, and report versions that cannot be loaded."""
+    if args.term_file:
+        lists = BannedLists(read_term_file(Location(spark, args.term_file)))
+    else:
+        lists = BannedLists(list_versions(spark, args)())
+    lists.report_unloadable()
+    deliver(lists.held_words(), args)
+
+
 def add_commands(commands: Commands) -> None:
     parser = commands.add("query", query, output_options)
     parser.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -64,3 +78,5 @@ def add_commands(commands: Commands) -> None:
 
     parser = commands.add("topic", show_topic, topic_options, output_options)
     parser.add_argument("name")
+
+    commands.add("terms", show_terms, list_options, output_options)

@@ -13,9 +13,11 @@ from tillstream.catalog.uploads import publish_lines
 from tillstream.cli.client import submit
 from tillstream.cli.options import (
     Commands,
+    alert_rule,
     index_options,
     list_options,
     list_versions,
+    rule_options,
     standby_options,
     standby_store,
     stream_options,
@@ -24,7 +26,6 @@ from tillstream.cli.options import (
     topic_options,
     topic_store,
 )
-from tillstream.monitoring.alerts import AlertRule
 from tillstream.screening.lists import BannedLists
 from tillstream.screening.screen import screened_catalog
 from tillstream.sources.files import read_line_files
@@ -156,10 +157,8 @@ def close_hours(spark: SparkSession, args: Namespace) -> None:
 
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of metric samples and keep a table of alert events."""
-    hold, repeat = timedelta(seconds=args.hold_seconds), timedelta(seconds=args.repeat_seconds)
-    rule = AlertRule(job=args.job, metric=args.metric, hold=hold, repeat=repeat)
     samples = spark.readStream.schema(SCHEMAS["metric_samples"]).parquet(args.samples)
-    events = AlertEvents(Location(spark, args.table), rule)
+    events = AlertEvents(Location(spark, args.table), alert_rule(args))
     _run([events.start(samples, stream_settings(spark, args))])
 
 
@@ -209,9 +208,5 @@ def add_commands(commands: Commands) -> None:
     parser = commands.add("close-hours", close_hours, *over_topics, table_options)
     parser.add_argument("--grace-seconds", type=float, default=DEFAULT_GRACE.total_seconds())
 
-    parser, rule = commands.add("alerts", alerts, stream_options, table_options), AlertRule()
+    parser = commands.add("alerts", alerts, stream_options, table_options, rule_options)
     parser.add_argument("--samples", required=True, help=inbox_help)
-    parser.add_argument("--job", default=rule.job)
-    parser.add_argument("--metric", default=rule.metric)
-    parser.add_argument("--hold-seconds", type=float, default=rule.hold.total_seconds())
-    parser.add_argument("--repeat-seconds", type=float, default=rule.repeat.total_seconds())

@@ -7,6 +7,7 @@ are null; in a readable one, a value of the wrong kind nulls only its own field.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def parse_payloads(records: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add the ``fields`` of each record's payload as columns; no row is dropped."""
     decoded = records.withColumn("_payload", as_text("payload"))
-    return with_fields(decoded, fields(F.col("_payload"))).drop("_payload")
+    return with_fields(decoded, _of_payload(fields)).drop("_payload")
+
+
+@cache
+def _of_payload(fields: Callable[[Column], Column]) -> Column:
+    """Kept, because building such an expression takes longer than a small batch takes to run."""
+    return fields(F.col("_payload"))
 
 
 def is_plain_order(text: Column) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # A number with decimal or group separators, or a run of letters, digits and underscores.
 TOKEN = r"\p{N}+(?:[.,]\p{N}+)++|[\p{L}\p{N}_]+"
-LINE_END = r"\r\n|\r|\n"
+# The text up to the next LF, CR or CRLF, or up to the end if any is left.
+LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
 def as_text(data: Column | str) -> Column:
@@ -22,8 +23,7 @@ def is_filled(text: Column | str) -> Column:
 
 def lines(text: Column) -> Column:
     """The lines of a text. A final line end opens no further line; empty text has none."""
-    closed = F.regexp_replace(text, rf"(?:{LINE_END})\z", "")
-    return F.when(is_filled(text), F.split(closed, LINE_END)).otherwise(F.array())
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), 1)
 
 
 def stripped(text: Column | str) -> Column:

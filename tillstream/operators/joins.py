@@ -7,18 +7,22 @@ leaves out the commonest case: rows that are joined with an aggregate of their o
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillstream.sources.storage import materialize_measured
 
-MAX_BROADCAST_BYTES = 64 << 20
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# Spark's broadcast threshold is meant for compressed files, which hold about this much more.
+_COMPRESSION_FACTOR = 4
 # A key is hot if it has more rows than this fraction of an average task's.
 _HOT_TASK_SHARE = 0.25
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
@@ -29,8 +33,8 @@ _SALT = "_salt"
 class Lookup:
     """A table with few rows per key whose uncompressed ``size`` in bytes is known.
 
-    A small one is broadcast, unless the session has switched broadcasting off. A larger one is
-    shuffled, with the hot keys of the other side salted.
+    One that fits the session's broadcast threshold is broadcast. A larger one is shuffled, with the
+    hot keys of the other side salted.
     """
 
     table: DataFrame
@@ -46,10 +50,9 @@ class Lookup:
         """The same table under other column names."""
         return Lookup(self.table.toDF(*columns), self.size)
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)``, for an inner, left, semi or anti join."""
-        threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        if self.size <= MAX_BROADCAST_BYTES and not threshold.startswith("-"):
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+        """The result of ``rows.join(table, keys, how)``."""
+        if self.size <= _COMPRESSION_FACTOR * _broadcast_threshold(rows.sparkSession):
             return rows.join(F.broadcast(self.table), list(keys), how)
         return SaltedRows(rows, keys).join(self.table.hint("merge"), how)
 
@@ -66,7 +69,7 @@ class SaltedRows:
         self._rows, self._keys = rows, list(keys)
         self._salts = _salt_counts(rows, keys)
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, table: DataFrame, how: JoinType = "inner") -> DataFrame:
         """Join a table with few rows per key; those of a hot key are repeated for every salt."""
         if self._salts is None:
             return self._rows.join(table, self._keys, how)
@@ -75,6 +78,12 @@ class SaltedRows:
         return salted.join(repeated, [*self._keys, _SALT], how).drop(_SALT)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts for a row's key, as an expression; None if no key is hot."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstream.sources.storage import materialize
 
+_RANKS_PER_PAGE = 4_096
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
@@ -42,3 +44,19 @@ def global_rank(rows: DataFrame, order: Sequence[Column | str], rank: str = "ran
         shifts[number] = last_rank - last_serial
     shift = F.lit(shifts).cast("array<bigint>")[F.col("_range")]
     return numbered.withColumn(rank, F.col("_serial") + shift).drop(*serials)
+
+
+def for_each_rank(rows: DataFrame, first: Column, count: Column, rank: str = "rank") -> DataFrame:
+    """Repeat each row for ``count`` ranks from ``first`` on, ready to be joined with ranked rows.
+
+    A long range is cut into pages, which are spread over the tasks before they are unfolded.
+    """
+    page_starts = F.sequence(first, F.col("_last"), F.lit(_RANKS_PER_PAGE))
+    page = F.sequence("_start", F.least(F.col("_start") + _RANKS_PER_PAGE - 1, "_last"))
+    return (
+        rows.where(count > 0)
+        .withColumn("_last", first + count - 1)
+        .withColumn("_start", F.explode(page_starts))
+        .repartition(*rows.columns, "_start")
+        .select(*rows.columns, F.explode(page).alias(rank))
+    )

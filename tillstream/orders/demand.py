@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tillstream.sources.storage import materialize, materialize_measured
 _HALF_LIFE_DAYS = 14
 # A day above this multiple of the product's mean (plus one order) is a flash sale.
 _SPIKE_FACTOR = 3
+# About every second start of k-means ends with two real groups under one centre.
+_CLUSTERING_STARTS = 5
 
 
 def forecast_demand(
@@ -67,24 +71,33 @@ def _weekday_rhythm(daily_counts: DataFrame) -> list[float]:
     return [typical.get(weekday, mean) / mean for weekday in range(7)]
 
 
-def segment_by_time_of_day(
-    orders: DataFrame, segments: int = 4, min_orders: int = 30, seed: int = 1
-) -> DataFrame:
+def segment_by_time_of_day(orders: DataFrame, segments: int = 4, min_orders: int = 30) -> DataFrame:
     """Cluster the regularly ordered products by their share of orders in each hour of the day."""
     hour = period_no("ordered_at", HOUR) % 24
     by_hour = F.array(*(F.count_if(hour == n) for n in range(24)))
     profiles = orders.groupBy("product_id").agg(
         F.count("*").alias("order_count"), by_hour.alias("by_hour")
     )
+    shares = F.transform("by_hour", lambda count: count / F.col("order_count"))
+    profiles = profiles.where(F.col("order_count") >= min_orders).withColumn("shares", shares)
     profiles, measured = materialize_measured(
-        profiles.where(F.col("order_count") >= min_orders), "profiles", products=F.count("*")
+        profiles, "profiles", differ=F.min("shares") != F.max("shares")
     )
-    if measured["products"]:
-        shares = F.transform("by_hour", lambda count: count / F.col("order_count"))
-        profiles = profiles.withColumn("features", array_to_vector(shares))
-        model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles)
-        profiles = model.transform(profiles)
+    # Spark's k-means fails without two different points.
+    if measured["differ"]:
+        profiles = profiles.withColumn("features", array_to_vector("shares"))
+        profiles = _tightest_clustering(profiles, segments).transform(profiles)
     else:
         profiles = profiles.withColumn("segment", F.lit(0))
     peak_hour = (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int")
     return profiles.select("product_id", "order_count", peak_hour.alias("peak_hour"), "segment")
+
+
+def _tightest_clustering(profiles: DataFrame, segments: int) -> KMeansModel:
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles)
+
+    with ThreadPoolExecutor(_CLUSTERING_STARTS) as pool:
+        models = pool.map(fit, range(_CLUSTERING_STARTS))
+        return min(models, key=lambda model: model.summary.trainingCost)

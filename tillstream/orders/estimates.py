@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import monday_of, seconds_between, utc_date
 from tillstream.orders.records import parse_orders
 
-# 2^14 HyperLogLog registers give a standard error of 0.8 percent.
-HLL_BITS = 14
 # The rank of an estimated quantile is off by at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2_000
 DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -22,14 +21,14 @@ def distinct_products(records: DataFrame) -> DataFrame:
         parse_orders(records)
         .where(is_filled("productId"))
         .groupBy(utc_date("logged_at").alias("day"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("productId", HLL_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), distinct_sketch("productId").alias("sketch"))
         .withColumn("week", monday_of("day"))
     )
     grain = F.when(F.grouping_id() == 0, "day").when(F.grouping_id() == 1, "week").otherwise("all")
     periods = days.rollup("week", "day").agg(
         grain.alias("grain"),
         F.sum("rows").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"),
+        distinct_estimate(F.hll_union_agg("sketch")).alias("products"),
     )
     period_start = F.coalesce("day", "week").alias("period_start")
     return periods.select("grain", period_start, "row_count", "products")

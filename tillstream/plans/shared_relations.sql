@@ -1,8 +1,18 @@
 -- Relations that the SQL definitions build on. Those that a statement doesn't use cost nothing.
 WITH
-order_rows AS (SELECT *, decode(payload, 'replace') AS text FROM order_log),
-product_rows AS (SELECT *, decode(payload, 'replace') AS text FROM product_log),
-request_rows AS (SELECT *, decode(payload, 'replace') AS text FROM recommend_log),
+-- DuckDB writes '?' for an invalid byte. Between the real question marks, that becomes U+FFFD.
+decoded AS (
+    SELECT bytes, coalesce(try(decode(bytes)), array_to_string([
+        replace(decode(part::BLOB, 'replace'), '?', chr(65533)) FOR part IN string_split(bytes::VARCHAR, '?')
+    ], '?')) AS text
+    FROM (
+        SELECT payload AS bytes FROM order_log UNION SELECT payload FROM recommend_log
+        UNION SELECT payload FROM product_log UNION SELECT msg_key FROM product_log
+    )
+),
+order_rows AS (SELECT * EXCLUDE (bytes) FROM order_log LEFT JOIN decoded ON payload = bytes),
+product_rows AS (SELECT * EXCLUDE (bytes) FROM product_log LEFT JOIN decoded ON payload = bytes),
+request_rows AS (SELECT * EXCLUDE (bytes) FROM recommend_log LEFT JOIN decoded ON payload = bytes),
 all_logs AS (FROM order_log UNION ALL FROM product_log UNION ALL FROM recommend_log),
 
 file_lines AS (

@@ -25,13 +25,13 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self._data_dir, name)
+        return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self._data_dir, name)
+        return stream_table(self.spark, self.data_dir, name)
 
     @cached_property
     def banned(self) -> BannedLists:

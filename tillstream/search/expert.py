@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions.text import tokens
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ranking import top_k
+from tillstream.operators.ranking import for_each_rank, global_rank, top_k
 from tillstream.search import clauses as clause_syntax
 from tillstream.search.documents import TEXT_FIELDS, field_texts
 from tillstream.search.patterns import fitting_tokens
@@ -52,8 +52,7 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
     matches = _word_matches(subjects, index, k).unionByName(
         _phrase_matches(subjects, index, field_texts(documents, fields))
     )
-    satisfied = _satisfied(leaves, materialize(matches, "matches"), k)
-    scores = _evaluate(special, satisfied, found["deepest"] or 0)
+    scores = _evaluate(special, _satisfied(leaves, matches, k), found["deepest"] or 0)
     best = top_k(scores, ["query_text"], by_score(), k).unionByName(
         index.best_matches(plain, k, [DEFAULT_FIELD])
     )
@@ -119,24 +118,42 @@ def _settle_groups(members: DataFrame) -> DataFrame:
 def _satisfied(leaves: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     """Pair clauses with the documents that match them, as far as their query can return these.
 
-    Only *leading* clauses bring in documents: the rarest one that the whole query requires, or else
-    all but the exclusions. The other clauses are looked up for those documents alone.
+    Every clause brings in its best matches up to its ``reach``. One that has more is then looked up
+    for just the documents which its query has brought in.
     """
-    best = top_k(matches, _SUBJECT, by_score(), k).drop("rank")
-    alone = leaves.where("is_alone").join(best, _SUBJECT)
-
-    is_essential = (F.col("depth") == 0) & (F.col("role") == "required")
-    rarest = F.min(F.when(is_essential, F.struct("count", "node")))
-    rarest_node = rarest.over(Window.partitionBy("query_text"))["node"]
-    leads = F.coalesce(F.col("node") == rarest_node, F.col("role") != "excluded")
-    sized = leaves.where("not is_alone").join(matches.groupBy(*_SUBJECT).count(), _SUBJECT, "left")
-    marked = materialize(sized.withColumn("leads", leads).drop("count"), "leading-clauses")
-
-    leading = marked.where("leads").join(matches, _SUBJECT)
-    candidates = leading.select("query_text", "doc_id").distinct()
-    asked = marked.where("not leads").join(candidates, "query_text")
-    following = asked.join(matches, [*_SUBJECT, "doc_id"])
-    return leading.unionByName(following).drop("leads").unionByName(alone)
+    matches = global_rank(matches, [*_SUBJECT, *by_score()], "place")
+    lists = matches.groupBy(*_SUBJECT).agg(
+        F.min("place").alias("first_place"), F.count("*").alias("size")
+    )
+    sized = leaves.join(lists, _SUBJECT, "left").fillna(0, ["size"])
+    planned = materialize(sized.withColumn("reach", _reach(k)), "clause-reach")
+
+    places = for_each_rank(planned, F.col("first_place"), F.col("reach"), "place")
+    brought = places.join(matches.drop(*_SUBJECT), "place")
+    candidates = brought.select("query_text", "doc_id").distinct()
+    asked = planned.where("reach < size").join(candidates, "query_text")
+    found = brought.where("reach = size").unionByName(asked.join(matches, [*_SUBJECT, "doc_id"]))
+    return found.select(*leaves.columns, "doc_id", "score")
+
+
+def _reach(k: int) -> Column:
+    """How many of a clause's ``size`` matches are needed to find its query's best ``k``.
+
+    If the whole query requires a rare clause, that one's matches suffice. Otherwise the commonest
+    clause needs only ``k`` more than all others have: so many of them match nothing else, and
+    these outrank the rest.
+    """
+    query, size, role = Window.partitionBy("query_text"), F.col("size"), F.col("role")
+    this = F.struct(size, "node")
+    rarest = F.min(F.when((F.col("depth") == 0) & (role == "required"), this)).over(query)
+    commonest = F.max(F.when(role != "excluded", this)).over(query)
+    enough = F.sum(size).over(query) - commonest["size"] + k
+    return (
+        F.when(role == "excluded", 0)
+        .when(rarest["size"] <= enough, F.when(this == rarest, size).otherwise(0))
+        .when(this == commonest, F.least(size, enough))
+        .otherwise(size)
+    )
 
 
 def _word_matches(subjects: DataFrame, index: FieldIndex, k: int) -> DataFrame:

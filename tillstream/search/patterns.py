@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstream.search.clauses import MAX_EDITS
 
+# Tokens are filed under all their substrings up to the first length, and under their longer
+# beginnings up to the second.
 _ANCHOR_LENGTH = 3
+_BEGINNING_LENGTH = 12
 
 
 def fitting_tokens(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -17,12 +20,16 @@ def fitting_tokens(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     ``fit`` is 1 for a wildcard and falls with every edit for a fuzzy word. A fitting token must
     contain a wildcard's longest plain stretch, or one of the n + 1 pieces of a word within n edits,
-    so the beginning of that stretch or piece is the key of an equi-join.
+    so the beginning of that stretch or piece is the key of an equi-join. A wildcard with a long
+    plain beginning, the usual kind, is looked up by that.
     """
     is_wildcard = F.col("kind") == "wildcard"
     needles = F.when(is_wildcard, F.array(_longest_stretch())).otherwise(_pieces())
     anchors = F.array_distinct(F.transform(needles, lambda s: F.substring(s, 1, _ANCHOR_LENGTH)))
-    filed = vocabulary.select("field", "token", F.explode(_short_substrings()).alias("anchor"))
+    beginning = F.regexp_extract("text", f"[^*?]{{0,{_BEGINNING_LENGTH}}}", 0)
+    has_long_beginning = is_wildcard & (F.length(beginning) > _ANCHOR_LENGTH)
+    anchors = F.when(has_long_beginning, F.array(beginning)).otherwise(anchors)
+    filed = vocabulary.select("field", "token", F.explode(_token_anchors()).alias("anchor"))
     fit = F.when(is_wildcard, _wildcard_fit()).otherwise(_fuzzy_fit())
     return (
         patterns.withColumn("anchor", F.explode(anchors))
@@ -48,10 +55,11 @@ def _pieces() -> Column:
     return F.transform(F.sequence(F.lit(0), "edits"), piece)
 
 
-def _short_substrings() -> Column:
+def _token_anchors() -> Column:
     lengths = range(_ANCHOR_LENGTH + 1)
     of_length = (F.regexp_extract_all("token", F.lit(f"(?=(.{{{n}}}))."), 1) for n in lengths)
-    return reduce(F.array_union, of_length)
+    beginnings = (F.substring("token", 1, n + 1) for n in range(_ANCHOR_LENGTH, _BEGINNING_LENGTH))
+    return reduce(F.array_union, of_length, F.array(*beginnings))
 
 
 def _wildcard_fit() -> Column:

@@ -14,6 +14,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a further shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads compress well and are costly to parse, so small files are worth splitting too.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Let all streams of an application share their generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import as_text
 from tillstream.operators.itemsets import Baskets
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ranking import global_rank, top_k
+from tillstream.operators.ranking import for_each_rank, global_rank, top_k
 from tillstream.shoppers.baskets import MIN_SHARED_BASKETS, PARTNERS_PER_PRODUCT
 from tillstream.sources.storage import materialize
 from tillstream.sources.topics import message
 
 _RESPONSE_SCHEMA = "user string, products array<struct<rank int, productId string, score bigint>>"
-_RANKS_PER_PAGE = 4_096
 
 
 def first_unowned(users: DataFrame, history: DataFrame, chart: DataFrame, k: int) -> DataFrame:
@@ -24,20 +23,11 @@ def first_unowned(users: DataFrame, history: DataFrame, chart: DataFrame, k: int
     first n + k places, so the work is linear in the histories instead of users times products.
     """
     owned = history.join(chart, "product_id").select("login", "place")
-    depths = users.select("login", F.lit(k).alias("depth")).unionByName(
-        owned.select("login", F.lit(1).alias("depth"))
-    )
-    page_starts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_PAGE))
-    page = F.sequence("start", F.least(F.col("start") + _RANKS_PER_PAGE - 1, "depth"))
-    places = (
-        depths.groupBy("login")
-        .agg(F.sum("depth").alias("depth"))
-        .select("login", "depth", F.explode(page_starts).alias("start"))
-        .repartition("login", "start")
-        .select("login", F.explode(page).alias("place"))
-        .join(owned, ["login", "place"], "left_anti")
-    )
-    return top_k(places, ["login"], ["place"], k).drop("rank").join(chart, "place")
+    needs = users.select("login", F.lit(k).alias("depth")).union(owned.select("login", F.lit(1)))
+    depths = needs.groupBy("login").agg(F.sum("depth").alias("depth"))
+    places = for_each_rank(depths, F.lit(1), F.col("depth"), "place").drop("depth")
+    free = places.join(owned, ["login", "place"], "left_anti")
+    return top_k(free, ["login"], ["place"], k).drop("rank").join(chart, "place")
 
 
 def recommend(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import RECOMMENDATION_ACTION, parse_payloads, request_fields
+from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import MINUTE, utc_date
 from tillstream.operators.spacing import spaced_instants
 from tillstream.operators.timeline import Timeline
-from tillstream.orders.estimates import HLL_BITS
 from tillstream.sources.tables import LOG_ORDER
 
 THROTTLE_PAUSE = MINUTE
@@ -28,7 +28,7 @@ def request_rows(records: DataFrame) -> DataFrame:
 def active_users(requests: DataFrame) -> DataFrame:
     """Per day with requests, the estimated users on that day and in the seven days up to it."""
     days = requests.groupBy(utc_date("logged_at").alias("day")).agg(
-        F.count("*").alias("requests"), F.hll_sketch_agg("login", HLL_BITS).alias("sketch")
+        F.count("*").alias("requests"), distinct_sketch("login").alias("sketch")
     )
     own_day = F.col("day") == F.col("log_date")
     return (
@@ -36,8 +36,8 @@ def active_users(requests: DataFrame) -> DataFrame:
         .groupBy("log_date")
         .agg(
             F.max(F.when(own_day, F.col("requests"))).alias("requests"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("sketch"))).alias("users_1d"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users_7d"),
+            F.max(F.when(own_day, distinct_estimate("sketch"))).alias("users_1d"),
+            distinct_estimate(F.hll_union_agg("sketch")).alias("users_7d"),
         )
         .where(F.col("requests").isNotNull())
     )

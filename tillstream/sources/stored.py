@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import latest
@@ -59,9 +59,10 @@ class AppendTable:
         while not (self.location / "_numbers" / str(number)).create_marker():
             number += 1
         name = f"{number:0{_NUMBER_DIGITS}d}-{label or uuid.uuid4().hex}"
-        pending = self.location / f"_{name}"
-        build(number).write.parquet(pending.path)
-        pending.move_to(self.location / name)
+        pending, segment, written = self.location / f"_{name}", self.location / name, Observation()
+        build(number).observe(written, F.count("*").alias("rows")).write.parquet(pending.path)
+        # A file without rows stays hidden, or it would set off a batch in every reading stream.
+        pending.move_to(segment if written.get["rows"] else segment / "_empty")
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given segments, by default of all."""

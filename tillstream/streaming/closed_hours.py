@@ -19,7 +19,7 @@ from tillstream.streaming.replays import without_nearby_copies
 from tillstream.streaming.runner import StreamSettings
 
 DEFAULT_GRACE = 2 * HOUR
-# How far a buyer's clock may run ahead of the log's.
+# How far a buyer's clock may run ahead of the log's, and that one ahead of the real time.
 CLOCK_TOLERANCE = 10 * MINUTE
 
 
@@ -28,7 +28,7 @@ class ClosedHours:
 
     On its own, a watermark drops late orders without a trace, and a single order dated years ahead
     closes every hour. So the gate first sets aside, with a ``reason``, the orders that are 'late'
-    (logged after their hour closed), 'ahead' of the log's clock, or delivered 'after_close'. The
+    (logged after their hour closed), 'ahead' of their time, or delivered 'after_close'. The
     watermark then frees the state of closed hours but has nothing left to drop.
     """
 
@@ -64,12 +64,14 @@ class ClosedHours:
         [now] = clock.select(F.unix_micros("logged_at")).first() or [None]
         closes_at = shifted(period_start("ordered_at", HOUR), HOUR + self._grace)
         reason = (
-            F.when(closes_at <= F.col("logged_at"), "late")
+            F.when(F.col("logged_at") > shifted(F.current_timestamp(), CLOCK_TOLERANCE), "ahead")
+            .when(closes_at <= F.col("logged_at"), "late")
             .when(F.col("ordered_at") > shifted("logged_at", CLOCK_TOLERANCE), "ahead")
             .when(closes_at <= from_micros(now), "after_close")
         )
         self._orders.append(orders.withColumn("reason", reason), label)
-        seen = self._orders.read_label(label).select("logged_at").union(clock)
+        believed = self._orders.read_label(label).where(~F.col("reason").eqNullSafe("ahead"))
+        seen = believed.select("logged_at").union(clock)
         self._clock.append(seen.agg(F.max("logged_at").alias("logged_at")), label)
 
     def _hour_totals(self) -> DataFrame:
