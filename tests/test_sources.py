@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, record, rows
-from tillstream.session import session_settings
+from tillstream.session import PARQUET_SETTINGS, session_settings
 from tillstream.sources import kafka
 from tillstream.sources.files import read_line_files
 from tillstream.sources.storage import materialize, scratch, scratch_scope, shared_folder
 from tillstream.sources.stored import AppendTable, KeyedTable
 from tillstream.sources.tables import RECORD_ID, RECORD_SCHEMA
 from tillstream.sources.topics import key_and_value, message
+from tillstream.streaming.runner import drain
 
 PAIRS = "key string, value int"
 
@@ -96,6 +99,17 @@ def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark,
     assert_rows(outside, [("a", 1)])
 
 
+def test_streams_store_times_with_statistics_in_any_session(spark, topics, settings):
+    source, copy = topics.topic("source"), topics.topic("copy")
+    source.append(frame(spark, RECORD_SCHEMA, [record(0, "a", at(5))]))
+    with session_settings(spark, PARQUET_SETTINGS):
+        spark.conf.unset(*PARQUET_SETTINGS)
+        drain(settings.start("copy", source.stream(), copy.append))
+    [file] = copy.read().inputFiles()
+    columns = pq.read_metadata(urlparse(file).path).row_group(0)
+    assert columns.column(copy.read().columns.index("logged_at")).statistics.max == at(5)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.logs.health import PARTITION
+from tillstream.functions.times import HOUR, micros, utc_date
+from tillstream.logs.health import PARTITION, offset_slice
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import latest
 from tillstream.operators.timeline import Timeline
@@ -71,3 +74,32 @@ def backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
     joined = consumers.table.join(unread, list(CONSUMER), "left")
     return joined.fillna(0, ["unread_records", "unread_bytes"])
+
+
+def wait_times(commits: DataFrame, records: DataFrame, slow: timedelta = HOUR) -> DataFrame:
+    """Per group, topic and day: how long records waited until a saved position first passed them.
+
+    Lag in offsets says little where traffic swings; this is how stale a consumer's output got.
+    """
+    once = records.select(*PARTITION, "offset_no", "logged_at").distinct()
+    groups = Lookup.store(commits.select("group_name", "topic").distinct(), "groups")
+    # Read from the highest offset down, the earliest commit so far is the largest negated time.
+    # Without a logged_at, a position comes after the record that it points to.
+    positions = commits.where(F.col("next_offset").isNotNull()).select(
+        *CONSUMER, F.col("next_offset").alias("offset_no"), "committed_at"
+    )
+    events = groups.join_to(once, ["topic"]).unionByName(positions, allowMissingColumns=True)
+    downwards = Timeline(CONSUMER, ["offset_no", "logged_at"], offset_slice()).reversed()
+    passed = downwards.running_max(events, negated=-F.unix_micros("committed_at"))
+    wait = -F.col("negated") - F.unix_micros("logged_at")
+    return (
+        passed.where(F.col("logged_at").isNotNull())
+        .groupBy("group_name", "topic", utc_date("logged_at").alias("log_date"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(wait.isNull()).alias("unread_records"),
+            F.count_if(wait > micros(slow)).alias("slow_records"),
+            F.avg(wait / 1e6).alias("mean_wait_seconds"),
+            F.max(wait / 1e6).alias("longest_wait_seconds"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, period_start
@@ -12,10 +12,15 @@ PARTITION = ("topic", "partition_no")
 _OFFSET_SLICE_BITS = 14
 
 
+def offset_slice() -> Column:
+    """The slices of a ``Timeline`` that goes through a partition by offset."""
+    return F.shiftright("offset_no", _OFFSET_SLICE_BITS)
+
+
 def offset_audit(records: DataFrame) -> DataFrame:
     """Per partition: its records, replays, missing offsets and records out of time order."""
     deliveries = records.groupBy(*PARTITION, "offset_no", "logged_at").count()
-    by_offset = Timeline(PARTITION, ["offset_no"], F.shiftright("offset_no", _OFFSET_SLICE_BITS))
+    by_offset = Timeline(PARTITION, ["offset_no"], offset_slice())
     stepped = by_offset.max_before(
         deliveries, offset_before=F.col("offset_no"), latest_before=F.col("logged_at")
     )

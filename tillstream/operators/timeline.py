@@ -3,7 +3,7 @@
 A key's rows are cut into consecutive *slices*, such as quarters of an hour. Each slice is reduced
 to one summary row; a window over these summaries finds what every slice inherits from the earlier
 ones; and that seed is put in front of the slice's own rows. The result equals a plain window over
-the key, but the largest group is one slice of it.
+the key, but the largest group is one slice of it. The rows are read twice, so store costly ones.
 """
 
 from __future__ import annotations

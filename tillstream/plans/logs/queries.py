@@ -56,6 +56,12 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.backlog(commits, _all_logs(spark, data_dir))
 
 
+def consumer_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's records waited for each consumer, on average and at worst."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    return consumers.wait_times(commits, _all_logs(spark, data_dir))
+
+
 def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the standby store holds after the whitelisted ones of four topics were mirrored."""
     work = Workspace(spark, data_dir)

@@ -36,8 +36,10 @@ _SUBJECT = ["kind", "field", "text", "edits"]
 def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -> DataFrame:
     """Each query's ``k`` best documents, in the form that ``relevance.search`` returns."""
     texts = query_table(documents.sparkSession, queries).select("query_text").distinct()
+    # A long text must not be copied to each of its clauses and their matches.
+    texts = materialize(texts.withColumn("query_id", F.unhex(F.md5("query_text"))), "queries")
     clauses, found = materialize_measured(
-        _describe(texts.select("query_text", F.inline(_split(F.col("query_text"))))),
+        _describe(texts.select("query_id", F.inline(_split(F.col("query_text"))))),
         "clauses",
         deepest=F.max("depth"),
         **{name: F.bool_or(F.col("field") == name) for name in TEXT_FIELDS},
@@ -45,7 +47,6 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
     fields = [name for name in TEXT_FIELDS if found[name] or name == DEFAULT_FIELD]
     index = FieldIndex.build(documents, fields)
 
-    plain = QueryBatch(clauses.where("is_plain").select("query_text"))
     special = clauses.where("not is_plain")
     leaves = special.where(F.col("kind") != "group")
     subjects = leaves.groupBy(*_SUBJECT).agg(F.bool_and("is_alone").alias("is_alone"))
@@ -53,9 +54,10 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
         _phrase_matches(subjects, index, field_texts(documents, fields))
     )
     scores = _evaluate(special, _satisfied(leaves, matches, k), found["deepest"] or 0)
-    best = top_k(scores, ["query_text"], by_score(), k).unionByName(
-        index.best_matches(plain, k, [DEFAULT_FIELD])
-    )
+    answered = texts.join(top_k(scores, ["query_id"], by_score(), k), "query_id").drop("query_id")
+
+    plain = QueryBatch(texts.join(clauses.where("is_plain"), "query_id", "left_semi"))
+    best = answered.unionByName(index.best_matches(plain, k, [DEFAULT_FIELD]))
     return best.join(documents, "doc_id").select("query_text", "rank", *documents.columns, "score")
 
 
@@ -73,7 +75,7 @@ def _split(query: Column) -> Column:
 
 def _describe(clauses: DataFrame) -> DataFrame:
     """Add how many clauses each one's group requires, and which shortcuts its query allows."""
-    query = Window.partitionBy("query_text")
+    query = Window.partitionBy("query_id")
     is_plain_word = (
         (F.col("kind") == "word")
         & (F.col("role") == "optional")
@@ -87,18 +89,18 @@ def _describe(clauses: DataFrame) -> DataFrame:
             "text": F.lower("text"),
             "is_plain": F.bool_and(is_plain_word).over(query),
             "is_alone": F.count("*").over(query) == 1,
-            "required": required.over(Window.partitionBy("query_text", "parent")),
+            "required": required.over(Window.partitionBy("query_id", "parent")),
         }
     )
 
 
 def _evaluate(clauses: DataFrame, satisfied: DataFrame, deepest: int) -> DataFrame:
-    """(query_text, doc_id, score) of the documents whose satisfied clauses make a match."""
+    """(query_id, doc_id, score) of the documents whose satisfied clauses make a match."""
     if deepest:
         satisfied = materialize(satisfied, "satisfied-clauses")
     groups = _settle_groups(satisfied.where(F.col("depth") == deepest))
     for depth in reversed(range(deepest)):
-        subgroups = clauses.join(groups, ["query_text", "node"])
+        subgroups = clauses.join(groups, ["query_id", "node"])
         groups = _settle_groups(satisfied.where(F.col("depth") == depth).unionByName(subgroups))
     return groups.drop("node")
 
@@ -108,7 +110,7 @@ def _settle_groups(members: DataFrame) -> DataFrame:
     role = F.col("role")
     holds = (F.count_if(role == "required") == F.max("required")) & F.bool_and(role != "excluded")
     return (
-        members.groupBy("query_text", F.col("parent").alias("node"), "doc_id")
+        members.groupBy("query_id", F.col("parent").alias("node"), "doc_id")
         .agg(holds.alias("holds"), F.sum(F.col("score") * F.col("boost")).alias("score"))
         .where("holds")
         .drop("holds")
@@ -130,8 +132,8 @@ def _satisfied(leaves: DataFrame, matches: DataFrame, k: int) -> DataFrame:
 
     places = for_each_rank(planned, F.col("first_place"), F.col("reach"), "place")
     brought = places.join(matches.drop(*_SUBJECT), "place")
-    candidates = brought.select("query_text", "doc_id").distinct()
-    asked = planned.where("reach < size").join(candidates, "query_text")
+    candidates = brought.select("query_id", "doc_id").distinct()
+    asked = planned.where("reach < size").join(candidates, "query_id")
     found = brought.where("reach = size").unionByName(asked.join(matches, [*_SUBJECT, "doc_id"]))
     return found.select(*leaves.columns, "doc_id", "score")
 
@@ -143,7 +145,7 @@ def _reach(k: int) -> Column:
     clause needs only ``k`` more than all others have: so many of them match nothing else, and
     these outrank the rest.
     """
-    query, size, role = Window.partitionBy("query_text"), F.col("size"), F.col("role")
+    query, size, role = Window.partitionBy("query_id"), F.col("size"), F.col("role")
     this = F.struct(size, "node")
     rarest = F.min(F.when((F.col("depth") == 0) & (role == "required"), this)).over(query)
     commonest = F.max(F.when(role != "excluded", this)).over(query)

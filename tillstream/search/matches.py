@@ -53,20 +53,18 @@ def bestsellers_first(
     products: DataFrame, units: DataFrame, queries: QueryBatch, k: int = 10
 ) -> DataFrame:
     """Each query's ``k`` best-selling products whose name has all of its tokens."""
-    shown = ["product_id", "name", "price", "units"]
     by_sales = [F.desc("units"), "product_id"]
     sold = products.join(units, "product_id", "left").fillna(0, ["units"])
+    shown = ["product_id", "name", "price", "units"]
     sold = sold.select(*shown, token_set(tokens("name")).alias("tokens"))
     sold = materialize(top_k(sold, ["tokens"], by_sales, k).drop("rank"), "bestsellers")
 
-    leaders = top_k(sold.select(*shown, F.explode("tokens").alias("token")), ["token"], by_sales, k)
+    names = sold.select("product_id", "units", "tokens")
+    leaders = top_k(names.withColumn("token", F.explode("tokens")), ["token"], by_sales, k)
     sized = queries.sets.withColumn("wanted", F.size("tokens"))
     one_word = sized.where(F.col("wanted") == 1).withColumn("token", F.get("tokens", 0))
-    several_words = overlaps(sized, sold).where(F.col("shared") == F.col("wanted"))
-    found = (
-        one_word.join(leaders, "token")
-        .select("query_key", *shown)
-        .unionByName(several_words.select("query_key", *shown))
-    )
+    several_words = overlaps(sized, names).where(F.col("shared") == F.col("wanted"))
+    hit = ["query_key", "product_id", "units"]
+    found = one_word.join(leaders, "token").select(*hit).union(several_words.select(*hit))
     best = queries.for_every_text(top_k(found, ["query_key"], by_sales, k))
-    return best.select("query_text", "rank", *shown)
+    return best.drop("units").join(sold, "product_id").select("query_text", "rank", *shown)

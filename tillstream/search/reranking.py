@@ -15,7 +15,7 @@ from tillstream.functions.times import midnight
 from tillstream.operators.joins import Lookup
 from tillstream.operators.timeline import Timeline
 from tillstream.shoppers.calls import CALL_ORDER
-from tillstream.sources.storage import materialize_measured
+from tillstream.sources.storage import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def rerank(shown: DataFrame, bought: DataFrame, training_end: date) -> DataFrame
     """
     is_example = F.col("called_at") < midnight(training_end)
     hits, seen = materialize_measured(
-        _with_features(shown, bought),
+        _with_features(materialize(shown, "outcomes"), bought),
         "hits",
         ordered=F.count_if(is_example & F.col("converted")),
         ignored=F.count_if(is_example & ~F.col("converted")),
@@ -57,7 +57,7 @@ def _with_features(shown: DataFrame, bought: DataFrame) -> DataFrame:
     """Describe each hit only by what was known when it was shown."""
     sales = bought.select("product_id", *CALL_ORDER, F.lit(1).alias("sale"))
     counted = Timeline.by_time(["product_id"], [*CALL_ORDER, "sale"]).running_sum(
-        shown.drop("description").unionByName(sales, allowMissingColumns=True), sales=F.col("sale")
+        shown.unionByName(sales, allowMissingColumns=True), sales=F.col("sale")
     )
     owner = ["login", "product_id"]
     first_purchases = bought.groupBy(*owner).agg(F.min("called_at").alias("owned_at"))

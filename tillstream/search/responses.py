@@ -12,6 +12,7 @@ from tillstream.functions.text import is_filled
 from tillstream.functions.times import micros, micros_between
 from tillstream.operators.timeline import Timeline
 from tillstream.shoppers.calls import CALL_ORDER, SEARCH_INFLUENCE, purchases
+from tillstream.sources.storage import materialize
 
 
 def flatten_hits(responses: DataFrame) -> DataFrame:
@@ -44,8 +45,9 @@ def shown_hits(
 ) -> DataFrame:
     """The products shown at known terminals, and whether each was ``converted`` into a purchase."""
     at_terminals = calls.where(F.col("terminal_id").isNotNull())
-    shown = flatten_hits(responses).where(is_filled("product_id"))
-    shown = shown.join(at_terminals.select(*CALL_ORDER, "terminal_id", "login", "arg1"), "call_id")
+    hits = flatten_hits(responses).where(is_filled("product_id")).drop("description")
+    asked = at_terminals.select(*CALL_ORDER, "terminal_id", "login", "arg1")
+    shown = materialize(hits.join(asked, "call_id"), "shown-hits")
     bought = purchases(at_terminals).withColumn("bought_at", F.col("called_at"))
     ahead = Timeline.by_time(["terminal_id", "product_id"], CALL_ORDER).reversed()
     followed = ahead.asof_join(shown, bought, ["bought_at"], strict=True)

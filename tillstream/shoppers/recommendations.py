@@ -39,7 +39,7 @@ def recommend(
     it is. Bestsellers break ties and fill the list up.
     """
     offered = baskets.item_counts.table.withColumnRenamed("item", "product_id")
-    offered = materialize(offered.join(on_sale, "product_id", "left_semi"), "offered")
+    offered = offered.join(on_sale, "product_id", "left_semi")
     chart = global_rank(offered, [F.desc("baskets"), "product_id"], "place")
     askers = Lookup.store(users, "users")
     history = askers.join_to(bought.select("login", "product_id"), ["login"], "left_semi")

@@ -103,6 +103,7 @@ class KeyedTable:
     into a new one. Segments before the newest full copy are no longer read.
 
     ``newest_by`` names columns that decide between versions ahead of the order of writing.
+    A folded copy is ``sorted_by`` the given column, so that filters on it still skip old rows.
     """
 
     FOLD_AFTER_SEGMENTS = 16
@@ -110,10 +111,16 @@ class KeyedTable:
     _FULL_COPY = "full"
 
     def __init__(
-        self, location: Location, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        location: Location,
+        schema: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        sorted_by: str | None = None,
     ):
         self.keys = list(keys)
         self._newest_by = [*newest_by, "_version"]
+        self._sorted_by = sorted_by or self.keys[0]
         self._changes = AppendTable(location, f"{schema}, _deleted boolean, _version bigint")
 
     def holds(self, label: str) -> bool:
@@ -159,7 +166,7 @@ class KeyedTable:
             changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)))
         self._write(changes, label)
         if self._is_due_for_folding():
-            self.replace(self.read())
+            self.replace(self.read().sortWithinPartitions(self._sorted_by))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content, in one step."""

@@ -39,7 +39,9 @@ class RevisedResult(ABC):
     def __init__(self, location: Location):
         self._events = AppendTable(location / "events", self.event_schema)
         keys = [*self.group, self.result_time, *self.result_id]
-        self._results = KeyedTable(location / "results", self.result_schema, keys)
+        self._results = KeyedTable(
+            location / "results", self.result_schema, keys, sorted_by=self.result_time
+        )
 
     def read(self) -> DataFrame:
         """The results as they stand."""

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import session_settings
+from tillstream.session import PARQUET_SETTINGS, session_settings
 from tillstream.sources.storage import Location, scratch_scope
 
 # Takes a micro-batch and its label, which is the same whenever that batch is run again.
@@ -68,7 +68,8 @@ class StreamSettings:
     def _session_settings(self) -> dict[str, str]:
         spark = self.checkpoints.spark
         partitions = "spark.sql.shuffle.partitions"
-        defaults = {**_OFF_HEAP_STATE, partitions: str(spark.sparkContext.defaultParallelism)}
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = {**_OFF_HEAP_STATE, **PARQUET_SETTINGS, partitions: cores}
         settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
         if self.state_partitions:
             settings[partitions] = str(self.state_partitions)

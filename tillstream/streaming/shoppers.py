@@ -26,7 +26,8 @@ class ShoppingSessions:
     """The sessions of all terminals. A late call extends a stored session, or joins two."""
 
     def __init__(self, location: Location):
-        self._table = KeyedTable(location, SESSION_SCHEMA, ["terminal_id", "started_at"])
+        keys = ["terminal_id", "started_at"]
+        self._table = KeyedTable(location, SESSION_SCHEMA, keys, sorted_by="ended_at")
 
     def read(self) -> DataFrame:
         return self._table.read()
