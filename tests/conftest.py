@@ -7,13 +7,16 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from unittest.mock import patch
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests.awkward_shop import AwkwardShop
-from tests.support import arrow_table
+from tests.support import arrow_table, run_sql
+from tillstream.plans import all_queries
+from tillstream.plans.definitions import over_shared_relations
 from tillstream.session import build_session
 from tillstream.sources.storage import Location
 from tillstream.sources.tables import SCHEMAS
@@ -49,6 +52,23 @@ def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     return {name: str(path) for name, path in {**sizes, "awkward": awkward, "empty": empty}.items()}
 
 
+@pytest.fixture(scope="module")
+def query(spark, data_dir) -> Callable[[str], pd.DataFrame]:
+    """Run a ready-made query on the test module's ``data_dir``."""
+    return lambda name: all_queries()[name](spark, data_dir).toArrow().to_pandas()
+
+
+@pytest.fixture(scope="module")
+def sql(data_dir) -> Callable[[str], pd.DataFrame]:
+    """Run SQL over the shared relations on the test module's ``data_dir``."""
+    return lambda select: run_sql(data_dir, over_shared_relations(select)).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def orders(sql) -> pd.DataFrame:
+    return sql("FROM complete_orders")
+
+
 @pytest.fixture(scope="session")
 def crash_after_every_write() -> Iterator[Callable[[str, Callable[[], object]], int]]:
     """Restart a job that dies after each write below a path until it is through; count crashes."""

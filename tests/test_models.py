@@ -1,8 +1,7 @@
-"""Learned queries on held-out data, and estimates against the exact figures."""
+"""The learned queries, judged on held-out data."""
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from itertools import islice
@@ -11,31 +10,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_rows, rows, run_sql
-from tillstream.plans import all_queries
-from tillstream.plans.definitions import over_shared_relations
-
 TRAINING_END = datetime(2025, 4, 14, tzinfo=UTC)
 
 
 @pytest.fixture(scope="module")
-def query(spark, data_dirs):
-    return lambda name: all_queries()[name](spark, data_dirs["sf0.1"]).toArrow().to_pandas()
-
-
-@pytest.fixture(scope="module")
-def sql(data_dirs):
-    return lambda select: run_sql(data_dirs["sf0.1"], over_shared_relations(select)).to_pandas()
-
-
-@pytest.fixture(scope="module")
-def orders(sql) -> pd.DataFrame:
-    return sql("FROM complete_orders")
-
-
-@pytest.fixture(scope="module")
-def named_rows(sql) -> pd.DataFrame:
-    return sql("SELECT productId, logged_at::DATE AS day FROM parsed_orders WHERE productId <> ''")
+def data_dir(data_dirs) -> str:
+    return data_dirs["sf0.1"]
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +23,6 @@ def catalog(sql) -> pd.DataFrame:
     return sql("SELECT product_id, category, blocked, logged_at FROM current_listings")
 
 
-def is_close_count(estimate: int, exact: int) -> bool:
-    return abs(estimate - exact) <= max(2, 0.05 * exact)
-
-
 def test_recommendations_are_bought_more_often_than_bestsellers(query, sql):
     bought = sql("SELECT login, product_id, called_at FROM purchases WHERE login IS NOT NULL")
     is_past = bought.called_at < TRAINING_END
@@ -121,64 +97,3 @@ def test_reordering_moves_ordered_hits_up(query):
         assert sorted(hits.new_position) == list(range(1, len(hits) + 1))
     ordered = found[found.converted]
     assert (1 / ordered.new_position).mean() > (1 / ordered.position).mean()
-
-
-def test_distinct_products_are_estimated_closely(query, named_rows):
-    periods = {
-        "day": named_rows.day,
-        "week": named_rows.day.map(lambda day: day - timedelta(days=day.weekday())),
-    }
-    exact = {("all", None): named_rows.productId}
-    for grain, starts in periods.items():
-        exact |= {(grain, start): ids for start, ids in named_rows.productId.groupby(starts)}
-    found = query("distinct_products_approx")
-    assert len(found) == len(exact)
-    for grain, start, row_count, products in found.itertuples(index=False):
-        assert row_count == len(exact[grain, start])
-        assert is_close_count(products, exact[grain, start].nunique())
-
-
-def test_heavy_hitters_are_listed_with_close_counts(query, named_rows):
-    exact, total = named_rows.productId.value_counts(), len(named_rows)
-    found = query("order_heavy_hitters_approx").set_index("product_id")
-    assert (found.total_rows == total).all()
-    assert set(exact.index[exact >= 0.005 * total]) <= set(found.index)
-    assert (exact[found.index] >= 0.004 * total).all()
-    assert ((found.estimated_rows - exact[found.index]).abs() <= 0.001 * total).all()
-
-
-def test_delay_quantiles_lie_close_to_their_ranks(query, orders):
-    delays = (orders.logged_at - orders.ordered_at).dt.total_seconds().groupby(orders.log_date)
-    found = query("order_delay_quantiles_approx")
-    assert len(found) == delays.ngroups
-    for day, count, *estimates in found.itertuples(index=False):
-        exact = sorted(delays.get_group(day))
-        assert count == len(exact)
-        for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            lowest = exact[math.floor((share - 0.005) * count) - 1]
-            assert lowest <= estimate <= exact[math.ceil((share + 0.005) * count)]
-
-
-def test_active_users_are_estimated_closely(query, sql):
-    requests = sql("SELECT login, logged_at::DATE AS day FROM requests")
-    found = query("active_users_approx")
-    assert dict(zip(found.log_date, found.requests)) == Counter(requests.day)
-    for day, _, in_day, in_week in found.itertuples(index=False):
-        for estimate, days in ((in_day, 1), (in_week, 7)):
-            is_recent = requests.day.between(day - timedelta(days=days - 1), day)
-            assert is_close_count(estimate, requests.login[is_recent].nunique())
-
-
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
-def test_closed_hours_hold_the_orders_that_came_in_time(spark, data_dirs, tables):
-    select = """
-        WITH in_time AS (
-            SELECT *, date_trunc('hour', ordered_at) AS hour_start FROM complete_orders
-            WHERE logged_at < hour_start + INTERVAL 3 HOUR
-                AND ordered_at <= logged_at + INTERVAL 10 MINUTE
-        )
-        SELECT hour_start, product_id, count(*), sum(quantity)::BIGINT FROM in_time
-        WHERE hour_start + INTERVAL 190 MINUTE <= (SELECT max(ordered_at) FROM in_time) GROUP BY ALL
-    """
-    found = all_queries()["order_closed_windows_stream"](spark, data_dirs[tables])
-    assert_rows(found, rows(run_sql(data_dirs[tables], over_shared_relations(select))))

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_rows, physical_plan, rows, run_sql, side_by_side
 from tillstream.plans import all_queries
-from tillstream.plans.definitions import defined_queries, definition
+from tillstream.plans.definitions import defined_queries, definition, over_shared_relations
 
 QUERIES = all_queries()
 # Without broadcasts, joins take the salted way that they would take on large tables.
@@ -48,6 +48,21 @@ def test_query(await_check, name, case):
     await_check(name=name, case=case)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
+def test_closed_hours_hold_the_orders_that_came_in_time(spark, data_dirs, tables):
+    select = """
+        WITH in_time AS (
+            SELECT *, date_trunc('hour', ordered_at) AS hour_start FROM complete_orders
+            WHERE logged_at < hour_start + INTERVAL 3 HOUR
+                AND ordered_at <= logged_at + INTERVAL 10 MINUTE
+        )
+        SELECT hour_start, product_id, count(*), sum(quantity)::BIGINT FROM in_time
+        WHERE hour_start + INTERVAL 190 MINUTE <= (SELECT max(ordered_at) FROM in_time) GROUP BY ALL
+    """
+    found = all_queries()["order_closed_windows_stream"](spark, data_dirs[tables])
+    assert_rows(found, rows(run_sql(data_dirs[tables], over_shared_relations(select))))
+
+
 def test_every_definition_belongs_to_a_query():
     assert set(defined_queries()) <= set(QUERIES)
 

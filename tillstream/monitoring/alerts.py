@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, micros, micros_between, seconds_between
 from tillstream.monitoring.samples import BROKER_JOB, UP, finite_readings
+from tillstream.operators.joins import Lookup
 from tillstream.operators.spacing import spaced_instants
 from tillstream.operators.timeline import Timeline
 from tillstream.sources.storage import materialize
@@ -129,7 +130,8 @@ def notifications(rows: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     site was last heard of.
     """
     horizons = rows.groupBy("site").agg(F.max("scraped_at").alias("horizon"))
-    intervals = raise_alerts(rows, rule).join(horizons, "site").select(
+    raised = Lookup.store(horizons, "horizons").join_to(raise_alerts(rows, rule), ["site"])
+    intervals = raised.select(
         *TARGET, "fired_at", "resolved_at", F.coalesce("resolved_at", "horizon").alias("until")
     )
     alerts = _with_episode(materialize(intervals, "alerts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, MINUTE, micros, micros_between, period_start
 from tillstream.monitoring.samples import BROKER_JOB, UP, samples, with_previous_sample
+from tillstream.operators.joins import Lookup
 from tillstream.operators.timeline import Timeline
 from tillstream.sources.storage import materialize
 
@@ -75,7 +76,8 @@ def total_outages(
     states = timeline.reversed().previous(counted, ended_at=F.col("scraped_at"))
     duration = micros_between("scraped_at", F.coalesce("ended_at", "last_at"))
     return (
-        states.join(sites, "site")
+        Lookup.store(sites, "sites")
+        .join_to(states, ["site"])
         .where((F.col("brokers_down") == F.col("brokers")) & (duration >= micros(at_least)))
         .select(
             "site",

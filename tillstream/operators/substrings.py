@@ -1,6 +1,7 @@
 """Finding which of many literal terms occur in each text."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -41,12 +42,16 @@ class TermSet:
 
     def with_hits(self, rows: DataFrame, text: Column, name: str = "hits") -> DataFrame:
         """Add the terms that ``text`` contains, distinct and ascending; empty for null."""
-        if self.is_shipped:
-            # The generator keeps later filters from being pushed down as a second scan.
-            return rows.select("*", F.explode(F.array(self._scan(text))).alias(name))
-        return self._join(rows, text, name)
+        return self._scan(rows, text, name) if self.is_shipped else self._join(rows, text, name)
 
-    def _scan(self, text: Column) -> Column:
+    def with_any_hit(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add whether ``text`` contains a term, for which the automaton stops at the first."""
+        hits = self._scan(rows, text, name, 1) if self.is_shipped else self._join(rows, text, name)
+        return hits.withColumn(name, F.size(name) > 0)
+
+    def _scan(
+        self, rows: DataFrame, text: Column, name: str, stop_after: int | None = None
+    ) -> DataFrame:
         shipped = self._shipped
 
         @F.arrow_udf("array<string>")
@@ -55,14 +60,17 @@ class TermSet:
             for term in shipped.value:
                 automaton.add_word(term, term)
             automaton.make_automaton()
+
+            def hits(one: str | None) -> list[str]:
+                matches = automaton.iter(one) if one and automaton else ()
+                return sorted({term for _, term in islice(matches, stop_after)})
+
             for batch in batches:
-                hits = [
-                    sorted({term for _, term in automaton.iter(one)}) if one and automaton else []
-                    for one in batch.to_numpy(zero_copy_only=False)
-                ]
-                yield pa.array(hits, pa.list_(pa.string()))
+                texts = batch.to_numpy(zero_copy_only=False)
+                yield pa.array([hits(one) for one in texts], pa.list_(pa.string()))
 
-        return find_terms(text)
+        # The generator keeps later filters from being pushed down as a second scan.
+        return rows.select("*", F.explode(F.array(find_terms(text))).alias(name))
 
     def _join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         rows = rows.withColumn("_text", text).withColumn("_text_id", F.xxhash64("_text"))

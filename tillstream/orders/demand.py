@@ -16,7 +16,7 @@ from tillstream.sources.storage import materialize, materialize_measured
 
 # A day counts half as much for a product's level as one this many days later.
 _HALF_LIFE_DAYS = 14
-# A day above this multiple of the product's mean (plus one order) is a flash sale.
+# A day above this multiple of the product's median (plus one order) is a flash sale.
 _SPIKE_FACTOR = 3
 # About every second start of k-means ends with two real groups under one centre.
 _CLUSTERING_STARTS = 5
@@ -38,10 +38,12 @@ def forecast_demand(
 
     product = Window.partitionBy("product_id")
     span = F.greatest(F.max(age).over(product), F.lit(7))
-    regular = history.withColumns({"orders": F.sum(count).over(product), "span": span})
-    ceiling = _SPIKE_FACTOR * (F.col("orders") / F.col("span") + 1)
+    ceiling = _SPIKE_FACTOR * (F.median(count).over(product) + 1)
+    regular = history.withColumns(
+        {"orders": F.sum(count).over(product), "span": span, "ceiling": ceiling}
+    )
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
-    weighted = F.least(count, ceiling) / rhythm * F.pow(decay, age - 1)
+    weighted = F.least(count, "ceiling") / rhythm * F.pow(decay, age - 1)
     all_weights = (1 - F.pow(decay, F.max("span"))) / (1 - decay)
     levels = (
         regular.where(F.col("orders") >= min_orders)

@@ -6,7 +6,7 @@ and prices count, and JSON escapes are not decoded. A null payload is never hit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.catalog.listings import current_listings
@@ -15,19 +15,23 @@ from tillstream.operators.substrings import TermSet
 from tillstream.screening.lists import BannedLists
 
 
+def _screened_text() -> Column:
+    return F.lower(as_text("payload"))
+
+
 def with_hits(records: DataFrame, terms: TermSet) -> DataFrame:
     """Add the terms that hit each record as ``hits``."""
-    return terms.with_hits(records, F.lower(as_text("payload")))
+    return terms.with_hits(records, _screened_text())
 
 
 def with_verdict(records: DataFrame, terms: TermSet) -> DataFrame:
     """Add whether each record is ``blocked``."""
-    return with_hits(records, terms).withColumn("blocked", F.size("hits") > 0).drop("hits")
+    return terms.with_any_hit(records, _screened_text(), "blocked")
 
 
 def passing(records: DataFrame, terms: TermSet) -> DataFrame:
     """The records that no term hits, unchanged."""
-    return with_hits(records, terms).where(F.size("hits") == 0).drop("hits")
+    return with_verdict(records, terms).where(~F.col("blocked")).drop("blocked")
 
 
 def passing_when_logged(records: DataFrame, lists: BannedLists) -> DataFrame:
