@@ -116,7 +116,7 @@ def test_random_operator_searches(spark):
     trees = (random_clauses(dice, depth=2) for _ in range(200))
     queries = {" ".join(map(str, clauses)): clauses for clauses in trees}
     documents = frame(spark, SCHEMA, corpus.rows())
-    found = expert_search(documents, frame(spark, "query_text string", zip(queries)), k=5)
+    found = expert_search(documents, frame(spark, "query_text string", zip([*queries, None])), k=5)
     assert_rows(
         found.select("query_text", "rank", "doc_id", "score"),
         [(text, *hit) for text, clauses in queries.items() for hit in corpus.best(clauses, 5)],

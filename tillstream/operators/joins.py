@@ -86,18 +86,18 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts for a row's key, as an expression; None if no key is hot."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_hot_keys = math.ceil(tasks / _HOT_TASK_SHARE)
     # As text, a number hashes the same whatever its width on either side of the join.
     key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
-    counts = rows.select(key.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(max_hot_keys + 1))
-    rows_per_salt = math.ceil(largest.pop(None, 0) / max_hot_keys)
+    counts, measured = materialize_measured(
+        rows.groupBy(key.alias("key")).count(), "key-counts", rows=F.sum("count")
+    )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = math.ceil(_HOT_TASK_SHARE * (measured["rows"] or 0) / tasks)
 
+    # Only a few keys per task can be this large. Powers of two keep the expression short.
     keys_by_salts = defaultdict(list)
-    for hashed, count in largest.items():
-        if count > rows_per_salt:
-            keys_by_salts[math.ceil(count / rows_per_salt)].append(hashed)
+    for hashed, count in counts.where(F.col("count") > rows_per_salt).collect():
+        keys_by_salts[2 ** math.ceil(math.log2(count / rows_per_salt))].append(hashed)
     if not keys_by_salts:
         return None
     return F.coalesce(*(F.when(key.isin(hot), n) for n, hot in keys_by_salts.items()), F.lit(1))

@@ -57,6 +57,6 @@ def for_each_rank(rows: DataFrame, first: Column, count: Column, rank: str = "ra
         rows.where(count > 0)
         .withColumn("_last", first + count - 1)
         .withColumn("_start", F.explode(page_starts))
-        .repartition(*rows.columns, "_start")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
         .select(*rows.columns, F.explode(page).alias(rank))
     )

@@ -35,7 +35,7 @@ _SUBJECT = ["kind", "field", "text", "edits"]
 
 def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -> DataFrame:
     """Each query's ``k`` best documents, in the form that ``relevance.search`` returns."""
-    texts = query_table(documents.sparkSession, queries).select("query_text").distinct()
+    texts = query_table(documents.sparkSession, queries).select("query_text").dropna().distinct()
     # A long text must not be copied to each of its clauses and their matches.
     texts = materialize(texts.withColumn("query_id", F.unhex(F.md5("query_text"))), "queries")
     clauses, found = materialize_measured(
