@@ -38,6 +38,11 @@ class Location:
     def _files(self) -> Any:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -66,6 +71,18 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The contents of this small file."""
+        return self.head(self.size())
+
+    def write_bytes(self, contents: bytes) -> None:
+        """Create this path as a new file."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(contents)
+        finally:
+            stream.close()
+
     def create_marker(self) -> bool:
         """Create this path as an empty file. False if it was there already."""
         return self._files.createNewFile(self._path)
@@ -89,7 +106,8 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def _application_folder(spark: SparkSession) -> Location:
+def application_folder(spark: SparkSession) -> Location:
+    """This application's own part of the shared folder, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = shared_folder(spark) / f"tillstream-{uuid.uuid4().hex}"
@@ -101,7 +119,7 @@ def _application_folder(spark: SparkSession) -> Location:
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
     """A new folder below the shared checkpoint folder. It lasts until the application ends."""
-    folder = _application_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = application_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
