@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the member of its
     neighbourhood with the lowest hash. That shrinks the graph by a constant factor per step, for
-    long chains and for hubs alike, and needs only joins and combinable aggregates.
+    long chains and for hubs alike, and needs only joins and combinable aggregates. The first step
+    goes by the ids themselves, which folds a star around its smallest member at once.
     """
     moves: list[Lookup] = []
     for step in count():
@@ -39,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def hashed(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        order = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(order.alias("hash"), F.col(end).alias("id"))
 
     lower_end = F.least(*map(hashed, _ENDS))
     return (
