@@ -63,6 +63,18 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in function(batches)), schema)
 
 
+def map_column(
+    spark: SparkSession, column: Column, function: Callable[[list], Any], result_type: str
+) -> Column:
+    """A column computed from batches of another's values, which leaves the rows where they are."""
+    field = _prepare(spark, f"result {result_type}").field("result")
+
+    def each_batch(values: pa.Array) -> pa.Array:
+        return pa.array(function(values.to_pylist()), field.type)
+
+    return F.arrow_udf(each_batch, result_type)(column)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
