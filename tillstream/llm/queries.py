@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.archive import ContentArchive, page_inventory
 from tillstream.llm.exact_dedup import exact_duplicates
+from tillstream.llm.extraction import extract_main_text, self_labelled_pages, train_extractor
 from tillstream.llm.language import identify_languages, train_language_model
 from tillstream.llm.maxscore import quantized, top_matches
 from tillstream.llm.mixing import allocate_mix, cyclic_weights, word_count
+from tillstream.llm.near_dedup import near_duplicates
 from tillstream.llm.packing import pack_pieces, tokenized_pieces
+from tillstream.llm.substring_dedup import remove_repeats
 from tillstream.llm.tables import read_table
 from tillstream.llm.tasks import working_space
+from tillstream.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tillstream.llm.warc import read_warc_files, write_warc_files
 from tillstream.sources.storage import scratch
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 
 
+def definition(name: str) -> str:
+    """A query's result stated in plain DuckDB SQL, for those that have such a file."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """A fixed quarter of the documents that no model learns from, so that it can judge them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
@@ -45,6 +56,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("document.doc_id", "size", "source_size", "target", "taken")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by 80 percent of shared four-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates(documents, shingle_words=4, min_percent=80)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_extractor(self_labelled_pages(pages)))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth embedding."""
     vectors = quantized(read_table(spark, data_dir, "embeddings"))
@@ -56,6 +80,31 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A classifier that has learned from all labels but those of the held-out documents."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity_model(documents.where(~is_held_out()), labels.where(~is_held_out()))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether it should go."""
+    model = toxicity_model(spark, data_dir)
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when each 100-byte string is kept only where it first occurs."""
+    trimmed = remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=100)
+    return trimmed.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back after being archived and exported to WARC files."""
     exported = scratch(spark, "warc")
