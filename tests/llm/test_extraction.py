@@ -27,7 +27,7 @@ FIRST = "The old bridge over the river opened again on Monday after two years of
 SECOND = "Engineers replaced the deck and most of the cables, and added a lane for bicycles."
 STORY = f"<h1>{HEADLINE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
-OPINION = "<p>" + "I drove over it yesterday and cannot see where all that money went. " * 4 + "</p>"
+OPINION = "<p>" + "I drove over it yesterday and cannot see where the money went. " * 4 + "</p>"
 LAYOUTS = {
     "elements": f"""<header><h1>Daily Post</h1><nav>{LINKS}</nav></header><main><article>
         <header><h1>{HEADLINE}</h1></header><p>{FIRST}<aside>{OPINION}</aside><p>{SECOND}
@@ -44,7 +44,7 @@ LAYOUTS = {
         <div class=x4>Copyright Daily Post. All rights reserved.</div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>Daily Post</a><tr><td>{LINKS}<td>{STORY}
         <tr><td>© Daily Post</table>""",
-    "one form": f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>Imprint</footer></form>",
+    "one form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>Imprint</footer></form>",
     "bare": STORY,
     "cut off": f"<nav>{LINKS}</nav><article>{STORY}<a href='/nex",
 }

@@ -18,7 +18,8 @@ from tillstream.llm.tables import read_table
 
 
 def trained(spark, data):
-    return train_language_model(with_clashing_columns(frame(spark, "lang string, text string", data)))
+    labelled = frame(spark, "lang string, text string", data)
+    return train_language_model(with_clashing_columns(labelled))
 
 
 def test_a_profile_is_the_sum_of_products_of_rotated_letters():
@@ -40,8 +41,8 @@ def test_held_out_documents_get_their_language(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    training = [("b", "abab"), ("a", "abab"), ("zh", "中文 中文"), (None, "zzz"), ("x", None), ("y", "1")]
-    model = trained(spark, training)
+    useless = [(None, "zzz"), ("x", None), ("y", "1")]
+    model = trained(spark, [("b", "abab"), ("a", "abab"), ("zh", "中文 中文"), *useless])
     assert model.languages == ("a", "b", "zh")
 
     data = [*enumerate(ODD_TEXTS), (None, "中文"), (20, "ABAB"), (20, "ABAB")]

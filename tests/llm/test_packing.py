@@ -55,7 +55,8 @@ def test_sequences_hold_every_document_whole_and_waste_little(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         cuts = sorted({0, *range(len(ids), 0, -64)})
         for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            expected[doc_id, number, start, end - start, np.array(ids[start:end], ID_TYPE).tobytes()] += 1
+            piece = np.array(ids[start:end], ID_TYPE)
+            expected[doc_id, number, start, len(piece), piece.tobytes()] += 1
     placed = packed.orderBy("offset").collect()
     assert Counter(tuple(row[:5]) for row in placed) == expected
 

@@ -22,7 +22,8 @@ def trimmed(data: list[tuple], size: int) -> list[tuple]:
             if text[start : start + size] in seen:
                 is_removed[start : start + size] = [True] * size
             seen.add(text[start : start + size])
-        runs = (list(run) for gone, run in groupby(range(len(text)), is_removed.__getitem__) if gone)
+        stretches = groupby(range(len(text)), is_removed.__getitem__)
+        runs = (list(run) for gone, run in stretches if gone)
         spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = bytes(byte for byte, gone in zip(text, is_removed) if not gone)
         results[doc_id, text] = (doc_id, len(text), spans, kept)

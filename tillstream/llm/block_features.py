@@ -10,7 +10,7 @@ from typing import NamedTuple
 from tillstream.llm.crf import Chain
 from tillstream.llm.html_blocks import CLUTTER_KINDS, HEADINGS, Block, Element, Page
 
-# Neighbouring blocks are siblings, cousins or further apart, or lie in parts of different purpose.
+# Neighbouring blocks are siblings, cousins or further apart, or lie in different parts of a page.
 EDGE_KINDS = 4
 
 _PROSE_CHARS = 60
@@ -24,11 +24,15 @@ _STOCK_PHRASE = re.compile(
 
 
 class Ancestry(NamedTuple):
-    """The tags and purposes of an element and those around it, and its outermost article."""
+    """The tags and purposes of an element and those around it, and its outermost article.
+
+    Elements have the same ``path`` number if they are nested in equally named elements.
+    """
 
     tags: frozenset[str] = frozenset()
     purposes: frozenset[str] = frozenset()
     article: Element | None = None
+    path: int = -1
 
     @property
     def clutter(self) -> frozenset[str]:
@@ -78,15 +82,23 @@ class Outline:
                 sizes[_container(block)] += size
         return max(sizes, key=sizes.get, default=None)
 
+    def usual_path(self, within: Element | None) -> int | None:
+        """The path with the most text outside links and clutter, in an element or in the page."""
+        sizes: Counter[int] = Counter()
+        for number in range(within.first, within.stop) if within else range(len(self._plain)):
+            sizes[self.ancestries[number].path] += self._open_text[number]
+        return max(+sizes, key=sizes.get, default=None)
+
     def _ancestries(self, wrappers: set[Element]) -> list[Ancestry]:
-        found = {None: Ancestry()}
+        found, paths = {None: Ancestry()}, {}
         for element in self.page.elements:
-            tags, purposes, article = found[element.parent]
+            tags, purposes, article, path = found[element.parent]
+            path = paths.setdefault((path, element.tag, element.names), len(paths))
             if element.purpose and element not in wrappers:
                 purposes = purposes | {element.purpose}
             if not article and element.purpose == "article" and not purposes & CLUTTER_KINDS:
                 article = element
-            found[element] = Ancestry(tags | {element.tag}, purposes, article)
+            found[element] = Ancestry(tags | {element.tag}, purposes, article, path)
         return [found[block.element] for block in self.page.blocks]
 
     def _headline(self) -> int | None:
@@ -114,11 +126,13 @@ def block_chain(outline: Outline) -> Chain:
     blocks, ancestries = outline.page.blocks, outline.ancestries
     stretches = {"article": outline.article(), "story": outline.story(), "dense": outline.densest()}
     purposes = {purpose for ancestry in ancestries for purpose in ancestry.purposes}
-    # Where the page marks its article, the weaker cues get weights of their own.
-    context = "marked" if stretches["article"] else "plain"
+    # What a cue is worth depends on the strongest kind of evidence that the page offers.
+    context = next((name for name, element in stretches.items() if element), "none")
+    usual_path = outline.usual_path(stretches["article"] or stretches["story"])
     features = []
     for number, (block, ancestry) in enumerate(zip(blocks, ancestries)):
         cues = [f"{name}={_side(number, element)}" for name, element in stretches.items()]
+        cues += [f"{cue},usual={ancestry.path == usual_path}" for cue in cues]
         cues += [f"{p}={p in ancestry.purposes}" for p in ("main", "content") if p in purposes]
         cues += _text_features(block)
         if outline.headline is not None:
@@ -129,9 +143,10 @@ def block_chain(outline: Outline) -> Chain:
             own += ["clutter", *(f"clutter={kind}" for kind in sorted(clutter))]
         features.append(own)
 
+    parts = [(a.purposes, _side(n, stretches.get(context))) for n, a in enumerate(ancestries)]
     edges = [0] * len(blocks[:1])
-    for (before, after), (left, right) in zip(pairwise(blocks), pairwise(ancestries)):
-        edges.append(_kinship(before, after) if left.purposes == right.purposes else 3)
+    for (before, after), (left, right) in zip(pairwise(blocks), pairwise(parts)):
+        edges.append(_kinship(before, after) if left == right else 3)
     return Chain(features, edges)
 
 

@@ -71,7 +71,7 @@ def train_crf(
         loss = log_total - weights @ observed + penalty * (weights @ weights) / 2
         return loss, items.counts(singles, pairs, edge_kinds) - observed + penalty * weights
 
-    return model(minimize(objective, len(observed), tolerance=1e-4))
+    return model(minimize(objective, len(observed), max_steps=250))
 
 
 class _Items:

@@ -92,10 +92,15 @@ def main_blocks(htmls: Sequence[str], model: Crf) -> list[list[str]]:
 
 
 def _marked_blocks(outline: Outline) -> list[str]:
-    article = outline.article()
-    inside = range(article.first, article.stop) if article else ()
-    is_main = (n for n in inside if n == outline.headline or not outline.ancestries[n].clutter)
-    return [outline.page.blocks[number].text for number in is_main]
+    """The headline and the text of a page's article, if it marks exactly one."""
+    if len({ancestry.article for ancestry in outline.ancestries} - {None}) != 1:
+        return []
+    return [
+        block.text
+        for number, (block, ancestry) in enumerate(zip(outline.page.blocks, outline.ancestries))
+        if number == outline.headline
+        or (ancestry.article and not ancestry.clutter and block.link_chars < len(block.text))
+    ]
 
 
 def _labelled_chains(batch: pa.RecordBatch) -> Iterator[tuple]:

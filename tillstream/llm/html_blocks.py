@@ -32,7 +32,7 @@ _IMPLIED_ENDS = {
 # Words in tags, ARIA roles, classes and ids that tell what a part of a page is for.
 _CLUTTER_WORDS = {
     "advert": "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored",
-    "aside": "aside complementary popular rail recommended related sidebar trending widget widgets",
+    "aside": "aside complementary popular rail recommended related side sidebar trending widget",
     "comment": "comment comments discussion disqus replies reply respond responses",
     "footer": "colophon contentinfo copyright foot footer legal",
     "form": "button fieldset form label login newsletter search signup subscribe",
@@ -66,6 +66,7 @@ class Element:
     """A block-level element. It holds the page's blocks from ``first`` up to ``stop``."""
 
     tag: str
+    names: str
     purpose: str | None
     parent: Element | None
     first: int
@@ -112,7 +113,7 @@ def parse_page(html: str) -> Page:
 
 class _PageBuilder:
     def __init__(self) -> None:
-        self._element = Element("body", None, None, 0)
+        self._element = Element("body", "", None, None, 0)
         self.page = Page(elements=[self._element])
         # Each open tag, whether it began an element, and whether it hides its contents.
         self._stack: list[tuple[str, bool, bool]] = [("body", True, False)]
@@ -131,7 +132,7 @@ class _PageBuilder:
         if tag in _VOID_TAGS:
             return
 
-        purpose, hides = _reading(tag, attributes)
+        names, purpose, hides = _reading(tag, attributes)
         # Inside code, classes such as "comment" are syntax colours.
         if self._open["pre"] or self._open["code"]:
             purpose = None
@@ -139,7 +140,7 @@ class _PageBuilder:
         is_element = not self._hidden and (tag in _BLOCK_TAGS or purpose in CLUTTER_KINDS)
         if is_element:
             self._end_block()
-            self._element = Element(tag, purpose, self._element, len(self.page.blocks))
+            self._element = Element(tag, names, purpose, self._element, len(self.page.blocks))
             self.page.elements.append(self._element)
         self._stack.append((tag, is_element, hides))
         self._open[tag] += 1
@@ -180,14 +181,15 @@ def _decoded(source: str) -> str:
 
 
 @lru_cache(maxsize=256)
-def _reading(tag: str, attributes: str) -> tuple[str | None, bool]:
-    """The purpose of an element, and whether it is hidden."""
+def _reading(tag: str, attributes: str) -> tuple[str, str | None, bool]:
+    """An element's role, class and id, its purpose, and whether it is hidden."""
     named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     is_styled_away = bool(_HIDING_STYLE.search(named.get("style", "")))
     # A heading's id is made from its words.
     naming = ("role", "class") if tag in HEADINGS else ("role", "class", "id")
-    purpose = _purpose(tag, " ".join(named.get(name, "") for name in naming))
-    return purpose, tag in _INVISIBLE_TAGS or "hidden" in named or is_styled_away
+    names = " ".join(named.get(name, "") for name in naming)
+    is_hidden = tag in _INVISIBLE_TAGS or "hidden" in named or is_styled_away
+    return names, _purpose(tag, names), is_hidden
 
 
 def _purpose(tag: str, names: str) -> str | None:

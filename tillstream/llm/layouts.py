@@ -24,6 +24,7 @@ _PARTS = {
     "notice": ("div", "cookie-notice", "consent", "alert"),
     "share": ("div", "share", "social", "tags"),
 }
+_PARAGRAPH_TAGS = (["div"], ["div", "p"], ["div", "div", "p"], ["section", "p"])
 _INSERTS = ("blockquote", "div", "figcaption", "h2", "h3", "ol", "pre", "section", "table", "ul")
 _STOCK_LINES = (
     "We use cookies to improve this site.",
@@ -47,29 +48,39 @@ class _Layout:
         self._random = random
         # Sites mark their parts by elements, by class names only, or not at all.
         self._markup = random.choice(["elements", "elements", "classes", "classes", "none"])
-        self._uses_divs = random.random() < 0.15
+        self._paragraph_tags = random.choice(_PARAGRAPH_TAGS if self._chance(0.3) else [["p"]])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         headline = self._text(3, 12)
-        body = self._article(headline) + self._some(self._comments, self._aside, self._advert)
+        body = self._article(headline)
+        body += self._some(self._comments, self._aside, self._advert, self._teasers, chance=0.3)
         if self._chance(0.5):
             body = self._part("main", self._some(self._menu, self._notice) + body)
-        columns = [self._some(self._menu, self._aside), body, self._some(self._aside, self._form)]
+        after = self._some(self._aside, self._form, self._line)
+        columns = [self._some(self._menu, self._aside), body, after]
         if self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+            cells = (f"<td>{column or escape(self._text(1, 15))}" for column in columns)
+            columns = ["<table><tr>", *cells, f"<tr><td>{escape(self._text(1, 15))}</table>"]
         top = self._some(self._notice, self._header, self._menu, self._advert, chance=0.6)
         bottom = self._some(self._form, self._footer, self._notice, chance=0.6)
         title = self._random.choice([headline, f"{headline} | News", self._text(1, 3)])
         return f"<title>{escape(title)}</title>{top}{''.join(columns)}{bottom}"
 
     def _article(self, headline: str) -> str:
-        heading = self._heading(headline) if self._chance(0.85) else ""
+        heading = self._heading(headline) if self._chance(0.8) else ""
         body = self._paragraphs() if self._chance(0.88) else self._loose_text()
-        body = heading + (f"<div>{body}</div>" if self._chance(0.3) else body)
+        if is_wrapped := self._chance(0.3):
+            body = f"<div>{body}</div>"
         if self._markup != "none":
             body += self._some(self._share, self._footer, self._comments, chance=0.2)
-        return self._part("article", body)
+        frame = self._part("article", "{}") if self._chance(0.9) else "{}"
+        if self._chance(0.15):
+            return heading + frame.format(body)
+        if self._chance(0.1) and len(self.main_blocks) > 2 and not is_wrapped:
+            interruption = self._random.choice([self._advert, self._aside])()
+            return frame.format(heading + body) + interruption + frame.format(self._paragraphs())
+        return frame.format(heading + body)
 
     def _heading(self, headline: str) -> str:
         heading = self._main("h1" if self._chance(0.85) else "h2", headline)
@@ -85,6 +96,7 @@ class _Layout:
         parts = [self._paragraph()]
         for _ in range(self._random.choice([0, 1, 2, 4, 6, 10])):
             parts.append(self._paragraph() if self._chance(0.65) else self._insert())
+            parts.append(f"<div>{self._links(9)}</div>" if self._chance(0.05) else "")
             if self._markup != "none":
                 asides = (self._advert, self._aside, self._form, self._notice)
                 parts.append(self._some(*asides, chance=0.04))
@@ -92,7 +104,9 @@ class _Layout:
 
     def _paragraph(self) -> str:
         text = self._stock_line() if self._chance(0.04) else self._prose()
-        return self._main("div" if self._uses_divs else "p", text)
+        *wrappers, tag = self._paragraph_tags
+        closing = "".join(f"</{wrapper}>" for wrapper in reversed(wrappers))
+        return "".join(f"<{wrapper}>" for wrapper in wrappers) + self._main(tag, text) + closing
 
     def _insert(self) -> str:
         """Main text other than a paragraph."""
@@ -117,7 +131,7 @@ class _Layout:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _header(self) -> str:
-        name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._link())
+        name = ("<h1>{}</h1>" if self._chance(0.25) else "<div>{}</div>").format(self._link())
         return self._part("header", name + self._some(self._line, self._menu))
 
     def _menu(self) -> str:
@@ -136,13 +150,17 @@ class _Layout:
         heading = f"<h3>{escape(self._text(1, 3))}</h3>"
         return self._part("aside", heading + self._some(self._line) + self._links(9))
 
+    def _teasers(self) -> str:
+        teasers = (f"<h2>{self._link(8)}</h2>{self._line()}" for _ in range(2))
+        return f"<div>{''.join(self._part('article', teaser) for teaser in teasers)}</div>"
+
     def _form(self) -> str:
         fields = f"<label>{escape(self._text(1, 4))}</label><input><button>Send</button>"
         return self._part("form", f"<form>{self._some(self._line)}{fields}</form>")
 
     def _footer(self) -> str:
         lines = self._some(self._line, self._menu) + f"<p>{self._stock_line()}</p>"
-        return self._part("footer", lines if self._chance(0.7) else escape(self._prose()))
+        return self._part("footer", lines if self._chance(0.5) else escape(self._prose()))
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._markup == "elements" else "div"])
@@ -157,7 +175,8 @@ class _Layout:
         element, *classes = _PARTS[kind]
         tag = element if self._markup == "elements" else "div"
         is_named = self._markup != "none" and tag in ("div", "section") and self._chance(0.93)
-        return f"<{tag} class='{self._random.choice(classes) if is_named else ''}'>{inner}</{tag}>"
+        name = self._random.choice(classes if is_named else ["", f"x{self._random.random()}"])
+        return f"<{tag} class='{name}'>{inner}</{tag}>"
 
     def _links(self, max_words: int) -> str:
         links = [self._link(max_words) for _ in range(self._random.randint(2, 4))]
