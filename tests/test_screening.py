@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -44,6 +45,40 @@ def test_edits_of_the_term_file_apply_while_the_screen_runs(
     assert "[1, 4] cannot be loaded" in caplog.text
 
 
+def test_a_restored_file_applies_and_a_read_error_keeps_the_last_list(folder, tmp_path, caplog):
+    live, backup = tmp_path / "_banned.txt", tmp_path / "backup.txt"
+    file = TermFile(folder / live.name, folder / "versions")
+
+    def terms() -> list[tuple]:
+        return rows(BannedLists(file.versions()).newest.terms)
+
+    live.write_text("rifle")
+    assert terms() == [("rifle",)]
+    backup.write_text("poison")
+    os.utime(backup, (0, 0))
+    backup.replace(live)
+    assert terms() == [("poison",)]
+
+    # Hadoop keeps a checksum of the files it writes, which an edit behind its back then breaks.
+    live.unlink()
+    (folder / live.name).write_bytes(b"first")
+    live.write_text("other")
+    assert terms() == [("poison",)] and "cannot be read" in caplog.text
+    assert BannedLists(file.versions()).report_unloadable() == [3]
+
+
+def test_a_long_history_is_reported_and_compared_in_full(spark):
+    def history(broken: set[int]) -> BannedLists:
+        versions = [(n, at(hours=n), None if n in broken else b"x") for n in range(1, 301)]
+        return BannedLists(frame(spark, SCHEMAS["banned_lists"], versions))
+
+    lists = history({5, 290})
+    assert lists.report_unloadable() == [5, 290]
+    assert lists.is_same_as(history({5, 290})) and not lists.is_same_as(history({6, 290}))
+    times = frame(spark, "time timestamp", [(at(hours=n),) for n in (-99, 0, 5, 24, 9_999)])
+    assert_rows(lists.with_version(times, "time").drop("time"), zip([None, None, 4, 24, 300]))
+
+
 def test_a_saved_version_judges_only_what_is_logged_after_it(spark, folder, topics, settings):
     raw, products = topics.topic("raw"), topics.topic("products")
     versions = AppendTable(folder / "versions", SCHEMAS["banned_lists"])

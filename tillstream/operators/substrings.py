@@ -32,8 +32,17 @@ class TermSet:
         chars = terms.agg(F.sum(F.length("term"))).first()[0] or 0
         self._shipped = None
         if chars <= max_shipped_chars:
-            words = terms.toArrow()["term"].to_pylist()
-            self._shipped = terms.sparkSession.sparkContext.broadcast(words)
+            # A worker keeps a broadcast value for all its tasks, so it loads the automaton once.
+            automaton = ahocorasick.Automaton()
+            for term in terms.toArrow()["term"].to_pylist():
+                automaton.add_word(term, term)
+            automaton.make_automaton()
+            self._shipped = terms.sparkSession.sparkContext.broadcast(automaton)
+
+    def release(self) -> None:
+        """Drop the executors' copies of a set that is no longer used."""
+        if self.is_shipped:
+            self._shipped.unpersist()
 
     @property
     def is_shipped(self) -> bool:
@@ -56,10 +65,7 @@ class TermSet:
 
         @F.arrow_udf("array<string>")
         def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            automaton = ahocorasick.Automaton()
-            for term in shipped.value:
-                automaton.add_word(term, term)
-            automaton.make_automaton()
+            automaton = shipped.value
 
             def hits(one: str | None) -> list[str]:
                 matches = automaton.iter(one) if one and automaton else ()

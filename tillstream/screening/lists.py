@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text, is_filled, lines, stripped
-from tillstream.functions.times import DAY
+from tillstream.functions.times import DAY, period_no
 from tillstream.operators.joins import Lookup
 from tillstream.operators.substrings import MAX_SHIPPED_CHARS, TermSet
 from tillstream.operators.timeline import Timeline
-from tillstream.sources.files import read_term_file
-from tillstream.sources.storage import Location, materialize, scratch_scope
+from tillstream.sources.files import term_file_body
+from tillstream.sources.storage import Location
 from tillstream.sources.stored import AppendTable
-from tillstream.sources.tables import SCHEMAS
+from tillstream.sources.tables import SCHEMAS, local_rows
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ class BannedLists:
             *VERSION_ORDER,
             loadable.alias("loadable"),
             F.coalesce(F.octet_length("body"), F.lit(0)).alias("size"),
-            F.xxhash64("body").alias("checksum"),
+            F.xxhash64(*VERSION_ORDER, F.isnull("body"), "body").alias("checksum"),
             F.array_distinct(words).alias("words"),
             F.array_distinct(F.transform(words, F.lower)).alias("terms"),
         )
@@ -73,8 +73,10 @@ class BannedLists:
         return TermSet(terms, self._max_shipped_chars)
 
     def report_unloadable(self) -> list[int]:
-        """Log and return the numbers of those recent versions that cannot be loaded."""
-        numbers = [version.version_no for version in self._recent if not version.loadable]
+        """Log and return the numbers of all versions that cannot be loaded."""
+        unloadable = self._versions.where("not loadable").select("version_no", "loadable")
+        versions = self._recent if self._is_short else unloadable.toLocalIterator()
+        numbers = sorted(version.version_no for version in versions if not version.loadable)
         if numbers:
             log.warning("banned list versions %s cannot be loaded; earlier ones stay", numbers)
         return numbers
@@ -82,7 +84,12 @@ class BannedLists:
     def is_same_as(self, other: BannedLists) -> bool:
         """Whether both are known to read the same versions from the same files."""
         same_files = set(self._versions.inputFiles()) == set(other._versions.inputFiles())
-        return same_files and self._is_short and self._recent == other._recent
+        return same_files and self._totals == other._totals
+
+    def release(self) -> None:
+        """Free the executors' copies of the terms that were loaded."""
+        for name in {"newest", "ever_banned"} & vars(self).keys():
+            vars(self).pop(name).release()
 
     def held_words(self) -> DataFrame:
         """The words, in their own case, that the screen holds after each version."""
@@ -101,9 +108,19 @@ class BannedLists:
             versions = [version for version in self._recent if version.loadable]
             lookup = F.expr(_bisect(versions, f"unix_micros(`{time}`)", "NULL"))
             return rows.withColumn("version_no", lookup.cast("bigint"))
-        versions = self.loadable.withColumnRenamed("saved_at", time)
-        timeline = Timeline.by_time([], [time])
-        return timeline.asof_join(rows, versions, ["version_no"], tiebreak=["version_no"])
+
+        # Each row looks among the versions that were in force at some time of its day.
+        backwards = Timeline.by_time([], VERSION_ORDER, DAY).reversed()
+        turns = backwards.previous(self.loadable.drop("terms"), until=F.col("saved_at"))
+        first, last = period_no("saved_at", DAY), period_no(F.coalesce("until", "saved_at"), DAY)
+        days = turns.withColumn("_day", F.explode(F.sequence(first, last)))
+        listed = F.collect_list(F.struct(*VERSION_ORDER)).alias("_turns")
+        daily = Lookup.store(days.groupBy("_day").agg(listed), "list-days")
+        [last_day] = daily.table.agg(F.max("_day")).first()
+        dated = rows.withColumn("_day", F.least(period_no(time, DAY), F.lit(last_day)))
+        turn = F.array_max(F.filter("_turns", lambda version: version["saved_at"] <= F.col(time)))
+        joined = daily.join_to(dated, ["_day"], "left")
+        return joined.select(*rows.columns, turn["version_no"].alias("version_no"))
 
     def in_force(self, rows: DataFrame, time: str) -> DataFrame:
         """Narrow ``hits`` to the terms banned at each row's time, and add that ``version_no``."""
@@ -120,7 +137,7 @@ class BannedLists:
 
     def _narrow_hits(self, rows: DataFrame, version: str, name: str) -> DataFrame:
         # Only rows that were hit at all fetch their version's terms.
-        size = sum(version.size for version in self._recent) if self._is_short else math.inf
+        _, size, _ = self._totals
         lists = Lookup(self.loadable.select(F.col("version_no").alias("_list"), "terms"), size)
         asking = rows.withColumn("_list", F.when(F.size("hits") > 0, F.col(version)))
         listed = F.filter("hits", lambda term: F.array_contains("terms", term))
@@ -132,6 +149,15 @@ class BannedLists:
         """Whether ``_recent`` is the whole history."""
         return len(self._recent) <= self._max_inline_versions
 
+    @cached_property
+    def _totals(self) -> tuple[int, int, int]:
+        """The number of versions, their bytes, and a checksum of them all."""
+        if self._is_short:
+            sums = (sum(version[name] for version in self._recent) for name in ("size", "checksum"))
+            return (len(self._recent), *sums)
+        checksum = F.sum(F.col("checksum").cast("decimal(20,0)"))
+        return tuple(self._versions.agg(F.count("*"), F.sum("size"), checksum).first())
+
     @cached_property
     def _recent(self) -> list[Row]:
         """The last versions, oldest first: one more than can be inlined, if there are as many."""
@@ -155,7 +181,8 @@ class TermFile:
     """A term file that people edit while jobs run.
 
     Each state that the file is seen in is copied to an archive table. A job therefore always works
-    from a whole list, and still has the last good one after a restart with a broken file.
+    from a whole list, and still has the last good one after a restart with a broken file. A state
+    is dated when it is first seen: the file's own time says nothing once a backup is restored.
     """
 
     def __init__(self, file: Location, archive: Location):
@@ -164,10 +191,9 @@ class TermFile:
 
     def versions(self) -> DataFrame:
         """Archive the file if it has changed, and return all of its archived states."""
-        last = self._archive.read_last()
-        with scratch_scope():
-            present = read_term_file(self._file, self._archive.next_number() + 1)
-            present = materialize(present, "term-file")
-            if not present.select("body").subtract(last.select("body")).isEmpty():
-                self._archive.append(present)
+        body, last = term_file_body(self._file), self._archive.read_last().toArrow().to_pydict()
+        if last["body"] != [body]:
+            saved_at = max([datetime.now(UTC), *last["saved_at"]])
+            version = (self._archive.next_number() + 1, saved_at, body)
+            self._archive.append(local_rows(self._file.spark, self._archive.schema, [version]))
         return self._archive.read()

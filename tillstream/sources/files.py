@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import codecs
+import logging
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from itertools import compress
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_text, lines
 from tillstream.sources.storage import Location, materialize
-from tillstream.sources.tables import one_row
+from tillstream.sources.tables import SCHEMAS, local_rows, stream_files
+
+log = logging.getLogger(__name__)
 
 WHOLE_FILE_BYTES = 64 << 20
+# The suffixes by which Spark's text reader recognises compressed files.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_PARALLEL_OPENS = 32
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -30,7 +40,8 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 def read_line_files(source: Location, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The lines of a file, or of all files below a folder, as ``numbered_lines`` gives them.
 
-    A file's id is a hash of its path. Files above ``whole_file_bytes`` are read by many tasks.
+    A file's id is a hash of its path. Plain files above ``whole_file_bytes`` are read by many
+    tasks. Compressed files, whatever their size, are unpacked as they are read.
     """
     reader = source.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return _lines_of(reader.load(source.path), whole_file_bytes)
@@ -43,9 +54,9 @@ def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def arriving_files(folder: Location, per_batch: int) -> DataFrame:
-    """A stream with the ``path`` of every file that appears below a folder."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder.path, recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
+    """A stream with the ``path`` of a file, or of every file that appears below a folder."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": per_batch}
+    files = stream_files(folder.spark, folder.path, _FILE_SCHEMA, "binaryFile", **options)
     return files.select("path")
 
 
@@ -54,12 +65,13 @@ def _without_globbing(path: str) -> str:
 
 
 def _lines_of(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    is_small = F.col("length") <= whole_file_bytes
+    is_small = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
     small = files.where(is_small).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("modificationTime").alias("uploaded_at"),
         as_text("content").alias("body"),
     )
+    # These are some of the paths that Spark's own listing already holds in this process.
     large = [row[0] for row in files.where(~is_small).select("_metadata.file_path").collect()]
     if not large:
         return numbered_lines(small)
@@ -84,7 +96,9 @@ def _read_in_blocks(spark: SparkSession, uris: list[str]) -> DataFrame:
     )
 
     # The text reader swallows a byte order mark, which here is part of the first line.
-    marked = [uri for uri in uris if Location(spark, unquote(uri)).head(3) == codecs.BOM_UTF8]
+    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
+        heads = pool.map(lambda uri: Location(spark, unquote(uri)).head(3), uris)
+        marked = list(compress(uris, (head == codecs.BOM_UTF8 for head in heads)))
     line_no = F.col("serial") + F.col("shift")
     mark = F.when((line_no == 1) & F.col("uri").isin(marked), "\ufeff").otherwise("")
     return block_lines.join(shifts, block).select(
@@ -95,15 +109,19 @@ def _read_in_blocks(spark: SparkSession, uris: list[str]) -> DataFrame:
     )
 
 
-def read_term_file(source: Location, version_no: int = 1) -> DataFrame:
-    """The present state of a term file as one row of ``banned_lists``; missing, it has no body."""
-    spark = source.spark
-    version = F.lit(version_no).cast("bigint").alias("version_no")
-    exists = source.exists()
-    if exists and source.size():
-        file = spark.read.format("binaryFile").load(source.path)
-        return file.select(
-            version, F.col("modificationTime").alias("saved_at"), F.col("content").alias("body")
-        )
-    body = F.lit(b"" if exists else None).cast("binary")
-    return one_row(spark, version, F.current_timestamp().alias("saved_at"), body.alias("body"))
+def term_file_body(source: Location) -> bytes | None:
+    """What a term file holds now; None, with a warning, if it is missing or cannot be read.
+
+    The file is opened by its name, as Spark's readers would skip one that begins with _ or a dot.
+    """
+    try:
+        return source.read_bytes()
+    except Py4JJavaError as error:
+        log.warning("term file %s cannot be read: %s", source.path, error.java_exception)
+        return None
+
+
+def read_term_file(source: Location) -> DataFrame:
+    """The present state of a term file as the only row of a table like ``banned_lists``."""
+    version = (1, datetime.now(UTC), term_file_body(source))
+    return local_rows(source.spark, SCHEMAS["banned_lists"], [version])

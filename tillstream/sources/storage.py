@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import date
@@ -64,24 +64,20 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def head(self, length: int) -> bytes:
-        """The first bytes of this file."""
-        stream = self._files.open(self._path)
-        try:
+        """The first bytes of this file, decompressed if its name ends in a codec's suffix."""
+        codecs = getattr(self.spark._jvm, "org.apache.spark.io.HadoopCodecStreams")
+        with closing(codecs.createInputStream(self._files.getConf(), self._path)) as stream:
             return bytes(stream.readNBytes(length))
-        finally:
-            stream.close()
 
     def read_bytes(self) -> bytes:
-        """The contents of this small file."""
-        return self.head(self.size())
+        """The contents of this small file, from one opening of it."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def write_bytes(self, contents: bytes) -> None:
         """Create this path as a new file."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(contents)
-        finally:
-            stream.close()
 
     def create_marker(self) -> bool:
         """Create this path as an empty file. False if it was there already."""
@@ -117,9 +113,12 @@ def application_folder(spark: SparkSession) -> Location:
     return Location(spark, _application_folders[application])
 
 
-def scratch(spark: SparkSession, purpose: str) -> Location:
-    """A new folder below the shared checkpoint folder. It lasts until the application ends."""
-    folder = application_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
+def scratch(spark: SparkSession, purpose: str, parent: Location | None = None) -> Location:
+    """A new folder that lasts until its ``scratch_scope`` or the application ends.
+
+    It lies in the shared checkpoint folder, unless it must be on the file system of a ``parent``.
+    """
+    folder = (parent or application_folder(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}"
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)

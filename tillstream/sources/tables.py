@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 HEADERS_TYPE = "array<struct<header_key: string, header_value: binary>>"
 RECORD_SCHEMA = (
@@ -45,10 +51,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """Read a raw table as a stream; files added to it later arrive as further batches."""
+    options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], **options)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: object
+) -> DataFrame:
+    """Stream a file, or all files that appear in a folder, however old their own dates are."""
     # The file source takes a plain path for a folder, whereas a glob also matches a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = re.sub(r"(\w)/*$", r"[\1]", path)
+    return spark.readStream.load(pattern, file_format, schema, maxFileAge="36500d", **options)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -56,6 +73,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def local_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows from this process, handed over without starting Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     """A DataFrame with a single row of the given expressions."""
     return spark.range(1, numPartitions=1).select(*columns)

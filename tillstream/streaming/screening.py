@@ -51,6 +51,8 @@ def start_reloading_screen(
         # Terms are loaded and sent to the executors again only after an edit.
         present = BannedLists(read_versions())
         if lists is None or not present.is_same_as(lists):
+            if lists is not None:
+                lists.release()
             lists = present
             lists.report_unloadable()
         if by_logging_time:
