@@ -91,9 +91,11 @@ def test_segments_are_tight_and_separate(query, orders):
     assert own.sum() <= 0.65 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_reordering_moves_ordered_hits_up(query):
+def test_reordering_moves_ordered_hits_up(query, sql):
     found = query("search_rerank_learned")
+    shown = sql("SELECT called_at FROM response_hits JOIN client_calls USING (call_id)")
+    assert len(found) == (shown.called_at >= TRAINING_END).sum()
     for _, hits in found.groupby("call_id"):
         assert sorted(hits.new_position) == list(range(1, len(hits) + 1))
-    ordered = found[found.converted]
+    ordered = found[found.converted.eq(True)]
     assert (1 / ordered.new_position).mean() > (1 / ordered.position).mean()

@@ -16,12 +16,13 @@ from tillstream.functions.text import as_text
 
 # Field names and types of the three kinds of payload, and the action that marks a request.
 ORDER_FIELDS = "productId string, quantity int, timestamp bigint"
-PRODUCT_FIELDS = "id string, name string, category string, price variant, description string"
+PRODUCT_FIELDS = "id string, name string, category string, price string, description string"
 REQUEST_FIELDS = "user string, action string"
 RECOMMENDATION_ACTION = "recommendation_request"
 
 # Numbers are first read as variants, because the parser is very slow to report a wrong type.
 _LOOSE_ORDER_FIELDS = "productId string, quantity variant, timestamp variant"
+_LOOSE_PRODUCT_FIELDS = PRODUCT_FIELDS.replace("price string", "price variant")
 _FAULT = "_fault"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -119,13 +120,14 @@ def _plain_order_fields(text: Column) -> Column:
     )
 
 
-def product_columns(product: Column) -> dict[str, Column]:
+def product_columns(product: Column, number: Column) -> dict[str, Column]:
     """The typed columns of a struct parsed with ``PRODUCT_FIELDS``.
 
-    A price is a JSON number or a string of plain decimal digits, rounded to cents.
+    A price is a string of plain decimal digits, or a JSON number, whose exact text must be given
+    as ``number``. It is rounded to cents.
     """
-    number_or_digits = r'^"?((?<=")-?\d+(?:\.\d+)?(?="\z)|(?<!")-?\d.*)'
-    price = F.regexp_extract(F.to_json(product["price"]), number_or_digits, 1)
+    digits = F.regexp_substr(product["price"].cast("string"), F.lit(r"\A-?\d+(?:\.\d+)?\z"))
+    price = F.coalesce(F.regexp_substr(number, F.lit(r"\A-?\d.*")), digits)
     return {
         "product_id": product["id"],
         "name": product["name"],
@@ -137,7 +139,28 @@ def product_columns(product: Column) -> dict[str, Column]:
 
 def product_fields(text: Column) -> Column:
     """A struct of ``readable`` and the ``product_columns``."""
-    return json_fields(text, PRODUCT_FIELDS, product_columns)
+
+    def columns(product: Column) -> dict[str, Column]:
+        values = product_columns(product, F.to_json(product["price"]))
+        # A price that no variant can hold, such as an object with a repeated name, derails parsing.
+        as_texts = F.from_json(product[_FAULT], PRODUCT_FIELDS, _STRICT_JSON)
+        second_try = product_columns(as_texts, F.lit(""))
+        return {
+            name: F.when(product[_FAULT].isNull(), value).otherwise(second_try[name])
+            for name, value in values.items()
+        }
+
+    return json_fields(text, _LOOSE_PRODUCT_FIELDS, columns)
+
+
+def numbers_as_strings(text: Column) -> Column:
+    """The same JSON with every string value emptied and every number turned into a string.
+
+    Read beside the original, it tells each value's type and keeps all the digits of a number.
+    """
+    body = r'(?:[^"\\]++|\\.)*+'
+    emptied = F.regexp_replace(text, rf'("{body}"\s*:)|("){body}(")', "$1$2$3")
+    return F.regexp_replace(emptied, rf'\G((?:"{body}"|[^"\d-]++)*+)([\d.eE+-]++)', '$1"$2"')
 
 
 def request_fields(text: Column) -> Column:

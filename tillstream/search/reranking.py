@@ -25,8 +25,8 @@ def rerank(shown: DataFrame, bought: DataFrame, training_end: date) -> DataFrame
 
     A logistic regression learns from the earlier hits which ones were ordered. Shoppers favour the
     top of a list whatever stands there, so the position is a feature in training, and every hit is
-    then scored as if it stood first. The mean reciprocal rank of the ordered hits is logged for
-    the old order and the new.
+    then scored as if it stood first. Hits whose outcome is unknown teach nothing, but are reordered
+    like all others. The mean reciprocal rank of the ordered hits is logged for both orders.
     """
     is_example = F.col("called_at") < midnight(training_end)
     hits, seen = materialize_measured(
@@ -35,8 +35,8 @@ def rerank(shown: DataFrame, bought: DataFrame, training_end: date) -> DataFrame
         ordered=F.count_if(is_example & F.col("converted")),
         ignored=F.count_if(is_example & ~F.col("converted")),
     )
-    can_learn = seen["ordered"] and seen["ignored"]
-    log_odds = _fit(hits.where(is_example)) if can_learn else F.lit(0.0)
+    examples = hits.where(is_example).dropna(subset="converted")
+    log_odds = _fit(examples) if seen["ordered"] and seen["ignored"] else F.lit(0.0)
     in_response = Window.partitionBy("call_id").orderBy(F.desc("probability"), "position")
     reordered = (
         hits.where(~is_example)

@@ -7,7 +7,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import PRODUCT_FIELDS, json_fields, product_columns, with_fields
+from tillstream.functions.payloads import (
+    PRODUCT_FIELDS,
+    json_fields,
+    numbers_as_strings,
+    product_columns,
+    with_fields,
+)
 from tillstream.functions.text import is_filled
 from tillstream.functions.times import micros, micros_between
 from tillstream.operators.timeline import Timeline
@@ -15,50 +21,67 @@ from tillstream.shoppers.calls import CALL_ORDER, SEARCH_INFLUENCE, purchases
 from tillstream.sources.storage import materialize
 
 
-def flatten_hits(responses: DataFrame) -> DataFrame:
+def flatten_hits(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per element of ``hits.hits``, with its position and the product in its source.
 
-    Elements are cut out as text and read one by one, so an odd one spoils none of the others.
+    Elements are cut out as text and read one by one, so an odd one spoils none of the others. That
+    forgets their types and rounds long numbers, so both come from ``numbers_as_strings``.
     """
-    envelope = json_fields(
-        F.col("body"),
-        "hits struct<hits: array<string>>",
-        lambda response: {"hits": response["hits"]["hits"]},
-    )
 
-    def hit_columns(hit: Column) -> dict[str, Column]:
-        # As JSON text a quoted score keeps its quotes, and so is no number.
-        score = F.to_json(hit["_score"]).try_cast("double")
-        return {"doc_id": hit["_id"], "score": score, **product_columns(hit["_source"])}
+    def elements(body: Column) -> Column:
+        schema = "hits struct<hits: array<string>>"
+        return json_fields(body, schema, lambda whole: {"hits": whole["hits"]["hits"]})["hits"]
+
+    def read(element: Column) -> Column:
+        schema = f"_id string, _score string, _source struct<{PRODUCT_FIELDS}>"
+        is_object = F.col("element.numbers").startswith("{")
+        return F.from_json(F.when(is_object, element), schema)
 
-    hits = (
-        with_fields(responses, envelope)
-        .select("call_id", F.posexplode("hits").alias("index", "hit"))
-        .select("call_id", (F.col("index") + 1).alias("position"), "hit")
+    kept = ["call_id", *carried]
+    views = {"hit": F.col("body"), "numbers": numbers_as_strings(F.col("body"))}
+    both = F.arrays_zip(*(elements(body).alias(name) for name, body in views.items()))
+    listed = responses.select(*kept, F.posexplode(both).alias("index", "element"))
+    parsed = F.struct(*(read(F.col("element")[name]).alias(name) for name in views))
+    product = product_columns(F.col("hit._source"), F.col("numbers._source.price"))
+    return with_fields(listed, parsed).select(
+        *kept,
+        (F.col("index") + 1).alias("position"),
+        F.col("hit._id").alias("doc_id"),
+        F.col("numbers._score").try_cast("double").alias("score"),
+        *(value.alias(name) for name, value in product.items()),
     )
-    schema = f"_id string, _score variant, _source struct<{PRODUCT_FIELDS}>"
-    return with_fields(hits, json_fields(F.col("hit"), schema, hit_columns)).drop("hit", "readable")
 
 
 def shown_hits(
     responses: DataFrame, calls: DataFrame, within: timedelta = SEARCH_INFLUENCE
 ) -> DataFrame:
-    """The products shown at known terminals, and whether each was ``converted`` into a purchase."""
-    at_terminals = calls.where(F.col("terminal_id").isNotNull())
-    hits = flatten_hits(responses).where(is_filled("product_id")).drop("description")
-    asked = at_terminals.select(*CALL_ORDER, "terminal_id", "login", "arg1")
-    shown = materialize(hits.join(asked, "call_id"), "shown-hits")
-    bought = purchases(at_terminals).withColumn("bought_at", F.col("called_at"))
+    """Every hit with its call, and whether it was ``converted`` into a purchase.
+
+    That is null where it cannot be known: for a hit without a product id or without a terminal. A
+    response whose call is missing is dated by its receipt.
+    """
+    hits = flatten_hits(responses, "received_at").drop("description")
+    asked = hits.join(calls.select(*CALL_ORDER, "terminal_id", "login", "arg1"), "call_id", "left")
+    dated = asked.withColumn("called_at", F.coalesce("called_at", "received_at"))
+    shown = materialize(dated.drop("received_at"), "shown-hits")
+
+    is_traceable = F.col("terminal_id").isNotNull() & is_filled("product_id")
+    bought = purchases(calls).where(is_traceable).withColumn("bought_at", F.col("called_at"))
     ahead = Timeline.by_time(["terminal_id", "product_id"], CALL_ORDER).reversed()
-    followed = ahead.asof_join(shown, bought, ["bought_at"], strict=True)
+    followed = ahead.asof_join(shown.where(is_traceable), bought, ["bought_at"], strict=True)
     in_time = micros_between("called_at", "bought_at") <= micros(within)
-    return followed.withColumn("converted", F.coalesce(in_time, F.lit(False))).drop("bought_at")
+    judged = followed.withColumn("converted", F.coalesce(in_time, F.lit(False))).drop("bought_at")
+    return judged.unionByName(shown.where(~is_traceable), allowMissingColumns=True)
 
 
 def conversion_by_position(shown: DataFrame) -> DataFrame:
-    """How often the hit at each position of a response was then ordered."""
-    return shown.groupBy("position").agg(
-        F.count("*").alias("shown"),
-        F.count_if("converted").alias("converted"),
-        (F.count_if("converted") / F.count("*")).alias("rate"),
+    """How often the hit at each position of a response was then ordered, as far as is known."""
+    return (
+        shown.dropna(subset="converted")
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("shown"),
+            F.count_if("converted").alias("converted"),
+            (F.count_if("converted") / F.count("*")).alias("rate"),
+        )
     )
