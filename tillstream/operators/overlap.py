@@ -2,81 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import Lookup
+
 SHORT_SET = 12
 
+_SET_COLUMNS = ("tokens", "weights", "spare")
 
-def overlaps(left: DataFrame, right: DataFrame, short_set: int = SHORT_SET) -> DataFrame:
+
+def overlaps(
+    left: DataFrame, right: DataFrame, short_set: int = SHORT_SET, whole: bool = False
+) -> DataFrame:
     """Pair the rows whose ``tokens`` (distinct, ascending) share two or more members.
 
-    The other columns of each side must identify its rows, and are returned with ``shared``, the
-    number of common tokens, and ``weight``, the sum of their entries in the right side's optional
-    ``weights`` array.
+    The other columns of each side must identify its rows and hold no nulls. They are returned with
+    ``shared``, the number of common tokens, and ``weight``, the sum of their entries in the right
+    side's optional ``weights`` array. Both sides are read several times, so store costly ones.
 
-    A join on single tokens would produce every pair that shares just one frequent token. Instead,
-    two short sets meet on their two-token combinations, which yields real matches only; a long set,
-    whose combinations would be too many, meets the others token by token (Deng, Tao and Li,
-    "Overlap Set Similarity Joins with Theoretical Guarantees", 2018).
+    Pairs that share only the left side's optional ``spare`` tokens may be left out. With ``whole``,
+    only the pairs that share all tokens of the left side are wanted.
     """
     if "weights" not in right.columns:
         right = right.withColumn("weights", F.array_repeat(F.lit(0.0), F.size("tokens")))
-    left_ids = [name for name in left.columns if name != "tokens"]
-    right_ids = [name for name in right.columns if name not in ("tokens", "weights")]
-    tokens, weights = F.col("tokens"), F.col("weights")
-    is_long = F.size(tokens) > short_set
+    left_ids, right_ids = (side.drop(*_SET_COLUMNS).columns for side in (left, right))
+    pairs = (
+        meetings(left, right, short_set, whole)
+        .distinct()
+        .join(left.select(*left_ids, F.col("tokens").alias("asked")), left_ids)
+        .join(right, right_ids)
+        .withColumn("common", F.explode(F.array(F.array_intersect("asked", "tokens"))))
+        .where(F.size("common") >= (F.size("asked") if whole else 2))
+    )
 
-    # Tokens hold no blanks, so these stand-ins for a second token cannot clash with a real one.
-    of_long_right, of_short_right = F.lit(" long"), F.lit(" short")
+    def add_weight(total: Column, token: Column) -> Column:
+        return total + F.element_at("weights", F.array_position("tokens", token).cast("int"))
 
-    def left_probe(i: Column, second: Column) -> Column:
-        return F.struct(tokens[i].alias("first"), second.alias("second"))
+    weight = F.aggregate("common", F.lit(0.0), add_weight).alias("weight")
+    return pairs.select(*left_ids, *right_ids, F.size("common").alias("shared"), weight)
 
-    def right_probe(i: Column, second: Column, weight: Column) -> Column:
-        return F.struct(tokens[i].alias("first"), second.alias("second"), weight.alias("weight"))
 
-    left_probes = F.concat(
-        _each(lambda i: left_probe(i, of_long_right)),
-        F.when(is_long, _each(lambda i: left_probe(i, of_short_right))).otherwise(
-            _each_two(lambda i, j: left_probe(i, tokens[j]))
-        ),
-    )
-    own_kind = F.when(is_long, of_long_right).otherwise(of_short_right)
-    right_probes = F.concat(
-        _each(lambda i: right_probe(i, own_kind, weights[i])),
-        F.when(is_long, F.array()).otherwise(
-            _each_two(lambda i, j: right_probe(i, tokens[j], weights[i] + weights[j]))
-        ),
-    )
+def meetings(
+    left: DataFrame, right: DataFrame, short_set: int = SHORT_SET, whole: bool = False
+) -> DataFrame:
+    """The ids of the candidates for ``overlaps``, once for each key on which they meet.
 
-    # Size estimates don't know how many probes a row yields, so neither side may be broadcast.
-    has_two = F.size(tokens) >= 2
-    matches = left.where(has_two).select(*left_ids, F.inline(left_probes)).join(
-        right.where(has_two).select(*right_ids, F.inline(right_probes)).hint("merge"),
-        ["first", "second"],
-    )
-    by_twos = (~F.col("second").startswith(" ")).alias("by_twos")
-    met = matches.groupBy(*left_ids, *right_ids, by_twos).agg(
-        F.count("*").alias("meetings"), F.sum("weight").alias("weight")
+    A join on single tokens would produce every pair that shares just one frequent token. Instead,
+    two short sets meet on their two-token combinations (Deng, Tao and Li, 2018). A long set, whose
+    combinations would be too many, meets the others token by token, but never on the left set's
+    commonest token: a match must share another one anyway.
+    """
+    left, right = (side.where(F.size("tokens") >= 2) for side in (left, right))
+    left_ids, right_ids = (side.drop(*_SET_COLUMNS).columns for side in (left, right))
+    is_long = F.size("tokens") > short_set
+    twos = F.when(is_long, F.array()).otherwise(_each_two())
+
+    # Tokens hold no blanks, so these stand-ins for a second token cannot clash with a real one.
+    def alone(tokens: Column, kind_of_right: Column | str) -> Column:
+        return F.transform(tokens, lambda token: F.array(token, F.lit(kind_of_right)))
+
+    needed = F.array_except("tokens", "spare")
+    left_keys = F.concat(
+        alone(needed, " long"),
+        alone(F.when(is_long, needed).otherwise(F.array()), " short"),
+        F.filter(twos, lambda two: F.size(F.array_except(two, "spare")) > 0),
     )
+    own_kind = F.when(is_long, " long").otherwise(" short")
+    right_keys = F.concat(alone(F.col("tokens"), own_kind), twos)
+
+    def probes(rows: DataFrame, ids: list[str], keys: Column) -> DataFrame:
+        keyed = rows.select(*ids, F.explode(keys).alias("key"))
+        return keyed.withColumn("key", F.xxhash64("key"))
+
+    asking = probes(_with_spare(left, right, whole), left_ids, left_keys)
+    offered = probes(right, right_ids, right_keys)
+    return Lookup.store(asking, "probes").join_to(offered, ["key"]).drop("key")
 
-    # m common tokens make m(m-1)/2 combinations, in which each of them appears m-1 times.
-    from_twos = F.round((1 + F.sqrt(1 + 8 * F.col("meetings"))) / 2).cast("bigint")
-    shared = F.when(F.col("by_twos"), from_twos).otherwise(F.col("meetings"))
-    weight = F.col("weight") / F.when(F.col("by_twos"), from_twos - 1).otherwise(1)
-    pairs = met.select(*left_ids, *right_ids, shared.alias("shared"), weight.alias("weight"))
-    return pairs.where(F.col("shared") >= 2)
 
+def _with_spare(left: DataFrame, right: DataFrame, whole: bool) -> DataFrame:
+    """Make sure that the ``spare`` tokens of each left set include its commonest one."""
+    counts = right.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    ids = left.drop(*_SET_COLUMNS).columns
+    words = left.select(*ids, F.explode("tokens").alias("token"))
+    by_count = F.sort_array(F.collect_list(F.struct("count", "token")), asc=False)["token"]
+    counted = Lookup.store(counts, "token-counts").join_to(words, ["token"], "left")
+    ordered = left.join(counted.groupBy(*ids).agg(by_count.alias("by_count")), ids)
 
-def _each(build: Callable[[Column], Column]) -> Column:
-    return F.transform("tokens", lambda _, i: build(i))
+    spare = F.slice("by_count", 1, F.size("tokens") - 1 if whole else 1)
+    if "spare" in left.columns and not whole:
+        spare = F.when(F.arrays_overlap("spare", spare), F.col("spare")).otherwise(spare)
+    return ordered.withColumn("spare", spare)
 
 
-def _each_two(build: Callable[[Column, Column], Column]) -> Column:
-    def ending_at(j: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), j - 1), lambda i: build(i, j))
+def _each_two() -> Column:
+    def ending_in(second: Column, place: Column) -> Column:
+        return F.transform(F.slice("tokens", 1, place), lambda first: F.array(first, second))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.size("tokens") - 1), ending_at))
+    return F.flatten(F.transform("tokens", ending_in))

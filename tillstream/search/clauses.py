@@ -2,10 +2,10 @@
 
 import re
 
-# Parentheses nested deeper than this are read as if they were not there.
-MAX_DEPTH = 8
-# A fuzzy word allows one edit per three characters, up to this many.
-MAX_EDITS = 2
+# A fuzzy word without a number allows one edit per three characters, up to this many.
+DEFAULT_EDITS = 2
+# No text is as long as this, so a higher limit allows nothing more.
+_ANY_EDITS = 2**31 - 2
 
 CLAUSE_FIELDS = (
     "node int, parent int, depth int, role string, kind string, field string, text string, "
@@ -19,7 +19,7 @@ _CLAUSE = re.compile(
     (?: (?P<field> \w+ ) : )?
     (?: "(?P<phrase> [^"]* )" | (?P<open> \( ) | (?P<close> \) ) | (?P<word> [^\s()"^~]+ ) )
     (?: ~ (?P<edits> [0-9]* ) )?
-    (?: \^ (?P<boost> [0-9]{1,6} (?: \.[0-9]+ )? ) )?
+    (?: \^ (?P<boost> [0-9]+ (?: \.[0-9]+ )? ) )?
     """,
     re.VERBOSE,
 )
@@ -40,9 +40,6 @@ def split_clauses(query: str, default_field: str) -> list[dict]:
             if len(open_groups) > 1:
                 open_groups.pop()["boost"] = boost
             continue
-        if match["open"] and group["depth"] + 1 >= MAX_DEPTH:
-            open_groups.append(group)
-            continue
 
         joined = match["link"] in ("AND", "&&")
         before = last_member.get(group["node"])
@@ -76,5 +73,5 @@ def _subject(match: re.Match) -> dict:
         return {"kind": "wildcard", "text": word, "edits": 0}
     if match["edits"] is None:
         return {"kind": "word", "text": word, "edits": 0}
-    edits = int(match["edits"][:2]) if match["edits"] else len(word) // 3
-    return {"kind": "fuzzy", "text": word, "edits": min(edits, MAX_EDITS)}
+    edits = float(match["edits"] or min(len(word) // 3, DEFAULT_EDITS))
+    return {"kind": "fuzzy", "text": word, "edits": int(min(edits, _ANY_EDITS))}

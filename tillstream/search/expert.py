@@ -1,8 +1,9 @@
 """Searches with operators.
 
 ``a b`` any of them; ``a AND b`` or ``+a +b`` all; ``-a`` or ``NOT a`` without; ``category:a`` in
-another field than the name; ``"a b"`` in a row; ``a*`` and ``a?c`` wildcards; ``a~`` or ``a~1``
-misspelt; ``a^2`` counting double; ``(a b) AND c`` grouped. Exclusions alone find nothing.
+another field than the name, including ``id:a1`` and ``price:4.5``; ``"a b"`` in a row; ``a*`` and
+``a?c`` wildcards; ``a~`` or ``a~1`` misspelt; ``a^2`` counting double; ``(a b) AND c`` grouped to
+any depth. Exclusions alone find nothing.
 
 Clauses become rows. Each distinct one is joined with the postings once, for all queries that use
 it, and groups are then settled by aggregation, the innermost first.
@@ -20,7 +21,7 @@ from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import for_each_rank, global_rank, top_k
 from tillstream.search import clauses as clause_syntax
 from tillstream.search.documents import TEXT_FIELDS, field_texts
-from tillstream.search.patterns import fitting_tokens
+from tillstream.search.patterns import fitting_tokens, plain_wildcard
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, by_score
 from tillstream.search.words import phrase_starts
@@ -30,6 +31,8 @@ from tillstream.sources.storage import materialize, materialize_measured
 cloudpickle.register_pickle_by_value(clause_syntax)
 
 DEFAULT_FIELD = "name"
+FIELDS = (*TEXT_FIELDS, "id", "price")
+_LEVELS_PER_CUT = 6
 _SUBJECT = ["kind", "field", "text", "edits"]
 
 
@@ -42,16 +45,18 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
         _describe(texts.select("query_id", F.inline(_split(F.col("query_text"))))),
         "clauses",
         deepest=F.max("depth"),
-        **{name: F.bool_or(F.col("field") == name) for name in TEXT_FIELDS},
+        **{name: F.bool_or(F.col("field") == name) for name in FIELDS},
     )
-    fields = [name for name in TEXT_FIELDS if found[name] or name == DEFAULT_FIELD]
-    index = FieldIndex.build(documents, fields)
+    fields = [name for name in FIELDS if found[name] or name == DEFAULT_FIELD]
+    contents = {"id": F.col("product_id"), "price": _price_token(F.col("price"))}
+    searched = documents.withColumns({name: contents[name] for name in contents.keys() & fields})
+    index = FieldIndex.build(searched, fields)
 
     special = clauses.where("not is_plain")
     leaves = special.where(F.col("kind") != "group")
     subjects = leaves.groupBy(*_SUBJECT).agg(F.bool_and("is_alone").alias("is_alone"))
     matches = _word_matches(subjects, index, k).unionByName(
-        _phrase_matches(subjects, index, field_texts(documents, fields))
+        _phrase_matches(subjects, index, field_texts(searched, fields))
     )
     scores = _evaluate(special, _satisfied(leaves, matches, k), found["deepest"] or 0)
     answered = texts.join(top_k(scores, ["query_id"], by_score(), k), "query_id").drop("query_id")
@@ -73,6 +78,11 @@ def _split(query: Column) -> Column:
     return split(query)
 
 
+def _price_token(price: Column) -> Column:
+    """A price as a single token, in which underscores stand for the sign and the point."""
+    return F.translate(price.try_cast("decimal(20,10)").cast("string"), "-.", "__")
+
+
 def _describe(clauses: DataFrame) -> DataFrame:
     """Add how many clauses each one's group requires, and which shortcuts its query allows."""
     query = Window.partitionBy("query_id")
@@ -84,9 +94,11 @@ def _describe(clauses: DataFrame) -> DataFrame:
     )
     required = F.count_if(F.col("role") == "required")
     is_meaningful = F.col("kind").isin("group", "wildcard") | (F.size(tokens("text")) > 0)
+    is_price = (F.col("field") == "price") & (F.col("kind") == "word")
+    price = F.when(is_price, _price_token(F.col("text")))
     return clauses.where(is_meaningful).withColumns(
         {
-            "text": F.lower("text"),
+            "text": F.lower(F.coalesce(price, plain_wildcard(F.col("text")))),
             "is_plain": F.bool_and(is_plain_word).over(query),
             "is_alone": F.count("*").over(query) == 1,
             "required": required.over(Window.partitionBy("query_id", "parent")),
@@ -100,6 +112,8 @@ def _evaluate(clauses: DataFrame, satisfied: DataFrame, deepest: int) -> DataFra
         satisfied = materialize(satisfied, "satisfied-clauses")
     groups = _settle_groups(satisfied.where(F.col("depth") == deepest))
     for depth in reversed(range(deepest)):
+        if (deepest - depth) % _LEVELS_PER_CUT == 0:
+            groups = materialize(groups, "satisfied-groups")
         subgroups = clauses.join(groups, ["query_id", "node"])
         groups = _settle_groups(satisfied.where(F.col("depth") == depth).unionByName(subgroups))
     return groups.drop("node")

@@ -30,9 +30,10 @@ def facets(documents: DataFrame, queries: QueryBatch, facet: str) -> DataFrame:
 
     per_token = names.withColumn("token", F.explode("tokens")).groupBy("token", facet)
     counted = queries.words.join(per_token.agg(hits, *prices), "token").drop("token")
-    keyed_names = names.select(fingerprint("tokens").alias("name_key"), facet, "hits", "tokens")
-    counted_again = overlaps(queries.sets, keyed_names).select(
-        "query_key", facet, ((1 - F.col("shared")) * F.col("hits")).alias("hits")
+    # Inside a struct, a null facet can be joined on.
+    name = F.struct(fingerprint("tokens"), facet, "hits").alias("name")
+    counted_again = overlaps(queries.sets, names.select(name, "tokens")).select(
+        "query_key", f"name.{facet}", ((1 - F.col("shared")) * F.col("name.hits")).alias("hits")
     )
     both = counted.unionByName(counted_again, allowMissingColumns=True)
     return both.groupBy("query_key", facet).agg(hits, *prices)
@@ -61,9 +62,8 @@ def bestsellers_first(
 
     names = sold.select("product_id", "units", "tokens")
     leaders = top_k(names.withColumn("token", F.explode("tokens")), ["token"], by_sales, k)
-    sized = queries.sets.withColumn("wanted", F.size("tokens"))
-    one_word = sized.where(F.col("wanted") == 1).withColumn("token", F.get("tokens", 0))
-    several_words = overlaps(sized, names).where(F.col("shared") == F.col("wanted"))
+    one_word = queries.sets.where(F.size("tokens") == 1).withColumn("token", F.get("tokens", 0))
+    several_words = overlaps(queries.sets, names, whole=True)
     hit = ["query_key", "product_id", "units"]
     found = one_word.join(leaders, "token").select(*hit).union(several_words.select(*hit))
     best = queries.for_every_text(top_k(found, ["query_key"], by_sales, k))

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.search.clauses import MAX_EDITS
+from tillstream.operators.joins import Lookup
+from tillstream.operators.ranking import top_k
 
-# Tokens are filed under all their substrings up to the first length, and under their longer
-# beginnings up to the second.
+# Tokens, with a blank at both ends, are filed under all their substrings up to the first length,
+# and under their longer beginnings up to the second.
 _ANCHOR_LENGTH = 3
 _BEGINNING_LENGTH = 12
 
@@ -18,48 +19,81 @@ _BEGINNING_LENGTH = 12
 def fitting_tokens(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Join patterns (kind, field, text, edits) with each ``token`` of their field that they allow.
 
-    ``fit`` is 1 for a wildcard and falls with every edit for a fuzzy word. A fitting token must
-    contain a wildcard's longest plain stretch, or one of the n + 1 pieces of a word within n edits,
-    so the beginning of that stretch or piece is the key of an equi-join. A wildcard with a long
-    plain beginning, the usual kind, is looked up by that.
+    ``fit`` is 1 for a wildcard and falls with every edit for a fuzzy word, so such a word fits no
+    token with which it shares nothing.
     """
-    is_wildcard = F.col("kind") == "wildcard"
-    needles = F.when(is_wildcard, F.array(_longest_stretch())).otherwise(_pieces())
-    anchors = F.array_distinct(F.transform(needles, lambda s: F.substring(s, 1, _ANCHOR_LENGTH)))
-    beginning = F.regexp_extract("text", f"[^*?]{{0,{_BEGINNING_LENGTH}}}", 0)
-    has_long_beginning = is_wildcard & (F.length(beginning) > _ANCHOR_LENGTH)
-    anchors = F.when(has_long_beginning, F.array(beginning)).otherwise(anchors)
-    filed = vocabulary.select("field", "token", F.explode(_token_anchors()).alias("anchor"))
-    fit = F.when(is_wildcard, _wildcard_fit()).otherwise(_fuzzy_fit())
-    return (
-        patterns.withColumn("anchor", F.explode(anchors))
-        .join(filed.hint("merge"), ["field", "anchor"])
-        .select(*patterns.columns, "token", fit.alias("fit"))
-        .where(F.col("fit") > 0)
-        .distinct()
+    fit = F.when(F.col("kind") == "wildcard", _wildcard_fit()).otherwise(_fuzzy_fit())
+    tried = candidate_tokens(patterns, vocabulary).withColumn("fit", fit)
+    return tried.where(F.col("fit") > 0).distinct()
+
+
+def candidate_tokens(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Join patterns with the tokens that are worth trying, by an equi-join on anchor and length.
+
+    A fitting token contains all plain stretches of a wildcard, or one of the n + 1 pieces of a word
+    within n edits. Each such *needle* is looked up by the anchor that the fewest tokens of a
+    possible length have. A pattern without any plain character is settled by the length alone.
+    """
+    place = ["field", "anchor", "length"]
+    framed = F.concat(F.lit(" "), "token", F.lit(" "))
+    filed = vocabulary.select("field", "token", F.length("token").alias("length")).withColumn(
+        "anchor", F.explode(_anchors(framed))
     )
+    needles = patterns.select("*", F.posexplode(_needles()).alias("needle", "stretches"))
+    own_anchors = F.array_distinct(F.flatten(F.transform("stretches", _anchors)))
+    offers = needles.withColumn("anchor", F.explode(own_anchors)).drop("stretches")
+
+    by_length = F.collect_list(F.struct("length", "count")).alias("lengths")
+    sizes = filed.groupBy(*place).count().groupBy("field", "anchor").agg(by_length)
+    shortest, longest = _lengths()
+    possible = F.filter("lengths", lambda entry: entry["length"].between(shortest, longest))
+    sized = (
+        Lookup.store(sizes, "anchors")
+        .join_to(offers, ["field", "anchor"], "left")
+        .withColumn("lengths", possible)
+    )
+    cost = F.aggregate("lengths.count", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    rarest = top_k(sized, [*patterns.columns, "needle"], [cost.asc_nulls_first(), "anchor"], 1)
+    probes = rarest.select(*patterns.columns, "anchor", F.explode("lengths.length").alias("length"))
+    found = Lookup.store(probes.distinct(), "probes").join_to(filed, place)
+    return found.select(*patterns.columns, "token")
+
 
+def plain_wildcard(text: Column) -> Column:
+    """One spelling for all patterns without a plain character that allow the same lengths."""
+    blank = F.concat(F.replace(text, F.lit("*")), F.regexp_extract(text, r"\*", 0))
+    return F.when(text.rlike(r"\A[*?]+\z"), blank).otherwise(text)
 
-def _longest_stretch() -> Column:
-    stretches = F.split("text", r"[*?]")
-    return F.array_max(F.transform(stretches, lambda s: F.struct(F.length(s), s.alias("s"))))["s"]
 
+def _needles() -> Column:
+    """Lists of stretches; a token must contain all those of at least one list."""
+    stretches = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), r"[*?]+")
+    pieces = F.least(F.col("edits") + 1, F.length("text")).cast("bigint")
 
-def _pieces() -> Column:
     def boundary(number: Column) -> Column:
-        return F.floor(number * F.length("text") / (F.col("edits") + 1)).cast("int")
+        return F.floor(number * F.length("text") / pieces).cast("int")
 
     def piece(number: Column) -> Column:
-        return F.substring("text", boundary(number) + 1, boundary(number + 1) - boundary(number))
+        length = boundary(number + 1) - boundary(number)
+        return F.array(F.substring("text", boundary(number) + 1, length))
+
+    of_fuzzy = F.transform(F.sequence(F.lit(0), pieces - 1), piece)
+    return F.when(F.col("kind") == "wildcard", F.array(stretches)).otherwise(of_fuzzy)
+
 
-    return F.transform(F.sequence(F.lit(0), "edits"), piece)
+def _lengths() -> tuple[Column, Column]:
+    """The fewest and the most characters that a fitting token can have."""
+    text, length = F.col("text"), F.length("text").cast("bigint")
+    stars = length - F.length(F.replace(text, F.lit("*")))
+    return length - stars - F.col("edits"), length + F.col("edits") + stars * 2**31
 
 
-def _token_anchors() -> Column:
-    lengths = range(_ANCHOR_LENGTH + 1)
-    of_length = (F.regexp_extract_all("token", F.lit(f"(?=(.{{{n}}}))."), 1) for n in lengths)
-    beginnings = (F.substring("token", 1, n + 1) for n in range(_ANCHOR_LENGTH, _BEGINNING_LENGTH))
-    return reduce(F.array_union, of_length, F.array(*beginnings))
+def _anchors(text: Column) -> Column:
+    lengths = range(1, _ANCHOR_LENGTH + 1)
+    of_length = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths)
+    start = F.when(text.startswith(" "), text).otherwise("")
+    beginnings = (F.substring(start, 1, n + 1) for n in range(_ANCHOR_LENGTH, _BEGINNING_LENGTH))
+    return reduce(F.array_union, of_length, F.array(F.lit(""), *beginnings))
 
 
 def _wildcard_fit() -> Column:
@@ -68,6 +102,6 @@ def _wildcard_fit() -> Column:
 
 
 def _fuzzy_fit() -> Column:
-    distance = F.levenshtein("text", "token", MAX_EDITS)
+    distance = F.call_function("levenshtein", F.col("text"), F.col("token"), F.col("edits"))
     longer = F.greatest(F.length("text"), F.length("token"))
-    return F.when(distance.between(0, F.col("edits")), 1 - distance / longer)
+    return F.when(distance >= 0, 1 - distance / longer)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import Lookup
@@ -18,7 +18,7 @@ from tillstream.operators.overlap import overlaps
 from tillstream.operators.ranking import top_k
 from tillstream.search.documents import field_texts, opens_text, postings
 from tillstream.search.queries import QueryBatch, query_table
-from tillstream.sources.storage import materialize_measured
+from tillstream.sources.storage import materialize, materialize_measured
 
 # BM25's saturation of repeated tokens and its correction for text length.
 K1 = 1.2
@@ -101,9 +101,10 @@ class FieldIndex:
     def best_matches(self, queries: QueryBatch, k: int, fields: Sequence[str]) -> DataFrame:
         """Each query's ``k`` best documents with any of its tokens, by their best field."""
         scored = self.scored(queries.words).where(F.col("field").isin(*fields))
-        leaders = top_k(scored, ["field", "token"], by_score(), k)
-        single = queries.words.join(leaders, "token")
-        several = overlaps(queries.sets, _scored_token_sets(scored, k))
+        leaders = Lookup.store(top_k(scored, ["field", "token"], by_score(), k), "leaders")
+        single = leaders.join_to(queries.words, ["token"])
+        sets = materialize(_scored_token_sets(scored, k), "token-sets")
+        several = overlaps(_query_token_sets(single, k), sets)
 
         columns = ["query_key", "doc_id", "score"]
         candidates = (
@@ -115,6 +116,27 @@ class FieldIndex:
         return queries.for_every_text(top_k(candidates, ["query_key"], by_score(), k))
 
 
+def _query_token_sets(single: DataFrame, k: int) -> DataFrame:
+    """Each query's known ``tokens``, and as ``spare`` those that cannot place a document.
+
+    These are its weakest tokens, whose best scores together stay below what ``k`` documents already
+    reach with a single token.
+    """
+    rank, score = F.col("rank"), F.col("score")
+    per_token = single.groupBy("query_key", "token").agg(
+        F.max(score).alias("best"), F.max(F.when(rank == k, score)).alias("reached")
+    )
+    query = Window.partitionBy("query_key")
+    together = F.sum("best").over(query.orderBy("best", "token")) + 2 * 10**-SCORE_DECIMALS
+    spare = F.when(together < F.max("reached").over(query), F.col("token"))
+    return (
+        per_token.withColumn("spare", spare)
+        .groupBy("query_key")
+        .agg(F.sort_array(F.collect_list("token")), F.collect_list("spare"))
+        .toDF("query_key", "tokens", "spare")
+    )
+
+
 def _scored_token_sets(scored: DataFrame, k: int) -> DataFrame:
     """Each text's searched tokens and their scores. Of identical ones, only ``k`` can place."""
     entries = F.sort_array(F.collect_list(F.struct("token", "score")))
