@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows
 from tillstream.functions.times import MINUTE
+from tillstream.operators import itemsets
 from tillstream.operators.graph import connected_components, page_rank
 from tillstream.operators.itemsets import Baskets
-from tillstream.operators.overlap import overlaps
+from tillstream.operators.overlap import meetings, overlaps
 from tillstream.operators.quantiles import lower_median
 from tillstream.operators.ranking import global_rank
 from tillstream.operators.spacing import spaced_instants
@@ -138,6 +139,14 @@ def test_overlaps_of_short_and_long_sets(spark, dice):
     assert_rows(found, [row for row in expected if row[2] >= 2])
 
 
+@pytest.mark.parametrize("count", [100, 400])
+def test_long_sets_do_not_meet_on_a_word_that_all_of_them_have(spark, count):
+    queries = [(n, ["all", f"own{n}"]) for n in range(count)]
+    texts = [(n, sorted([*own, *(f"{n}-{i}" for i in range(15))])) for n, own in queries]
+    left = frame(spark, "i int, tokens array<string>", queries)
+    assert meetings(left, frame(spark, "j int, tokens array<string>", texts)).count() == count
+
+
 @pytest.fixture
 def contents(dice) -> list[list[str]]:
     items = [f"p{n}" for n in range(22)] + ["я\U0001f6d2", "я！"]
@@ -163,7 +172,10 @@ def test_partners_are_exact_for_baskets_of_any_size(spark, contents, small_baske
 
 
 @pytest.mark.parametrize("small_basket", [100, 4])
-def test_frequent_sets_are_exact_for_baskets_of_any_size(spark, contents, small_basket):
+def test_frequent_sets_are_exact_for_baskets_of_any_size(
+    spark, contents, small_basket, monkeypatch
+):
+    monkeypatch.setattr(itemsets, "BASKETS_PER_LIST", small_basket)
     counts = Counter(
         subset for items in contents for size in (2, 3, 4) for subset in combinations(items, size)
     )

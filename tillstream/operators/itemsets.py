@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from tillstream.operators.ranking import top_k
 from tillstream.sources.storage import materialize, materialize_measured
 
 SMALL_BASKET = 32
+BASKETS_PER_LIST = 1_000
 TILE_MEMBERS = 20_000
 TILE_KNOWN_PAIRS = 250_000
 
@@ -68,26 +69,24 @@ class Baskets:
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """All sets of two to ``max_size`` ``items`` (ascending) in at least so many ``baskets``.
 
-        Sets grow by one item at a time, and only by joining two frequent sets of one basket that
-        differ in their last item. Items are ordered from rare to common, so a bestseller is always
-        added last and never makes a long list of siblings.
+        Each longer candidate is formed once, from two frequent sets that differ in their last item,
+        and only if all its subsets are frequent are the basket lists of those two intersected.
+        Items are ordered from rare to common, so a bestseller is always added last and never makes
+        a long list of siblings.
         """
         pairs = materialize(self._rare_to_common(self._pair_counts(min_baskets)), "item-pairs")
-        frequent = pairs.select(F.array("item", "partner").alias("items"), F.col("together"))
-        found = frequent.withColumnRenamed("together", "baskets")
-        occurrences = self._pair_occurrences(pairs)
-        for _ in range(3, max_size + 1):
-            candidates, measured = materialize_measured(
-                _extend(occurrences), "item-sets", rows=F.count("*")
-            )
+        items = F.array("item", "partner").alias("items")
+        found = [pairs.select(items, "last", F.col("together").alias("baskets"))]
+        lists = self._pair_lists(pairs)
+        for size in range(3, max_size + 1):
+            lists = _intersected(_candidates(found[-1], size), lists, min_baskets)
+            lists, measured = materialize_measured(lists, "basket-lists", rows=F.count("*"))
             if not measured["rows"]:
                 break
-            counts = candidates.groupBy("prefix", "last").agg(F.count("*").alias("baskets"))
-            counts = counts.where(F.col("baskets") >= min_baskets)
-            items = F.array_append("prefix", F.col("last.partner")).alias("items")
-            found = found.unionByName(counts.select(items, "baskets"))
-            occurrences = candidates.join(counts, ["prefix", "last"], "left_semi")
-        return found.withColumn("items", F.sort_array("items"))
+            counts = lists.groupBy("items", "last").agg(F.sum(F.size("holders")).alias("baskets"))
+            found.append(materialize(counts.where(F.col("baskets") >= min_baskets), "item-sets"))
+        ascending = F.sort_array("items").alias("items")
+        return reduce(DataFrame.union, found).select(ascending, "baskets")
 
     def _small_pairs(self) -> DataFrame:
         """(basket, item, partner) with item < partner, for the small baskets."""
@@ -139,16 +138,25 @@ class Baskets:
         counted = self.with_basket_counts(pairs)
         first = F.struct(F.col("item_baskets").alias("baskets"), F.col("item").alias("partner"))
         last = F.struct(F.col("partner_baskets").alias("baskets"), "partner")
-        return counted.where(first < last).select("item", "partner", "together", last.alias("last"))
+        return counted.where(first < last).withColumn("last", last).drop("partner_baskets")
 
-    def _pair_occurrences(self, pairs: DataFrame) -> DataFrame:
-        """(basket, prefix, last) for every basket that holds one of the frequent pairs."""
+    def _pair_lists(self, pairs: DataFrame) -> DataFrame:
+        """The ``holders`` of each frequent pair of ``items``, in ``chunks`` of bounded length.
+
+        How a list is cut depends only on its first item, so siblings are cut alike.
+        """
         found = _both_directions(self._small_pairs()).join(pairs, ["item", "partner"])
         if self._blocks:
             partners = self._large.select("basket", F.col("item").alias("partner"))
             offered = self._large.join(pairs, "item")
             found = found.unionByName(offered.join(partners, ["basket", "partner"], "left_semi"))
-        return found.select("basket", F.array("item").alias("prefix"), "last")
+        chunks = F.ceil(F.col("item_baskets") / BASKETS_PER_LIST)
+        lists = found.groupBy(
+            F.array("item", "partner").alias("items"),
+            chunks.alias("chunks"),
+            F.pmod(F.xxhash64("basket"), chunks).alias("chunk"),
+        )
+        return materialize(lists.agg(F.collect_list("basket").alias("holders")), "basket-lists")
 
 
 def _block_count(in_large: float, large_pairs: float, small_pairs: float, tile_members: int) -> int:
@@ -166,14 +174,47 @@ def _both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "partner"), turned)), *others)
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
-    siblings = occurrences.withColumnRenamed("last", "next").hint("merge")
-    longer = F.array_append("prefix", F.col("last.partner")).alias("prefix")
-    return (
-        occurrences.join(siblings, ["basket", "prefix"])
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The ``items`` and ``last`` of the sets of this size whose subsets are all frequent."""
+    prefix = F.slice("items", 1, size - 2).alias("prefix")
+    siblings = Lookup.store(frequent.select(prefix, F.col("last").alias("next")), "siblings")
+    longer = F.array_append("items", F.col("next.partner")).alias("items")
+    # Few sets can have very many siblings, so they are spread over all tasks first.
+    tasks = frequent.sparkSession.sparkContext.defaultParallelism
+    spread = frequent.repartition(tasks, "items").select("*", prefix)
+    candidates = (
+        siblings.join_to(spread, ["prefix"])
         .where(F.col("last") < F.col("next"))
-        .select("basket", longer, F.col("next").alias("last"))
+        .select(longer, F.col("next").alias("last"))
     )
+    subsets = Lookup(frequent.select(F.col("items").alias("subset")), siblings.size)
+    for place in range(size - 2):
+        tried = candidates.withColumn("subset", _without(place, size))
+        candidates = subsets.join_to(tried, ["subset"], "left_semi").drop("subset")
+    return candidates
+
+
+def _intersected(candidates: DataFrame, lists: DataFrame, min_baskets: int) -> DataFrame:
+    """The basket lists of candidates, without those that can already be seen to be too short."""
+    size = F.size("items")
+    parents = {
+        "one": F.slice("items", 1, size - 1),
+        "other": F.array_append(F.slice("items", 1, size - 2), F.col("last.partner")),
+    }
+    one = lists.select(F.col("items").alias("one"), "chunks", "chunk", "holders")
+    other = lists.select(F.col("items").alias("other"), "chunk", F.col("holders").alias("others"))
+    return (
+        candidates.withColumns(parents)
+        .join(one, "one")
+        .join(other, ["other", "chunk"])
+        .withColumn("holders", F.array_intersect("holders", "others"))
+        .where(F.size("holders") >= F.when(F.col("chunks") == 1, min_baskets).otherwise(1))
+        .select("items", "last", "chunks", "chunk", "holders")
+    )
+
+
+def _without(place: int, size: int) -> Column:
+    return F.array(*(F.col("items")[n] for n in range(size) if n != place))
 
 
 def _tile_counter(min_together: int, k: int | None) -> Callable[..., pd.DataFrame]:

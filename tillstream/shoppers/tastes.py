@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import midnight
-from tillstream.operators.itemsets import Baskets
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ranking import global_rank, top_k
 from tillstream.shoppers.recommendations import first_unowned
-from tillstream.sources.storage import materialize
+from tillstream.sources.storage import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
 _NEIGHBOURS = 20
+# A purchase is related to this many of its buyer's next new products.
+_CONTEXT = 16
 # A product with few buyers says little about them: this many imaginary ones dilute its shares.
 _PRIOR_BUYERS = 10
 _POPULARITY_WEIGHT = 0.3
@@ -26,22 +27,28 @@ _POPULARITY_WEIGHT = 0.3
 def recommend_by_taste(bought: DataFrame, training_end: date, k: int = 10) -> DataFrame:
     """``k`` new products for each login, learned from the purchases before ``training_end``.
 
-    Item-based collaborative filtering (Deshpande and Karypis, 2004): every product a login has
-    speaks for its nearest neighbours with the share of its buyers who also bought them. A little
-    popularity breaks ties and serves logins about whom nothing can be said. How many of the
-    recommendations were bought later is logged, beside the figure for plain bestsellers.
+    Item-based collaborative filtering (Deshpande and Karypis, 2004) over a sliding context, as word
+    embeddings use: every product a login has speaks for its nearest neighbours with the share of
+    its buyers who bought them shortly before or after. Every purchase counts, and each costs the
+    same however long its history is. A little popularity breaks ties and serves logins about whom
+    nothing can be said. How many of the recommendations were bought later is logged, beside the
+    figure for plain bestsellers.
     """
     is_past = F.col("called_at") < midnight(training_end)
-    past, later = (bought.where(side).select("login", "product_id") for side in (is_past, ~is_past))
-    histories = Baskets(past.distinct().toDF("basket", "item"))
-    history = histories.members.toDF("login", "product_id")
-    buyers = histories.item_counts.table.toDF("product_id", "buyers")
+    later = bought.where(~is_past).select("login", "product_id")
+    past = bought.where(is_past).groupBy("login", "product_id").agg(F.min("called_at").alias("at"))
+    in_order = global_rank(past, ["login", "at", "product_id"], "turn")
+    history = in_order.select("login", "product_id")
+    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
     chart = global_rank(buyers, [F.desc("buyers"), "product_id"], "place")
-    bestsellers = first_unowned(history.select("login").distinct(), history, chart, k)
+    logins, counted = materialize_measured(
+        history.select("login").distinct(), "logins", logins=F.count("*")
+    )
+    bestsellers = first_unowned(logins, history, chart, k)
     bestsellers = materialize(bestsellers.select("login", "product_id"), "bestsellers")
 
     share = F.col("together") / (F.col("buyers") + _PRIOR_BUYERS)
-    neighbours = histories.partners(1, _NEIGHBOURS).withColumnRenamed("item", "product_id")
+    neighbours = _neighbours(in_order)
     affinities = neighbours.join(chart, "product_id").select(
         F.col("product_id").alias("item"),
         F.col("partner").alias("product_id"),
@@ -49,7 +56,7 @@ def recommend_by_taste(bought: DataFrame, training_end: date, k: int = 10) -> Da
     )
     owned = history.toDF("login", "item")
     related = Lookup.store(affinities, "affinities").join_to(owned, ["item"]).drop("item")
-    popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(histories.count, 1)
+    popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(counted["logins"], 1)
     scored = (
         related.unionByName(bestsellers.withColumn("affinity", F.lit(0.0)))
         .groupBy("login", "product_id")
@@ -64,6 +71,17 @@ def recommend_by_taste(bought: DataFrame, training_end: date, k: int = 10) -> Da
     return best
 
 
+def _neighbours(in_order: DataFrame) -> DataFrame:
+    """Each product's commonest ``partner``-s within the context, and how often ``together``."""
+    following = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + _CONTEXT)).alias("turn")
+    partners = in_order.select("login", "turn", F.col("product_id").alias("partner"))
+    pairs = in_order.select("login", "product_id", following).join(partners, ["login", "turn"])
+    turned = F.struct(F.col("partner").alias("product_id"), F.col("product_id").alias("partner"))
+    both_ways = pairs.select(F.inline(F.array(F.struct("product_id", "partner"), turned)))
+    counts = both_ways.groupBy("product_id", "partner").agg(F.count("*").alias("together"))
+    return top_k(counts, ["product_id"], [F.desc("together"), "partner"], _NEIGHBOURS)
+
+
 def _hits(later: DataFrame, model: DataFrame, baseline: DataFrame) -> tuple[int, int]:
     pair = ["login", "product_id"]
     offers = model.select(*pair, F.lit(True).alias("by_model")).union(
