@@ -100,7 +100,7 @@ def test_loading_a_week_again_changes_no_total(log, folder):
 def test_closed_hours_are_final_and_account_for_every_order(
     log, folder, topics, settings, crash_after_every_write
 ):
-    orders, hours = topics.topic("orders"), ClosedHours(folder / "hours", grace=HOUR)
+    orders, hours = topics.topic("orders"), ClosedHours(folder / "hours", grace=HOUR, witnesses=1)
     counted = order(0, "a", 1)
 
     def deliver(*records) -> list:
@@ -128,6 +128,26 @@ def test_closed_hours_are_final_and_account_for_every_order(
     assert sum(operator.numRowsDroppedByWatermark for operator in state) == 0
 
 
+def test_a_stray_logging_time_closes_no_hour(log, folder, topics, settings):
+    orders, hours = topics.topic("orders"), ClosedHours(folder / "hours", grace=HOUR)
+    strays = [order(1, "refused", logged=at(days=30)), order(2, "admitted", placed=at(days=30))]
+    batches = [
+        [order(0, "a"), *strays, *strays],
+        [order(n, "a", placed=at(60)) for n in (3, 4)],
+        [order(n, "b", placed=at(hours=5)) for n in (5, 6, 7)],
+    ]
+    for batch in batches:
+        assert hours.read().isEmpty()
+        orders.append(log(*batch))
+        run_jobs(hours.start(orders.stream(), settings))
+    assert_rows(hours.read(), [(at(), "a", 3, 3)])
+
+    orders.append(log(*(order(n, "c", placed=at(days=31)) for n in (8, 9, 10))))
+    run_jobs(hours.start(orders.stream(), settings))
+    assert_rows(hours.read().select("product_id"), [("a",), ("admitted",), ("b",)])
+    assert_rows(hours.set_aside().select("offset_no", "reason"), [(1, "late")])
+
+
 def test_heavy_hitters_keep_their_bounds_with_few_counters(
     log, folder, topics, settings, crash_after_every_write
 ):

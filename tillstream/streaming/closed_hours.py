@@ -12,15 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import HOUR, MINUTE, from_micros, interval, period_start, shifted
 from tillstream.orders.records import ORDER_SCHEMA, complete_order_rows
 from tillstream.orders.sales import MEASURES_SCHEMA, order_measures
-from tillstream.sources.storage import Location
+from tillstream.sources.storage import Location, materialize
 from tillstream.sources.stored import AppendTable
-from tillstream.sources.tables import RECORD_ID
+from tillstream.sources.tables import RECORD_ID, local_rows
 from tillstream.streaming.replays import without_nearby_copies
 from tillstream.streaming.runner import StreamSettings
 
 DEFAULT_GRACE = 2 * HOUR
 # How far a buyer's clock may run ahead of the log's, and that one ahead of the real time.
 CLOCK_TOLERANCE = 10 * MINUTE
+DEFAULT_WITNESSES = 3
+
+_HELD = "held"
+_CLOCK_SCHEMA = "now bigint, witnesses array<array<bigint>>"
 
 
 class ClosedHours:
@@ -30,13 +34,22 @@ class ClosedHours:
     closes every hour. So the gate first sets aside, with a ``reason``, the orders that are 'late'
     (logged after their hour closed), 'ahead' of their time, or delivered 'after_close'. The
     watermark then frees the state of closed hours but has nothing left to drop.
+
+    Senders set the logging times, so the gate's clock moves only to a time that the last
+    ``witnesses`` admitted orders have all reached. Admitted orders beyond the clock are held back
+    until it reaches them, so they cannot move the watermark either.
     """
 
-    def __init__(self, location: Location, grace: timedelta = DEFAULT_GRACE):
+    def __init__(
+        self,
+        location: Location,
+        grace: timedelta = DEFAULT_GRACE,
+        witnesses: int = DEFAULT_WITNESSES,
+    ):
         self._orders = AppendTable(location / "orders", f"{ORDER_SCHEMA}, reason string")
-        self._clock = AppendTable(location / "clock", "logged_at timestamp")
+        self._clock = AppendTable(location / "clock", _CLOCK_SCHEMA)
         self._totals = AppendTable(location / "totals", f"hour_start timestamp, {MEASURES_SCHEMA}")
-        self._grace = grace
+        self._grace, self._witnesses = grace, witnesses
 
     def read(self) -> DataFrame:
         """The totals of the hours that are closed."""
@@ -45,8 +58,8 @@ class ClosedHours:
     def set_aside(self) -> DataFrame:
         """The orders that no total counts. The late replay of a counted order is not among them."""
         orders = self._orders.read()
-        admitted = orders.where(F.col("reason").isNull())
-        refused = orders.where(F.col("reason").isNotNull()).distinct()
+        is_refused = F.coalesce(F.col("reason") != _HELD, F.lit(False))
+        admitted, refused = orders.where(~is_refused), orders.where(is_refused).distinct()
         return refused.join(admitted, list(RECORD_ID), "left_anti")
 
     def start(self, records: DataFrame, settings: StreamSettings) -> Iterator[StreamingQuery]:
@@ -60,8 +73,7 @@ class ClosedHours:
     def _admit(self, orders: DataFrame, label: str) -> None:
         if self._clock.holds(label):
             return
-        clock = self._clock.read_last()
-        [now] = clock.select(F.unix_micros("logged_at")).first() or [None]
+        now, witnesses = self._clock.read_last().first() or (None, [])
         closes_at = shifted(period_start("ordered_at", HOUR), HOUR + self._grace)
         reason = (
             F.when(F.col("logged_at") > shifted(F.current_timestamp(), CLOCK_TOLERANCE), "ahead")
@@ -69,10 +81,27 @@ class ClosedHours:
             .when(F.col("ordered_at") > shifted("logged_at", CLOCK_TOLERANCE), "ahead")
             .when(closes_at <= from_micros(now), "after_close")
         )
-        self._orders.append(orders.withColumn("reason", reason), label)
-        believed = self._orders.read_label(label).where(~F.col("reason").eqNullSafe("ahead"))
-        seen = believed.select("logged_at").union(clock)
-        self._clock.append(seen.agg(F.max("logged_at").alias("logged_at")), label)
+        judged = materialize(orders.withColumn("reason", reason), "judged-orders")
+        is_admitted = F.col("reason").isNull()
+        witnesses = self._latest_witnesses(judged.where(is_admitted), witnesses)
+        if len(witnesses) == self._witnesses:
+            reached = min(witnesses)[0]
+            now = reached if now is None else max(now, reached)
+
+        held = self._orders.read_last().where(F.col("reason") == _HELD)
+        offered = judged.unionByName(held.withColumn("reason", F.lit(None)))
+        is_due = F.coalesce(F.col("logged_at") <= from_micros(now), F.lit(False))
+        reason = F.when(is_admitted & ~is_due, _HELD).otherwise(F.col("reason"))
+        self._orders.append(offered.withColumn("reason", reason), label)
+        clock = local_rows(orders.sparkSession, _CLOCK_SCHEMA, [(now, witnesses)])
+        self._clock.append(clock, label)
+
+    def _latest_witnesses(self, admitted: DataFrame, earlier: list[list[int]]) -> list[list[int]]:
+        """The time and id of a batch's newest records, filled up with those of earlier batches."""
+        records = admitted.select(F.unix_micros("logged_at").alias("at"), *RECORD_ID).distinct()
+        newest = records.orderBy(*map(F.desc, records.columns)).take(self._witnesses)
+        distinct = dict.fromkeys(map(tuple, [*newest, *earlier]))
+        return [list(witness) for witness in distinct][: self._witnesses]
 
     def _hour_totals(self) -> DataFrame:
         # With the tolerance added, the watermark closes no hour that the gate still holds open.
