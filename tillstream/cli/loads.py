@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from argparse import Namespace
 from datetime import date
 
@@ -92,7 +93,8 @@ def export_metrics(spark: SparkSession, args: Namespace) -> None:
 def notify(spark: SparkSession, args: Namespace) -> None:
     """List the notifications that a table of metric samples calls for. Nothing is sent."""
     samples = spark.read.schema(SCHEMAS["metric_samples"]).parquet(args.samples)
-    deliver(notifications(samples, alert_rule(args)), args)
+    listed = json.loads(Location(spark, args.rules).read_bytes()) if args.rules else [{}]
+    deliver(notifications(samples, [alert_rule(args, **rule) for rule in listed]), args)
 
 
 def add_commands(commands: Commands) -> None:
@@ -128,3 +130,6 @@ def add_commands(commands: Commands) -> None:
 
     parser = commands.add("notify", notify, rule_options, output_options)
     parser.add_argument("samples", help="a table of metric samples")
+    parser.add_argument(
+        "--rules", help='a JSON list of rules, such as [{"alert_name": "Slow", "threshold": 20}]'
+    )

@@ -1,10 +1,12 @@
-"""Alerts for targets that stay down, and the notifications about them."""
+"""Alerts for targets that stay down or out of bounds, and the notifications about them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import attrgetter, eq, ge, gt, le, lt, ne, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,18 @@ from tillstream.operators.timeline import Timeline
 from tillstream.sources.storage import materialize
 
 TARGET = ("site", "instance", "labels")
+ANNOTATIONS = ("severity", "summary", "description")
+COMPARISONS = {"==": eq, "!=": ne, "<": lt, "<=": le, ">": gt, ">=": ge}
+
+_GROUP = ("site", "alertname")
 
 
 @dataclass(frozen=True)
 class AlertRule:
-    """Fire when ``metric`` of a target of ``job`` reads 0 for ``hold`` without a break.
+    """Fire when ``metric`` of a target of ``job`` meets a condition for ``hold`` without a break.
 
-    The defaults are the shop's rule for its brokers.
+    The condition compares each reading with ``threshold``. With ``other_jobs`` the rule watches all
+    jobs but the named one. The defaults are the shop's rule for its brokers.
     """
 
     name: str = "KafkaBrokerDown"
@@ -32,17 +39,64 @@ class AlertRule:
     metric: str = UP
     hold: timedelta = MINUTE
     repeat: timedelta = 30 * MINUTE
+    other_jobs: bool = False
+    comparison: str = "=="
+    threshold: float = 0
+    summary: str = "A broker has stopped answering"
+    description: str = "Its scrapes have failed for the whole hold time. Check the listed hosts."
 
     def checks(self, rows: DataFrame) -> DataFrame:
         """The watched rows of a table or stream of readings, as (target, scraped_at, down)."""
-        watched = rows.where((F.col("job") == self.job) & (F.col("metric") == self.metric))
-        down = (F.col("reading") == 0).alias("down")
-        return finite_readings(watched).select(*TARGET, "scraped_at", down)
+        return _checks(rows, [self]).drop("job", "alertname")
+
+    def watches(self) -> Column:
+        in_job = F.col("job") == self.job
+        return (~in_job if self.other_jobs else in_job) & (F.col("metric") == self.metric)
+
+    def is_met(self) -> Column:
+        return COMPARISONS[self.comparison](F.col("reading"), self.threshold)
+
+
+SHOP_RULES = (
+    AlertRule(),
+    AlertRule(
+        "TargetDown",
+        "warning",
+        other_jobs=True,
+        summary="A supporting service has stopped answering",
+        description="A target other than a broker fails its scrapes, so indexing may stall.",
+    ),
+    AlertRule(
+        "BrokerSlow",
+        "warning",
+        metric="request_wait_ms",
+        hold=2 * MINUTE,
+        comparison=">",
+        threshold=20,
+        summary="A broker answers slowly",
+        description="Requests keep waiting too long. Look for overload or a failing disk.",
+    ),
+)
+
+
+def _checks(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Each sample once for every rule that watches it; ``down`` if it meets that condition."""
+    if len({rule.name for rule in rules}) < len(rules) or not rules:
+        raise ValueError("there must be at least one rule, and each needs a name of its own")
+    verdicts = (F.when(rule.watches(), F.struct(F.lit(rule.name), rule.is_met())) for rule in rules)
+    watched = finite_readings(rows).where(reduce(or_, (rule.watches() for rule in rules)))
+    each_rule = F.inline(F.array(*verdicts)).alias("alertname", "down")
+    return watched.select(*TARGET, "job", "scraped_at", each_rule).dropna(subset="alertname")
+
+
+def _of_rule(rules: Sequence[AlertRule], value: Callable[[AlertRule], object]) -> Column:
+    """A property of the rule that a row's ``alertname`` names."""
+    return F.coalesce(*(F.when(F.col("alertname") == rule.name, value(rule)) for rule in rules))
 
 
 def _down_runs(checks: DataFrame) -> DataFrame:
     """The samples of every run of failures and the one that ends it, with ``active_at``."""
-    timeline = Timeline.by_time(TARGET, ["scraped_at"])
+    timeline = Timeline.by_time(checks.drop("scraped_at", "down").columns, ["scraped_at"])
     down, was_down = F.col("down"), F.coalesce("was_down", F.lit(False))
     compared = timeline.previous(checks.distinct(), was_down=down)
     troubled = materialize(compared.where(down | was_down), "down-samples")
@@ -50,31 +104,30 @@ def _down_runs(checks: DataFrame) -> DataFrame:
     return timeline.running_max(troubled, active_at=opens).drop("was_down")
 
 
-def _is_firing(rule: AlertRule) -> Column:
-    return F.col("down") & (micros_between("active_at", "scraped_at") >= micros(rule.hold))
+def _is_firing(hold_micros: Column | int) -> Column:
+    return F.col("down") & (micros_between("active_at", "scraped_at") >= hold_micros)
 
 
-def _fired_runs(runs: DataFrame, rule: AlertRule) -> DataFrame:
+def _fired_runs(runs: DataFrame, hold_micros: Column | int) -> DataFrame:
     at = F.col("scraped_at")
-    summaries = runs.groupBy(*TARGET, "active_at").agg(
-        F.min(F.when(_is_firing(rule), at)).alias("fired_at"),
+    summaries = runs.groupBy(*runs.drop("scraped_at", "down").columns).agg(
+        F.min(F.when(_is_firing(hold_micros), at)).alias("fired_at"),
         F.max(F.when(F.col("down"), at)).alias("last_down_at"),
         F.max(F.when(~F.col("down"), at)).alias("resolved_at"),
     )
     return summaries.where(F.col("fired_at").isNotNull())
 
 
+def _alerts(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    holds = _of_rule(rules, lambda rule: micros(rule.hold))
+    return _fired_runs(_down_runs(_checks(rows, rules)), holds)
+
+
 def raise_alerts(rows: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """One alert per run that lasts long enough. Any other reading ends a run; a pause does not."""
-    return _fired_runs(_down_runs(rule.checks(rows)), rule).select(
-        *TARGET,
-        F.lit(rule.name).alias("alertname"),
-        F.lit(rule.severity).alias("severity"),
-        "active_at",
-        "fired_at",
-        "last_down_at",
-        "resolved_at",
-    )
+    times = ("active_at", "fired_at", "last_down_at", "resolved_at")
+    severity = F.lit(rule.severity).alias("severity")
+    return _alerts(rows, [rule]).select(*TARGET, "alertname", severity, *times)
 
 
 def backtest_holds(
@@ -112,8 +165,9 @@ def alert_events(checks: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """The 'firing', 'repeat' and 'resolved' events of every target, each at one of its samples."""
     runs = _down_runs(checks)
     run = [*TARGET, "active_at"]
-    fired = _fired_runs(runs, rule)
-    reminders = spaced_instants(runs.where(_is_firing(rule)), run, "scraped_at", rule.repeat)
+    hold = micros(rule.hold)
+    fired = _fired_runs(runs, hold)
+    reminders = spaced_instants(runs.where(_is_firing(hold)), run, "scraped_at", rule.repeat)
     status = F.when(F.col("scraped_at") == F.col("fired_at"), "firing").otherwise("repeat")
     raised = reminders.join(fired, run).select(*TARGET, "scraped_at", status, "active_at")
     resolved = fired.where(F.col("resolved_at").isNotNull()).select(
@@ -122,46 +176,45 @@ def alert_events(checks: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     return raised.union(resolved).toDF(*TARGET, "event_at", "status", "active_at")
 
 
-def notifications(rows: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
-    """The messages for each site's episodes, in which one alert or another is always firing.
+def notifications(rows: DataFrame, rules: Sequence[AlertRule] = (AlertRule(),)) -> DataFrame:
+    """The messages for the episodes of each site and rule, in which some alert is always firing.
 
     An episode is announced at its start and at every ``repeat`` after it, with the instances then
     firing, and once more when all its alerts are resolved. An unresolved alert lasts until the
-    site was last heard of.
+    site was last heard of. All rules share one pass over the samples, and each message carries its
+    rule's ``severity``, ``summary`` and ``description``.
     """
     horizons = rows.groupBy("site").agg(F.max("scraped_at").alias("horizon"))
-    raised = Lookup.store(horizons, "horizons").join_to(raise_alerts(rows, rule), ["site"])
-    intervals = raised.select(
-        *TARGET, "fired_at", "resolved_at", F.coalesce("resolved_at", "horizon").alias("until")
-    )
+    raised = Lookup.store(horizons, "horizons").join_to(_alerts(rows, rules), ["site"])
+    until = F.coalesce("resolved_at", "horizon").alias("until")
+    intervals = raised.select(*TARGET, "job", "alertname", "fired_at", "resolved_at", until)
     alerts = _with_episode(materialize(intervals, "alerts"))
 
     # Reminders are numbered from the episode's start; an alert joins those within its own interval.
-    period = micros(rule.repeat)
+    period = _of_rule(rules, lambda rule: micros(rule.repeat))
     first = F.ceil(micros_between("episode_at", "fired_at") / period)
     last = F.greatest(F.ceil(micros_between("episode_at", "until") / period) - 1, F.lit(0))
     sent_at = F.timestamp_micros(F.unix_micros("episode_at") + F.col("number") * period)
     instances = F.sort_array(F.collect_set("instance")).alias("instances")
     firing = (
         alerts.withColumn("number", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .groupBy("site", sent_at.alias("sent_at"))
+        .groupBy(*_GROUP, sent_at.alias("sent_at"))
         .agg(instances, F.lit("firing").alias("status"))
     )
     all_resolved = F.bool_and(F.col("resolved_at").isNotNull())
     resolved = (
-        alerts.groupBy("site", "episode_at")
+        alerts.groupBy(*_GROUP, "episode_at")
         .agg(F.when(all_resolved, F.max("until")).alias("sent_at"), instances)
         .where(F.col("sent_at").isNotNull())
-        .select("site", "sent_at", "instances", F.lit("resolved").alias("status"))
-    )
-    return firing.unionByName(resolved).select(
-        "site", F.lit(rule.name).alias("alertname"), "status", "sent_at", "instances"
+        .select(*_GROUP, "sent_at", "instances", F.lit("resolved").alias("status"))
     )
+    texts = (_of_rule(rules, attrgetter(name)).alias(name) for name in ANNOTATIONS)
+    return firing.unionByName(resolved).select(*_GROUP, "status", "sent_at", "instances", *texts)
 
 
 def _with_episode(intervals: DataFrame) -> DataFrame:
     """Add the start of the chain of overlapping or touching intervals that each belongs to."""
-    timeline = Timeline.by_time(["site"], ["fired_at", "instance", "labels"])
+    timeline = Timeline.by_time(_GROUP, ["fired_at", "job", "instance", "labels"])
     reached = timeline.max_before(intervals, covered_until=F.col("until"))
     continues = F.coalesce(F.col("covered_until") >= F.col("fired_at"), F.lit(False))
     chained = timeline.running_max(reached, episode_at=F.when(~continues, F.col("fired_at")))

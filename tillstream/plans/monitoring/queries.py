@@ -32,7 +32,15 @@ def broker_down_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of grouped, repeated and resolved notifications. Nothing is sent."""
     work = Workspace(spark, data_dir)
-    return write_table(alerts.notifications(work.table("metric_samples")), work.folder / "outbox")
+    outbox = write_table(alerts.notifications(work.table("metric_samples")), work.folder / "outbox")
+    return outbox.drop(*alerts.ANNOTATIONS)
+
+
+def alert_rules_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox for all the shop's alert rules, with severity, summary and description."""
+    work = Workspace(spark, data_dir)
+    messages = alerts.notifications(work.table("metric_samples"), alerts.SHOP_RULES)
+    return write_table(messages, work.folder / "outbox")
 
 
 def alert_hold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
