@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shlex
 import signal
@@ -57,8 +58,8 @@ def test_the_whole_shop_can_be_run_again_without_doubling(run, output, tmp_path)
     run("order a1 2", TOPICS)
     run("recommend ann", TOPICS)
     shop = ("shop --standby {0}/standby --indexes {0}/search", TOPICS, ONCE, TERMS)
-    run(*shop, "--catalog {0}/products.json")
-    run(*shop)
+    for _ in range(2):
+        run(*shop, "--catalog {0}/products.json")
 
     def published(name: str):
         return output("topic", name, TOPICS).select("key", "value")
@@ -71,6 +72,19 @@ def test_the_whole_shop_can_be_run_again_without_doubling(run, output, tmp_path)
     assert_rows(output("search ЧАЙНИК --indexes {0}/search").select("product_id"), [("a1",)])
 
 
+def test_the_same_shop_command_sends_only_new_files(spark, run, topics, tmp_path):
+    write_raw(spark, tmp_path, "client_calls", [(1, at(), 7, "ann", "order", "a1", "2")])
+    (tmp_path / "uploads").mkdir()
+    shop = ("shop --standby {0}/standby --indexes {0}/search", TOPICS, ONCE, TERMS)
+    for new_file, lines in (("first.json", 4), (None, 4), ("restored.json", 8)):
+        if new_file:
+            (tmp_path / "uploads" / new_file).write_text(PRODUCT_FILE, encoding="utf-8")
+            os.utime(tmp_path / "uploads" / new_file, (0, 10**10 // lines))
+        run(*shop, "--catalog {0}/uploads --calls {0}/client_calls")
+        assert topics.topic("products_raw").read().count() == lines
+        assert_rows(read_total_messages(topics.topic("order_stats").read()), [("a1", 2)])
+
+
 def test_the_jobs_one_by_one(run, output, topics, tmp_path):
     run("ingest {0}/products.json", TOPICS)
     run("order a2 3", TOPICS)
@@ -141,6 +155,20 @@ def test_notifications_follow_the_given_rule(spark, output, tmp_path):
     assert_rows(sent, [("WebDown", *status) for status in statuses])
 
 
+def test_a_list_of_rules_fills_one_outbox(spark, output, tmp_path):
+    samples = [(at(), "A", job, "w1", "wait", "", ms) for job, ms in (("a", 20.0), ("b", 21.0))]
+    write_raw(spark, tmp_path, "metric_samples", samples)
+    rules = [
+        {"alert_name": "Above", "comparison": ">", "job": "x", "other_jobs": True, "summary": "!"},
+        {"alert_name": "Reached", "comparison": ">=", "job": "a", "severity": "info"},
+    ]
+    (tmp_path / "rules.json").write_text(json.dumps(rules), encoding="utf-8")
+    shared = "--metric wait --threshold 20 --hold-seconds 0 --summary Slow"
+    sent = output("notify {0}/metric_samples --rules {0}/rules.json", shared)
+    expected = [("Above", "critical", "!"), ("Reached", "info", "Slow")]
+    assert_rows(sent.select("alertname", "severity", "summary"), expected)
+
+
 def test_validating_and_merging_files(output):
     faulty = output("validate {0}/products.json")
     assert_rows(faulty.select("line_no", "faults"), [(4, ["unreadable"])])

@@ -18,10 +18,12 @@ from tillstream.sources.tables import SCHEMAS
 # Each streaming query, and the raw tables that it reads as streams.
 STREAMED = {
     "broker_alert_stream": ["metric_samples"],
+    "catalog_files_to_index": ["catalog_files"],
     "catalog_upsert_stream": ["product_log"],
     "client_sessions_stream": ["client_calls"],
     "document_index_sink": ["product_log", "order_log"],
     "name_postings": ["product_log"],
+    "order_calls_to_totals": ["client_calls"],
     "order_enrich_stream": ["order_log"],
     "order_hourly_stream": ["order_log"],
     "order_totals_dedup_stream": ["order_log"],
@@ -31,6 +33,7 @@ STREAMED = {
     "product_screen_stream": ["product_log"],
     "recommend_throttle_stream": ["recommend_log"],
     "search_order_attribution_stream": ["client_calls"],
+    "shop_full_run": ["catalog_files", "client_calls"],
     "topic_mirror": ["product_log", "order_log"],
 }
 # The jobs whose work depends on the order of events, and the column that gives that order.

@@ -6,15 +6,19 @@ import json
 import math
 import random
 from dataclasses import dataclass
+from decimal import Decimal
 from fnmatch import fnmatchcase
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_rows, frame, record, rows
+from tests.support import assert_rows, frame, physical_plan, record, rows
+from tillstream.search import standing
 from tillstream.search.clauses import split_clauses
 from tillstream.search.documents import TEXT_FIELDS, product_documents
 from tillstream.search.expert import expert_search
+from tillstream.search.patterns import candidate_tokens
 from tillstream.search.relevance import search
 from tillstream.search.words import phrase_matches
 from tillstream.sources.tables import RECORD_SCHEMA
@@ -114,7 +118,11 @@ def test_random_operator_searches(spark):
     dice = random.Random(5)
     corpus = Corpus(dice)
     trees = (random_clauses(dice, depth=2) for _ in range(200))
-    queries = {" ".join(map(str, clauses)): clauses for clauses in trees}
+    deep = [Clause("word", "tea"), Clause("group", [Clause("word", "red", field="category")], "-")]
+    for _ in range(12):
+        deep = [Clause("group", deep)]
+    extremes = [deep, [Clause("word", "tea", boost=10**6)], [Clause("fuzzy", "camp", edits=11)]]
+    queries = {" ".join(map(str, clauses)): clauses for clauses in (*trees, *extremes)}
     documents = frame(spark, SCHEMA, corpus.rows())
     found = expert_search(documents, frame(spark, "query_text string", zip([*queries, None])), k=5)
     assert_rows(
@@ -138,7 +146,33 @@ def test_stored_postings_rank_like_the_documents_they_were_loaded_from(spark, fo
         index.load(frame(spark, RECORD_SCHEMA, overlapping_load))
     queries = frame(spark, "query_text string", zip(["lamp", "Red чай tea", "nothing", ""]))
     documents = product_documents(frame(spark, RECORD_SCHEMA, records), "name")
-    assert_rows(index.search(queries), rows(search(documents, queries).drop("name")))
+    assert_rows(index.search(queries).drop("source"), rows(search(documents, queries).drop("name")))
+
+    with patch.object(standing, "materialize", side_effect=standing.materialize) as stored:
+        index.search("Lamp")
+    assert "EqualTo(token,lamp)" in physical_plan(stored.call_args_list[0].args[0])
+
+
+def test_ids_and_prices_can_be_searched(spark):
+    prices = {"P1001": Decimal("4.50"), "p2": Decimal("-4.50"), "p3": None}
+    products = [(name, "tea", None, None, name, price) for name, price in prices.items()]
+    documents = frame(spark, f"{SCHEMA}, product_id string, price decimal(10,2)", products)
+    expected = [("id:p1001", "P1001"), ("price:4.5", "P1001"), ("tea -id:p?", "P1001")]
+    queries = frame(spark, "query_text string", [("price:4.501",), *((q,) for q, _ in expected)])
+    assert_rows(expert_search(documents, queries).select("query_text", "doc_id"), expected)
+
+
+@pytest.mark.parametrize("count", [100, 400])
+def test_patterns_meet_few_tokens_besides_their_own(spark, count):
+    marks = [chr(0x4E00 + n) for n in range(count)]
+    tokens = [("name", token) for mark in marks for token in (f"abcd{mark}", f"{mark}ab")]
+    wildcards = ["???", "?????", "?" * 9, *(f"???d{mark}" for mark in marks)]
+    patterns = [*(("wildcard", "name", text, 0) for text in wildcards), ("fuzzy", "name", "xy", 2)]
+    tried = candidate_tokens(
+        frame(spark, "kind string, field string, text string, edits int", patterns),
+        frame(spark, "field string, token string", tokens),
+    )
+    assert tried.count() == 3 * count
 
 
 def test_phrases_of_any_length_are_found_at_every_start(spark):
@@ -166,7 +200,7 @@ def test_phrases_of_any_length_are_found_at_every_start(spark):
         ("a AND NOT b", "+a -b"),
         ("a !b", "a -b"),
         ("category:(a b)", "category:(category:a category:b)"),
-        ("lamp~ lanterns~ tea~9", "lamp~1 lanterns~2 tea~2"),
+        ("lamp~ lanterns~ tea~001", "lamp~1 lanterns~2 tea~1"),
         ('a "b', "a b"),
         ("a ) (b", "a (b)"),
         ("^ ~", ""),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -81,12 +82,13 @@ def test_files_give_the_same_lines_whole_or_in_blocks(spark, folder, tmp_path, w
     (tmp_path / "in" / "more files").mkdir(parents=True)
     (tmp_path / "in" / "long.json").write_bytes("\r\n".join(long).encode() + b"\n")
     (tmp_path / "in" / "more files" / "short.json").write_bytes(b"a\rb\xff")
+    (tmp_path / "in" / "packed.json.gz").write_bytes(gzip.compress("\ufeffc\r\nd".encode()))
     (tmp_path / "in" / "empty.json").touch()
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_line_files(folder / "in", whole_file_bytes)
-    expected = [*enumerate(long, 1), (1, "a"), (2, "b\ufffd")]
+    expected = [*enumerate(long, 1), (1, "a"), (2, "b\ufffd"), (1, "\ufeffc"), (2, "d")]
     assert_rows(lines.select("line_no", "line_text"), expected)
-    assert lines.select("file_id").distinct().count() == 2
+    assert lines.select("file_id").distinct().count() == 3
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark, pairs):
@@ -128,11 +130,12 @@ def test_kafka_options_carry_the_client_properties_but_are_never_shown(spark):
         "includeHeaders": "true",
     }
     assert "made-up" not in repr(topic)
+    assert cluster.read_options("earliest", subscribePattern="a.*")["subscribePattern"] == "a.*"
 
 
 def test_records_survive_the_kafka_connector_columns(spark):
     given = record(5, b"\xff", at(1), 2, key=b"", headers=[("b", b"1"), ("a", None)])
     records = frame(spark, RECORD_SCHEMA, [given])
-    by_broker = {"offset": 5, "partition": 2, "topic": "orders", "timestamp": at(1)}
+    by_broker = {"offset": 5, "topic": "orders", "timestamp": at(1)}
     delivered = kafka.to_connector(records).withColumns({k: F.lit(v) for k, v in by_broker.items()})
     assert rows(kafka.from_connector(delivered)) == rows(records)

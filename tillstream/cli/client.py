@@ -17,7 +17,7 @@ from tillstream.cli.options import (
     topic_options,
     topic_store,
 )
-from tillstream.functions.payloads import order_json, request_json
+from tillstream.functions.payloads import order_json, product_fields, request_json, with_fields
 from tillstream.search.documents import TEXT_FIELDS
 from tillstream.search.expert import expert_search
 from tillstream.search.relevance import search
@@ -57,16 +57,14 @@ def find(spark: SparkSession, args: Namespace) -> None:
     """Search the product index for one query, or for a table of them."""
     indexes = DocumentIndexes(Location(spark, args.indexes))
     queries = spark.read.parquet(args.queries) if args.queries else args.query
-    if args.postings:
-        ranked = NamePostings(Location(spark, args.postings)).search(queries, args.hits)
-        hits = indexes.products(ranked)
+    if args.expert:
+        hits = expert_search(materialize(indexes.products(), "documents"), queries, args.hits)
+    elif args.all_fields:
+        hits = search(materialize(indexes.products(), "documents"), queries, TEXT_FIELDS, args.hits)
     else:
-        documents = materialize(indexes.products(), "documents")
-        if args.expert:
-            hits = expert_search(documents, queries, args.hits)
-        else:
-            fields = TEXT_FIELDS if args.all_fields else ["name"]
-            hits = search(documents, queries, fields, args.hits)
+        own = args.postings and NamePostings(Location(spark, args.postings))
+        ranked = (own or indexes.product_names).search(queries, args.hits)
+        hits = with_fields(ranked, product_fields(F.col("source")))
     shown = ["query_text", "rank", "doc_id", "product_id", *PRODUCT_ATTRIBUTES, "score"]
     deliver(hits.select(*shown).orderBy("query_text", "rank"), args)
 

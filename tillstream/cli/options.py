@@ -10,13 +10,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.monitoring.alerts import AlertRule
+from tillstream.monitoring.alerts import ANNOTATIONS, COMPARISONS, AlertRule
 from tillstream.screening.lists import TermFile
 from tillstream.sources.kafka import KafkaCluster
 from tillstream.sources.storage import Location, shared_folder, write_table
 from tillstream.sources.tables import SCHEMAS, no_rows
 from tillstream.sources.topics import TopicFolder, TopicStore
-from tillstream.streaming.runner import StreamSettings
+from tillstream.streaming.runner import StreamSettings, batch_bytes
 from tillstream.streaming.screening import VersionReader
 
 KAFKA_PREFIX = "kafka://"
@@ -52,7 +52,8 @@ def _store(
     spark: SparkSession, address: str, client_config: str | None, max_batch: int | None = None
 ) -> TopicStore:
     if not address.startswith(KAFKA_PREFIX):
-        return TopicFolder(Location(spark, address), max_batch)
+        limit = batch_bytes(spark) if max_batch is None else max_batch
+        return TopicFolder(Location(spark, address), limit)
     servers = address.removeprefix(KAFKA_PREFIX)
     return KafkaCluster(spark, servers, read_properties(client_config), max_batch)
 
@@ -61,7 +62,10 @@ def topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topics", required=True, help=_STORE_HELP)
     parser.add_argument("--client-config", help="a file of Kafka client properties (TLS, SASL)")
     parser.add_argument(
-        "--max-batch", type=int, help="the most a stream reads at once: bytes, or records on Kafka"
+        "--max-batch",
+        type=int,
+        help="the most a stream reads at once: bytes (default: 128 MB per core), or records on "
+        "Kafka; 0 for no limit",
     )
 
 
@@ -114,15 +118,23 @@ def list_versions(spark: SparkSession, args: Namespace) -> VersionReader:
 def rule_options(parser: ArgumentParser) -> None:
     rule = AlertRule()
     parser.add_argument("--alert-name", default=rule.name)
-    parser.add_argument("--job", default=rule.job)
-    parser.add_argument("--metric", default=rule.metric)
+    for name in ("job", "metric", *ANNOTATIONS):
+        parser.add_argument(f"--{name}", default=getattr(rule, name))
+    parser.add_argument("--other-jobs", action="store_true", help="watch all jobs but --job")
+    parser.add_argument("--comparison", choices=COMPARISONS, default=rule.comparison)
+    parser.add_argument("--threshold", type=float, default=rule.threshold)
     parser.add_argument("--hold-seconds", type=float, default=rule.hold.total_seconds())
     parser.add_argument("--repeat-seconds", type=float, default=rule.repeat.total_seconds())
 
 
-def alert_rule(args: Namespace) -> AlertRule:
-    hold, repeat = timedelta(seconds=args.hold_seconds), timedelta(seconds=args.repeat_seconds)
-    return AlertRule(args.alert_name, job=args.job, metric=args.metric, hold=hold, repeat=repeat)
+def alert_rule(args: Namespace, **overrides: object) -> AlertRule:
+    """The rule that the options describe; ``overrides`` are named like them, with underscores."""
+    if unknown := overrides.keys() - vars(args).keys():
+        raise ValueError(f"a rule has no {sorted(unknown)}")
+    given = vars(args) | overrides
+    times = {name: timedelta(seconds=given[f"{name}_seconds"]) for name in ("hold", "repeat")}
+    plain = ("job", "other_jobs", "metric", "comparison", "threshold", *ANNOTATIONS)
+    return AlertRule(given["alert_name"], **times, **{name: given[name] for name in plain})
 
 
 def index_options(parser: ArgumentParser) -> None:

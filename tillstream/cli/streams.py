@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.catalog.uploads import publish_lines
-from tillstream.cli.client import submit
 from tillstream.cli.options import (
     Commands,
     alert_rule,
@@ -28,9 +26,8 @@ from tillstream.cli.options import (
 )
 from tillstream.screening.lists import BannedLists
 from tillstream.screening.screen import screened_catalog
-from tillstream.sources.files import read_line_files
 from tillstream.sources.storage import Location
-from tillstream.sources.tables import SCHEMAS
+from tillstream.sources.tables import SCHEMAS, stream_files
 from tillstream.sources.topics import (
     ORDER_STATS,
     ORDERS,
@@ -44,13 +41,13 @@ from tillstream.streaming.catalog import LiveCatalog, start_enrichment
 from tillstream.streaming.closed_hours import DEFAULT_GRACE, ClosedHours
 from tillstream.streaming.heavy_hitters import HeavyHitters
 from tillstream.streaming.indexing import DocumentIndexes, NamePostings
-from tillstream.streaming.mirror import DEFAULT_WHITELIST, start_store_mirror
+from tillstream.streaming.mirror import DEFAULT_WHITELIST, Mirror
 from tillstream.streaming.runner import run_jobs, stop_requests
 from tillstream.streaming.screening import start_reloading_screen, start_screen
 from tillstream.streaming.shop import Shop
 from tillstream.streaming.shoppers import RequestThrottle, SearchAttribution, ShoppingSessions
 from tillstream.streaming.totals import start_exact_totals, start_topic_totals
-from tillstream.streaming.uploads import start_ingest
+from tillstream.streaming.uploads import start_calls, start_ingest
 from tillstream.streaming.windows import HourlyOrders, TrendingProducts
 
 # The tables that can be kept up from a topic, with that topic, and from the client calls.
@@ -100,29 +97,44 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 
 
 def index(spark: SparkSession, args: Namespace) -> None:
-    """Load topics into one document index each."""
-    topics = topic_store(spark, args)
-    streams = [topics.topic(name).stream() for name in args.input_topics.split(",")]
-    indexes = DocumentIndexes(Location(spark, args.indexes))
-    _run([indexes.start(streams, stream_settings(spark, args))])
+    """Load topics into one document index each, and product names into the searched index."""
+    topics, settings = topic_store(spark, args), stream_settings(spark, args)
+    names, indexes = args.input_topics.split(","), DocumentIndexes(Location(spark, args.indexes))
+
+    def jobs() -> Iterator[StreamingQuery]:
+        yield indexes.start([topics.topic(name).stream() for name in names], settings)
+        if PRODUCTS in names:
+            yield indexes.start_product_names(topics.topic(PRODUCTS).stream(), settings)
+
+    _run(jobs())
 
 
 def mirror(spark: SparkSession, args: Namespace) -> None:
-    """Copy the whitelisted topics to a standby store."""
+    """Copy the whitelisted topics, including those that appear later, to a standby store."""
     source, target = topic_store(spark, args), standby_store(spark, args)
-    _run(start_store_mirror(source, target, args.whitelist, stream_settings(spark, args)))
+    with stop_requests() as stop:
+        Mirror(source, target, args.whitelist, stream_settings(spark, args)).run(stop)
 
 
 def shop(spark: SparkSession, args: Namespace) -> None:
-    """Load any given files and calls, then run screen, totals, index sink and mirror together."""
+    """Run ingest, screen, totals, indexing and mirror together. Each input file is sent once."""
     topics, settings = topic_store(spark, args), stream_settings(spark, args)
-    if args.catalog:
-        publish_lines(read_line_files(Location(spark, args.catalog)), topics.topic(PRODUCTS_RAW))
-    if args.calls:
-        submit(spark, args)
     indexes = DocumentIndexes(Location(spark, args.indexes))
-    jobs = Shop(topics, standby_store(spark, args), indexes, list_versions(spark, args), settings)
-    _run(jobs.start())
+    whole = Shop(topics, standby_store(spark, args), indexes, list_versions(spark, args), settings)
+
+    def feeds() -> Iterator[StreamingQuery]:
+        if args.catalog:
+            files = Location(spark, args.catalog)
+            yield start_ingest(files, topics.topic(PRODUCTS_RAW), settings.for_input(files))
+        if args.calls:
+            calls = stream_files(spark, args.calls, SCHEMAS["client_calls"])
+            yield start_calls(calls, topics, settings.for_input(Location(spark, args.calls)))
+
+    def jobs() -> Iterator[StreamingQuery]:
+        yield from whole.start(feeds())
+        yield indexes.start_product_names(topics.topic(PRODUCTS).stream(), settings)
+
+    _run(jobs())
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
@@ -191,8 +203,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--whitelist", default=DEFAULT_WHITELIST, help="comma-separated patterns")
 
     parser = commands.add("shop", shop, *over_topics, list_options, standby_options, index_options)
-    parser.add_argument("--catalog", help="product files to ingest first")
-    parser.add_argument("--calls", help="a table of client calls to submit first")
+    parser.add_argument("--catalog", help="a product file, or a folder that receives them")
+    parser.add_argument("--calls", help="a table of client calls, which may gain files")
 
     parser = commands.add("enrich", enrich, *over_topics, list_options)
     parser.add_argument("--output-topic", default=ORDERS_ENRICHED)
@@ -206,6 +218,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--calls", required=True, help=inbox_help)
 
     parser = commands.add("close-hours", close_hours, *over_topics, table_options)
+    # A backlog cut by size is in no order of time, and would close hours too early.
+    parser.set_defaults(max_batch=0)
     parser.add_argument("--grace-seconds", type=float, default=DEFAULT_GRACE.total_seconds())
 
     parser = commands.add("alerts", alerts, stream_options, table_options, rule_options)

@@ -59,6 +59,18 @@ def catch_up(source: DataFrame, standby: StoredTopic, positions: KeyedTable) ->
     return missing
 
 
+def partition_contents(records: DataFrame) -> DataFrame:
+    """Per topic and partition: its rows, distinct records, range of offsets and payload sizes."""
+    return records.groupBy(*PARTITION).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("offset_no").alias("records"),
+        F.min("offset_no").alias("first_offset"),
+        F.max("offset_no").alias("last_offset"),
+        F.count_if(F.isnull("payload")).alias("null_payloads"),
+        F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
+    )
+
+
 def verify(source: DataFrame, standby: DataFrame) -> None:
     """Compare the count and a content checksum of every partition; the source may hold replays."""
     # Hashing skips nulls, so the flag tells a key without a payload from a payload without a key.

@@ -12,30 +12,29 @@ from tillstream.plans.workspace import TRAINING_END, Workspace
 from tillstream.sources.files import numbered_lines
 from tillstream.sources.storage import write_table
 from tillstream.sources.tables import read_table
-from tillstream.sources.topics import PRODUCTS_RAW, StoredTopic, key_and_value, number_header
+from tillstream.sources.topics import PRODUCTS_RAW, key_and_value, number_header
 from tillstream.streaming.catalog import LiveCatalog
 from tillstream.streaming.indexing import DocumentIndexes
 from tillstream.streaming.runner import drain
+from tillstream.streaming.uploads import start_table_ingest
 
 _ORIGIN = ("file_id", "line_no")
 
 
-def _ingest(work: Workspace) -> StoredTopic:
-    raw = work.topics.topic(PRODUCTS_RAW)
-    publish_lines(numbered_lines(work.table("catalog_files")), raw)
-    return raw
-
-
 def catalog_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw product topic after every line of the uploaded files was sent to it unchanged."""
-    records = _ingest(Workspace(spark, data_dir)).read()
-    return records.select(*map(number_header, _ORIGIN), "topic", *key_and_value())
+    work = Workspace(spark, data_dir)
+    raw = work.topics.topic(PRODUCTS_RAW)
+    publish_lines(numbered_lines(work.table("catalog_files")), raw)
+    return raw.read().select(*map(number_header, _ORIGIN), "topic", *key_and_value())
 
 
 def catalog_files_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product index after the uploaded files went through ingest, screen and index sink."""
     work = Workspace(spark, data_dir)
-    products = work.screen(_ingest(work).stream())
+    raw = work.topics.topic(PRODUCTS_RAW)
+    drain(start_table_ingest(work.stream("catalog_files"), raw, work.settings))
+    products = work.screen(raw.stream())
     indexes = DocumentIndexes(work.folder / "search")
     drain(indexes.start([products.stream()], work.settings))
     return indexes.products().select(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.catalog.uploads import publish_lines
 from tillstream.logs import consumers, health, standby
 from tillstream.plans.workspace import Workspace
-from tillstream.shoppers.calls import submit_calls
-from tillstream.sources.files import numbered_lines
 from tillstream.sources.tables import RECORD_ID, read_table
 from tillstream.sources.topics import (
     ORDER_STATS,
@@ -22,9 +22,10 @@ from tillstream.sources.topics import (
     TopicFolder,
 )
 from tillstream.streaming.indexing import DocumentIndexes
-from tillstream.streaming.mirror import DEFAULT_WHITELIST, start_mirror
+from tillstream.streaming.mirror import DEFAULT_WHITELIST, Mirror, start_mirror
 from tillstream.streaming.runner import run_jobs
 from tillstream.streaming.shop import Shop
+from tillstream.streaming.uploads import start_calls, start_table_ingest
 
 _CONTENT = (*RECORD_ID, "logged_at", "msg_key", "payload")
 
@@ -77,6 +78,21 @@ def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("topic", *_CONTENT, "headers")
 
 
+def mirror_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standby's partitions after a running mirror found new topics by a name pattern."""
+    work = Workspace(spark, data_dir)
+    source, target = work.topics, TopicFolder(work.folder / "standby")
+    source.topic(PRODUCTS_RAW).append(work.table("product_log"), "initial")
+    live = replace(work.settings, interval="0 seconds")
+    with Mirror(source, target, "products.*,orders.*", live).running() as await_copies:
+        await_copies()
+        source.topic(ORDERS).append(work.table("order_log"), "initial")
+        source.topic(RECOMMENDATIONS).append(work.table("recommend_log"), "initial")
+        await_copies()
+    copies = reduce(DataFrame.union, (target.topic(name).read() for name in source.names()))
+    return standby.partition_contents(copies)
+
+
 def mirror_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order records that a stopped mirror copies to catch up from its saved positions."""
     work = Workspace(spark, data_dir)
@@ -92,11 +108,15 @@ def shop_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in every output after uploads and client calls went through all jobs."""
     work = Workspace(spark, data_dir)
     topics = work.topics
-    publish_lines(numbered_lines(work.table("catalog_files")), topics.topic(PRODUCTS_RAW))
-    submit_calls(work.table("client_calls"), topics)
+
+    def feeds() -> Iterator[StreamingQuery]:
+        files, raw = work.stream("catalog_files"), topics.topic(PRODUCTS_RAW)
+        yield start_table_ingest(files, raw, work.settings)
+        yield start_calls(work.stream("client_calls"), topics, work.settings)
+
     mirror, indexes = TopicFolder(work.folder / "standby"), DocumentIndexes(work.folder / "search")
     shop = Shop(topics, mirror, indexes, lambda: work.table("banned_lists"), work.settings)
-    run_jobs(shop.start())
+    run_jobs(shop.start(feeds()))
 
     outputs = {ORDER_STATS: topics.topic(ORDER_STATS).last_write()}
     for name in (PRODUCTS_RAW, PRODUCTS, ORDERS, RECOMMENDATIONS):

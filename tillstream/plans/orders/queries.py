@@ -25,7 +25,6 @@ from tillstream.orders.totals import (
 )
 from tillstream.plans.workspace import Workspace
 from tillstream.screening.screen import screened_catalog
-from tillstream.shoppers.calls import order_messages
 from tillstream.sources.storage import split_by_date
 from tillstream.sources.tables import RECORD_ID, RECORD_SCHEMA, no_rows, read_table
 from tillstream.sources.topics import ORDER_STATS, ORDERS, ORDERS_ENRICHED, key_and_value
@@ -39,6 +38,7 @@ from tillstream.streaming.totals import (
     start_topic_totals,
     start_totals,
 )
+from tillstream.streaming.uploads import start_calls
 from tillstream.streaming.windows import HourlyOrders, TrendingProducts
 
 _SALE = ("product_id", "quantity", "ordered_at")
@@ -152,7 +152,7 @@ def order_calls_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the client's order commands through the orders topic to published totals."""
     work = Workspace(spark, data_dir)
     orders, stats = work.topics.topic(ORDERS), work.topics.topic(ORDER_STATS)
-    orders.publish(order_messages(work.table("client_calls")))
+    drain(start_calls(work.stream("client_calls"), work.topics, work.settings))
     drain(start_topic_totals(orders, stats, work.settings, "earliest"))
     return read_total_messages(stats.last_write())
 
@@ -177,7 +177,8 @@ def order_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Final product totals of each hour, published two hours after it ended."""
     work = Workspace(spark, data_dir)
     hours = ClosedHours(work.folder / "hours")
-    run_jobs(hours.start(work.stream("order_log"), work.settings))
+    # The table's files are in no order of time, so no hour may close before all of them are read.
+    run_jobs(hours.start(work.stream("order_log", in_one_batch=True), work.settings))
     return hours.read()
 
 

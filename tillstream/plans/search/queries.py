@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import week_start
 from tillstream.orders.records import complete_orders
 from tillstream.orders.sales import units_sold
 from tillstream.plans.workspace import TRAINING_END, Workspace
@@ -17,7 +18,10 @@ from tillstream.search.queries import QueryBatch
 from tillstream.search.relevance import FieldIndex, search
 from tillstream.search.reranking import rerank
 from tillstream.search.responses import conversion_by_position, flatten_hits, shown_hits
+from tillstream.search.standing import HIT_SCHEMA, StandingIndex
 from tillstream.shoppers.calls import purchases, searches
+from tillstream.sources.storage import scratch_scope, split_by_date
+from tillstream.sources.stored import AppendTable
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import ORDERS, PRODUCTS
 from tillstream.streaming.indexing import DocumentIndexes, NamePostings
@@ -73,6 +77,23 @@ def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(_documents(work, "product_id", "name"), _queries(work))
 
 
+def search_standing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's searches, answered from a stored index that has grown up to that week."""
+    work = Workspace(spark, data_dir)
+    index = StandingIndex(work.folder / "index")
+    answers = AppendTable(work.folder / "answers", f"week_start date, {HIT_SCHEMA}")
+    loads = split_by_date(_passing_records(work), week_start("logged_at"))
+    asked = split_by_date(_queries(work), week_start("called_at"))
+    for week in sorted(loads.keys() | asked.keys()):
+        with scratch_scope():
+            if week in loads:
+                index.load(spark.read.parquet(loads[week].path), str(week))
+            if week in asked:
+                hits = index.search(spark.read.parquet(asked[week].path))
+                answers.append(hits.withColumn("week_start", F.lit(week)), str(week))
+    return answers.read()
+
+
 def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products for every search, by the best of name, category and description."""
     work = Workspace(spark, data_dir)
@@ -83,8 +104,8 @@ def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_query_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products for every search when operators, wildcards and the like are obeyed."""
     work = Workspace(spark, data_dir)
-    found = expert_search(_documents(work, "product_id", *TEXT_FIELDS), _queries(work))
-    return found.drop("category", "description")
+    found = expert_search(_documents(work, "product_id", "price", *TEXT_FIELDS), _queries(work))
+    return found.drop("price", "category", "description")
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillstream.screening.screen import passing
 from tillstream.sources.storage import Location, scratch
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.sources.topics import PRODUCTS, StoredTopic, TopicFolder
-from tillstream.streaming.runner import StreamSettings, drain
+from tillstream.streaming.runner import StreamSettings, batch_bytes, drain
 from tillstream.streaming.screening import start_screen
 
 # Models learn from what happened before this day and are judged on what came after.
@@ -30,8 +30,9 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, name)
+    def stream(self, name: str, in_one_batch: bool = False) -> DataFrame:
+        limit = None if in_one_batch else batch_bytes(self.spark)
+        return stream_table(self.spark, self.data_dir, name, limit)
 
     @cached_property
     def banned(self) -> BannedLists:
@@ -43,7 +44,7 @@ class Workspace:
 
     @cached_property
     def topics(self) -> TopicFolder:
-        return TopicFolder(self.folder / "topics")
+        return TopicFolder(self.folder / "topics", batch_bytes(self.spark))
 
     @cached_property
     def settings(self) -> StreamSettings:

@@ -48,10 +48,10 @@ def request_messages(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("command") == RECOMMEND).select(sent)
 
 
-def submit_calls(calls: DataFrame, topics: TopicStore) -> None:
+def submit_calls(calls: DataFrame, topics: TopicStore, label: str | None = None) -> None:
     """Send every order and recommend call to its topic."""
-    topics.topic(ORDERS).publish(order_messages(calls))
-    topics.topic(RECOMMENDATIONS).publish(request_messages(calls))
+    topics.topic(ORDERS).publish(order_messages(calls), label)
+    topics.topic(RECOMMENDATIONS).publish(request_messages(calls), label)
 
 
 def credit_searches(

@@ -29,6 +29,20 @@ class KafkaCluster:
     def topic(self, name: str) -> KafkaTopic:
         return KafkaTopic(self, name)
 
+    def stream_matching(self, pattern: str) -> DataFrame:
+        """All records of the present and future topics whose whole name matches."""
+        return self.stream(self.read_options("earliest", subscribePattern=pattern))
+
+    def stream(self, read_options: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.readStream.format("kafka")
+        if self.max_batch_records:
+            reader = reader.option("maxOffsetsPerTrigger", self.max_batch_records)
+        return from_connector(reader.options(**read_options).load())
+
+    def read_options(self, start: StartPosition, **subscription: str) -> dict[str, str]:
+        own = {**subscription, "startingOffsets": start, "includeHeaders": "true"}
+        return {**self.options(), **own}
+
     def options(self) -> dict[str, str]:
         """The connector options that readers and writers share."""
         client = {**self.properties, "bootstrap.servers": self.servers}
@@ -43,8 +57,7 @@ class KafkaTopic:
     name: str
 
     def read_options(self, start: StartPosition) -> dict[str, str]:
-        own = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": "true"}
-        return {**self.cluster.options(), **own}
+        return self.cluster.read_options(start, subscribe=self.name)
 
     def read(self) -> DataFrame:
         reader = self.cluster.spark.read.format("kafka")
@@ -53,17 +66,15 @@ class KafkaTopic:
     def stream(
         self, start: StartPosition = "earliest", checkpoint: Location | None = None
     ) -> DataFrame:
-        reader = self.cluster.spark.readStream.format("kafka")
-        if self.cluster.max_batch_records:
-            reader = reader.option("maxOffsetsPerTrigger", self.cluster.max_batch_records)
-        return from_connector(reader.options(**self.read_options(start)).load())
+        return self.cluster.stream(self.read_options(start))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        writer = to_connector(messages).write.format("kafka")
-        writer.options(**self.cluster.options(), topic=self.name).save()
+        self.append(messages.drop("partition_no"), label)
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
-        self.publish(records, label)
+        """Records keep their partitions, so the topic needs as many as the one they come from."""
+        writer = to_connector(records).write.format("kafka")
+        writer.options(**self.cluster.options(), topic=self.name).save()
 
 
 def from_connector(rows: DataFrame) -> DataFrame:
@@ -80,8 +91,10 @@ def from_connector(rows: DataFrame) -> DataFrame:
 
 
 def to_connector(records: DataFrame) -> DataFrame:
-    """Turn topic records or messages into rows for the Kafka sink."""
+    """Turn messages, or records with their partition, into rows for the Kafka sink."""
+    partition = F.col("partition_no") if "partition_no" in records.columns else F.lit(None)
     return records.select(
+        partition.cast("int").alias("partition"),
         F.col("msg_key").alias("key"),
         F.col("payload").alias("value"),
         F.col("headers").cast("array<struct<key: string, value: binary>>").alias("headers"),

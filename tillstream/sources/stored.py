@@ -55,15 +55,17 @@ class AppendTable:
             # A stateful stream saves its state only when its batch is evaluated.
             build(0).write.format("noop").mode("append").save()
             return
-        number = self.next_number()
-        while not (self.location / "_numbers" / str(number)).create_marker():
-            number += 1
-        name = f"{number:0{_NUMBER_DIGITS}d}-{label or uuid.uuid4().hex}"
+        number, name = self._claim(label)
         pending, segment, written = self.location / f"_{name}", self.location / name, Observation()
         build(number).observe(written, F.count("*").alias("rows")).write.parquet(pending.path)
         # A file without rows stays hidden, or it would set off a batch in every reading stream.
         pending.move_to(segment if written.get["rows"] else segment / "_empty")
 
+    def adopt(self, written: Location, label: str | None = None) -> None:
+        """Like ``append``, for a folder of rows that is already on this file system."""
+        if label is None or not self.holds(label):
+            written.move_to(self.location / self._claim(label)[1])
+
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given segments, by default of all."""
         spark = self.location.spark
@@ -91,6 +93,12 @@ class AppendTable:
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1)
         return rows.where(number.cast("bigint") >= first_number)
 
+    def _claim(self, label: str | None) -> tuple[int, str]:
+        number = self.next_number()
+        while not (self.location / "_numbers" / str(number)).create_marker():
+            number += 1
+        return number, f"{number:0{_NUMBER_DIGITS}d}-{label or uuid.uuid4().hex}"
+
     def _labelled(self, label: str) -> list[str]:
         return self.location.names(f"{'[0-9]' * _NUMBER_DIGITS}-{label}")
 
@@ -165,8 +173,16 @@ class KeyedTable:
             gone = _matching(replacing, rows.select(*self.keys), "left_anti")
             changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)))
         self._write(changes, label)
-        if self._is_due_for_folding():
-            self.replace(self.read().sortWithinPartitions(self._sorted_by))
+        self._fold_if_due()
+
+    def next_version(self) -> int:
+        """The ``_version`` that rows must have for the next ``adopt``."""
+        return self._changes.next_number()
+
+    def adopt(self, written: Location, label: str | None = None) -> None:
+        """Like ``upsert``, for a folder of rows with ``_deleted`` and ``_version`` columns."""
+        self._changes.adopt(written, label)
+        self._fold_if_due()
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content, in one step."""
@@ -186,12 +202,12 @@ class KeyedTable:
                 break
         return live[::-1]
 
-    def _is_due_for_folding(self) -> bool:
+    def _fold_if_due(self) -> None:
         live = self._live_segments()
-        if len(live) <= self.FOLD_AFTER_SEGMENTS:
-            return False
-        copy, *changes = ((self._changes.location / name).size() for name in live)
-        return sum(changes) >= copy or len(live) > self.MAX_LIVE_SEGMENTS
+        if len(live) > self.FOLD_AFTER_SEGMENTS:
+            copy, *changes = ((self._changes.location / name).size() for name in live)
+            if sum(changes) >= copy or len(live) > self.MAX_LIVE_SEGMENTS:
+                self.replace(self.read().sortWithinPartitions(self._sorted_by))
 
 
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -52,7 +52,7 @@ class TopicStore(Protocol):
     """A place that holds topics by name."""
 
     def names(self) -> list[str] | None:
-        """The topics that exist, or None if the store cannot list them."""
+        """The topics that exist; None from a store that offers ``stream_matching`` instead."""
 
     def topic(self, name: str) -> Topic:
         """The topic of this name; it comes into being with its first record."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payloads import is_readable, product_fields, with_fields
 from tillstream.functions.text import as_text
-from tillstream.operators.joins import Lookup
-from tillstream.search.documents import doc_id, opens_text, postings, product_documents
-from tillstream.search.queries import QueryBatch, query_table
-from tillstream.search.relevance import FieldIndex, FieldSize
-from tillstream.sources.storage import Location, cached, materialize
+from tillstream.search.documents import doc_id
+from tillstream.search.standing import StandingIndex
+from tillstream.sources.storage import Location, scratch, scratch_scope
 from tillstream.sources.stored import KeyedTable
 from tillstream.sources.tables import HEADERS_TYPE, RECORD_ID
 from tillstream.sources.topics import PRODUCTS
 from tillstream.streaming.runner import StreamSettings
 
+# No topic can have this name.
+_UNREADABLE = "@unreadable"
+
 
 class DocumentIndexes:
     """One schemaless index per topic, in which a replayed record overwrites its document."""
 
     def __init__(self, location: Location):
         self._location = location
+        self.product_names = StandingIndex(location / "product_names")
         self.unreadable = KeyedTable(
             location / "unreadable", "index_name string, doc_id string, payload binary", ["doc_id"]
         )
@@ -37,68 +40,55 @@ class DocumentIndexes:
 
     def read(self, name: str) -> DataFrame:
         """An index's documents: ``index_name``, ``doc_id``, ``source`` text and ``headers``."""
-        stored = self._index(name).read()
+        stored = self._table(name).read()
         return stored.select("index_name", "doc_id", as_text("payload").alias("source"), "headers")
 
-    def products(self, hits: DataFrame | None = None) -> DataFrame:
-        """The product documents with their typed fields: all, or joined to hits by ``doc_id``."""
-        documents = self.read(PRODUCTS)
-        if hits is not None:
-            documents = hits.join(documents, "doc_id")
-        typed = with_fields(documents, product_fields(F.col("source")))
+    def products(self) -> DataFrame:
+        """The product documents with their typed fields."""
+        typed = with_fields(self.read(PRODUCTS), product_fields(F.col("source")))
         return typed.drop("index_name", "source", "readable")
 
     def load(self, records: DataFrame, label: str | None = None) -> None:
-        """Index readable records, set unreadable ones aside, and skip those without a payload."""
+        """Index readable records, set unreadable ones aside, and skip those without a payload.
+
+        The batch is written once, in a folder per target, and each folder moves into its table.
+        """
+        target = F.when(is_readable(as_text("payload")), F.col("topic")).otherwise(_UNREADABLE)
+        versions = (
+            F.when(F.col("target") == name, self._table(name).next_version())
+            for name in (_UNREADABLE, *self.names())
+        )
         documents = (
             records.where(F.col("payload").isNotNull())
-            .withColumnRenamed("topic", "index_name")
-            .select("index_name", doc_id(F.col("index_name")), "payload", "headers")
-            .distinct()
-            .withColumn("target", F.when(is_readable(as_text("payload")), F.col("index_name")))
+            .dropDuplicates(["offset_no", "partition_no", "topic"])
+            .withColumns({"index_name": F.col("topic"), "target": target})
+            .select("index_name", doc_id(F.col("topic")), "payload", "headers", "target")
+            .withColumn("_deleted", F.lit(False))
+            .withColumn("_version", F.coalesce(*versions, F.lit(0)).cast("bigint"))
         )
-        with cached(documents):
-            for (target,) in documents.select("target").distinct().collect():
-                routed = documents.where(F.col("target").eqNullSafe(target)).drop("target")
-                (self._index(target) if target else self.unreadable).upsert(routed, label)
+        with scratch_scope():
+            staging = scratch(records.sparkSession, "_batch", self._location)
+            documents.write.partitionBy("target").parquet(staging.path)
+            for name in staging.names("target=*"):
+                self._table(unquote(name.removeprefix("target="))).adopt(staging / name, label)
 
     def start(self, topics: Sequence[DataFrame], settings: StreamSettings) -> StreamingQuery:
         """Load several streams of records in one job."""
         return settings.start("index_sink", reduce(DataFrame.unionByName, topics), self.load)
 
-    def _index(self, name: str) -> KeyedTable:
+    def start_product_names(self, products: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Keep up ``product_names``, from which searches by name are served."""
+        return settings.start("product_names", products, self.product_names.load)
+
+    def _table(self, name: str) -> KeyedTable:
+        if name == _UNREADABLE:
+            return self.unreadable
         schema = f"index_name string, doc_id string, payload binary, headers {HEADERS_TYPE}"
         return KeyedTable(self._location / "indexes" / name, schema, ["doc_id"])
 
 
-class NamePostings:
-    """The inverted index of product names."""
-
-    def __init__(self, location: Location):
-        schema = "token string, doc_id string, frequency int, positions array<int>, name_length int"
-        self._table = KeyedTable(location, schema, ["token", "doc_id"])
-        self._spark = location.spark
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def search(self, queries: str | DataFrame, k: int = 10) -> DataFrame:
-        """Rank as ``relevance.search`` does by name, but without reading any document again."""
-        batch = QueryBatch(query_table(self._spark, queries))
-        searched = Lookup.store(batch.words.select("token").distinct(), "searched")
-        found = self._table.read_part(lambda rows: searched.join_to(rows, ["token"], "left_semi"))
-        found = found.withColumns({"field": F.lit("name"), "length": F.col("name_length")})
-        names = self._table.read_part(lambda rows: rows.where(opens_text()))
-        docs, tokens = names.agg(F.count("*"), F.sum("name_length")).first()
-        index = FieldIndex(materialize(found, "postings"), {"name": FieldSize(docs, tokens or 0)})
-        best = index.best_matches(batch, k, ["name"])
-        return best.select("query_text", "rank", "doc_id", "score")
-
-    def load(self, products: DataFrame, label: str | None = None) -> None:
-        """Add screened product records. Sorted by token, their postings compress well."""
-        rows = postings(product_documents(products, "name"), "name")
-        rows = rows.withColumnRenamed("length", "name_length").sortWithinPartitions("token")
-        self._table.upsert(rows, label)
+class NamePostings(StandingIndex):
+    """The standing index of product names, kept up from the stream of screened products."""
 
     def start(self, products: DataFrame, settings: StreamSettings) -> StreamingQuery:
         return settings.start("name_postings", products.select(*RECORD_ID, "payload"), self.load)

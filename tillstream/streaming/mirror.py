@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.sources.storage import scratch, write_table
 from tillstream.sources.topics import ORDERS, PRODUCTS, TopicStore
-from tillstream.streaming.runner import StreamSettings
+from tillstream.streaming.runner import StreamSettings, run_jobs
 
 DEFAULT_WHITELIST = f"{PRODUCTS},{ORDERS}"
 
+# No topic can have this name.
+_ALL_MATCHING = "@matching"
+
 
 def _patterns(whitelist: str) -> list[str]:
     return [entry.strip() for entry in whitelist.split(",") if entry.strip()]
@@ -36,14 +44,63 @@ def start_mirror(
             yield settings.start(f"mirror/{name}", records, target.topic(name).append)
 
 
-def start_store_mirror(
-    source: TopicStore, target: TopicStore, whitelist: str, settings: StreamSettings
-) -> Iterator[StreamingQuery]:
-    """Mirror a store's matching topics, and those named outright even if they don't exist yet."""
-    named = {entry for entry in _patterns(whitelist) if re.fullmatch(r"[\w.-]+", entry)}
-    existing = source.names()
-    if existing is None and named != set(_patterns(whitelist)):
-        raise ValueError("this store cannot list its topics, so the whitelist must name them")
-    offered = sorted(named.union(existing or ()))
-    streams = {name: source.topic(name).stream() for name in offered}
-    return start_mirror(streams, target, whitelist, settings)
+class Mirror:
+    """Copies a store's whitelisted topics from their first record, including ones made later."""
+
+    def __init__(
+        self, source: TopicStore, target: TopicStore, whitelist: str, settings: StreamSettings
+    ):
+        self._source, self._target = source, target
+        self._whitelist, self._settings = whitelist, settings
+        self._copies: dict[str, StreamingQuery] = {}
+
+    def discover(self) -> Iterator[StreamingQuery]:
+        """Start, as the iterator is consumed, the copies that are not under way yet.
+
+        A store that can list its topics gets a query for each. Kafka gets a single one, which
+        subscribes to the patterns and so finds new topics by itself.
+        """
+        for name in sorted(self._wanted() - self._copies.keys()):
+            if name == _ALL_MATCHING:
+                pattern = "|".join(f"(?:{entry})" for entry in _patterns(self._whitelist))
+                records, copy = self._source.stream_matching(pattern), self._copy_by_topic
+            else:
+                records, copy = self._source.topic(name).stream(), self._target.topic(name).append
+            self._copies[name] = self._settings.start(f"mirror/{name}", records, copy)
+            yield self._copies[name]
+
+    def run(self, stop: threading.Event | None = None) -> None:
+        """Copy until ``stop`` is set or, if the settings have no interval, all is copied."""
+        run_jobs(self.discover(), stop, more=self.discover if self._settings.interval else None)
+
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        """Run beside the block. The value is a function that waits for the mirror to catch up."""
+        stop = threading.Event()
+        with ThreadPoolExecutor(1) as pool:
+            job = pool.submit(self.run, stop)
+
+            def await_copies() -> None:
+                while not job.done() and any(n not in self._copies for n in self._wanted()):
+                    wait([job], timeout=0.1)
+                for query in list(self._copies.values()):
+                    query.processAllAvailable()
+
+            try:
+                yield await_copies
+            finally:
+                stop.set()
+                job.result()
+
+    def _wanted(self) -> set[str]:
+        existing = self._source.names()
+        if existing is None:
+            return {_ALL_MATCHING}
+        named = (entry for entry in _patterns(self._whitelist) if re.fullmatch(r"[\w-]+", entry))
+        return {*named, *(name for name in existing if is_whitelisted(name, self._whitelist))}
+
+    def _copy_by_topic(self, records: DataFrame, label: str) -> None:
+        folder = scratch(records.sparkSession, "mirrored")
+        by_topic = write_table(records, folder, partition_by=["topic"])
+        for (name,) in by_topic.select("topic").distinct().collect():
+            self._target.topic(name).append(by_topic.where(F.col("topic") == name), label)

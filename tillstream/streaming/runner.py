@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import signal
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tillstream.sources.storage import Location, scratch_scope
 # Takes a micro-batch and its label, which is the same whenever that batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 _POLL_SECONDS = 0.5
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _OFF_HEAP_STATE = {
@@ -60,6 +63,11 @@ class StreamSettings:
         with session_settings(spark, self._session_settings()):
             return writer.start(checkpointLocation=(self.checkpoints / job).path)
 
+    def for_input(self, source: Location) -> StreamSettings:
+        """Settings under which a job keeps separate restart state for this input."""
+        name = uuid.uuid5(uuid.NAMESPACE_URL, source.uri).hex
+        return replace(self, checkpoints=self.checkpoints / "inputs" / name)
+
     def let_finish(self, query: StreamingQuery) -> None:
         """Without an interval, wait for a job, so that the next one finds its whole output."""
         if not self.interval:
@@ -76,6 +84,11 @@ class StreamSettings:
         return settings
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """A size of micro-batches at which one shuffle partition per core stays small."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def stopping(*queries: StreamingQuery) -> Iterator[None]:
     """Stop the queries when the block ends, however it ends."""
@@ -91,19 +104,30 @@ def drain(*queries: StreamingQuery) -> None:
     run_jobs(queries)
 
 
-def run_jobs(jobs: Iterable[StreamingQuery], stop: threading.Event | None = None) -> None:
+def run_jobs(
+    jobs: Iterable[StreamingQuery],
+    stop: threading.Event | None = None,
+    more: Callable[[], Iterable[StreamingQuery]] | None = None,
+) -> None:
     """Block until all jobs have ended, one has failed, or ``stop`` is set; leave none running.
 
     ``jobs`` may start them one by one. If a start fails, the earlier ones are stopped as well.
+    ``more`` is asked again and again for further jobs, even while none is running.
     """
     stop = stop or threading.Event()
     with ExitStack() as started:
         running = []
-        for query in jobs:
-            started.callback(query.stop)
-            running.append(query)
-        while running and not stop.is_set():
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+        def adopt(queries: Iterable[StreamingQuery]) -> None:
+            for query in queries:
+                started.callback(query.stop)
+                running.append(query)
+
+        adopt(jobs)
+        while (running or more) and not stop.wait(0 if running else _POLL_SECONDS):
+            wait = _POLL_SECONDS / min(max(len(running), 1), 100)
+            running[:] = [query for query in running if not query.awaitTermination(wait)]
+            adopt(more() if more else ())
 
 
 @contextmanager

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.topics import ORDER_STATS, ORDERS, PRODUCTS, PRODUCTS_RAW, TopicStore
 from tillstream.streaming.indexing import DocumentIndexes
-from tillstream.streaming.mirror import DEFAULT_WHITELIST, start_store_mirror
+from tillstream.streaming.mirror import DEFAULT_WHITELIST, Mirror
 from tillstream.streaming.runner import StreamSettings
 from tillstream.streaming.screening import VersionReader, start_reloading_screen
 from tillstream.streaming.totals import start_topic_totals
@@ -25,14 +25,23 @@ class Shop:
     read_list_versions: VersionReader
     settings: StreamSettings
 
-    def start(self) -> Iterator[StreamingQuery]:
-        """Start the jobs one by one as the iterator is consumed, for instance by ``run_jobs``."""
+    def start(self, feeds: Iterable[StreamingQuery] = ()) -> Iterator[StreamingQuery]:
+        """Start the jobs one by one as the iterator is consumed, for instance by ``run_jobs``.
+
+        ``feeds`` are the jobs that fill the topics; they are run and stopped with the others.
+        """
+        feeding = []
+        for feed in feeds:
+            feeding.append(feed)
+            yield feed
+        for feed in feeding:
+            self.settings.let_finish(feed)
         yield self._start_totals()
         screen = self._start_screen()
         yield screen
         self.settings.let_finish(screen)
         yield self._start_index_sink()
-        yield from start_store_mirror(self.topics, self.standby, DEFAULT_WHITELIST, self.settings)
+        yield from Mirror(self.topics, self.standby, DEFAULT_WHITELIST, self.settings).discover()
 
     def _start_screen(self) -> StreamingQuery:
         raw, products = self.topics.topic(PRODUCTS_RAW), self.topics.topic(PRODUCTS)

@@ -1,4 +1,4 @@
-"""Ingesting sellers' product files as they arrive."""
+"""Sending sellers' product files and shoppers' calls to their topics, each of them once."""
 
 from __future__ import annotations
 
@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.catalog.uploads import publish_lines
-from tillstream.sources.files import arriving_files, read_listed_files
+from tillstream.shoppers.calls import submit_calls
+from tillstream.sources.files import arriving_files, numbered_lines, read_listed_files
 from tillstream.sources.storage import Location
-from tillstream.sources.topics import Topic
+from tillstream.sources.topics import Topic, TopicStore
 from tillstream.streaming.runner import StreamSettings
 
 FILES_PER_BATCH = 10_000
 
 
 def start_ingest(inbox: Location, raw: Topic, settings: StreamSettings) -> StreamingQuery:
-    """Send the lines of each file that is moved into a folder to the topic, once.
+    """Send the lines of a file, or of each file that is moved into a folder, to the topic.
 
     Only the files' names are streamed, so that a large file can still be read by many tasks.
     """
@@ -26,3 +27,15 @@ def start_ingest(inbox: Location, raw: Topic, settings: StreamSettings) -> Strea
             publish_lines(read_listed_files(inbox.spark, paths), raw, label)
 
     return settings.start("ingest", arriving_files(inbox, FILES_PER_BATCH), publish)
+
+
+def start_table_ingest(files: DataFrame, raw: Topic, settings: StreamSettings) -> StreamingQuery:
+    """Like ``start_ingest``, for a stream of rows as in ``catalog_files``."""
+    return settings.start(
+        "table_ingest", numbered_lines(files), lambda lines, label: publish_lines(lines, raw, label)
+    )
+
+
+def start_calls(calls: DataFrame, topics: TopicStore, settings: StreamSettings) -> StreamingQuery:
+    """Send the orders and recommendation requests of a stream of client calls."""
+    return settings.start("calls", calls, lambda batch, label: submit_calls(batch, topics, label))
