@@ -24,6 +24,13 @@ from tillstream.sources.topics import TopicFolder
 from tillstream.streaming.runner import StreamSettings
 
 
+class DataFolders(dict):
+    """Generated folders by name. Any other name is looked for in TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -47,9 +54,7 @@ def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     AwkwardShop(seed=1).write(awkward)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), empty / f"{name}.parquet")
-    given = Path(os.environ["TEST_DATA_DIR"])
-    sizes = {name: given / name for name in ("sf0.001", "sf0.01", "sf0.1")}
-    return {name: str(path) for name, path in {**sizes, "awkward": awkward, "empty": empty}.items()}
+    return DataFolders(awkward=str(awkward), empty=str(empty))
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +87,7 @@ def crash_after_every_write() -> Iterator[Callable[[str, Callable[[], object]],
 
     def restart(path: str, run: Callable[[], object]) -> int:
         doomed.add(f"{path}/")
-        for crashes in range(10):
+        for crashes in range(20):
             try:
                 run()
             except StreamingQueryException as error:

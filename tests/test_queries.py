@@ -4,23 +4,47 @@ from __future__ import annotations
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import assert_rows, physical_plan, rows, run_sql, side_by_side
 from tillstream.plans import all_queries
 from tillstream.plans.definitions import defined_queries, definition, over_shared_relations
+from tillstream.sources.storage import materialize
 
 QUERIES = all_queries()
+# In a session with this setting, the plan of every table that is written is checked as well.
+CHECK_WRITES = "tillstream.tests.checkWrites"
 # Without broadcasts, joins take the salted way that they would take on large tables.
 CASES = {
     "ordinary": ("sf0.01", {}),
-    "awkward": ("awkward", {}),
+    "awkward": ("awkward", {CHECK_WRITES: "true"}),
     "salted": ("awkward", {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     "empty": ("empty", {}),
 }
 
 
+def check_plan(result: DataFrame) -> None:
+    plan = physical_plan(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, f"the plan has a {operator}"
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        if writer._df.sparkSession.conf.get(CHECK_WRITES, None):
+            check_plan(writer._df)
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 def check_query(spark, data_dirs: dict[str, str], name: str, case: str) -> None:
     tables, settings = CASES[case]
     data_dir, session = data_dirs[tables], spark.newSession()
@@ -28,9 +52,7 @@ def check_query(spark, data_dirs: dict[str, str], name: str, case: str) -> None:
         session.conf.set(key, value)
     result = QUERIES[name](session, data_dir)
     found = result.toArrow()
-    plan = physical_plan(result)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    check_plan(result)
     if name in defined_queries():
         expected = run_sql(data_dir, definition(name))
         assert found.column_names == expected.column_names
@@ -48,6 +70,13 @@ def test_query(await_check, name, case):
     await_check(name=name, case=case)
 
 
+def test_a_cross_join_before_a_write_is_noticed(spark):
+    session = spark.newSession()
+    session.conf.set(CHECK_WRITES, "true")
+    with pytest.raises(AssertionError, match="the plan has a"):
+        materialize(session.range(2).crossJoin(session.range(2).toDF("other")), "pairs")
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
 def test_closed_hours_hold_the_orders_that_came_in_time(spark, data_dirs, tables):
     select = """
@@ -55,9 +84,11 @@ def test_closed_hours_hold_the_orders_that_came_in_time(spark, data_dirs, tables
             SELECT *, date_trunc('hour', ordered_at) AS hour_start FROM complete_orders
             WHERE logged_at < hour_start + INTERVAL 3 HOUR
                 AND ordered_at <= logged_at + INTERVAL 10 MINUTE
-        )
+        ), clock AS (SELECT logged_at FROM in_time ORDER BY logged_at DESC LIMIT 1 OFFSET 2)
         SELECT hour_start, product_id, count(*), sum(quantity)::BIGINT FROM in_time
-        WHERE hour_start + INTERVAL 190 MINUTE <= (SELECT max(ordered_at) FROM in_time) GROUP BY ALL
+        WHERE hour_start + INTERVAL 190 MINUTE
+            <= (SELECT max(ordered_at) FROM in_time WHERE logged_at <= (FROM clock))
+        GROUP BY ALL
     """
     found = all_queries()["order_closed_windows_stream"](spark, data_dirs[tables])
     assert_rows(found, rows(run_sql(data_dirs[tables], over_shared_relations(select))))
