@@ -58,6 +58,7 @@ def test_a_passage_in_every_document_is_settled_across_split_shards(spark, size)
     passage = prose(random, 30)
     texts = [f"{prose(random, n % 9)} {passage[n % 7 :]} {prose(random, 6)}" for n in range(300)]
     data = list(zip(random.sample(range(1_000), 300), texts))
+    data += [(1_000, prose(random, 50))] * 100
     found = remove_repeats(documents(spark, data), min_bytes=size, shard_bytes=8_000)
     assert_rows(found, trimmed(data, size))
 

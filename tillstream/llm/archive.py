@@ -56,7 +56,8 @@ class ContentArchive:
         Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
         is a response and the others are revisits of it. All other pages are responses, including
         those without an id. A repeated row is stored each time. A missing URL becomes
-        ``about:blank``, and white space in one is escaped. Other columns are ignored.
+        ``about:blank``, and white space in one is escaped. Other columns are ignored, and an empty
+        table gives an empty archive.
         """
         payload = utf8_column("html").alias("payload")
         pages = pages.select(id_column("page_id"), _target_uri().alias("url"), payload)

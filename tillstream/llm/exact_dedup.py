@@ -63,7 +63,12 @@ def key_hash(key: bytes) -> int:
 
 @stores_result
 def exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The ``HashIndex.groups`` of a single table, through an index that is removed afterwards."""
+    """The ``HashIndex.groups`` of a single table, through an index that is removed afterwards.
+
+    Texts of any length are compared whole. Null counts as the empty text, rows without an id are
+    left out, and a repeated row counts each time. Other columns are ignored, and an empty table
+    gives no rows.
+    """
     index = HashIndex(scratch(documents.sparkSession, "hash-index"))
     index.add(documents)
     return index.groups()

@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame, model: Crf, separator: str = " ") -> Dat
 
     Character references are decoded, and white space within a block becomes one space. Null HTML
     and pages without main blocks give the empty text. Every row gives one row, also if its id or
-    URL is null or repeated. Other columns are ignored.
+    URL is null or repeated, so an empty table gives none. Other columns are ignored.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

@@ -90,7 +90,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without letters, and any text under a model without languages is ``und`` with
     score 0. Ties go to the first language by name. Every row gives one row, also if its id is null
-    or repeated. Other columns are ignored.
+    or repeated, so an empty table gives none. Other columns are ignored.
     """
 
     def identify(batch: pa.RecordBatch) -> Columns:

@@ -55,6 +55,7 @@ def top_matches(
     A query never finds the vector with its own id, and ties go to the smaller id. A short vector
     counts as padded with zeros, and a score beyond 64 bits as the nearest bigint. Rows without an
     id are left out; of rows that share one, the smallest vector counts. Other columns are ignored.
+    With fewer than ``k`` other vectors a query returns them all, so an empty table gives no rows.
     """
     vectors, shards = _dealt(vectors, shard_rows)
     queries, blocks = _dealt(queries, block_rows)

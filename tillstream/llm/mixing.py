@@ -56,7 +56,8 @@ def allocate_mix(
     A source is sorted in ranges of its random keys, with about ``range_rows`` rows at most, so a
     large source is summed by many tasks. The null source is a source like any other, and one
     without a positive weight gives nothing. Null sizes count as 0. Every row counts on its own,
-    also if its ``doc_id`` is null or repeated.
+    also if its ``doc_id`` is null or repeated. No column of the input can clash with the result,
+    and an empty table gives no rows.
     """
     sized = documents.select(
         F.struct("*").alias("document"),

@@ -47,6 +47,7 @@ def near_duplicates(
 
     A null text or one without words has no shingles and is linked with nothing. Rows without an id
     are left out. Rows that share an id each give a row, in one group. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     similarity = _Similarity(shingle_words, min_percent, index_for(min_percent, miss_rate))
     texts = documents.select(id_column(), utf8_column()).dropna(subset="doc_id")

@@ -47,7 +47,7 @@ def tokenized_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit
     integers). All pieces of a document but its first are full. A null or empty text is one piece
     that holds ``end_id``. Every row gives its own pieces, also if its id is null or repeated.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     vocabulary = read_vocabulary(vocabulary_path)
 

@@ -61,11 +61,12 @@ def remove_repeats(
     are ``kept``, which may end inside a character.
 
     Null counts as the empty text. Rows without an id are left out. A repeated row is no earlier
-    copy of itself, and gives the same result each time. Other columns are ignored.
+    copy of itself, and gives the same result each time. Other columns are ignored, and an empty
+    table gives no rows. A task sorts about ``shard_bytes`` at once, however long a text is.
     """
     texts = documents.select(id_column(), utf8_column()).dropna(subset="doc_id")
     texts = texts.withColumn("version", F.xxhash64("text"))
-    repeats = _repeats_by_document(texts, min_bytes, shard_bytes)
+    repeats = _repeats_by_document(texts, min_bytes, max(shard_bytes, 10 * min_bytes))
     marked = texts.join(repeats.hint("shuffle_hash"), _DOCUMENT, "left").drop("version")
     return map_batches(
         marked,
@@ -83,10 +84,12 @@ def _repeats_by_document(texts: DataFrame, window: int, shard_bytes: int) -> Dat
     while True:
         outcome = _sort_shards(_pieces_by_home(passages, window, anchor), window, shard_bytes)
         found.append(outcome.where(F.col("text").isNull()))
-        passages, anchor = outcome.where(F.col("text").isNotNull()).drop("end"), window
-        if passages.isEmpty():
+        unsettled = outcome.where(F.col("text").isNotNull()).drop("end")
+        if unsettled.isEmpty():
             spans = F.collect_set(F.array("start", "end")).alias("spans")
             return reduce(DataFrame.union, found).groupBy(*_DOCUMENT).agg(spans)
+        # The passages of a repeated row never settle each other.
+        passages, anchor = materialize(unsettled.distinct(), "unsettled"), window
 
 
 def _passages(texts: DataFrame, window: int, windows_each: int) -> DataFrame:

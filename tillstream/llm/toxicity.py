@@ -120,8 +120,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Return ``doc_id``, the ``score`` of its whole ``text``, and ``predicted`` (0 or 1).
 
+    A score that equals the threshold is flagged.
     A null or empty text scores like any text without features. Every row gives one row, also if
-    its id is null or repeated. Other columns are ignored.
+    its id is null or repeated, so an empty table gives none. Other columns are ignored.
     """
     scored = documents.select(id_column(), _score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
