@@ -21,8 +21,8 @@ def overlaps(
     ``shared``, the number of common tokens, and ``weight``, the sum of their entries in the right
     side's optional ``weights`` array. Both sides are read several times, so store costly ones.
 
-    Pairs that share only the left side's optional ``spare`` tokens may be left out. With ``whole``,
-    only the pairs that share all tokens of the left side are wanted.
+    The left side may name ``spare`` tokens, which should include its commonest; pairs that share
+    only such may be left out. With ``whole``, only pairs that share all left tokens are wanted.
     """
     if "weights" not in right.columns:
         right = right.withColumn("weights", F.array_repeat(F.lit(0.0), F.size("tokens")))
@@ -75,24 +75,22 @@ def meetings(
         keyed = rows.select(*ids, F.explode(keys).alias("key"))
         return keyed.withColumn("key", F.xxhash64("key"))
 
-    asking = probes(_with_spare(left, right, whole), left_ids, left_keys)
-    offered = probes(right, right_ids, right_keys)
+    if "spare" not in left.columns:
+        left = _with_spare(left, right, whole)
+    asking, offered = probes(left, left_ids, left_keys), probes(right, right_ids, right_keys)
     return Lookup.store(asking, "probes").join_to(offered, ["key"]).drop("key")
 
 
 def _with_spare(left: DataFrame, right: DataFrame, whole: bool) -> DataFrame:
-    """Make sure that the ``spare`` tokens of each left set include its commonest one."""
+    """Spare the commonest token of each left set, or with ``whole`` all but the rarest."""
     counts = right.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    ids = left.drop(*_SET_COLUMNS).columns
-    words = left.select(*ids, F.explode("tokens").alias("token"))
-    by_count = F.sort_array(F.collect_list(F.struct("count", "token")), asc=False)["token"]
+    words = left.withColumn("token", F.explode("tokens")).drop("tokens")
     counted = Lookup.store(counts, "token-counts").join_to(words, ["token"], "left")
-    ordered = left.join(counted.groupBy(*ids).agg(by_count.alias("by_count")), ids)
-
-    spare = F.slice("by_count", 1, F.size("tokens") - 1 if whole else 1)
-    if "spare" in left.columns and not whole:
-        spare = F.when(F.arrays_overlap("spare", spare), F.col("spare")).otherwise(spare)
-    return ordered.withColumn("spare", spare)
+    by_count = F.sort_array(F.collect_list(F.struct("count", "token")), asc=False)["token"]
+    spare = F.slice(by_count, 1, F.size(by_count) - 1 if whole else 1)
+    return counted.groupBy(*left.drop("tokens").columns).agg(
+        F.sort_array(by_count).alias("tokens"), spare.alias("spare")
+    )
 
 
 def _each_two() -> Column:

@@ -91,12 +91,12 @@ class FieldIndex:
         return F.col("idf") * (K1 + 1) * frequency / (frequency + damping)
 
     def scored(self, words: DataFrame | None = None) -> DataFrame:
-        """(field, token, doc_id, score) of all postings, or of those of the given tokens."""
+        """(field, token, idf, doc_id, score) of all postings, or of those of the given tokens."""
         weights = self.term_stats().select("field", "token", "idf", "mean_length")
         if words is not None:
             weights = weights.join(words.select("token").distinct(), "token", "left_semi")
         weighted = Lookup.store(weights, "weights").join_to(self.postings, ["field", "token"])
-        return weighted.select("field", "token", "doc_id", self.score().alias("score"))
+        return weighted.select("field", "token", "idf", "doc_id", self.score().alias("score"))
 
     def best_matches(self, queries: QueryBatch, k: int, fields: Sequence[str]) -> DataFrame:
         """Each query's ``k`` best documents with any of its tokens, by their best field."""
@@ -120,20 +120,23 @@ def _query_token_sets(single: DataFrame, k: int) -> DataFrame:
     """Each query's known ``tokens``, and as ``spare`` those that cannot place a document.
 
     These are its weakest tokens, whose best scores together stay below what ``k`` documents already
-    reach with a single token.
+    reach with a single token. If the commonest token is not among them, it alone is spared.
     """
     rank, score = F.col("rank"), F.col("score")
     per_token = single.groupBy("query_key", "token").agg(
-        F.max(score).alias("best"), F.max(F.when(rank == k, score)).alias("reached")
+        F.max(score).alias("best"),
+        F.max(F.when(rank == k, score)).alias("reached"),
+        F.min("idf").alias("idf"),
     )
     query = Window.partitionBy("query_key")
     together = F.sum("best").over(query.orderBy("best", "token")) + 2 * 10**-SCORE_DECIMALS
-    spare = F.when(together < F.max("reached").over(query), F.col("token"))
+    weak = F.when(together < F.max("reached").over(query), F.col("token"))
+    weakest, commonest = F.collect_list("weak"), F.min(F.struct("idf", "token"))["token"]
+    spare = F.when(F.array_contains(weakest, commonest), weakest).otherwise(F.array(commonest))
     return (
-        per_token.withColumn("spare", spare)
+        per_token.withColumn("weak", weak)
         .groupBy("query_key")
-        .agg(F.sort_array(F.collect_list("token")), F.collect_list("spare"))
-        .toDF("query_key", "tokens", "spare")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"), spare.alias("spare"))
     )
 
 
