@@ -120,6 +120,13 @@ def test_odd_pages_have_defined_results(spark, model):
     assert found == [(None, None, text) for _, text in cases]
 
 
+def test_a_crawl_of_one_giant_word_still_trains_a_model(spark):
+    word = "x" * 1_000_000
+    pages = frame(spark, SCHEMAS["pages"], [(1, None, f"<nav>{LINKS}</nav><article><p>{word}")])
+    [page] = extract_main_text(pages, train_extractor(self_labelled_pages(pages))).collect()
+    assert len(page.text) == len(word)
+
+
 def test_no_pages_give_no_texts(spark):
     pages = frame(spark, SCHEMAS["pages"], [])
     assert extract_main_text(pages, train_extractor(self_labelled_pages(pages))).isEmpty()

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.block_features import EDGE_KINDS, Outline, block_chain
 from tillstream.llm.crf import Chain, Crf, train_crf
 from tillstream.llm.html_blocks import parse_page
-from tillstream.llm.layouts import labelled_layout
+from tillstream.llm.layouts import labelled_layouts
 from tillstream.llm.tables import id_column, text_column
 from tillstream.llm.tasks import Columns, map_batches, shard_count, stores_result, transposed
 from tillstream.sources.storage import materialize_measured
@@ -59,8 +59,8 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 9
             outline = Outline(parse_page(row["html"]))
             if marked := _marked_blocks(outline):
                 yield row["html"], marked
-            paragraphs = marked or [block.text for block in outline.page.blocks]
-            yield from (labelled_layout(paragraphs, row["key"] + n) for n in range(layouts_each))
+            text = " ".join(marked or (block.text for block in outline.page.blocks))
+            yield from labelled_layouts(text, range(row["key"], row["key"] + layouts_each))
 
     return map_batches(sample, lambda batch: transposed(labelled(batch)), LABELLED_SCHEMA)
 
@@ -106,10 +106,17 @@ def _marked_blocks(outline: Outline) -> list[str]:
 def _labelled_chains(batch: pa.RecordBatch) -> Iterator[tuple]:
     for html, wanted in zip(*batch.to_pydict().values()):
         page = parse_page(html)
-        labels = [0] * len(page.blocks)
-        alignment = SequenceMatcher(None, [block.text for block in page.blocks], wanted)
-        for first, _, size in alignment.get_matching_blocks():
-            labels[first : first + size] = [1] * size
+        labels = list(_aligned([block.text for block in page.blocks], wanted))
         columns = (*block_chain(Outline(page)), labels)
         for first in range(0, len(labels), _BLOCKS_PER_TRAINING_CHAIN):
             yield tuple(column[first : first + _BLOCKS_PER_TRAINING_CHAIN] for column in columns)
+
+
+def _aligned(texts: list[str], wanted: list[str]) -> Iterator[int]:
+    """1 for each block that has the next wanted text. Wanted texts that none has are skipped."""
+    pending = deque(filter(set(texts).__contains__, wanted))
+    for text in texts:
+        is_next = bool(pending) and text == pending[0]
+        if is_next:
+            pending.popleft()
+        yield int(is_next)

@@ -1,12 +1,12 @@
-"""Labelled pages for a crawl that has none: its own paragraphs, set in common page layouts.
+"""Labelled pages for a crawl that has none: its own words, set in common page layouts.
 
-The same paragraphs fill the article and the parts around it, so a model learns from such pages
+The same words fill the article and the parts around it, so a model learns from such pages
 where main text stands rather than what it says.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from html import escape
 from random import Random
 
@@ -33,18 +33,21 @@ _STOCK_LINES = (
     "Advertisement",
     "Privacy policy and terms of use",
 )
+_LONGEST_WORD = 40
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
 
 
-def labelled_layout(paragraphs: Sequence[str], seed: int) -> tuple[str, list[str]]:
-    """The HTML of one random page, and the texts of its main blocks."""
-    layout = _Layout(paragraphs or [_FILLER], Random(seed))
-    return layout.page(), layout.main_blocks
+def labelled_layouts(text: str, seeds: Iterable[int]) -> Iterator[tuple[str, list[str]]]:
+    """For each seed, the HTML of a random page with a text's words, and its main blocks."""
+    words = [word for word in text.split() if len(word) <= _LONGEST_WORD] or _FILLER.split()
+    for seed in seeds:
+        layout = _Layout(words, Random(seed))
+        yield layout.page(), layout.main_blocks
 
 
 class _Layout:
-    def __init__(self, paragraphs: Sequence[str], random: Random):
-        self._words = " ".join(random.choices(paragraphs, k=8)).split()
+    def __init__(self, words: Sequence[str], random: Random):
+        self._words = words
         self._random = random
         # Sites mark their parts by elements, by class names only, or not at all.
         self._markup = random.choice(["elements", "elements", "classes", "classes", "none"])
