@@ -195,10 +195,11 @@ def _encoded_sample(examples: DataFrame, features: NgramFeatures, per_class: int
 
     def encode(batch: pa.RecordBatch) -> Columns:
         found, values = transposed(map(features.of, batch["text"].to_pylist()))
-        return batch["key"], batch["toxic"], found, values
+        narrow = [own.astype(np.int32) for own in found], [own.astype(np.float32) for own in values]
+        return batch["key"], batch["toxic"], *narrow
 
     sample = keyed.join(F.broadcast(clean.union(toxic)), "key", "left_semi")
-    schema = "key bigint, toxic int, found array<bigint>, values array<double>"
+    schema = "key bigint, toxic int, found array<int>, values array<float>"
     return map_batches(sample, encode, schema).dropDuplicates(["key"]).toArrow().sort_by("key")
 
 
