@@ -153,6 +153,17 @@ def test_stored_postings_rank_like_the_documents_they_were_loaded_from(spark, fo
     assert "EqualTo(token,lamp)" in physical_plan(stored.call_args_list[0].args[0])
 
 
+def test_an_interrupted_load_is_invisible_until_the_next_one_finishes_it(spark, folder):
+    index = standing.StandingIndex(folder)
+    first, second = (frame(spark, RECORD_SCHEMA, [record(n, '{"name":"tea"}')]) for n in (0, 1))
+    with patch.object(index._totals, "append", side_effect=OSError), pytest.raises(OSError):
+        index.load(first)
+    assert index.search("tea").isEmpty()
+    index.load(second)
+    hits = index.search("tea").select("doc_id", "score")
+    assert_rows(hits, [(f"products+0+{n}", math.log(1.2)) for n in (0, 1)])
+
+
 def test_ids_and_prices_can_be_searched(spark):
     prices = {"P1001": Decimal("4.50"), "p2": Decimal("-4.50"), "p3": None}
     products = [(name, "tea", None, None, name, price) for name, price in prices.items()]

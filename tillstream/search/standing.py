@@ -46,9 +46,10 @@ class StandingIndex:
     def load(self, products: DataFrame, label: str | None = None) -> None:
         """Add those readable ones of some screened product records that the index lacks."""
         source = as_text("payload").alias("source")
-        documents = parse_products(products).where("readable")
-        documents = documents.select(doc_id(F.lit(PRODUCTS)), "name", source)
-        new = documents.dropDuplicates(["doc_id"]).join(self._documents.read(), "doc_id", "anti")
+        readable = parse_products(products).where("readable")
+        documents = materialize(readable.select(doc_id(F.lit(PRODUCTS)), "name", source), "load")
+        known = _narrowed(self._documents.read().select("doc_id"), documents, "doc_id")
+        new = documents.dropDuplicates(["doc_id"]).join(known, "doc_id", "left_anti")
         self._documents.append(new.sortWithinPartitions("doc_id"), label)
 
         loads, _ = self._state()
