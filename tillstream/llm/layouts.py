@@ -1,7 +1,7 @@
 """Labelled pages for a crawl that has none: its own words, set in common page layouts.
 
-The same words fill the article and the parts around it, so a model learns from such pages
-where main text stands rather than what it says.
+The same words fill the article and the parts around it, so a model learns from such pages where
+main text stands rather than what it says.
 """
 
 from __future__ import annotations
