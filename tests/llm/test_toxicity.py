@@ -45,7 +45,7 @@ def test_a_bounded_sample_learns_a_word_that_is_then_found_anywhere(spark):
     model = train_toxicity_model(
         documents(spark, training), frame(spark, LABELS, labels), max_examples=100
     )
-    assert set(ngram_hashes("zork")) <= set(model.features.hashes)
+    assert set(*ngram_hashes("zork")) <= set(model.features.hashes)
 
     toxic = [(20, "ZORK!"), (20, "ZORK!"), (None, prose(random, 20_000) + " zork" * 200)]
     found = score_toxicity(documents(spark, [*enumerate(ODD_TEXTS), *toxic]), model).collect()

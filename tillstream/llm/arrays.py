@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 import numpy as np
 
+# Distinct values in ascending order, and how often each occurs.
+Tally = tuple[np.ndarray, np.ndarray]
+
 # 2**64 divided by the golden ratio, the usual odd multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,3 +40,16 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def tally(parts: Iterable[np.ndarray]) -> Tally:
+    """Count the values of one or more arrays, holding only one of them at a time."""
+    return reduce(merged_tally, (np.unique(part, return_counts=True) for part in parts))
+
+
+def merged_tally(*tallies: Tally) -> Tally:
+    """The sum of one or more tallies."""
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(values)
+    starts = run_starts(values[order])
+    return values[order[starts]], np.add.reduceat(counts[order], starts)

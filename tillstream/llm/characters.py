@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 
 BREAK = 0
+# A text is read this many characters at a time, so its length does not decide a task's memory.
+STRETCH_CHARS = 1 << 18
 
 
 @cache
@@ -16,17 +19,28 @@ def _kept_code_points(classes: str) -> np.ndarray:
     points = range(sys.maxunicode + 1)
     categories = "".join(map(unicodedata.category, map(chr, points)))
     major = np.frombuffer(categories.encode(), np.uint8)[::2]
-    return np.where(np.isin(major, list(classes.encode())), points, BREAK).astype(np.uint32)
+    kept = np.where(np.isin(major, list(classes.encode())), points, BREAK).astype(np.uint32)
+    # Sigma is the one letter whose lower case depends on its neighbours.
+    kept[ord("ς")] = ord("σ")
+    return kept
 
 
-def word_characters(text: str, classes: str) -> np.ndarray:
+def word_characters(text: str, classes: str, overlap: int) -> Iterator[tuple[np.ndarray, int]]:
     """The lower-cased words of a text, with one ``BREAK`` between them and at both ends.
 
     ``classes`` names the major Unicode categories that words consist of, such as "L" for letters.
+    The words come in one or more stretches. Each begins with the last ``overlap`` characters
+    before it, or all if there are fewer, and is given with the number of these.
     """
-    encoded = f" {text.lower()} ".encode("utf-32-le")
-    points = _kept_code_points(classes).take(np.frombuffer(encoded, np.uint32))
-    kept = points != BREAK
-    kept[1:] |= kept[:-1].copy()
-    kept[0] = True
-    return points[kept].astype(np.uint64)
+    carried = np.array([BREAK], np.uint32)
+    for first in range(0, len(text) + 1, STRETCH_CHARS):
+        stop = first + STRETCH_CHARS
+        stretch = text[first:stop].lower() + (" " if stop > len(text) else "")
+        own = _kept_code_points(classes).take(np.frombuffer(stretch.encode("utf-32-le"), np.uint32))
+        points = np.concatenate([carried, own])
+        kept = points != BREAK
+        kept[1:] |= kept[:-1].copy()
+        kept[0] = True
+        points = points[kept]
+        yield points.astype(np.uint64), len(carried)
+        carried = points[-overlap:]

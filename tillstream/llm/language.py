@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.arrays import Tally, merged_tally, tally
 from tillstream.llm.characters import word_characters
 from tillstream.llm.tables import id_column, text_column
 from tillstream.llm.tasks import Columns, map_batches, numbers
@@ -103,15 +104,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(texts, identify, "doc_id bigint, lang_pred string, score double")
 
 
-def text_trigrams(text: str) -> np.ndarray:
-    """All trigrams of a text's letters, combining marks and word breaks."""
-    points = word_characters(text, "LM").view(np.int64)
-    return points[:-2] << 2 * _POINT_BITS | points[1:-1] << _POINT_BITS | points[2:]
+def trigram_tally(text: str) -> Tally:
+    """Count all trigrams of a text's letters, combining marks and word breaks."""
+
+    def by_stretch() -> Iterator[np.ndarray]:
+        for stretch, _ in word_characters(text, "LM", overlap=2):
+            points = stretch.view(np.int64)
+            yield points[:-2] << 2 * _POINT_BITS | points[1:-1] << _POINT_BITS | points[2:]
+
+    return tally(by_stretch())
 
 
 def text_profiles(texts: Sequence[str], dimensions: int) -> np.ndarray:
     """The bundle of each text's trigrams, weighted by the square roots of their counts."""
-    trigrams, counts = zip(*(np.unique(text_trigrams(text), return_counts=True) for text in texts))
+    trigrams, counts = zip(*map(trigram_tally, texts))
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in trigrams])
     # Sums of eighths are exact, so a profile does not depend on the other texts of its batch.
     weights = (np.rint(8 * np.sqrt(np.concatenate(counts))) / 8).astype(np.float32)
@@ -153,9 +159,8 @@ def bundle(
 def _count_trigrams(batch: pa.RecordBatch) -> Columns:
     by_language = defaultdict(list)
     for lang, text in zip(*batch.to_pydict().values()):
-        by_language[lang].append(text_trigrams(text))
-    counted = (np.unique(np.concatenate(own), return_counts=True) for own in by_language.values())
-    trigrams, counts = zip(*counted)
+        by_language[lang].append(trigram_tally(text))
+    trigrams, counts = zip(*(merged_tally(*own) for own in by_language.values()))
     langs = np.repeat(np.array(list(by_language), object), [len(own) for own in trigrams])
     return langs, np.concatenate(trigrams), np.concatenate(counts)
 

@@ -7,7 +7,7 @@ how far to trust each one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import run_starts, scramble
+from tillstream.llm.arrays import run_starts, scramble, tally
 from tillstream.llm.characters import word_characters
 from tillstream.llm.optimize import minimize
 from tillstream.llm.tables import id_column, text_column
@@ -55,12 +55,15 @@ class NgramFeatures:
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and values of the features that a text has."""
-        hashes = ngram_hashes(text)
-        likely = hashes[self._filter[hashes >> (_HASH_BITS - _FILTER_BITS)]]
-        places = self.hashes[:-1].searchsorted(likely)
-        found, counts = np.unique(places[self.hashes[places] == likely], return_counts=True)
-        damping = (_TYPICAL_NGRAMS / (len(hashes) + _PRIOR_NGRAMS)) ** 0.25
-        return found, np.log2(1 + counts) * damping * self.log_ratios[found]
+        counts, ngrams = np.zeros(len(self.hashes), np.int64), 0
+        for hashes in ngram_hashes(text):
+            likely = hashes[self._filter[hashes >> (_HASH_BITS - _FILTER_BITS)]]
+            places = self.hashes[:-1].searchsorted(likely)
+            np.add.at(counts, places[self.hashes[places] == likely], 1)
+            ngrams += len(hashes)
+        found = np.flatnonzero(counts)
+        damping = (_TYPICAL_NGRAMS / (ngrams + _PRIOR_NGRAMS)) ** 0.25
+        return found, np.log2(1 + counts[found]) * damping * self.log_ratios[found]
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -135,15 +138,17 @@ def without_toxic(
     return documents.where(_score(documents, model) < threshold)
 
 
-def ngram_hashes(text: str) -> np.ndarray:
-    """A hash of each n-gram of a text's letters, digits and word breaks."""
-    points = word_characters(text, "LMN") + np.uint64(1)
-    hashes, by_size = scramble(points), []
-    for size in range(2, NGRAM_SIZES.stop):
-        hashes = scramble(hashes[:-1] + points[size - 1 :])
-        if size in NGRAM_SIZES:
-            by_size.append(hashes >> np.uint64(64 - _HASH_BITS))
-    return np.concatenate(by_size, dtype=np.int32, casting="unsafe")
+def ngram_hashes(text: str) -> Iterator[np.ndarray]:
+    """A hash of each n-gram of a text's letters, digits and word breaks, a stretch at a time."""
+    for stretch, repeated in word_characters(text, "LMN", overlap=max(NGRAM_SIZES) - 1):
+        points = stretch + np.uint64(1)
+        hashes, by_size = scramble(points), []
+        for size in range(2, NGRAM_SIZES.stop):
+            hashes = scramble(hashes[:-1] + points[size - 1 :])
+            if size in NGRAM_SIZES:
+                unseen = hashes[max(0, repeated - size + 1) :]
+                by_size.append(unseen >> np.uint64(64 - _HASH_BITS))
+        yield np.concatenate(by_size, dtype=np.int32, casting="unsafe")
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -175,8 +180,7 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> NgramFeatures:
 
 
 def _count_votes(batch: pa.RecordBatch) -> Columns:
-    texts = batch["text"].to_pylist()
-    hashes, counts = zip(*(np.unique(ngram_hashes(text), return_counts=True) for text in texts))
+    hashes, counts = zip(*(tally(ngram_hashes(text)) for text in batch["text"].to_pylist()))
     is_toxic = batch["toxic"].to_numpy().repeat([len(own) for own in hashes])
     hashes, votes = np.concatenate(hashes), np.concatenate(counts).clip(max=_MAX_VOTES)
     order = np.argsort(hashes)
