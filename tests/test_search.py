@@ -18,6 +18,7 @@ from tillstream.search import standing
 from tillstream.search.clauses import split_clauses
 from tillstream.search.documents import TEXT_FIELDS, product_documents
 from tillstream.search.expert import expert_search
+from tillstream.search.listed import cheapest_first
 from tillstream.search.patterns import candidate_tokens
 from tillstream.search.relevance import search
 from tillstream.search.words import phrase_matches
@@ -26,6 +27,7 @@ from tillstream.streaming.indexing import NamePostings
 
 WORDS = ["lamp", "lamb", "clamp", "lamps", "red", "reed", "tea", "чай", "чайник", "x1"]
 WILDCARDS = ["lam*", "*amp", "l?mb", "*", "r*d", "чай*", "???", "no*thing", "lamp*", "чайн?к"]
+PRICES = [None, *map(Decimal, ["-1.50", "0", "1.99", "2", "2.49", "2.50", "99999999.99"])]
 SCHEMA = "doc_id string, name string, category string, description string"
 
 
@@ -41,6 +43,8 @@ class Clause:
     def __str__(self) -> str:
         if self.kind == "group":
             body = f"({' '.join(map(str, self.subject))})"
+        elif self.kind == "range":
+            body = f"{self.field}:[{' TO '.join(self.subject)}]"
         else:
             forms = {"phrase": f'"{self.subject}"', "fuzzy": f"{self.subject}~{self.edits}"}
             body = f"{self.field}:{forms.get(self.kind, self.subject)}".removeprefix("name:")
@@ -78,6 +82,8 @@ class Corpus:
             members = [(one.sign, self.score(one, doc)) for one in clause.subject]
             fails = any(sign == ("-" if score else "+") for sign, score in members)
             score = 0 if fails else sum(score for _, score in members)
+        elif clause.kind == "range":
+            score = float(field == "price" and self.is_within(doc["price"], *clause.subject))
         elif clause.kind == "wildcard":
             score = float(any(fnmatchcase(word, clause.subject) for word in words))
         elif clause.kind == "fuzzy":
@@ -87,6 +93,11 @@ class Corpus:
             score = self.bm25(clause.subject.split(), field, words)
         return score * clause.boost
 
+    @staticmethod
+    def is_within(price: Decimal | None, low: str, high: str) -> bool:
+        lowest, highest = Decimal(low.replace("*", "-inf")), Decimal(high.replace("*", "inf"))
+        return price is not None and lowest <= price <= highest
+
     @staticmethod
     def fit(clause: Clause, word: str) -> float:
         distance = edit_distance(clause.subject, word)
@@ -173,6 +184,40 @@ def test_ids_and_prices_can_be_searched(spark):
     assert_rows(expert_search(documents, queries).select("query_text", "doc_id"), expected)
 
 
+def test_price_ranges_combine_with_all_other_clauses(spark):
+    dice = random.Random(9)
+    corpus = Corpus(dice)
+    bounds = ["*", "-1.5", "0", "2", "2.50", "2.499999999999999999999999999999999", "9" * 5_000]
+
+    def ranged(depth: int) -> list[Clause]:
+        sign, field = dice.choice(["", "+", "+", "-"]), dice.choice(["price"] * 9 + ["name"])
+        within = Clause("range", dice.choices(bounds, k=2), sign, field, dice.choice([1, 3]))
+        inner = [Clause("group", ranged(depth - 1), dice.choice(["", "+", "-"]))] if depth else []
+        return [within, *inner, *dice.choice([[], random_clauses(dice, 0)])]
+
+    trees = (ranged(dice.randrange(2)) for _ in range(150))
+    queries = {" ".join(map(str, clauses)): clauses for clauses in trees}
+    products = [(*row, dice.choice(PRICES)) for row in corpus.rows()]
+    for name, *_, price in products:
+        corpus.docs[name]["price"] = price
+    documents = frame(spark, f"{SCHEMA}, price decimal(10,2)", products)
+    found = expert_search(documents, frame(spark, "query_text string", zip(queries)), k=5)
+    assert_rows(
+        found.select("query_text", "rank", "doc_id", "score"),
+        [(text, *hit) for text, clauses in queries.items() for hit in corpus.best(clauses, 5)],
+    )
+
+
+def test_overlapping_ranges_list_each_document_once(spark):
+    ranges = [("range", "price", f"{cents} 100000", 0) for cents in range(200)]
+    products = [(f"d{number}", Decimal(number)) for number in range(300)]
+    listed = cheapest_first(
+        frame(spark, "kind string, field string, text string, edits int", ranges),
+        frame(spark, "doc_id string, price decimal(10,2)", products),
+    )
+    assert (listed.runs.count(), listed.places.count()) == (200, 300)
+
+
 @pytest.mark.parametrize("count", [100, 400])
 def test_patterns_meet_few_tokens_besides_their_own(spark, count):
     marks = [chr(0x4E00 + n) for n in range(count)]

@@ -1,11 +1,15 @@
 """Cutting one search text into its clauses."""
 
+import math
 import re
+from decimal import Decimal
 
 # A fuzzy word without a number allows one edit per three characters, up to this many.
 DEFAULT_EDITS = 2
 # No text is as long as this, so a higher limit allows nothing more.
 _ANY_EDITS = 2**31 - 2
+# No price has as many cents as this, so it serves as the open end of a range.
+_ANY_CENTS = 10**18
 
 CLAUSE_FIELDS = (
     "node int, parent int, depth int, role string, kind string, field string, text string, "
@@ -17,7 +21,13 @@ _CLAUSE = re.compile(
     (?: (?P<link> AND | OR | && | \|\| ) (?: \s+ | (?=[("]) ) )?
     (?P<sign> [-+!] | NOT (?: \s+ | (?=[("]) ) )?
     (?: (?P<field> \w+ ) : )?
-    (?: "(?P<phrase> [^"]* )" | (?P<open> \( ) | (?P<close> \) ) | (?P<word> [^\s()"^~]+ ) )
+    (?: "(?P<phrase> [^"]* )"
+      | (?P<open> \( )
+      | (?P<close> \) )
+      | \[ (?P<low> \* | -?[0-9]+ (?: \.[0-9]+ )? ) \s+ TO \s+
+           (?P<high> \* | -?[0-9]+ (?: \.[0-9]+ )? ) \]
+      | (?P<word> [^\s()"^~]+ )
+    )
     (?: ~ (?P<edits> [0-9]* ) )?
     (?: \^ (?P<boost> [0-9]+ (?: \.[0-9]+ )? ) )?
     """,
@@ -66,6 +76,9 @@ def split_clauses(query: str, default_field: str) -> list[dict]:
 
 
 def _subject(match: re.Match) -> dict:
+    if match["low"]:
+        low, high = _cents(match["low"], -_ANY_CENTS), _cents(match["high"], _ANY_CENTS)
+        return {"kind": "range", "text": f"{math.ceil(low)} {math.floor(high)}", "edits": 0}
     word = match["word"]
     if word is None:
         return {"kind": "group" if match["open"] else "phrase", "text": match["phrase"], "edits": 0}
@@ -75,3 +88,7 @@ def _subject(match: re.Match) -> dict:
         return {"kind": "word", "text": word, "edits": 0}
     edits = float(match["edits"] or min(len(word) // 3, DEFAULT_EDITS))
     return {"kind": "fuzzy", "text": word, "edits": int(min(edits, _ANY_EDITS))}
+
+
+def _cents(bound: str, open_end: int) -> Decimal | int:
+    return open_end if bound == "*" else max(-_ANY_CENTS, min(Decimal(f"{bound}e2"), _ANY_CENTS))

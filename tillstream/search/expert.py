@@ -1,14 +1,18 @@
 """Searches with operators.
 
 ``a b`` any of them; ``a AND b`` or ``+a +b`` all; ``-a`` or ``NOT a`` without; ``category:a`` in
-another field than the name, including ``id:a1`` and ``price:4.5``; ``"a b"`` in a row; ``a*`` and
-``a?c`` wildcards; ``a~`` or ``a~1`` misspelt; ``a^2`` counting double; ``(a b) AND c`` grouped to
-any depth. Exclusions alone find nothing.
+another field than the name, including ``id:a1`` and ``price:4.5``; ``price:[3 TO 4.5]`` between two
+prices, both included, with ``*`` for an open end; ``"a b"`` in a row; ``a*`` and ``a?c`` wildcards;
+``a~`` or ``a~1`` misspelt; ``a^2`` counting double; ``(a b) AND c`` grouped to any depth.
+Exclusions alone find nothing.
 
 Clauses become rows. Each distinct one is joined with the postings once, for all queries that use
 it, and groups are then settled by aggregation, the innermost first.
 """
 
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +22,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions.text import tokens
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ranking import for_each_rank, global_rank, top_k
+from tillstream.operators.ranking import for_each_rank, top_k
 from tillstream.search import clauses as clause_syntax
 from tillstream.search.documents import TEXT_FIELDS, field_texts
+from tillstream.search.listed import SUBJECT, MatchList, best_first, cheapest_first
 from tillstream.search.patterns import fitting_tokens, plain_wildcard
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, by_score
@@ -33,7 +38,6 @@ cloudpickle.register_pickle_by_value(clause_syntax)
 DEFAULT_FIELD = "name"
 FIELDS = (*TEXT_FIELDS, "id", "price")
 _LEVELS_PER_CUT = 6
-_SUBJECT = ["kind", "field", "text", "edits"]
 
 
 def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -> DataFrame:
@@ -41,10 +45,12 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
     texts = query_table(documents.sparkSession, queries).select("query_text").dropna().distinct()
     # A long text must not be copied to each of its clauses and their matches.
     texts = materialize(texts.withColumn("query_id", F.unhex(F.md5("query_text"))), "queries")
+    is_price_range = (F.col("kind") == "range") & (F.col("field") == "price")
     clauses, found = materialize_measured(
         _describe(texts.select("query_id", F.inline(_split(F.col("query_text"))))),
         "clauses",
         deepest=F.max("depth"),
+        ranges=F.bool_or(is_price_range),
         **{name: F.bool_or(F.col("field") == name) for name in FIELDS},
     )
     fields = [name for name in FIELDS if found[name] or name == DEFAULT_FIELD]
@@ -54,11 +60,14 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
 
     special = clauses.where("not is_plain")
     leaves = special.where(F.col("kind") != "group")
-    subjects = leaves.groupBy(*_SUBJECT).agg(F.bool_and("is_alone").alias("is_alone"))
+    subjects = leaves.groupBy(*SUBJECT).agg(F.bool_and("is_alone").alias("is_alone"))
     matches = _word_matches(subjects, index, k).unionByName(
         _phrase_matches(subjects, index, field_texts(searched, fields))
     )
-    scores = _evaluate(special, _satisfied(leaves, matches, k), found["deepest"] or 0)
+    lists = [best_first(matches)]
+    if found["ranges"]:
+        lists.append(cheapest_first(subjects.where(is_price_range), documents))
+    scores = _evaluate(special, _satisfied(leaves, lists, k), found["deepest"] or 0)
     answered = texts.join(top_k(scores, ["query_id"], by_score(), k), "query_id").drop("query_id")
 
     plain = QueryBatch(texts.join(clauses.where("is_plain"), "query_id", "left_semi"))
@@ -131,39 +140,46 @@ def _settle_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _satisfied(leaves: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+def _satisfied(leaves: DataFrame, lists: Sequence[MatchList], k: int) -> DataFrame:
     """Pair clauses with the documents that match them, as far as their query can return these.
 
     Every clause brings in its best matches up to its ``reach``. One that has more is then looked up
     for just the documents which its query has brought in.
     """
-    matches = global_rank(matches, [*_SUBJECT, *by_score()], "place")
-    lists = matches.groupBy(*_SUBJECT).agg(
-        F.min("place").alias("first_place"), F.count("*").alias("size")
-    )
-    sized = leaves.join(lists, _SUBJECT, "left").fillna(0, ["size"])
+    runs = _union(own.runs.withColumn("list", F.lit(number)) for number, own in enumerate(lists))
+    sized = leaves.join(runs, SUBJECT, "left").fillna(0, ["size"])
     planned = materialize(sized.withColumn("reach", _reach(k)), "clause-reach")
+    shares = [(own, planned.where(F.col("list") == number)) for number, own in enumerate(lists)]
 
-    places = for_each_rank(planned, F.col("first_place"), F.col("reach"), "place")
-    brought = places.join(matches.drop(*_SUBJECT), "place")
+    first, reach = F.col("first_place"), F.col("reach")
+    brought = _union(
+        for_each_rank(share, first, reach, "place").join(own.places, "place")
+        for own, share in shares
+    )
     candidates = brought.select("query_id", "doc_id").distinct()
-    asked = planned.where("reach < size").join(candidates, "query_id")
-    found = brought.where("reach = size").unionByName(asked.join(matches, [*_SUBJECT, "doc_id"]))
+    probed = (
+        own.probe(share.where("reach < size").join(candidates, "query_id")) for own, share in shares
+    )
+    found = _union([brought.where("reach = size"), *probed])
     return found.select(*leaves.columns, "doc_id", "score")
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _reach(k: int) -> Column:
     """How many of a clause's ``size`` matches are needed to find its query's best ``k``.
 
     If the whole query requires a rare clause, that one's matches suffice. Otherwise the commonest
     clause needs only ``k`` more than all others have: so many of them match nothing else, and
-    these outrank the rest.
+    these outrank the rest. A range is not listed best first, so it is never cut short.
     """
     query, size, role = Window.partitionBy("query_id"), F.col("size"), F.col("role")
     this = F.struct(size, "node")
     rarest = F.min(F.when((F.col("depth") == 0) & (role == "required"), this)).over(query)
-    commonest = F.max(F.when(role != "excluded", this)).over(query)
-    enough = F.sum(size).over(query) - commonest["size"] + k
+    commonest = F.max(F.when((role != "excluded") & (F.col("kind") != "range"), this)).over(query)
+    enough = F.sum(size).over(query) - F.coalesce(commonest["size"], F.lit(0)) + k
     return (
         F.when(role == "excluded", 0)
         .when(rarest["size"] <= enough, F.when(this == rarest, size).otherwise(0))
@@ -195,7 +211,7 @@ def _word_matches(subjects: DataFrame, index: FieldIndex, k: int) -> DataFrame:
     worth = F.col("score") * F.col("fit")
     return (
         wanted.join(offered.where("not only_best").unionByName(best), request)
-        .groupBy(*_SUBJECT, "doc_id")
+        .groupBy(*SUBJECT, "doc_id")
         .agg(F.when(kind == "word", F.sum(worth)).otherwise(F.max(worth)).alias("score"))
     )
 
@@ -207,7 +223,7 @@ def _phrase_matches(subjects: DataFrame, index: FieldIndex, texts: DataFrame) ->
         .withColumn("phrase", tokens("text"))
         .withColumn("token", F.explode("phrase"))
         .join(index.term_stats(), ["field", "token"])
-        .groupBy(*_SUBJECT, "phrase", "mean_length")
+        .groupBy(*SUBJECT, "phrase", "mean_length")
         .agg(F.sum("idf").alias("idf"))
     )
     words = tokens("text").alias("words")
@@ -215,7 +231,7 @@ def _phrase_matches(subjects: DataFrame, index: FieldIndex, texts: DataFrame) ->
     starts = phrase_starts(texts.withColumn("length", F.size("words")), weights)
     return (
         starts.where(F.col("in_field") == F.col("field"))
-        .groupBy(*_SUBJECT, "doc_id", "idf", "length", "mean_length")
+        .groupBy(*SUBJECT, "doc_id", "idf", "length", "mean_length")
         .agg(F.count("*").alias("frequency"))
-        .select(*_SUBJECT, "doc_id", index.score().alias("score"))
+        .select(*SUBJECT, "doc_id", index.score().alias("score"))
     )
