@@ -41,7 +41,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Half an hour off UTC, with a clock change inside the data: no result may depend on that.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tillstream tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("tillstream tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
