@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py <folder of tables> <output folder>
+    python corpus_pipeline.py <folder of tables> <output folder> [--resume]
 
 Every stage takes all that the one before it kept. All but the last return the documents' own
 columns, including any extra ones, and an empty input gives an empty output. Rows without an id
@@ -62,16 +62,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each one's result as Parquet.
 
     The results go to a new folder per stage below ``output_dir``, or to shared scratch space.
+    A stage's folder appears only when it is whole. With ``resume``, a run over the same tables
+    carries on after the stages that an interrupted one has finished; otherwise these are an error.
     """
     folder = Location(spark, output_dir) if output_dir else scratch(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with working_space(spark):
-            docs = write_table(stage(spark, docs, sf_dir), folder / name)
+        result = folder / name
+        if not result.exists():
+            # Any later result was made from other documents than this stage is about to keep.
+            resume = False
+            with working_space(spark):
+                draft = scratch(spark, f"draft-{name}", folder)
+                write_table(stage(spark, docs, sf_dir), draft)
+                draft.move_to(result)
+        elif not resume:
+            raise FileExistsError(f"{result.path} holds the result of another run")
+        docs = spark.read.parquet(result.path)
     return docs
 
 
@@ -85,5 +98,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output, arguments.resume)
