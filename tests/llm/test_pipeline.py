@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, prose
@@ -52,3 +53,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert not any(run_stages(spark, tmp_path, [], []).values())
+
+
+def test_an_interrupted_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def run(*conditions: str, resume: bool) -> list[int]:
+        stages = [lambda _, docs, __, kept=kept: docs.where(kept) for kept in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("ab", stages)))
+        result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), resume)
+        return sorted(row.doc_id for row in result.collect())
+
+    pq.write_table(arrow_table("doc_id bigint", zip(range(5))), tmp_path / "documents.parquet")
+    crashes = "assert_true(doc_id < 3, 'staged crash') IS NULL"
+    with pytest.raises(Exception, match="staged crash"):
+        run("doc_id > 0", crashes, resume=False)
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["a"]
+    with pytest.raises(FileExistsError):
+        run("doc_id > 0", "doc_id < 4", resume=False)
+    assert run(crashes, "doc_id < 4", resume=True) == [1, 2, 3]
