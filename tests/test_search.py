@@ -12,8 +12,10 @@ from functools import cache
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, frame, physical_plan, record, rows
+from tillstream.operators import joins
 from tillstream.search import standing
 from tillstream.search.clauses import split_clauses
 from tillstream.search.documents import TEXT_FIELDS, product_documents
@@ -142,6 +144,27 @@ def test_random_operator_searches(spark):
     )
 
 
+def test_operator_searches_broadcast_nothing_by_its_size_on_disk(spark):
+    products = [(f"d{n}", "red lamp", None, None, Decimal(n)) for n in range(3)]
+    documents = frame(spark, f"{SCHEMA}, price decimal(10,2)", products)
+    texts = ["lam*", "red lamp", '("red lamp" tea) AND price:[0 TO 5]']
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    # Every table counts as too large once it is measured, while all files are tiny.
+    with (
+        patch.object(joins, "_broadcast_threshold", return_value=-1),
+        patch.object(DataFrameWriter, "parquet", note_and_write),
+    ):
+        found = expert_search(documents, frame(spark, "query_text string", zip(texts)))
+    assert not any("BroadcastExchange" in plan for plan in (*plans, physical_plan(found)))
+    expected = [(text, n + 1, f"d{n}") for text in texts for n in range(3)]
+    assert_rows(found.select("query_text", "rank", "doc_id"), expected)
+
+
 def test_a_single_query_ignores_case_operators_and_repeats(spark):
     corpus = Corpus(random.Random(6))
     found = search(frame(spark, SCHEMA, corpus.rows()), 'ЧАЙ -lamp "чай"')

@@ -30,8 +30,8 @@ def overlaps(
     pairs = (
         meetings(left, right, short_set, whole)
         .distinct()
-        .join(left.select(*left_ids, F.col("tokens").alias("asked")), left_ids)
-        .join(right, right_ids)
+        .join(left.select(*left_ids, F.col("tokens").alias("asked")).hint("merge"), left_ids)
+        .join(right.hint("merge"), right_ids)
         .withColumn("common", F.explode(F.array(F.array_intersect("asked", "tokens"))))
         .where(F.size("common") >= (F.size("asked") if whole else 2))
     )

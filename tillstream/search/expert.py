@@ -8,6 +8,10 @@ Exclusions alone find nothing.
 
 Clauses become rows. Each distinct one is joined with the postings once, for all queries that use
 it, and groups are then settled by aggregation, the innermost first.
+
+Clauses and their matches repeat so much that their files say little about their size in memory,
+and Spark would broadcast millions of them. Their joins therefore ask for a merge; only a
+``Lookup``, which is measured uncompressed, may be broadcast.
 """
 
 from collections.abc import Iterable, Sequence
@@ -68,11 +72,13 @@ def expert_search(documents: DataFrame, queries: str | DataFrame, k: int = 10) -
     if found["ranges"]:
         lists.append(cheapest_first(subjects.where(is_price_range), documents))
     scores = _evaluate(special, _satisfied(leaves, lists, k), found["deepest"] or 0)
-    answered = texts.join(top_k(scores, ["query_id"], by_score(), k), "query_id").drop("query_id")
+    placed = top_k(scores, ["query_id"], by_score(), k)
+    answered = texts.join(placed.hint("merge"), "query_id").drop("query_id")
 
-    plain = QueryBatch(texts.join(clauses.where("is_plain"), "query_id", "left_semi"))
+    plain = QueryBatch(texts.join(clauses.where("is_plain").hint("merge"), "query_id", "left_semi"))
     best = answered.unionByName(index.best_matches(plain, k, [DEFAULT_FIELD]))
-    return best.join(documents, "doc_id").select("query_text", "rank", *documents.columns, "score")
+    hits = best.join(documents.hint("merge"), "doc_id")
+    return hits.select("query_text", "rank", *documents.columns, "score")
 
 
 def _split(query: Column) -> Column:
@@ -123,7 +129,7 @@ def _evaluate(clauses: DataFrame, satisfied: DataFrame, deepest: int) -> DataFra
     for depth in reversed(range(deepest)):
         if (deepest - depth) % _LEVELS_PER_CUT == 0:
             groups = materialize(groups, "satisfied-groups")
-        subgroups = clauses.join(groups, ["query_id", "node"])
+        subgroups = clauses.join(groups.hint("merge"), ["query_id", "node"])
         groups = _settle_groups(satisfied.where(F.col("depth") == depth).unionByName(subgroups))
     return groups.drop("node")
 
@@ -147,16 +153,16 @@ def _satisfied(leaves: DataFrame, lists: Sequence[MatchList], k: int) -> DataFra
     for just the documents which its query has brought in.
     """
     runs = _union(own.runs.withColumn("list", F.lit(number)) for number, own in enumerate(lists))
-    sized = leaves.join(runs, SUBJECT, "left").fillna(0, ["size"])
+    sized = leaves.join(runs.hint("merge"), SUBJECT, "left").fillna(0, ["size"])
     planned = materialize(sized.withColumn("reach", _reach(k)), "clause-reach")
     shares = [(own, planned.where(F.col("list") == number)) for number, own in enumerate(lists)]
 
     first, reach = F.col("first_place"), F.col("reach")
     brought = _union(
-        for_each_rank(share, first, reach, "place").join(own.places, "place")
+        for_each_rank(share, first, reach, "place").join(own.places.hint("merge"), "place")
         for own, share in shares
     )
-    candidates = brought.select("query_id", "doc_id").distinct()
+    candidates = brought.select("query_id", "doc_id").distinct().hint("merge")
     probed = (
         own.probe(share.where("reach < size").join(candidates, "query_id")) for own, share in shares
     )
@@ -201,7 +207,7 @@ def _word_matches(subjects: DataFrame, index: FieldIndex, k: int) -> DataFrame:
     wanted = materialize(exact.unionByName(inexact).withColumn("only_best", only_best), "tokens")
 
     # A wildcard scores all its documents alike, so their ids alone decide.
-    request = ["field", "token", "kind", "only_best"]
+    request = ["token", "field", "kind", "only_best"]
     offered = (
         Lookup.store(wanted.select(*request).distinct(), "requests")
         .join_to(index.scored(wanted), ["field", "token"])
@@ -210,7 +216,7 @@ def _word_matches(subjects: DataFrame, index: FieldIndex, k: int) -> DataFrame:
     best = top_k(offered.where("only_best"), request, by_score(), k).drop("rank")
     worth = F.col("score") * F.col("fit")
     return (
-        wanted.join(offered.where("not only_best").unionByName(best), request)
+        wanted.join(offered.where("not only_best").unionByName(best).hint("merge"), request)
         .groupBy(*SUBJECT, "doc_id")
         .agg(F.when(kind == "word", F.sum(worth)).otherwise(F.max(worth)).alias("score"))
     )
@@ -222,7 +228,7 @@ def _phrase_matches(subjects: DataFrame, index: FieldIndex, texts: DataFrame) ->
         subjects.where(F.col("kind") == "phrase")
         .withColumn("phrase", tokens("text"))
         .withColumn("token", F.explode("phrase"))
-        .join(index.term_stats(), ["field", "token"])
+        .join(index.term_stats().hint("merge"), ["field", "token"])
         .groupBy(*SUBJECT, "phrase", "mean_length")
         .agg(F.sum("idf").alias("idf"))
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillstream.operators.ranking import global_rank
 from tillstream.search.relevance import by_score
 
-# The columns that decide what a clause matches.
-SUBJECT = ["kind", "field", "text", "edits"]
+# The columns that decide what a clause matches. Sorts are fastest with the most varied one first.
+SUBJECT = ["text", "kind", "field", "edits"]
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def best_first(matches: DataFrame) -> MatchList:
     return MatchList(
         _runs(ranked),
         ranked.drop(*SUBJECT),
-        lambda asked: asked.join(ranked, [*SUBJECT, "doc_id"]),
+        lambda asked: asked.join(ranked.hint("merge"), [*SUBJECT, "doc_id"]),
     )
 
 
@@ -60,7 +60,7 @@ def cheapest_first(ranges: DataFrame, documents: DataFrame) -> MatchList:
     return MatchList(
         _runs(ranked.where(F.col("side") != 0)),
         listed,
-        lambda asked: asked.join(listed, "doc_id").where(is_within),
+        lambda asked: asked.join(listed.hint("merge"), "doc_id").where(is_within),
     )
 
 

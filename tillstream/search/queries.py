@@ -34,4 +34,4 @@ class QueryBatch:
     def for_every_text(self, answers: DataFrame) -> DataFrame:
         """Replace the ``query_key`` of answers by each ``query_text`` that has it."""
         texts = self.texts.select("query_key", "query_text")
-        return texts.join(answers, "query_key").drop("query_key")
+        return texts.join(answers.hint("merge"), "query_key").drop("query_key")

@@ -94,7 +94,8 @@ class FieldIndex:
         """(field, token, idf, doc_id, score) of all postings, or of those of the given tokens."""
         weights = self.term_stats().select("field", "token", "idf", "mean_length")
         if words is not None:
-            weights = weights.join(words.select("token").distinct(), "token", "left_semi")
+            wanted = words.select("token").distinct()
+            weights = weights.join(wanted.hint("merge"), "token", "left_semi")
         weighted = Lookup.store(weights, "weights").join_to(self.postings, ["field", "token"])
         return weighted.select("field", "token", "idf", "doc_id", self.score().alias("score"))
 
