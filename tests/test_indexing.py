@@ -7,11 +7,13 @@ from decimal import Decimal
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, record
+from tests.support import assert_rows, at, frame, record, rows
 from tillstream.functions.payloads import product_fields
+from tillstream.operators import partitioning
 from tillstream.search.responses import flatten_hits, shown_hits
 from tillstream.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_table
 from tillstream.sources.topics import TopicFolder
@@ -45,6 +47,26 @@ def test_a_backlog_is_indexed_to_its_end_in_several_batches(spark, folder, setti
     assert len(job.recentProgress) == 3 and indexes.read("orders").count() == 9
 
 
+def test_large_batches_are_indexed_and_merged_in_small_tasks(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_BYTES", 4_000)
+    indexes = DocumentIndexes(folder)
+    for payload in ('{"v":1}', '{"v":2}'):
+        indexes.load(frame(spark, RECORD_SCHEMA, [record(n, payload) for n in range(1_000)] * 2))
+
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(written) == 2_000 and max(written) < 100
+    documents = indexes.read("orders")
+    assert max(load for _, load in rows(documents.groupBy(F.spark_partition_id()).count())) < 100
+    assert_rows(documents, [("orders", f"orders+0+{n}", '{"v":2}', None) for n in range(1_000)])
+
+
+def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark):
+    copies = spark.range(5_000, numPartitions=2).select(F.lit(None).cast("int").alias("key"), "id")
+    with patch.object(partitioning, "spread", side_effect=partitioning.spread) as shuffled:
+        merged = partitioning.one_per_key(copies, ["key"], partitioning.TASK_BYTES + 1)
+    assert (shuffled.call_args.args[0].count(), merged.count()) == (2, 1)
+
+
 def test_an_odd_price_spoils_no_other_field(spark):
     parsed = spark.range(1).select(product_fields(F.lit(ODD_PRICE)).alias("product"))
     assert_rows(parsed.select("product.*"), [(True, "a", "n", "c", None, None)])

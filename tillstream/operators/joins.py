@@ -43,7 +43,7 @@ class Lookup:
     @classmethod
     def store(cls, table: DataFrame, purpose: str) -> Lookup:
         """Compute a table once, into shared scratch space, and measure it on the way."""
-        stored, measured = materialize_measured(table, purpose, size=F.sum(_row_bytes(table)))
+        stored, measured = materialize_measured(table, purpose, size=F.sum(row_bytes(table)))
         return cls(stored, measured["size"] or 0)
 
     def renamed(self, *columns: str) -> Lookup:
@@ -103,7 +103,8 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*(F.when(key.isin(hot), n) for n, hot in keys_by_salts.items()), F.lit(1))
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row of this table takes without compression."""
     lengths = (
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in table.schema

@@ -14,12 +14,15 @@ from itertools import islice
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstream.operators.partitioning import spread
 from tillstream.operators.ranking import latest
 from tillstream.sources.storage import Location
 from tillstream.sources.tables import no_rows
 
 _SEGMENTS = "[0-9]*"
 _NUMBER_DIGITS = 10
+# Rows take about this many times the space of their files.
+_EXPANSION = 8
 
 
 class AppendTable:
@@ -140,8 +143,11 @@ class KeyedTable:
         return not any(self._changes.newest_first())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_part(lambda versions: versions)
+        """The current rows. Segments are merged in as many tasks as their size calls for."""
+        live = self._live_segments()
+        merged = live if len(live) > 1 else []
+        size = _EXPANSION * sum((self._changes.location / name).size() for name in merged)
+        return self.read_part(lambda versions: spread(versions, self.keys, size))
 
     def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows among those that ``narrow`` keeps.

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payloads import is_readable, product_fields, with_fields
 from tillstream.functions.text import as_text
+from tillstream.operators.joins import row_bytes
+from tillstream.operators.partitioning import one_per_key
 from tillstream.search.documents import doc_id
 from tillstream.search.standing import StandingIndex
 from tillstream.sources.storage import Location, scratch, scratch_scope
@@ -52,15 +54,18 @@ class DocumentIndexes:
         """Index readable records, set unreadable ones aside, and skip those without a payload.
 
         The batch is written once, in a folder per target, and each folder moves into its table.
+        It is measured first, so that a large one is merged in more tasks rather than larger ones.
         """
         target = F.when(is_readable(as_text("payload")), F.col("topic")).otherwise(_UNREADABLE)
         versions = (
             F.when(F.col("target") == name, self._table(name).next_version())
             for name in (_UNREADABLE, *self.names())
         )
+        keys = ["offset_no", "partition_no", "topic"]
+        filled = records.where(F.col("payload").isNotNull()).select(*keys, "payload", "headers")
+        size = filled.agg(F.sum(row_bytes(filled))).first()[0] or 0
         documents = (
-            records.where(F.col("payload").isNotNull())
-            .dropDuplicates(["offset_no", "partition_no", "topic"])
+            one_per_key(filled, keys, size)
             .withColumns({"index_name": F.col("topic"), "target": target})
             .select("index_name", doc_id(F.col("topic")), "payload", "headers", "target")
             .withColumn("_deleted", F.lit(False))
