@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from decimal import Decimal
 from types import SimpleNamespace
@@ -11,9 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, record, rows
+from tests.support import assert_rows, at, frame, physical_plan, record, rows
 from tillstream.functions.payloads import product_fields
 from tillstream.operators import partitioning
+from tillstream.search.mapping import field_mapping
 from tillstream.search.responses import flatten_hits, shown_hits
 from tillstream.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_table
 from tillstream.sources.topics import TopicFolder
@@ -67,6 +69,18 @@ def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark):
     assert (shuffled.call_args.args[0].count(), merged.count()) == (2, 1)
 
 
+def test_field_mapping_drops_replays_in_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_BYTES", 2_000)
+    tasks = []
+    for count in (400, 1_600):
+        records = [record(n, '{"v":1}' if n else '{"v":"a"}') for n in range(count)]
+        mapping = field_mapping(frame(spark, RECORD_SCHEMA, records * 2))
+        shuffles = re.findall(r"hashpartitioning\(.*offset_no.*, (\d+)\)", physical_plan(mapping))
+        tasks.append(min(map(int, shuffles)))
+        assert_rows(mapping, [("orders", "v", "text", count, count - 1)])
+    assert tasks[0] >= 20 and tasks[1] >= 80
+
+
 def test_an_odd_price_spoils_no_other_field(spark):
     parsed = spark.range(1).select(product_fields(F.lit(ODD_PRICE)).alias("product"))
     assert_rows(parsed.select("product.*"), [(True, "a", "n", "c", None, None)])

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import is_plain_order, is_readable
 from tillstream.functions.text import as_text
+from tillstream.operators.joins import row_bytes
+from tillstream.operators.partitioning import one_per_key
+from tillstream.sources.storage import materialize_measured
 from tillstream.sources.tables import LOG_ORDER
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -21,15 +24,16 @@ def field_mapping(records: DataFrame) -> DataFrame:
     """Per ``topic`` and field path: the type it first had, its documents, and those in conflict.
 
     Documents are reduced to their shape and counted first, so that only the distinct shapes have
-    to be walked in Python.
+    to be walked in Python. Replays are dropped in as many tasks as the reduced documents call for.
     """
     text = as_text("payload")
     without_values = F.regexp_replace(text, _VALUES, "$1$2$3$4")
     shape = F.when(is_plain_order(text), _ORDER_SHAPE).otherwise(without_values).alias("shape")
+    index_name = F.col("topic").alias("index_name")
+    reduced = records.where(is_readable(text)).select(index_name, *LOG_ORDER, shape)
+    reduced, measured = materialize_measured(reduced, "shapes", size=F.sum(row_bytes(reduced)))
     shapes = (
-        records.where(is_readable(text))
-        .select(F.col("topic").alias("index_name"), *LOG_ORDER, shape)
-        .distinct()
+        one_per_key(reduced, reduced.columns, measured["size"] or 0)
         .groupBy("index_name", "shape")
         .agg(F.count("*").alias("docs"), F.min(F.struct(*LOG_ORDER)).alias("first_seen"))
     )
