@@ -16,7 +16,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, frame, physical_plan, record, rows
 from tillstream.operators import joins
-from tillstream.search import standing
+from tillstream.operators.overlap import may_overlap
+from tillstream.search import relevance, standing
 from tillstream.search.clauses import split_clauses
 from tillstream.search.documents import TEXT_FIELDS, product_documents
 from tillstream.search.expert import expert_search
@@ -187,6 +188,29 @@ def test_stored_postings_rank_like_the_documents_they_were_loaded_from(spark, fo
     assert "EqualTo(token,lamp)" in physical_plan(stored.call_args_list[0].args[0])
 
 
+def test_many_queries_do_not_gather_all_stored_postings_by_document(spark, folder):
+    long_name = " ".join(f"a{n} b{n}" for n in range(20, 30))
+    names = [*(f"a{n} b{n}" for n in range(300)), "b7 a7 a7", "c b2 a1", long_name]
+    logged = [record(offset, json.dumps({"name": name})) for offset, name in enumerate(names)]
+    records, index = frame(spark, RECORD_SCHEMA, logged), standing.StandingIndex(folder)
+    index.load(records)
+    queries = frame(spark, "query_text string", zip([*names[:-1], "c b2 unknown"]))
+    with patch.object(relevance, "overlaps", side_effect=relevance.overlaps) as joined:
+        found = index.search(queries)
+    gathered = joined.call_args.args[1].select("doc_id")
+    assert_rows(gathered, [("products+0+301",), ("products+0+302",)])
+    expected = search(product_documents(records, "name"), queries)
+    assert_rows(found.drop("source"), rows(expected.drop("name")))
+
+
+def test_long_and_unknown_token_sets_are_never_sieved_out(spark):
+    schema = "id string, tokens array<string>"
+    asked = frame(spark, schema, [(text, list(text)) for text in ("ac", "e", "wxyz")])
+    sets = [(text, list(text)) for text in ("", "a", "abc", "ae", "mnop", "xz")]
+    passed = may_overlap(asked, frame(spark, schema, [*sets, ("unknown", None)]), short_set=3)
+    assert_rows(passed.distinct(), zip(["abc", "mnop", "xz", "unknown"]))
+
+
 def test_an_interrupted_load_is_invisible_until_the_next_one_finishes_it(spark, folder):
     index = standing.StandingIndex(folder)
     first, second = (frame(spark, RECORD_SCHEMA, [record(n, '{"name":"tea"}')]) for n in (0, 1))

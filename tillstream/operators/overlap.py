@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import Lookup
+from tillstream.operators.joins import Lookup, Sieve
 
 SHORT_SET = 12
 
@@ -81,6 +81,30 @@ def meetings(
     return Lookup.store(asking, "probes").join_to(offered, ["key"]).drop("key")
 
 
+def token_pairs(sets: DataFrame, short_set: int = SHORT_SET) -> DataFrame:
+    """Repeat each short set for every two of its ascending ``tokens``, ``first`` and ``second``."""
+    short = sets.where(F.size("tokens").between(2, short_set))
+    placed = short.select("*", F.posexplode("tokens").alias("_place", "first"))
+    later = F.slice("tokens", F.col("_place") + 2, short_set)
+    return placed.withColumn("second", F.explode(later)).drop("_place")
+
+
+def may_overlap(left: DataFrame, right: DataFrame, short_set: int = SHORT_SET) -> DataFrame:
+    """The ids of all right rows that ``overlaps`` could pair, and of some others, with repeats.
+
+    The right side is not shuffled: its ``token_pairs`` pass through a sieve of the left side's. A
+    long left set lets through all pairs that begin with one of its tokens. Right sets that are
+    long, or null because they are not known, always pass.
+    """
+    is_long = F.col("tokens").isNull() | (F.size("tokens") > short_set)
+    pair = F.concat_ws(" ", "first", "second")
+    singles = left.where(is_long).select(F.explode("tokens"))
+    sieve = Sieve(token_pairs(left, short_set).select(pair).union(singles).toDF("key"))
+    offered = token_pairs(right, short_set).withColumn("_key", F.explode(F.array(pair, "first")))
+    ids = right.drop(*_SET_COLUMNS).columns
+    return sieve.keep(offered, F.col("_key")).select(*ids).union(right.where(is_long).select(*ids))
+
+
 def _with_spare(left: DataFrame, right: DataFrame, whole: bool) -> DataFrame:
     """Spare the commonest token of each left set, or with ``whole`` all but the rarest."""
     counts = right.select(F.explode("tokens").alias("token")).groupBy("token").count()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import Lookup
+from tillstream.operators.joins import Lookup, Sieve
 
 # Up to this many characters of terms go to every task, where they take about 150 MB.
 MAX_SHIPPED_CHARS = 2_000_000
@@ -16,7 +16,6 @@ MAX_SHIPPED_CHARS = 2_000_000
 # A term is anchored by its first 1, 2, 4, 8 or 16 characters: the most that it has.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 _HEAD_LENGTH = 2 * ANCHOR_WIDTHS[-1] - 1
-_SIEVE_WORDS = 1 << 21
 
 
 class TermSet:
@@ -102,7 +101,7 @@ class TermSet:
         width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda w: w <= F.length("term")))
         widths = [row[0] for row in self.terms.select(width).distinct().collect()]
         heads = self.terms.withColumn("head", F.substring("term", 1, _HEAD_LENGTH))
-        sieve = _Sieve(heads.select(F.explode(F.array(F.left("term", width), "head"))))
+        sieve = Sieve(heads.select(F.explode(F.array(F.left("term", width), "head"))))
 
         at_every_position = F.lit(f"(?s)(?=(.{{1,{2 * max(widths) - 1}}})).")
         pieces = F.explode(F.regexp_extract_all("_text", at_every_position, 1))
@@ -118,27 +117,3 @@ class TermSet:
             .distinct()
             .join(heads, "head")
         )
-
-
-class _Sieve:
-    """A Bloom filter of the strings in a one-column DataFrame, held as a table of 64-bit words.
-
-    It never has more than ``_SIEVE_WORDS`` rows, so it is safe to broadcast. More strings only
-    make it let more through.
-    """
-
-    def __init__(self, members: DataFrame):
-        word, bit = self._slot(members[0])
-        self._words = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-
-    def keep(self, rows: DataFrame, text: Column) -> DataFrame:
-        """All rows whose text is a member, and a few others."""
-        word, bit = self._slot(text)
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        return rows.join(F.broadcast(self._words), is_set, "left_semi")
-
-    @staticmethod
-    def _slot(text: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(text)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
-        return F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), bit

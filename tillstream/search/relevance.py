@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import Lookup
-from tillstream.operators.overlap import overlaps
+from tillstream.operators.joins import Lookup, Sieve
+from tillstream.operators.overlap import may_overlap, overlaps, token_pairs
 from tillstream.operators.ranking import top_k
 from tillstream.search.documents import field_texts, opens_text, postings
 from tillstream.search.queries import QueryBatch, query_table
@@ -86,9 +86,7 @@ class FieldIndex:
     @staticmethod
     def score() -> Column:
         """BM25 from the columns ``idf``, ``frequency``, ``length`` and ``mean_length``."""
-        frequency = F.col("frequency")
-        damping = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
-        return F.col("idf") * (K1 + 1) * frequency / (frequency + damping)
+        return _bm25(*map(F.col, ("idf", "frequency", "length", "mean_length")))
 
     def scored(self, words: DataFrame | None = None) -> DataFrame:
         """(field, token, idf, doc_id, score) of all postings, or of those of the given tokens."""
@@ -99,23 +97,65 @@ class FieldIndex:
         weighted = Lookup.store(weights, "weights").join_to(self.postings, ["field", "token"])
         return weighted.select("field", "token", "idf", "doc_id", self.score().alias("score"))
 
-    def best_matches(self, queries: QueryBatch, k: int, fields: Sequence[str]) -> DataFrame:
-        """Each query's ``k`` best documents with any of its tokens, by their best field."""
+    def best_matches(
+        self, queries: QueryBatch, k: int, fields: Sequence[str], texts: DataFrame | None = None
+    ) -> DataFrame:
+        """Each query's ``k`` best documents with any of its tokens, by their best field.
+
+        An index that keeps its ``texts`` (field, doc_id, and ``words``: all tokens, ascending)
+        should pass them. Queries of two tokens are then scored as the texts are read, and postings
+        are gathered only for long texts and for those with two tokens of a longer query.
+        """
         scored = self.scored(queries.words).where(F.col("field").isin(*fields))
-        leaders = Lookup.store(top_k(scored, ["field", "token"], by_score(), k), "leaders")
+        leaders = Lookup.store(top_k(scored, ["token", "field"], by_score(), k), "leaders")
         single = leaders.join_to(queries.words, ["token"])
+        columns = ["query_key", "doc_id", "score"]
+        found = single.select(*columns)
+        if texts is not None:
+            texts = texts.withColumn("tokens", F.array_distinct("words"))
+            found = found.union(self._pair_scores(single, texts).select(*columns))
+            longer = queries.texts.where(F.size("tokens") > 2)
+            paired = may_overlap(longer, texts.select("doc_id", "tokens"))
+            scored = Sieve(paired).keep(scored, F.col("doc_id"))
         sets = materialize(_scored_token_sets(scored, k), "token-sets")
         several = overlaps(_query_token_sets(single, k), sets)
 
-        columns = ["query_key", "doc_id", "score"]
         candidates = (
-            single.select(*columns)
-            .unionByName(several.withColumnRenamed("weight", "score").select(*columns))
+            found.unionByName(several.withColumnRenamed("weight", "score").select(*columns))
             .groupBy("query_key", "doc_id")
             .agg(F.max("score").alias("score"))
         )
         return queries.for_every_text(top_k(candidates, ["query_key"], by_score(), k))
 
+    def _pair_scores(self, single: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``score`` of each short text that has both of a query's only two known tokens."""
+        known = single.where(F.col("rank") == 1).groupBy("query_key", "field")
+        asked = known.agg(
+            F.count("*").alias("known"),
+            F.min("token").alias("first"),
+            F.max("token").alias("second"),
+            F.min_by("idf", "token").alias("first_idf"),
+            F.max_by("idf", "token").alias("second_idf"),
+        )
+        pairs = Lookup.store(asked.where(F.col("known") == 2).drop("known"), "pairs")
+        length = F.size("words")
+        first, second = (
+            _bm25(
+                F.col(f"{token}_idf"),
+                length - F.size(F.array_remove("words", F.col(token))),
+                length,
+                self._mean_length,
+            )
+            for token in ("first", "second")
+        )
+        met = pairs.join_to(token_pairs(texts), ["first", "second", "field"])
+        return met.withColumn("score", first + second)
+
+
+def _bm25(weight: Column, frequency: Column, length: Column, mean_length: Column) -> Column:
+    damping = K1 * (1 - B + B * length / mean_length)
+    return weight * (K1 + 1) * frequency / (frequency + damping)
+
 
 def _query_token_sets(single: DataFrame, k: int) -> DataFrame:
     """Each query's known ``tokens``, and as ``spare`` those that cannot place a document.
@@ -144,12 +184,14 @@ def _query_token_sets(single: DataFrame, k: int) -> DataFrame:
 def _scored_token_sets(scored: DataFrame, k: int) -> DataFrame:
     """Each text's searched tokens and their scores. Of identical ones, only ``k`` can place."""
     entries = F.sort_array(F.collect_list(F.struct("token", "score")))
+    # Sorting goes by the first eight bytes where it can, and those of all ids are alike.
     sets = (
-        scored.groupBy("field", "doc_id")
+        scored.groupBy(F.xxhash64("doc_id").alias("hash"), "field", "doc_id")
         .agg(entries.alias("entries"))
         .where(F.size("entries") >= 2)
+        .withColumn("hash", F.xxhash64("entries"))
     )
-    return top_k(sets, ["field", "entries"], ["doc_id"], k).select(
+    return top_k(sets, ["hash", "field", "entries"], ["doc_id"], k).select(
         "field",
         "doc_id",
         F.col("entries.token").alias("tokens"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.catalog.listings import parse_products
 from tillstream.functions.text import as_text, tokens
-from tillstream.operators.joins import Lookup
+from tillstream.operators.joins import Sieve
 from tillstream.search.documents import doc_id, postings
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, FieldSize
@@ -26,12 +26,14 @@ class StandingIndex:
     A load adds a segment to each of the three tables, the totals last. Only loads that have their
     totals are searched, and an interrupted one is finished by the next. Segments are sorted by id
     or token, so a search for a few words reads little besides the postings and hits it needs.
+    Documents also keep the ``words`` of their name, so that a large batch of queries need not put
+    all names together again from their postings.
     """
 
     def __init__(self, location: Location):
         self._spark = location.spark
         self._documents = AppendTable(
-            location / "documents", "doc_id string, name string, source string"
+            location / "documents", "doc_id string, name string, words array<string>, source string"
         )
         self._postings = AppendTable(
             location / "postings",
@@ -50,11 +52,12 @@ class StandingIndex:
         documents = materialize(readable.select(doc_id(F.lit(PRODUCTS)), "name", source), "load")
         known = _narrowed(self._documents.read().select("doc_id"), documents, "doc_id")
         new = documents.dropDuplicates(["doc_id"]).join(known, "doc_id", "left_anti")
+        new = new.withColumn("words", F.sort_array(tokens("name")))
         self._documents.append(new.sortWithinPartitions("doc_id"), label)
 
         loads, _ = self._state()
         for number, segment in enumerate(self._documents.segments()[loads:], loads + 1):
-            self._finish_load(number, self._documents.read([segment]).drop("source"))
+            self._finish_load(number, self._documents.read([segment]).select("doc_id", "name"))
 
     def search(self, queries: str | DataFrame, k: int = 10) -> DataFrame:
         """Rank as ``relevance.search`` does by name, and give each hit its ``source`` text."""
@@ -62,10 +65,14 @@ class StandingIndex:
         tables = (self._postings, self._documents)
         stored, documents = (table.read(table.segments()[:loads]) for table in tables)
         batch = QueryBatch(query_table(self._spark, queries))
-        found = _narrowed(stored, batch.words, "token")
-        found = found.withColumns({"field": F.lit("name"), "length": F.col("name_length")})
-        index = FieldIndex(materialize(found.drop("positions"), "postings"), {"name": size})
-        best = materialize(index.best_matches(batch, k, ["name"]), "hits")
+        found = stored.withColumns({"field": F.lit("name"), "length": F.col("name_length")})
+        few, texts = _few_values(batch.words, "token"), None
+        if few is None:
+            texts = documents.select(F.lit("name").alias("field"), "doc_id", "words")
+        else:
+            found = materialize(found.where(F.col("token").isin(few)).drop("positions"), "postings")
+        index = FieldIndex(found, {"name": size})
+        best = materialize(index.best_matches(batch, k, ["name"], texts), "hits")
         hits = best.join(_narrowed(documents, best, "doc_id"), "doc_id")
         return hits.select("query_text", "rank", "doc_id", "score", "source")
 
@@ -87,9 +94,14 @@ class StandingIndex:
 
 
 def _narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows with a wanted key: by a pushed filter for a few keys, by a join for many."""
-    keys = wanted.select(key).distinct()
-    few = keys.take(MAX_PUSHED_VALUES + 1)
-    if len(few) <= MAX_PUSHED_VALUES:
-        return rows.where(F.col(key).isin([value for (value,) in few]))
-    return Lookup.store(keys, "wanted").join_to(rows, [key], "left_semi")
+    """At least the rows with a wanted key: by a pushed filter for few keys, by a sieve for many."""
+    few = _few_values(wanted, key)
+    if few is None:
+        return Sieve(wanted.select(key)).keep(rows, F.col(key))
+    return rows.where(F.col(key).isin(few))
+
+
+def _few_values(rows: DataFrame, key: str) -> list[str] | None:
+    """The distinct values of a column; None if they are too many for a pushed filter."""
+    values = [value for (value,) in rows.select(key).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return values if len(values) <= MAX_PUSHED_VALUES else None
