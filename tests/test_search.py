@@ -5,6 +5,10 @@ from __future__ import annotations
 import json
 import math
 import random
+import re
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 from fnmatch import fnmatchcase
@@ -25,6 +29,7 @@ from tillstream.search.listed import cheapest_first
 from tillstream.search.patterns import candidate_tokens
 from tillstream.search.relevance import search
 from tillstream.search.words import phrase_matches
+from tillstream.session import session_settings
 from tillstream.sources.tables import RECORD_SCHEMA
 from tillstream.streaming.indexing import NamePostings
 
@@ -203,6 +208,48 @@ def test_many_queries_do_not_gather_all_stored_postings_by_document(spark, folde
     assert_rows(found.drop("source"), rows(expected.drop("name")))
 
 
+@contextmanager
+def index_scans() -> Iterator[Counter]:
+    """Count how often the tables written inside the block scan each table of a standing index."""
+    scans, write = Counter(), DataFrameWriter.parquet
+
+    def count_and_write(writer: DataFrameWriter, path: str) -> None:
+        scans.update(re.findall(r"Location: .*?/(\w+)/\d{10}-", physical_plan(writer._df)))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield scans
+
+
+def test_loads_and_searches_scan_the_stored_index_sparingly(spark, folder):
+    names = [f"a{n} b{n} c" for n in range(150)]
+    logged = [record(offset, json.dumps({"name": name})) for offset, name in enumerate(names)]
+    index = standing.StandingIndex(folder)
+    with index_scans() as loading:
+        index.load(frame(spark, RECORD_SCHEMA, logged))
+    with index_scans() as ranking:
+        index.search(frame(spark, "query_text string", zip([*names, "a1 b1"])))
+    assert (loading, ranking) == ({"documents": 1}, {"postings": 2, "documents": 2})
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_names_replays_and_empty_loads_rank_as_in_one_search(spark, folder, broadcast_limit):
+    many_words = " ".join(f"w{n}" for n in range(250))
+    names = [None, "", "?!", "a a b c", "a b", *["c b a"] * 12, f"a a b {many_words}"]
+    logged = [record(offset, json.dumps({"name": name})) for offset, name in enumerate(names)]
+    # Made up for the test: a record without a payload, and one that is deliberately not JSON.
+    unreadable = [record(90, None), record(91, "broken")]
+    index = standing.StandingIndex(folder)
+    for load in ([], logged[:3] + unreadable, logged * 2, logged):
+        index.load(frame(spark, RECORD_SCHEMA, load))
+    texts = [None, "", "a", "a b", "a b unknown", "a b c", "a b c", many_words]
+    queries = frame(spark, "query_text string", zip(texts))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = index.search(queries)
+    expected = search(product_documents(frame(spark, RECORD_SCHEMA, logged), "name"), queries)
+    assert_rows(found.drop("source"), rows(expected.drop("name")))
+
+
 def test_long_and_unknown_token_sets_are_never_sieved_out(spark):
     schema = "id string, tokens array<string>"
     asked = frame(spark, schema, [(text, list(text)) for text in ("ac", "e", "wxyz")])

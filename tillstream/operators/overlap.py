search_standing_index: scan the stored index less often

Symptom: Each batch of searches read all postings three times and all documents four times, and each load read its documents once more only to count them.
Evidence: On 36 MB of input the query read 27.2 million rows, 12.9 million of them postings. The join of query words with each token's best documents ran four times per batch.
Fix: Reuse what the run already has. Token sets come from the documents' stored words in one pass, the queries' token sets are computed once, and totals and the number of hit documents are counted during writes that happen anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2435 -> 1919 s, shuffle 4.22 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.01 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 8528 -> 6199 s, shuffle 34.97 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 37.30 -> 30.07 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 772 -> 713 MB; with hot keys, at 1 GB of input CPU 2502 -> 1830 s, shuffle 4.22 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import Lookup, Sieve
+from tillstream.sources.tables import one_row
 
 SHORT_SET = 12
 
@@ -92,17 +93,20 @@ def token_pairs(sets: DataFrame, short_set: int = SHORT_SET) -> DataFrame:
 def may_overlap(left: DataFrame, right: DataFrame, short_set: int = SHORT_SET) -> DataFrame:
     """The ids of all right rows that ``overlaps`` could pair, and of some others, with repeats.
 
-    The right side is not shuffled: its ``token_pairs`` pass through a sieve of the left side's. A
-    long left set lets through all pairs that begin with one of its tokens. Right sets that are
-    long, or null because they are not known, always pass.
+    The right side is read once and not shuffled: its ``token_pairs`` pass through a sieve of the
+    left side's. A long left set lets through all pairs that begin with one of its tokens. Right
+    sets that are long, or null because they are not known, pass by a stand-in that the sieve holds.
     """
     is_long = F.col("tokens").isNull() | (F.size("tokens") > short_set)
     pair = F.concat_ws(" ", "first", "second")
+    stand_in = F.lit(" long")
     singles = left.where(is_long).select(F.explode("tokens"))
+    singles = singles.union(one_row(left.sparkSession, stand_in))
     sieve = Sieve(token_pairs(left, short_set).select(pair).union(singles).toDF("key"))
-    offered = token_pairs(right, short_set).withColumn("_key", F.explode(F.array(pair, "first")))
-    ids = right.drop(*_SET_COLUMNS).columns
-    return sieve.keep(offered, F.col("_key")).select(*ids).union(right.where(is_long).select(*ids))
+    shortened = F.when(is_long, F.array(stand_in, stand_in)).otherwise(F.col("tokens"))
+    offered = token_pairs(right.withColumn("tokens", shortened), short_set)
+    offered = offered.withColumn("_key", F.explode(F.array(pair, "first")))
+    return sieve.keep(offered, F.col("_key")).select(*right.drop(*_SET_COLUMNS).columns)
 
 
 def _with_spare(left: DataFrame, right: DataFrame, whole: bool) -> DataFrame:

@@ -21,7 +21,7 @@ class QueryBatch:
     """Queries that differ only in case, punctuation, word order or repeats share a ``query_key``.
 
     ``texts`` has one row per distinct ``query_text`` with its number of ``searches``; ``sets`` one
-    per key with its ``tokens``; ``words`` one per key and ``token``.
+    per key with its ``tokens``; ``words`` one per key and ``token``; ``vocabulary`` one per token.
     """
 
     def __init__(self, queries: DataFrame):
@@ -30,6 +30,7 @@ class QueryBatch:
         self.texts = materialize(texts.withColumn("query_key", fingerprint("tokens")), "queries")
         self.sets = self.texts.select("query_key", "tokens").distinct()
         self.words = self.sets.select("query_key", F.explode("tokens").alias("token"))
+        self.vocabulary = self.texts.select(F.explode("tokens").alias("token")).distinct()
 
     def for_every_text(self, answers: DataFrame) -> DataFrame:
         """Replace the ``query_key`` of answers by each ``query_text`` that has it."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import Lookup, Sieve
+from tillstream.operators.joins import Lookup
 from tillstream.operators.overlap import may_overlap, overlaps, token_pairs
 from tillstream.operators.ranking import top_k
 from tillstream.search.documents import field_texts, opens_text, postings
@@ -88,14 +88,21 @@ class FieldIndex:
         """BM25 from the columns ``idf``, ``frequency``, ``length`` and ``mean_length``."""
         return _bm25(*map(F.col, ("idf", "frequency", "length", "mean_length")))
 
-    def scored(self, words: DataFrame | None = None) -> DataFrame:
-        """(field, token, idf, doc_id, score) of all postings, or of those of the given tokens."""
+    def weights(self, words: DataFrame | None = None) -> Lookup:
+        """(field, token, idf, mean_length) of all tokens or of the given ones, computed once."""
         weights = self.term_stats().select("field", "token", "idf", "mean_length")
         if words is not None:
             wanted = words.select("token").distinct()
             weights = weights.join(wanted.hint("merge"), "token", "left_semi")
-        weighted = Lookup.store(weights, "weights").join_to(self.postings, ["field", "token"])
-        return weighted.select("field", "token", "idf", "doc_id", self.score().alias("score"))
+        return Lookup.store(weights, "weights")
+
+    def scored(self, words: DataFrame | Lookup | None = None) -> DataFrame:
+        """(field, token, idf, doc_id, score) of all postings, or of those of the given tokens.
+
+        A caller that already has the tokens' ``weights`` passes those instead.
+        """
+        weights = words if isinstance(words, Lookup) else self.weights(words)
+        return self._weighted(self.postings, weights)
 
     def best_matches(
         self, queries: QueryBatch, k: int, fields: Sequence[str], texts: DataFrame | None = None
@@ -103,22 +110,25 @@ class FieldIndex:
         """Each query's ``k`` best documents with any of its tokens, by their best field.
 
         An index that keeps its ``texts`` (field, doc_id, and ``words``: all tokens, ascending)
-        should pass them. Queries of two tokens are then scored as the texts are read, and postings
-        are gathered only for long texts and for those with two tokens of a longer query.
+        should pass them. Queries of two tokens are then scored as the texts are read, and token
+        sets are made only of long texts and of those with two tokens of a longer query.
         """
-        scored = self.scored(queries.words).where(F.col("field").isin(*fields))
+        is_searched = F.col("field").isin(*fields)
+        weights = self.weights(queries.vocabulary)
+        scored = self.scored(weights).where(is_searched)
         leaders = Lookup.store(top_k(scored, ["token", "field"], by_score(), k), "leaders")
         single = leaders.join_to(queries.words, ["token"])
+        asked = materialize(_query_token_sets(single, k), "query-sets")
         columns = ["query_key", "doc_id", "score"]
         found = single.select(*columns)
         if texts is not None:
-            texts = texts.withColumn("tokens", F.array_distinct("words"))
-            found = found.union(self._pair_scores(single, texts).select(*columns))
-            longer = queries.texts.where(F.size("tokens") > 2)
-            paired = may_overlap(longer, texts.select("doc_id", "tokens"))
-            scored = Sieve(paired).keep(scored, F.col("doc_id"))
+            texts = texts.where(is_searched).withColumn("tokens", F.array_distinct("words"))
+            found = found.union(self._pair_scores(asked, weights, texts).select(*columns))
+            paired = may_overlap(asked.where(F.size("tokens") > 2), texts)
+            paired = materialize(paired, "paired-texts").dropDuplicates(["doc_id", "field"])
+            scored = self._weighted(_counted_words(paired), weights)
         sets = materialize(_scored_token_sets(scored, k), "token-sets")
-        several = overlaps(_query_token_sets(single, k), sets)
+        several = overlaps(asked, sets)
 
         candidates = (
             found.unionByName(several.withColumnRenamed("weight", "score").select(*columns))
@@ -127,9 +137,14 @@ class FieldIndex:
         )
         return queries.for_every_text(top_k(candidates, ["query_key"], by_score(), k))
 
-    def _pair_scores(self, single: DataFrame, texts: DataFrame) -> DataFrame:
+    def _weighted(self, rows: DataFrame, weights: Lookup) -> DataFrame:
+        weighted = weights.join_to(rows, ["field", "token"])
+        return weighted.select("field", "token", "idf", "doc_id", self.score().alias("score"))
+
+    def _pair_scores(self, sets: DataFrame, weights: Lookup, texts: DataFrame) -> DataFrame:
         """The ``score`` of each short text that has both of a query's only two known tokens."""
-        known = single.where(F.col("rank") == 1).groupBy("query_key", "field")
+        words = sets.where(F.size("tokens") == 2).withColumn("token", F.explode("tokens"))
+        known = weights.join_to(words, ["token"]).groupBy("query_key", "field")
         asked = known.agg(
             F.count("*").alias("known"),
             F.min("token").alias("first"),
@@ -157,14 +172,30 @@ def _bm25(weight: Column, frequency: Column, length: Column, mean_length: Column
     return weight * (K1 + 1) * frequency / (frequency + damping)
 
 
+def _counted_words(texts: DataFrame) -> DataFrame:
+    """The postings, without positions, of texts whose ``words`` are ascending."""
+    words, length = F.col("words"), F.size("words")
+    places = F.transform(words, lambda _, place: place)
+    starts = F.filter(places, lambda place: ~words[place].eqNullSafe(F.get(words, place - 1)))
+
+    def posting(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), length)
+        return F.struct(words[start].alias("token"), (end - start).alias("frequency"))
+
+    measured = texts.withColumns({"starts": starts, "length": length})
+    return measured.select("field", "doc_id", "length", F.inline(F.transform("starts", posting)))
+
+
 def _query_token_sets(single: DataFrame, k: int) -> DataFrame:
     """Each query's known ``tokens``, and as ``spare`` those that cannot place a document.
 
     These are its weakest tokens, whose best scores together stay below what ``k`` documents already
     reach with a single token. If the commonest token is not among them, it alone is spared.
+    Queries with fewer than two known tokens are left out.
     """
     rank, score = F.col("rank"), F.col("score")
-    per_token = single.groupBy("query_key", "token").agg(
+    bounds = single.where(rank.isin(1, k))
+    per_token = bounds.groupBy("query_key", "token").agg(
         F.max(score).alias("best"),
         F.max(F.when(rank == k, score)).alias("reached"),
         F.min("idf").alias("idf"),
@@ -178,6 +209,7 @@ def _query_token_sets(single: DataFrame, k: int) -> DataFrame:
         per_token.withColumn("weak", weak)
         .groupBy("query_key")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"), spare.alias("spare"))
+        .where(F.size("tokens") >= 2)
     )
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.catalog.listings import parse_products
 from tillstream.functions.text import as_text, tokens
 from tillstream.operators.joins import Sieve
-from tillstream.search.documents import doc_id, postings
+from tillstream.search.documents import doc_id, opens_text, postings
 from tillstream.search.queries import QueryBatch, query_table
 from tillstream.search.relevance import FieldIndex, FieldSize
-from tillstream.sources.storage import Location, materialize
+from tillstream.sources.storage import Location, materialize, materialize_measured
 from tillstream.sources.stored import AppendTable
+from tillstream.sources.tables import local_rows
 from tillstream.sources.topics import PRODUCTS
 
 HIT_SCHEMA = "query_text string, rank int, doc_id string, score double, source string"
@@ -49,15 +50,16 @@ class StandingIndex:
         """Add those readable ones of some screened product records that the index lacks."""
         source = as_text("payload").alias("source")
         readable = parse_products(products).where("readable")
-        documents = materialize(readable.select(doc_id(F.lit(PRODUCTS)), "name", source), "load")
-        known = _narrowed(self._documents.read().select("doc_id"), documents, "doc_id")
+        documents, ids = _stored(readable.select(doc_id(F.lit(PRODUCTS)), "name", source), "load")
+        known = _narrowed(self._documents.read().select("doc_id"), documents, "doc_id", ids)
         new = documents.dropDuplicates(["doc_id"]).join(known, "doc_id", "left_anti")
         new = new.withColumn("words", F.sort_array(tokens("name")))
         self._documents.append(new.sortWithinPartitions("doc_id"), label)
 
-        loads, _ = self._state()
+        loads, size = self._state()
         for number, segment in enumerate(self._documents.segments()[loads:], loads + 1):
-            self._finish_load(number, self._documents.read([segment]).select("doc_id", "name"))
+            names = self._documents.read([segment]).select("doc_id", "name")
+            size = self._finish_load(number, names, size)
 
     def search(self, queries: str | DataFrame, k: int = 10) -> DataFrame:
         """Rank as ``relevance.search`` does by name, and give each hit its ``source`` text."""
@@ -66,36 +68,45 @@ class StandingIndex:
         stored, documents = (table.read(table.segments()[:loads]) for table in tables)
         batch = QueryBatch(query_table(self._spark, queries))
         found = stored.withColumns({"field": F.lit("name"), "length": F.col("name_length")})
-        few, texts = _few_values(batch.words, "token"), None
+        few, texts = _few_values(batch.vocabulary, "token"), None
         if few is None:
             texts = documents.select(F.lit("name").alias("field"), "doc_id", "words")
         else:
             found = materialize(found.where(F.col("token").isin(few)).drop("positions"), "postings")
         index = FieldIndex(found, {"name": size})
-        best = materialize(index.best_matches(batch, k, ["name"], texts), "hits")
-        hits = best.join(_narrowed(documents, best, "doc_id"), "doc_id")
+        best, ids = _stored(index.best_matches(batch, k, ["name"], texts), "hits")
+        hits = best.join(_narrowed(documents, best, "doc_id", ids), "doc_id")
         return hits.select("query_text", "rank", "doc_id", "score", "source")
 
     def _state(self) -> tuple[int, FieldSize]:
         loads, *size = self._totals.read_last().first() or (0, 0, 0)
         return loads, FieldSize(*size)
 
-    def _finish_load(self, number: int, names: DataFrame) -> None:
+    def _finish_load(self, number: int, names: DataFrame, before: FieldSize) -> FieldSize:
+        """Write a load's postings and then the new totals, which are counted on the way."""
         rows = postings(names, "name").withColumnRenamed("length", "name_length")
-        self._postings.append(rows.orderBy("token", "doc_id"), f"load-{number}")
-        _, before = self._state()
-        length = F.size(tokens("name"))
-        totals = names.agg(
-            F.lit(number).alias("loads"),
-            (F.count_if(length > 0) + before.docs).alias("docs"),
-            (F.coalesce(F.sum(length), F.lit(0)) + before.tokens).alias("tokens"),
+        added = Observation()
+        counted = rows.orderBy("token", "doc_id").observe(
+            added, F.count_if(opens_text()).alias("docs"), F.sum("frequency").alias("tokens")
         )
-        self._totals.append(totals)
+        self._postings.append(counted, f"load-{number}")
+        size = (before.docs + added.get["docs"], before.tokens + (added.get["tokens"] or 0))
+        self._totals.append(local_rows(self._spark, self._totals.schema, [(number, *size)]))
+        return FieldSize(*size)
+
+
+def _stored(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Materialize rows, and estimate in the same pass how many documents they name."""
+    stored, seen = materialize_measured(rows, purpose, ids=F.approx_count_distinct("doc_id"))
+    return stored, seen["ids"]
 
 
-def _narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least the rows with a wanted key: by a pushed filter for few keys, by a sieve for many."""
-    few = _few_values(wanted, key)
+def _narrowed(rows: DataFrame, wanted: DataFrame, key: str, estimate: int) -> DataFrame:
+    """At least the rows with a wanted key: by a pushed filter for few keys, by a sieve for many.
+
+    The keys are not fetched if the ``estimate`` of their number is far beyond a filter's limit.
+    """
+    few = _few_values(wanted, key) if estimate <= 2 * MAX_PUSHED_VALUES else None
     if few is None:
         return Sieve(wanted.select(key)).keep(rows, F.col(key))
     return rows.where(F.col(key).isin(few))
