@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_rows, at, frame, record, rows
+from tests.support import assert_rows, at, frame, physical_plan, record, rows
 from tillstream.functions.times import HOUR
 from tillstream.logs import standby
 from tillstream.orders.archive import OrderArchive
@@ -17,6 +19,7 @@ from tillstream.orders.records import quarantine
 from tillstream.orders.totals import TotalsIndex, read_total_messages
 from tillstream.sources.tables import RECORD_SCHEMA
 from tillstream.sources.topics import key_and_value
+from tillstream.streaming import windows
 from tillstream.streaming.closed_hours import ClosedHours
 from tillstream.streaming.heavy_hitters import HeavyHitters
 from tillstream.streaming.runner import drain, run_jobs
@@ -187,3 +190,29 @@ def test_catching_up_twice_copies_nothing_the_second_time(log, folder, topics):
 def test_a_wrong_standby_is_reported(log, copied):
     with pytest.raises(standby.StandbyMismatch):
         standby.verify(log(record(0, "a")), log(*copied))
+
+
+def test_trending_shuffles_neither_exact_times_nor_a_row_per_window(log, folder, topics, settings):
+    orders, trending = topics.topic("orders"), windows.TrendingProducts(folder / "trending")
+    orders.append(log(order(0, "a")))
+    with (
+        patch.object(windows, "without_replays", side_effect=windows.without_replays) as filtered,
+        patch.object(trending._ranks, "upsert", side_effect=trending._ranks.upsert) as ranked,
+    ):
+        drain(trending.start(orders.stream(), settings))
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", physical_plan(ranked.call_args.args[0]))
+    assert [re.sub(r"#\d+", "", key) for key in keys] == ["product_id", "window_start"]
+    assert "ordered_at" not in filtered.call_args.args[0].columns
+
+
+def test_trending_counts_replays_once_and_late_orders_in_full(log, folder, topics, settings):
+    orders = topics.topic("orders")
+    trending = windows.TrendingProducts(folder / "trending", 2 * HOUR, HOUR, k=1)
+    early, next_hour = order(0, "b", 2), order(1, "b", 3, at(hours=1))
+    # The last three are made-up unusable records.
+    first = [early, early, next_hour, record(2, None), record(3, "broken"), order(4, "")]
+    for batch in (first, [early], [order(5, "a", 7, at(minutes=59), at(days=9))]):
+        orders.append(log(*batch))
+        drain(trending.start(orders.stream(), settings))
+    best = {-1: ("a", 1, 7), 0: ("b", 2, 5), 1: ("b", 1, 3)}
+    assert_rows(trending.read(), [(at(hours=hour), 1, *row) for hour, row in best.items()])

order_trending_stream: shuffle each slide total only once

Symptom: The stream shuffled 192 MB for 57 MB of input.
Evidence: Slide totals were repeated for their four windows before the shuffle, 5.6 million rows and 84 MB from 1.5 million. The replay filter moved another 77 MB, with exact order times that nothing uses afterwards.
Fix: Shuffle rows in their smallest form. Slides are partitioned by product first, then repeated and summed within the task, and order times are cut to their period before the replay filter, which order_hourly_stream shares.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1098 -> 1110 s, shuffle 2.03 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 8270 -> 7175 s, shuffle 20.53 -> 11.43 GB, spill 10.59 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 112 -> 108 s, peak JVM execution memory of a task 2181 -> 1309 MB; with hot keys, at 1 GB of input CPU 1067 -> 1021 s, shuffle 2.03 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -23,9 +23,11 @@ def _period_totals(
 ) -> DataFrame:
     """Without a watermark: an order corrects its own period however late it is."""
     orders = complete_order_rows(records, "product_id", "quantity", "ordered_at")
+    # Unlike exact times, the few starts of periods take next to no room in a compressed shuffle.
+    orders = orders.withColumn(name, period_start("ordered_at", length)).drop("ordered_at")
     return (
         without_replays(orders, settings.replay_horizon)
-        .groupBy(period_start("ordered_at", length).alias(name), "product_id")
+        .groupBy(name, "product_id")
         .agg(*order_measures())
     )
 
@@ -49,7 +51,8 @@ class TrendingProducts:
     """The most ordered products of sliding windows.
 
     State is kept per slide rather than per window, so an order updates one row instead of several.
-    After each batch only the windows over changed slides are ranked again.
+    After each batch only the windows over changed slides are ranked again. Slides are brought
+    together by product before they are repeated for their windows, so each is shuffled only once.
     """
 
     def __init__(
@@ -81,17 +84,24 @@ class TrendingProducts:
     def _update(self, changed: DataFrame, label: str) -> None:
         self._slides.upsert(changed, label)
         if self._ranks.is_new():
-            counts = self._in_windows(self._slides.read())
+            ranks = self._ranked(self._slides.read())
         else:
-            counts = self._in_changed_windows(self._slides.changed_by(label))
+            ranks = self._in_changed_windows(self._slides.changed_by(label))
+        self._ranks.upsert(ranks, label)
+
+    def _ranked(self, slides: DataFrame) -> DataFrame:
+        # A task holds its partial sums, its totals and their ranking, so it gets a third of the
+        # usual share. No product is hot here: each has one row per slide, whatever its orders.
+        tasks = 3 * int(slides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = self._in_windows(slides.repartition(tasks, "product_id"))
         totals = counts.groupBy("window_start", "product_id").agg(*summed_measures())
-        order = [F.desc("order_count"), "product_id"]
-        self._ranks.upsert(top_k(totals, ["window_start"], order, self._k), label)
+        return top_k(totals, ["window_start"], [F.desc("order_count"), "product_id"], self._k)
 
     def _in_windows(self, slides: DataFrame) -> DataFrame:
         return slides.withColumn("window_start", self._steps("slide", -1))
 
     def _in_changed_windows(self, changed: DataFrame) -> DataFrame:
+        """The ranks in the windows that cover a changed slide."""
         windows = self._in_windows(changed).select("window_start").distinct()
         windows, seen = materialize_measured(
             windows, "windows", first=F.min(F.unix_micros("window_start"))
@@ -101,4 +111,4 @@ class TrendingProducts:
         slides = self._slides.read_part(
             lambda versions: versions.where(is_recent).join(wanted, "slide", "left_semi")
         )
-        return self._in_windows(slides).join(windows, "window_start", "left_semi")
+        return self._ranked(slides).join(windows, "window_start", "left_semi")
