@@ -6,6 +6,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby, permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillstream.functions.times import MINUTE
 from tillstream.operators import itemsets
 from tillstream.operators.graph import connected_components, page_rank
 from tillstream.operators.itemsets import Baskets
+from tillstream.operators.joins import Lookup, Sieve
 from tillstream.operators.overlap import meetings, overlaps
 from tillstream.operators.quantiles import lower_median
 from tillstream.operators.ranking import global_rank
@@ -123,6 +125,37 @@ def test_both_ways_of_matching_terms_find_every_substring(spark, dice, max_shipp
     )
 
 
+def test_a_distributed_list_is_joined_only_with_rows_that_may_have_a_hit(spark):
+    # Every text has the term's first eight characters, but only one has the term.
+    texts = [(f"hunting boot {n}",) for n in range(200)] + [("a hunting bow",)]
+    term_set = TermSet(frame(spark, "term string", [("hunting bow",)]), max_shipped_chars=0)
+    keep, join_to = Sieve.keep, Lookup.join_to
+    with (
+        patch.object(Sieve, "keep", autospec=True, side_effect=keep) as sieved,
+        patch.object(Lookup, "join_to", autospec=True, side_effect=join_to) as joined,
+    ):
+        found = term_set.with_any_hit(frame(spark, "text string", texts), F.col("text"), "hit")
+    passing_heads, joined_rows = keep(*sieved.call_args_list[-2].args), joined.call_args.args[1]
+    assert (passing_heads.distinct().count(), joined_rows.count()) == (1, 1)
+    assert_rows(found, [(text, "bow" in text) for (text,) in texts])
+
+
+@pytest.mark.parametrize(("shipped", "broadcast"), [(0, "10m"), (10, "-1")])
+@pytest.mark.parametrize(
+    "texts",
+    [[], [None, None, "", "ab", "ab", "b", "\u0100\u6100", "x\0", *["ab" + "\U0001f6d2" * 20] * 2]],
+)
+def test_a_distributed_list_keeps_null_empty_and_repeated_rows(spark, texts, shipped, broadcast):
+    terms = ["\0", "a", "ab", "ab", "\U0001f6d2" * 20, "\U0001f6d2" * 21]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        term_set = TermSet(frame(spark, "term string", zip(terms)), max_shipped_chars=shipped)
+        assert not term_set.is_shipped
+        assert_rows(
+            term_set.with_hits(frame(spark, "text string", zip(texts)), F.col("text")),
+            [(text, sorted({term for term in terms if term in (text or "")})) for text in texts],
+        )
+
+
 def test_overlaps_of_short_and_long_sets(spark, dice):
     def token_sets(count: int) -> list[tuple]:
         return [(n, sorted(dice.sample("abcdefghij", dice.randrange(8)))) for n in range(count)]

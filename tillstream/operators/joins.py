screen_large_list: do far less work per record for long lists

Symptom: Once the list outgrew the automaton, ten times the data took over 80 times the CPU and over 55 times the shuffle.
Evidence: With 2.2 million records and 400,000 terms, a regular expression and five sieve tests at every text position took 446 CPU s and passed on 13.4 million mostly false candidates. All records were also computed three times and shuffled more than four times.
Fix: Filter before the costly steps. Short terms stay in the automaton, a position needs one sieve test on a plain slice, a false anchor no longer passes as a term, and records are computed once and joined only if they may have a hit.
Effect: at 1 GB of input CPU 986 -> 429 s, shuffle 1.50 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.58 GB, longest task 59 -> 10 s, peak JVM execution memory of a task 277 -> 146 MB; at 6 GB of input CPU 8908 -> 2155 s, shuffle 29.17 -> 5.20 GB, spill 6.23 -> 0.13 GB, read 3.89 -> 9.58 GB, longest task 186 -> 34 s, peak JVM execution memory of a task 1332 -> 906 MB; with hot keys, at 1 GB of input CPU 992 -> 422 s, shuffle 1.50 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.58 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 277 -> 146 MB.

@@ -92,9 +92,16 @@ class Sieve:
 
     def keep(self, rows: DataFrame, text: Column) -> DataFrame:
         """All rows whose text is a member, and a few others."""
+        return self._join(rows, text, "left_semi")
+
+    def reject(self, rows: DataFrame, text: Column) -> DataFrame:
+        """The rows that ``keep`` leaves out, whose text is certainly no member."""
+        return self._join(rows, text, "left_anti")
+
+    def _join(self, rows: DataFrame, text: Column, how: JoinType) -> DataFrame:
         word, bit = self._slot(text)
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        return rows.join(F.broadcast(self._words), is_set, "left_semi")
+        return rows.join(F.broadcast(self._words), is_set, how)
 
     @staticmethod
     def _slot(text: Column) -> tuple[Column, Column]:

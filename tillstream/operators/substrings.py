@@ -5,17 +5,22 @@ from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import Lookup, Sieve
+from tillstream.sources.storage import materialize
 
 # Up to this many characters of terms go to every task, where they take about 150 MB.
 MAX_SHIPPED_CHARS = 2_000_000
 
-# A term is anchored by its first 1, 2, 4, 8 or 16 characters: the most that it has.
+# A term is anchored by its first 1, 2, 4, 8 or 16 UTF-16 units: the most that it has.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 _HEAD_LENGTH = 2 * ANCHOR_WIDTHS[-1] - 1
+_UNIT_BYTES = 2
+# Terms from this length on have anchors that are rare in a text.
+_LONG_TERM = 8
 
 
 class TermSet:
@@ -23,30 +28,31 @@ class TermSet:
 
     The set is measured first. A small one is sent to every task as an Aho-Corasick automaton, which
     reads each text once whatever the number of terms and shuffles nothing. A larger one stays
-    distributed and meets the texts in equi-joins.
+    distributed and meets the texts in equi-joins. Its short terms are still sent if they fit,
+    since each narrow anchor would cost a further test at every position of every text.
     """
 
     def __init__(self, terms: DataFrame, max_shipped_chars: int = MAX_SHIPPED_CHARS):
         self.terms = terms
-        chars = terms.agg(F.sum(F.length("term"))).first()[0] or 0
-        self._shipped = None
-        if chars <= max_shipped_chars:
-            # A worker keeps a broadcast value for all its tasks, so it loads the automaton once.
-            automaton = ahocorasick.Automaton()
-            for term in terms.toArrow()["term"].to_pylist():
-                automaton.add_word(term, term)
-            automaton.make_automaton()
-            self._shipped = terms.sparkSession.sparkContext.broadcast(automaton)
+        length = F.length("term")
+        is_short = length < _LONG_TERM
+        chars, short_chars = terms.agg(F.sum(length), F.sum(F.when(is_short, length))).first()
+        if (chars or 0) <= max_shipped_chars:
+            self._shipped, self._distributed = _ship(terms), None
+        elif 0 < (short_chars or 0) <= max_shipped_chars:
+            self._shipped, self._distributed = _ship(terms.where(is_short)), terms.where(~is_short)
+        else:
+            self._shipped, self._distributed = None, terms
 
     def release(self) -> None:
         """Drop the executors' copies of a set that is no longer used."""
-        if self.is_shipped:
+        if self._shipped is not None:
             self._shipped.unpersist()
 
     @property
     def is_shipped(self) -> bool:
         """Whether matching needs no join, and so also works directly on a stream."""
-        return self._shipped is not None
+        return self._distributed is None
 
     def with_hits(self, rows: DataFrame, text: Column, name: str = "hits") -> DataFrame:
         """Add the terms that ``text`` contains, distinct and ascending; empty for null."""
@@ -54,8 +60,8 @@ class TermSet:
 
     def with_any_hit(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add whether ``text`` contains a term, for which the automaton stops at the first."""
-        hits = self._scan(rows, text, name, 1) if self.is_shipped else self._join(rows, text, name)
-        return hits.withColumn(name, F.size(name) > 0)
+        match = self._scan if self.is_shipped else self._join
+        return match(rows, text, name, 1).withColumn(name, F.size(name) > 0)
 
     def _scan(
         self, rows: DataFrame, text: Column, name: str, stop_after: int | None = None
@@ -77,43 +83,85 @@ class TermSet:
         # The generator keeps later filters from being pushed down as a second scan.
         return rows.select("*", F.explode(F.array(find_terms(text))).alias(name))
 
-    def _join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, text: Column, name: str, stop_after: int | None = None
+    ) -> DataFrame:
+        """Compute the rows once, and shuffle only those that may have a distributed term."""
         rows = rows.withColumn("_text", text).withColumn("_text_id", F.xxhash64("_text"))
-        texts = rows.select("_text_id", "_text").where(F.length("_text") > 0).distinct()
-        candidates = (
-            self._head_matches(texts).groupBy("_text_id").agg(F.collect_set("term").alias("_terms"))
+        if self._shipped is None:
+            rows = rows.withColumn("_scanned", F.array().cast("array<string>"))
+        else:
+            rows = self._scan(rows, F.col("_text"), "_scanned", stop_after)
+        rows = materialize(rows, "texts")
+        matches = self._head_matches(rows.where(F.octet_length("_text") > 0))
+        candidates = Lookup.store(
+            matches.groupBy("_text_id").agg(F.collect_set("term").alias("_terms")),
+            "candidate-terms",
         )
+        suspects, text_id = Sieve(candidates.table.select("_text_id")), F.col("_text_id")
         # This check settles terms longer than their head, and texts that share a hash.
         confirmed = F.filter("_terms", lambda term: F.contains("_text", term))
-        return (
-            Lookup.store(candidates, "candidate-terms")
-            .join_to(rows, ["_text_id"], "left")
-            .withColumn(name, F.coalesce(F.sort_array(confirmed), F.array()))
-            .drop("_text", "_text_id", "_terms")
+        hits = F.sort_array(F.concat("_scanned", F.coalesce(confirmed, F.array())))
+        checked = (
+            candidates.join_to(suspects.keep(rows, text_id), ["_text_id"], "left")
+            .withColumn(name, hits)
+            .drop("_terms")
         )
+        clean = suspects.reject(rows, text_id).withColumn(name, F.col("_scanned"))
+        return checked.unionByName(clean).drop("_text", "_text_id", "_scanned")
 
     def _head_matches(self, texts: DataFrame) -> DataFrame:
-        """Pair each text with the terms whose head (first 31 characters) it contains.
+        """Pair each text with the terms whose head (first 31 UTF-16 units) it contains.
 
-        At every position of a text the anchors are tried against a sieve, then the heads that can
-        follow from a passing anchor. Little more than the real matches is left to be shuffled.
+        A sieve is asked at every position of a text whether any term begins like this. Where one
+        may, the anchors are tried, then the heads that can follow from a passing anchor. Little
+        more than the real matches is left to be shuffled.
         """
-        width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda w: w <= F.length("term")))
-        widths = [row[0] for row in self.terms.select(width).distinct().collect()]
-        heads = self.terms.withColumn("head", F.substring("term", 1, _HEAD_LENGTH))
-        sieve = Sieve(heads.select(F.explode(F.array(F.left("term", width), "head"))))
+        heads = self._distributed.withColumn("head", _piece(_units("term"), 0, _HEAD_LENGTH))
+        width = F.array_max(
+            F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda w: w <= _unit_count("head"))
+        )
+        widths = [row[0] for row in heads.select(width).distinct().collect()]
+        # Without this mark, whatever passes the sieve as an anchor would pass again as a head.
+        marked_head = F.concat("head", F.lit(b"."))
+        beginning, anchor = _piece("head", 0, min(widths)), _piece("head", 0, width)
+        sieve = Sieve(heads.select(F.explode(F.array(beginning, anchor, marked_head))))
 
-        at_every_position = F.lit(f"(?s)(?=(.{{1,{2 * max(widths) - 1}}})).")
-        pieces = F.explode(F.regexp_extract_all("_text", at_every_position, 1))
+        position, tried = F.col("position"), F.col("width")
         anchored = (
-            texts.select("_text_id", pieces.alias("piece"))
+            texts.select("_text_id", _units("_text").alias("units"))
+            .withColumn("position", F.explode(F.sequence(F.lit(0), _unit_count("units") - 1)))
+            .transform(sieve.keep, _piece("units", position, min(widths)))
             .withColumn("width", F.explode(F.lit(widths)))
-            .transform(sieve.keep, F.left("piece", "width"))
+            .transform(sieve.keep, _piece("units", position, tried))
         )
         return (
-            anchored.withColumn("length", F.explode(F.sequence("width", 2 * F.col("width") - 1)))
-            .select("_text_id", F.left("piece", "length").alias("head"))
-            .transform(sieve.keep, F.col("head"))
+            anchored.withColumn("length", F.explode(F.sequence(tried, 2 * tried - 1)))
+            .select("_text_id", _piece("units", position, F.col("length")).alias("head"))
+            .transform(sieve.keep, marked_head)
             .distinct()
             .join(heads, "head")
         )
+
+
+def _ship(terms: DataFrame) -> Broadcast:
+    """A worker keeps a broadcast value for all its tasks, so it loads the automaton once."""
+    automaton = ahocorasick.Automaton()
+    for term in terms.toArrow()["term"].to_pylist():
+        automaton.add_word(term, term)
+    automaton.make_automaton()
+    return terms.sparkSession.sparkContext.broadcast(automaton)
+
+
+def _units(text: str) -> Column:
+    """A text as UTF-16, in which a position is found without walking the text from its start."""
+    return F.encode(text, "UTF-16BE")
+
+
+def _unit_count(units: str) -> Column:
+    return (F.octet_length(units) / _UNIT_BYTES).cast("int")
+
+
+def _piece(units: Column | str, position: Column | int, length: Column | int) -> Column:
+    """Up to ``length`` units from a position, which counts from 0."""
+    return F.substring(units, _UNIT_BYTES * position + 1, _UNIT_BYTES * length)
